@@ -9,7 +9,7 @@ TOLERANCE = 1e-9
 _MAGNUS_SLOPE = 17.62
 _MAGNUS_OFFSET = 243.12
 
-_MAX_BIGINT = 2**63 - 1
+MAX_BIGINT = 2**63 - 1
 
 
 def finite(value: str) -> str:
@@ -39,7 +39,7 @@ def outside(value: str, low: str, high: str) -> str:
 
 def total(count: str) -> str:
     """Sum of counts, 0 without any. It saturates, as one wild sequence number can claim 2**63 lost packets."""
-    return f"bigint(least(coalesce(sum(CAST({count} AS DECIMAL(20, 0))), 0), {_MAX_BIGINT}))"
+    return f"bigint(least(coalesce(sum(CAST({count} AS DECIMAL(20, 0))), 0), {MAX_BIGINT}))"
 
 
 def loss_percent(stored: str, lost: str) -> str:

@@ -126,3 +126,6 @@ class Dashboard:
     def _events(self) -> DataFrame:
         events = quality.all_events(*(self.source.read(spec, self.period) for spec in (QUALITY_EVENTS, REJECTIONS)))
         return events if self.device is None else events.where(F.col("device_id").isin(self.device, UNKNOWN_DEVICE))
+
+
+PANELS = {name: panel for name, panel in vars(Dashboard).items() if callable(panel) and not name.startswith("_")}

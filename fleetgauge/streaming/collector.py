@@ -2,14 +2,13 @@
 
 import logging
 import time
-from collections import Counter
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.functions.numeric import total
+from fleetgauge.functions.numeric import MAX_BIGINT, total
 from fleetgauge.operators import collection
 from fleetgauge.operators.routing import on_routes
 from fleetgauge.plans.collector import CollectorOutput
@@ -41,7 +40,7 @@ class RunningTotals:
     def __init__(self, store: Store, publish: Publisher = log_totals) -> None:
         self._table = store.table(BATCH_COUNTERS)
         self._publish = publish
-        self._totals: Counter[str] | None = None
+        self._totals: dict[str, int] | None = None
 
     def read(self) -> DataFrame:
         """One row with the totals over all batches so far."""
@@ -50,11 +49,11 @@ class RunningTotals:
     def add(self, counts: Mapping[str, int], load: str) -> None:
         """Store one batch's counts and publish the new totals."""
         if self._totals is None:
-            self._totals = Counter(self._sum(self._table.read().where(f"batch <> '{load}'")).first().asDict())
+            self._totals = self._sum(self._table.read().where(f"batch <> '{load}'")).first().asDict()
         columns = (f"{count}L AS {name}" for name, count in counts.items())
         self._table.append(self._table.spark.range(0, 1, 1, 1).selectExpr(f"'{load}' AS batch", *columns), load)
-        self._totals.update(counts)
-        self._publish(dict(self._totals))
+        self._totals = {name: min(self._totals[name] + count, MAX_BIGINT) for name, count in counts.items()}
+        self._publish(self._totals)
 
     @staticmethod
     def _sum(batches: DataFrame) -> DataFrame:

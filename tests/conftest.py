@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 from fleetgauge.runtime import build_session
 from fleetgauge.sinks.store import Store
+from tests import odd_fleet
 
 
 @pytest.fixture(scope="session")
@@ -43,3 +44,14 @@ def store(spark: SparkSession, tmp_path: Path) -> Store:
 @pytest.fixture
 def progress(tmp_path: Path) -> str:
     return str(tmp_path / "progress")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return odd_fleet.write_tables(tmp_path_factory.mktemp("odd_fleet"))
+
+
+@pytest.fixture(scope="session", params=["data_dir", "odd_dir"])
+def any_dir(request: pytest.FixtureRequest) -> str:
+    """The recorded tables, then the tables of edge cases."""
+    return request.getfixturevalue(request.param)
