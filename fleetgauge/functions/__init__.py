@@ -11,3 +11,12 @@ from pyspark.sql import functions as F
 def exprs(*sql: str) -> list[Column]:
     """Columns from SQL text, for ``agg`` and other methods that have no ``selectExpr`` twin."""
     return [F.expr(text) for text in sql]
+
+
+def once(*named: str) -> str:
+    """Columns, each given as ``<sql> AS <name>``, behind a one-row generator. A select can have only one.
+
+    Catalyst copies an expression into every later filter on it, and fuses a chain of selects into one method, which
+    the JVM will not compile if it is too long. A generator stops both, at the price of one small allocation per row.
+    """
+    return f"inline(array(struct({', '.join(named)})))"

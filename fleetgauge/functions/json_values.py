@@ -6,8 +6,11 @@ blurs these, so members are kept as variants and tested for their type before th
 
 from pyspark.sql import DataFrame
 
+from fleetgauge.functions import once
+
 # The text up to and including the next NaN, Infinity or -Infinity that stands outside a string.
 _NEXT_NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
+_UNNESTED_OBJECT = r"\A\{[^}]*\}\z"
 
 
 def with_json(rows: DataFrame, text: str, shape: str) -> DataFrame:
@@ -18,7 +21,6 @@ def with_json(rows: DataFrame, text: str, shape: str) -> DataFrame:
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first
     element of an array whose second element is the text's own hash: anything trailing displaces or breaks that seal.
-    The result leaves through a one-row generator, which keeps Catalyst from repeating the parse in later filters.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     standard = f"""if(contains(_text, 'NaN') OR contains(_text, 'Infinity'),
@@ -31,12 +33,25 @@ def with_json(rows: DataFrame, text: str, shape: str) -> DataFrame:
         .selectExpr("*", f"{intact} AS _intact")
         .selectExpr(
             *rows.columns,
-            f"""inline(array(struct(
-                _intact AS is_json, if(_intact, try_variant_get(_sealed, '$[0]', '{shape}'), NULL) AS body)))""",
+            once("_intact AS is_json", f"if(_intact, try_variant_get(_sealed, '$[0]', '{shape}'), NULL) AS body"),
         )
     )
 
 
+def with_flat_json(rows: DataFrame, text: str, schema: str) -> DataFrame:
+    """Add ``flat``: the members in ``schema`` if ``text`` is one unnested object with exactly those types, else null.
+
+    This is the cheap way to read the usual message; ``with_json`` is then only needed for the rest.
+    An object whose only closing brace is the text's last character cannot be followed by anything.
+    """
+    strict = "'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '_failed'"
+    unnested = f"{text} RLIKE r'{_UNNESTED_OBJECT}'"
+    attempt = f"if({unnested}, from_json({text}, '{schema}, _failed string', map({strict})), NULL)"
+    return rows.selectExpr("*", f"{attempt} AS _attempt").selectExpr(
+        *rows.columns, once("if(_attempt._failed IS NULL, _attempt, NULL) AS flat")
+    )
+
+
 def members(*names: str) -> str:
     """The shape of an object of which only these keys matter."""
     return f"struct<{', '.join(f'{name}: variant' for name in names)}>"
@@ -44,7 +59,7 @@ def members(*names: str) -> str:
 
 def _has_type(value: str, *type_names: str) -> str:
     """Types print as BIGINT, DECIMAL(4,2), OBJECT<...> and so on; three letters tell them apart."""
-    return f"left(schema_of_variant({value}), 3) IN ({', '.join(repr(name[:3]) for name in type_names)})"
+    return f"contains('{' '.join(name[:3] for name in type_names)}', substr(schema_of_variant({value}), 1, 3))"
 
 
 def text_of(value: str) -> str:

@@ -12,6 +12,11 @@ _MAGNUS_OFFSET = 243.12
 MAX_BIGINT = 2**63 - 1
 
 
+def literal(value: float) -> str:
+    """A Python number as an SQL double, to the last digit. Spark would read plain ``0.1`` as a decimal."""
+    return f"double('{float(value)!r}')"
+
+
 def finite(value: str) -> str:
     """The value, or null for NaN and the infinities. Spark orders NaN above infinity."""
     return f"if(abs({value}) < double('Infinity'), {value}, NULL)"
@@ -47,10 +52,10 @@ def loss_percent(stored: str, lost: str) -> str:
     return f"100D * {lost} / greatest(double({stored}) + {lost}, 1D)"
 
 
-def sorted_quantile(values: str, level: float) -> str:
-    """The linearly interpolated quantile of a sorted array without nulls; null for an empty one."""
-    position = f"({level}D * (size({values}) - 1))"
-    below, above = f"get({values}, int({position}))", f"get({values}, int(ceil({position})))"
+def sorted_quartile(values: str, quarters: int) -> str:
+    """The first, second or third quartile of a sorted, non-empty array without nulls, linearly interpolated."""
+    position = f"({quarters / 4}D * (size({values}) - 1))"
+    below, above = f"get({values}, int({position}))", f"get({values}, int({position} + 0.75D))"
     return f"({below} + ({above} - {below}) * ({position} - int({position})))"
 
 

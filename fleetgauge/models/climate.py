@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
-from fleetgauge.functions.numeric import TOLERANCE
+from fleetgauge.functions.numeric import TOLERANCE, literal
 from fleetgauge.runtime import checkpoint
 from fleetgauge.sensors import SENSORS
 
@@ -38,21 +38,26 @@ class Climates:
 
 def cluster_devices(cleaned: DataFrame, clusters: int = 5) -> Climates:
     """Run k-means to convergence on the standardised sensor means of the devices that have all four sensors."""
-    profiles = checkpoint(cleaned.groupBy("device_id").agg(*exprs(*(f"avg({name}) AS {name}" for name in SENSORS))).dropna())
-    moments = (f"array({', '.join(f'coalesce({fit}({name}), 0D)' for name in SENSORS)})" for fit in ("avg", "stddev_pop"))
+    profiles = checkpoint(
+        cleaned.groupBy("device_id").agg(*exprs(*(f"avg({name}) AS {name}" for name in SENSORS))).dropna()
+    )
+    moments = (
+        f"array({', '.join(f'coalesce({fit}({name}), 0D)' for name in SENSORS)})" for fit in ("avg", "stddev_pop")
+    )
     means, deviations = profiles.selectExpr(*moments).first()
     # Rounding makes devices whose means differ only by the order of summation one and the same vector.
     scores = (
-        f"round(({sensor} - {_number(mean)}) / {_number(deviation)}, 10)" if deviation >= TOLERANCE else "0D"
+        f"round(({sensor} - {literal(mean)}) / {literal(deviation)}, 10)" if deviation >= TOLERANCE else "0D"
         for sensor, mean, deviation in zip(SENSORS, means, deviations, strict=True)
     )
     standardised = profiles.selectExpr("*", f"array({', '.join(scores)}) AS features")
     centres = sorted(_fit_centres(standardised, clusters))
     distances = (
-        f"sqrt({' + '.join(f'pow(features[{axis}] - {_number(value)}, 2)' for axis, value in enumerate(centre))})"
+        f"sqrt({' + '.join(f'pow(features[{axis}] - {literal(value)}, 2)' for axis, value in enumerate(centre))})"
         for centre in centres
     )
-    devices = standardised.selectExpr("*", f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>) AS distances").selectExpr(
+    measured = standardised.selectExpr("*", f"CAST(array({', '.join(distances)}) AS ARRAY<DOUBLE>) AS distances")
+    devices = measured.selectExpr(
         *profiles.columns,
         "int(array_position(distances, array_min(distances))) - 1 AS cluster",
         "array_min(distances) AS distance",
@@ -69,15 +74,13 @@ def _fit_centres(standardised: DataFrame, clusters: int) -> list[list[float]]:
     laid_out = vectors.repartition(math.ceil(count / _VECTORS_PER_TASK), "device_id").sortWithinPartitions("device_id")
     training = checkpoint(laid_out.withColumn("features", array_to_vector(laid_out["features"])))
     for seed in _SEEDS:
-        model = KMeans(k=clusters, weightCol="weight", initSteps=clusters, tol=TOLERANCE, maxIter=_MAX_ITERATIONS, seed=seed).fit(training)
+        model = KMeans(
+            k=clusters, weightCol="weight", initSteps=clusters, tol=TOLERANCE, maxIter=_MAX_ITERATIONS, seed=seed
+        ).fit(training)
         if len(model.clusterCenters()) == clusters and all(model.summary.clusterSizes):
             return [centre.tolist() for centre in model.clusterCenters()]
     raise RuntimeError(f"k-means left a cluster empty with each of {len(_SEEDS)} seeds")
 
 
-def _number(value: float) -> str:
-    return f"double('{value!r}')"
-
-
 def _vector(values: list[float]) -> str:
-    return f"array({', '.join(map(_number, values))})"
+    return f"array({', '.join(map(literal, values))})"

@@ -11,8 +11,9 @@ _VALUES_PER_READING = 10
 
 
 def table_usage(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row with the points, non-null field values and file bytes of a table that is read from files."""
-    per_file = rows.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+    """One row with a table's points, its non-null field values and the bytes of the files that it is read from."""
+    file = ["_metadata.file_path", "_metadata.file_size"] if rows.inputFiles() else ["0L AS file_size"]
+    per_file = rows.groupBy(*exprs(*file)).agg(
         *exprs("count(*) AS points", f"{' + '.join(f'count({name})' for name in fields_of(spec))} AS field_values")
     )
     totals = {"points": "points", "field_values": "field_values", "disk_bytes": "file_size"}
@@ -25,10 +26,10 @@ def rows_per_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.groupBy(*exprs(f"'{spec.name}' AS table_name", day)).agg(*exprs("count(*) AS n"))
 
 
-def log_usage(points: DataFrame) -> DataFrame:
-    """Points, bytes and the fields in use per measurement and device of a point log read with its line details."""
+def log_usage(outlines: DataFrame) -> DataFrame:
+    """Points, bytes and the fields in use per measurement and device, from the outlines of a point log."""
     device = f"coalesce(device_id, '{UNKNOWN_DEVICE}') AS device_id"
-    layouts = points.groupBy("measurement", *exprs(device), "field_names").agg(
+    layouts = outlines.groupBy("measurement", *exprs(device), "field_names").agg(
         *exprs("count(*) AS points", "sum(line_bytes) AS line_bytes", "max(event_time) AS last_time")
     )
     names = layouts.selectExpr("*", "posexplode_outer(field_names) AS (place, field_name)")

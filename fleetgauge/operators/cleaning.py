@@ -1,7 +1,5 @@
 """Removing repeated timestamps and physically impossible values."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
@@ -35,17 +33,3 @@ def null_impossible_values(readings: DataFrame) -> DataFrame:
         *(f"if({in_range(name)}, {name}, NULL) AS {name}" if name in SENSORS else name for name in readings.columns),
         *(f"coalesce(NOT {in_range(sensor)}, false) AS {sensor}_out_of_range" for sensor in SENSORS),
     )
-
-
-def sensor_values(
-    readings: DataFrame, keep: Sequence[str], details: Sequence[str] = (), sensors: Sequence[str] = SENSORS
-) -> DataFrame:
-    """One row per non-null value: the ``keep`` columns, ``sensor``, ``sensor_value`` and each ``<sensor>_<detail>``."""
-
-    def entry(sensor: str) -> str:
-        fields = [f"'{sensor}' AS sensor", f"{sensor} AS sensor_value"]
-        return f"struct({', '.join(fields + [f'{sensor}_{detail} AS {detail}' for detail in details])})"
-
-    return readings.selectExpr(*keep, f"inline(array({', '.join(map(entry, sensors))}))").where(
-        "sensor_value IS NOT NULL"
-    )

@@ -1,6 +1,6 @@
 """Sigma clipping repeated until it removes nothing, so that large spikes cannot hide smaller ones."""
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import TOLERANCE, denoised
-from fleetgauge.operators.cleaning import sensor_values
-from fleetgauge.operators.large_groups import find_large_groups
+from fleetgauge.operators.large_groups import by_group_size
 from fleetgauge.operators.outliers import MIN_DEVICE_VALUES, SPREAD_FLOOR_OF_SENSOR
+from fleetgauge.operators.reshaping import sensor_values
 from fleetgauge.runtime import checkpoint
 from fleetgauge.sensors import SPREAD_FLOOR
 
@@ -27,12 +27,7 @@ def clip_until_stable(cleaned: DataFrame, sigmas: float = 3.0) -> DataFrame:
     distinct = checkpoint(
         sensor_values(cleaned, ["device_id"]).groupBy(*_SERIES, "sensor_value").agg(*exprs("count(*) AS copies"))
     )
-    large_groups = find_large_groups(distinct, _SERIES)
-    if large_groups is None:
-        clipped = _clip_in_tasks(distinct, sigmas)
-    else:
-        ordinary, large = large_groups.split(distinct)
-        clipped = _clip_in_tasks(ordinary, sigmas).unionByName(_clip_by_aggregation(checkpoint(large), sigmas))
+    clipped = by_group_size(distinct, _SERIES, partial(_clip_in_tasks, sigmas), partial(_clip_by_aggregation, sigmas))
     return clipped.selectExpr(
         *_SERIES,
         "rounds",
@@ -43,7 +38,7 @@ def clip_until_stable(cleaned: DataFrame, sigmas: float = 3.0) -> DataFrame:
     )
 
 
-def _clip_in_tasks(distinct: DataFrame, sigmas: float) -> DataFrame:
+def _clip_in_tasks(sigmas: float, distinct: DataFrame) -> DataFrame:
     def clip(series: pa.Table) -> pa.Table:
         return _clip_series(series, sigmas)
 
@@ -64,8 +59,9 @@ def _clip_series(series: pa.Table, sigmas: float) -> pa.Table:
     return pa.table({key: series[key][:1] for key in _SERIES} | {name: [value] for name, value in figures.items()})
 
 
-def _clip_by_aggregation(distinct: DataFrame, sigmas: float) -> DataFrame:
+def _clip_by_aggregation(sigmas: float, large: DataFrame) -> DataFrame:
     """What remains of a series is always an interval of values, so only its two ends pass from pass to pass."""
+    distinct = checkpoint(large)
     reach = f"({sigmas}D * greatest(std, {SPREAD_FLOOR_OF_SENSOR}) + {TOLERANCE})"
     unstable = f"n_kept >= {MIN_DEVICE_VALUES} AND greatest(mean - low, high - mean) > {reach}"
     intervals = distinct.groupBy(*_SERIES).agg(

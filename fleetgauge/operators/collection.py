@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import finite, total
-from fleetgauge.schemas import DEAD_LETTERS, LATENCY_METRICS, QUALITY_EVENTS
+from fleetgauge.schemas import DEAD_LETTERS, LATENCY_METRICS, QUALITY_EVENTS, READINGS
 from fleetgauge.sensors import VALID_RANGE
 
 # The validated columns that ``write_latencies`` and ``quality_events`` read besides those that tracking always keeps.
@@ -50,6 +51,13 @@ def readings(tracked: DataFrame) -> DataFrame:
     )
 
 
+def last_arrivals(collected: DataFrame) -> DataFrame:
+    """Of the ``readings`` that share a point, the one that arrived last."""
+    values = ", ".join(name for name in READINGS.columns if name not in READINGS.key)
+    last = collected.groupBy(*READINGS.key).agg(*exprs(f"max_by(struct({values}), struct(recv_ms, write_id)) AS last"))
+    return last.selectExpr(*READINGS.key, "last.*")
+
+
 def quality_events(tracked: DataFrame) -> DataFrame:
     """Sequence anomalies, dropped fields and connection changes. One message can cause two events."""
     notice = """struct(

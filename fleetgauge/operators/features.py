@@ -4,15 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.numeric import denoised, dew_point, finite
+from fleetgauge.functions.numeric import denoised, dew_point
 from fleetgauge.sensors import SENSORS
 
 
-def finite_sensors(rows: DataFrame) -> DataFrame:
-    """The rows with NaN and infinite sensor values set to null."""
-    return rows.selectExpr(*(f"{finite(name)} AS {name}" if name in SENSORS else name for name in rows.columns))
-
-
 def add_features(windows: DataFrame, series: Sequence[str], frame_rows: int = 5) -> DataFrame:
     """Add each sensor's trailing mean, trailing sample deviation and change, and the dew point.
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.temporal import seconds_between, window_index
-from fleetgauge.operators.cleaning import sensor_values
 from fleetgauge.operators.readings import OFFLINE_AFTER_SECONDS
+from fleetgauge.operators.reshaping import sensor_values
 from fleetgauge.operators.slices import SLICE, over_neighbours, with_slice
 from fleetgauge.sensors import ALERT_NAME, DEFAULT_THRESHOLDS, AlertThresholds
 
@@ -19,7 +19,9 @@ def sessions(readings: DataFrame, silence_seconds: int = OFFLINE_AFTER_SECONDS)
     """
     in_order = "(PARTITION BY device_id ORDER BY first_time)"
     spans = readings.groupBy("device_id", *exprs(f"{window_index('event_time', silence_seconds)} AS _window")).agg(
-        *exprs("min(event_time) AS first_time", "max(event_time) AS last_time", "count(DISTINCT event_time) AS readings")
+        *exprs(
+            "min(event_time) AS first_time", "max(event_time) AS last_time", "count(DISTINCT event_time) AS readings"
+        )
     )
     return (
         spans.selectExpr("*", f"{seconds_between(f'lag(last_time) OVER {in_order}', 'first_time')} AS _silence")

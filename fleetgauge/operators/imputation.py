@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from fleetgauge.functions import once
 from fleetgauge.functions.numeric import denoised
 from fleetgauge.functions.temporal import window_index
 from fleetgauge.operators.resampling import add_empty_windows
+from fleetgauge.operators.reshaping import per_sensor, with_per_sensor
 from fleetgauge.periods import rule_seconds
 from fleetgauge.sensors import SENSORS
 
@@ -28,19 +30,21 @@ def fill_gaps(windows: DataFrame, rule: str, limit: int, counts: Sequence[str] =
     check_fill_limit(limit)
     grid = add_empty_windows(windows, ["device_id"], rule, counts, fringe=limit + 1)
     indexed = grid.selectExpr("*", f"{window_index('window_start', rule_seconds(rule))} AS _index")
-    anchors = {sensor: f"if({sensor} IS NULL, NULL, struct(_index AS at, {sensor} AS value))" for sensor in SENSORS}
-    anchored = indexed.selectExpr(
-        "*",
-        *(f"lag({anchor}) IGNORE NULLS OVER {_IN_ORDER} AS _{sensor}_before" for sensor, anchor in anchors.items()),
-        *(f"lead({anchor}) IGNORE NULLS OVER {_IN_ORDER} AS _{sensor}_after" for sensor, anchor in anchors.items()),
+    anchor = "if({s} IS NULL, NULL, struct(double(_index) AS at, {s} AS value))"
+    anchored = with_per_sensor(
+        indexed,
+        f"lag({anchor}) IGNORE NULLS OVER {_IN_ORDER} AS {{s}}_before",
+        f"lead({anchor}) IGNORE NULLS OVER {_IN_ORDER} AS {{s}}_after",
     )
-    filled = anchored.selectExpr("*", *(f"{_filled(sensor, limit)} AS _{sensor}_filled" for sensor in SENSORS))
-    present_or_lacking = (f"(_{name}_filled IS NOT NULL OR coalesce(_{name}_before, _{name}_after) IS NULL)" for name in SENSORS)
-    any_value = f"coalesce({', '.join(f'_{sensor}_filled' for sensor in SENSORS)}) IS NOT NULL"
+    filled = with_per_sensor(anchored, _filled("{s}", limit) + " AS {s}_filled")
+    complete = [
+        f"coalesce({', '.join(per_sensor('{s}_filled'))}) IS NOT NULL",
+        *per_sensor("({s}_filled IS NOT NULL OR {s}_before IS NULL AND {s}_after IS NULL)"),
+    ]
     return filled.selectExpr(
-        *(f"_{name}_filled AS {name}" if name in SENSORS else name for name in windows.columns),
-        *(f"{sensor} IS NULL AND _{sensor}_filled IS NOT NULL AS {sensor}_imputed" for sensor in SENSORS),
-        f"{' AND '.join([any_value, *present_or_lacking])} AS complete",
+        *(f"{name}_filled AS {name}" if name in SENSORS else name for name in windows.columns),
+        *per_sensor("{s} IS NULL AND {s}_filled IS NOT NULL AS {s}_imputed"),
+        once(f"{' AND '.join(complete)} AS complete"),
     )
 
 
@@ -50,7 +54,7 @@ def impute(windows: DataFrame, rule: str = "30s", limit: int = 3) -> DataFrame:
 
 
 def _filled(sensor: str, limit: int) -> str:
-    before, after = f"_{sensor}_before", f"_{sensor}_after"
+    before, after = f"{sensor}_before", f"{sensor}_after"
     behind = f"(_index - {before}.at)"
     rise = f"({after}.value - {before}.value) * least({behind}, {limit}) / ({after}.at - {before}.at)"
     return f"""CASE

@@ -1,12 +1,12 @@
 """Finding the groups that are too large for one task.
 
-Some computations are cheapest with a whole group in one place: exact quantiles, iterated clipping, following a
-device's sequence numbers. They count their groups first, take that way for the ordinary ones, and a distributed
-way with the same result for the few large ones.
+Some computations are cheapest with a whole group in one place: rolling fences, exact quantiles, iterated clipping,
+following a device's sequence numbers. They count their groups first, take that way for the ordinary ones, and a
+distributed way with the same result for the few large ones.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 from fleetgauge.runtime import checkpoint
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
-_DEFAULT_MAX_GROUP_ROWS = 200_000
+_DEFAULT_MAX_GROUP_ROWS = 500_000
+# One task is done with this many rows before a distributed plan has got going.
+_NOT_WORTH_SPLITTING = 100_000
 _MAX_BROADCAST_KEYS = 500_000
 
+Transform = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class LargeGroups:
@@ -33,11 +37,29 @@ class LargeGroups:
 
 
 def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
-    """Count the groups now, and return those above ``spark.fleetgauge.maxGroupRows`` if there are any."""
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-    sizes = rows.groupBy(*keys).count().where(f"count > {limit}")
-    groups, size = sizes.selectExpr("count(*)", "sum(count)").first()
-    if not groups:
+    """Count the groups now, and return the large ones if there are any.
+
+    A group is large if it exceeds ``spark.fleetgauge.maxGroupRows``, or if it would make its task a straggler by
+    having more rows than an average shuffle partition.
+    """
+    settings = rows.sparkSession.conf
+    sizes = rows.groupBy(*keys).count()
+    largest, all_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+    fair_share = max(all_rows // int(settings.get("spark.sql.shuffle.partitions")), _NOT_WORTH_SPLITTING)
+    limit = min(fair_share, int(settings.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))))
+    if largest <= limit:
         return None
-    large = checkpoint(sizes.drop("count"))
-    return LargeGroups(F.broadcast(large) if groups <= _MAX_BROADCAST_KEYS else large, math.ceil(size / limit))
+    large = checkpoint(sizes.where(f"count > {limit}"))
+    groups, large_rows = large.selectExpr("count(*)", "sum(count)").first()
+    names = large.drop("count")
+    tasks = max(math.ceil(large_rows / limit), rows.sparkSession.sparkContext.defaultParallelism)
+    return LargeGroups(F.broadcast(names) if groups <= _MAX_BROADCAST_KEYS else names, tasks)
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, large: Transform) -> DataFrame:
+    """Apply ``ordinary`` to the groups that fit a task and ``large`` to the others."""
+    large_groups = find_large_groups(rows, keys)
+    if large_groups is None:
+        return ordinary(rows)
+    ordinary_rows, large_rows = large_groups.split(rows)
+    return ordinary(ordinary_rows).unionByName(large(large_rows))

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
-from fleetgauge.functions.numeric import TOLERANCE, finite
+from fleetgauge.functions.numeric import TOLERANCE, finite, literal
 from fleetgauge.functions.temporal import utc_date, window_start
 from fleetgauge.operators.quantiles import exact_quantiles
 
@@ -69,10 +69,9 @@ def histogram(metrics: DataFrame, bins: int = 30) -> DataFrame:
     values = end_to_end_values(metrics)
     extent = _percentiles(values, ["component"], ["p99_ms"], ["min(ms) AS min_ms"]).first()
     low, high = (extent.min_ms, extent.p99_ms) if extent else (0.0, 0.0)
-    if high <= low:
-        low, high = low - 0.5, low + 0.5
-    origin, width = f"double('{low!r}')", f"double('{(high - low) / bins!r}')"
-    bin_of_value = f"int(least(floor((least(ms, double('{high!r}')) - {origin}) / {width} + {TOLERANCE}), {bins - 1:d}))"
+    margin = 0.0 if high > low else 0.5
+    origin, cap, width = map(literal, (low - margin, high, (high + margin - (low - margin)) / bins))
+    bin_of_value = f"int(least(floor((least(ms, {cap}) - {origin}) / {width} + {TOLERANCE}), {bins - 1:d}))"
     all_bins = metrics.sparkSession.range(bins if extent else 0).selectExpr("int(id) AS bin", "0 AS n")
     return (
         values.selectExpr(f"{bin_of_value} AS bin", "1 AS n")

@@ -12,22 +12,25 @@ method      whole history               frame
 Frames follow a lasting change of level, which fences from the whole history would flag.
 """
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions import exprs
-from fleetgauge.functions.numeric import denoised, outside, sorted_quantile
-from fleetgauge.operators.cleaning import sensor_values
+from fleetgauge.functions import exprs, once
+from fleetgauge.functions.numeric import denoised, outside, sorted_quartile
+from fleetgauge.operators.cleaning import clean
+from fleetgauge.operators.large_groups import by_group_size
 from fleetgauge.operators.quantiles import exact_quantiles
-from fleetgauge.operators.slices import SLICE, attach, over_neighbours, with_series_totals, with_slice
+from fleetgauge.operators.reshaping import map_sensors, per_sensor, sensor_columns, sensor_values, with_per_sensor
+from fleetgauge.operators.slices import SLICE, attach, over_neighbours, with_slice
 from fleetgauge.runtime import checkpoint
 from fleetgauge.sensors import SENSORS, SPREAD_FLOOR
 
 METHODS = ("iqr", "zscore")
 MIN_DEVICE_VALUES = 4
-SPREAD_FLOOR_OF_SENSOR = f"CASE sensor {' '.join(f'WHEN {name!r} THEN {low}D' for name, low in SPREAD_FLOOR.items())} END"
+SPREAD_FLOOR_OF_SENSOR = f"map({', '.join(f'{name!r}, {floor}D' for name, floor in SPREAD_FLOOR.items())})[sensor]"
 
 _MIN_FRAME_VALUES = 3
 _MAX_WINDOW = 501
@@ -64,7 +67,7 @@ class OutlierRule:
         """SQL for the fences around a centre that reaches from ``low`` to ``high``."""
         factor = self.iqr_factor if self.method == "iqr" else self.sigmas
         margin = f"{factor}D * if({spread} < {floor}, {floor}, {spread})"
-        return denoised(f"{low} - {margin}"), denoised(f"{high} + {margin}")
+        return f"{low} - {margin}", f"{high} + {margin}"
 
 
 NAMED_RULES = {
@@ -75,41 +78,39 @@ NAMED_RULES = {
 }
 
 
-def flag_outliers(cleaned: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Add ``<sensor>_lo``, ``<sensor>_hi`` and ``<sensor>_is_outlier``.
+Flagger = Callable[[DataFrame, OutlierRule], DataFrame]
+
+
+def clean_and_flag(readings: DataFrame, rule: OutlierRule) -> DataFrame:
+    """The cleaned readings with ``<sensor>_lo``, ``<sensor>_hi`` and ``<sensor>_is_outlier``.
 
     Fences need four values of the sensor on the device, and three in the frame. Without fences nothing is flagged.
     """
-    fenced = (_with_frame_fences if rule.rolling else _with_history_fences)(with_slice(cleaned), rule)
-    return fenced.selectExpr(
-        *cleaned.columns,
-        *(f"{sensor}_{side}" for sensor in SENSORS for side in ("lo", "hi")),
-        *(f"{outside(sensor, f'{sensor}_lo', f'{sensor}_hi')} AS {sensor}_is_outlier" for sensor in SENSORS),
-    )
+    return _on_cleaned_devices(readings, lambda cleaned, flag: flag(cleaned, rule))
 
 
-def remove_outliers(cleaned: DataFrame, rule: OutlierRule) -> DataFrame:
-    """Flag outliers and set them to null, so that later stages treat them as missing."""
-    flagged = flag_outliers(cleaned, rule)
-    return flagged.selectExpr(
-        *(f"if({name}_is_outlier, NULL, {name}) AS {name}" if name in SENSORS else name for name in flagged.columns)
-    )
+def remove_outliers(flagged: DataFrame) -> DataFrame:
+    """Set the flagged values to null, so that later stages treat them as missing."""
+    return map_sensors(flagged, "if({s}_is_outlier, NULL, {s})")
 
 
-def outlier_verdicts(cleaned: DataFrame, rule: OutlierRule) -> DataFrame:
+def outlier_verdicts(flagged: DataFrame) -> DataFrame:
     """One row per non-null value with its fences and verdict."""
-    return sensor_values(flag_outliers(cleaned, rule), ["device_id", "event_time"], ["lo", "hi", "is_outlier"])
+    return sensor_values(flagged, ["device_id", "event_time"], ["lo", "hi", "is_outlier"])
 
 
-def method_agreement(cleaned: DataFrame) -> DataFrame:
+def method_agreement(readings: DataFrame) -> DataFrame:
     """Per sensor, how many values and devices get each combination of verdicts from the four named rules."""
-    shared = checkpoint(cleaned.select("device_id", "event_time", *SENSORS))
-    values = sensor_values(shared, ["device_id", "event_time"])
-    identity = ["device_id", "event_time", "sensor"]
-    for name, rule in NAMED_RULES.items():
-        flagged = outlier_verdicts(shared, rule).where("is_outlier").selectExpr(*identity, f"true AS {name}")
-        values = values.join(flagged, identity, "left")
-    return values.groupBy("sensor", *exprs(*(f"{name} IS NOT NULL AS {name}" for name in NAMED_RULES))).agg(
+
+    def with_all_verdicts(cleaned: DataFrame, flag: Flagger) -> DataFrame:
+        rows = cleaned.select("device_id", "event_time", *SENSORS)
+        for name, rule in NAMED_RULES.items():
+            verdicts = (f"{sensor}_is_outlier AS {sensor}_{name}" for sensor in SENSORS)
+            rows = flag(rows, rule).selectExpr(*rows.columns, *verdicts)
+        return rows
+
+    values = sensor_values(_on_cleaned_devices(readings, with_all_verdicts), _DEVICE, list(NAMED_RULES))
+    return values.groupBy("sensor", *NAMED_RULES).agg(
         *exprs("count(*) AS n_values", "count(DISTINCT device_id) AS devices")
     )
 
@@ -131,54 +132,82 @@ def approximate_iqr_fences(cleaned: DataFrame, rank_error: float = 0.0025) -> Da
     return judged.groupBy(*fences.columns).agg(*exprs(f"count_if({outside('sensor_value', 'lo', 'hi')}) AS n_outliers"))
 
 
-def _fence_columns(rule: OutlierRule, sensor: str, low: str, high: str, spread: str, enough: str) -> list[str]:
-    fences = rule.fences(low, high, spread, f"{SPREAD_FLOOR[sensor]}D")
-    return [f"if({enough}, {fence}, NULL) AS {sensor}_{side}" for side, fence in zip(("lo", "hi"), fences, strict=True)]
+def _on_cleaned_devices(readings: DataFrame, work: Callable[[DataFrame, Flagger], DataFrame]) -> DataFrame:
+    """Clean the readings and hand them to ``work`` with the way of flagging that suits their devices' size.
 
+    Ordinary devices are shuffled once, which serves cleaning, flagging and whatever follows per device. A busy
+    device's repeats are removed before any shuffle, and it is then worked on in time slices.
+    """
+    return by_group_size(
+        readings,
+        _DEVICE,
+        ordinary=lambda rows: work(clean(rows.repartition(*_DEVICE)), _flag_whole_devices),
+        large=lambda rows: work(clean(rows), _flag_in_slices),
+    )
 
-def _with_history_fences(sliced: DataFrame, rule: OutlierRule) -> DataFrame:
-    columns = []
-    if rule.method == "iqr":
-        quartiles = {"q1": 0.25, "q3": 0.75}
-        basis = exact_quantiles(sensor_values(sliced, _DEVICE), [*_DEVICE, "sensor"], "sensor_value", quartiles)
-        for sensor in SENSORS:
-            q1, q3, n = (f"max(if(sensor = '{sensor}', {name}, NULL))" for name in ("q1", "q3", "n"))
-            columns += _fence_columns(rule, sensor, q1, q3, f"{q3} - {q1}", f"{n} >= {MIN_DEVICE_VALUES}")
+
+def _flag_whole_devices(cleaned: DataFrame, rule: OutlierRule) -> DataFrame:
+    in_order = "PARTITION BY device_id ORDER BY event_time"
+    history = f"OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    counted = with_per_sensor(cleaned, f"count({{s}}) {history} AS {{s}}_count")
+    if rule.rolling:
+        described = _describe_frames(rule, counted, in_order)
+    elif rule.method == "iqr":
+        quartiles = with_per_sensor(counted, f"percentile({{s}}, array(0.25D, 0.75D)) {history} AS {{s}}_quartiles")
+        described = with_per_sensor(quartiles, "{s}_quartiles[0] AS {s}_q1", "{s}_quartiles[1] AS {s}_q3")
     else:
-        basis = sliced
-        for sensor in SENSORS:
-            mean, enough = f"avg({sensor})", f"count({sensor}) >= {MIN_DEVICE_VALUES}"
-            columns += _fence_columns(rule, sensor, mean, mean, f"stddev_pop({sensor})", enough)
-    return attach(sliced, basis.groupBy(*_DEVICE).agg(*exprs(*columns)), _DEVICE)
+        described = with_per_sensor(
+            counted, f"avg({{s}}) {history} AS {{s}}_centre", f"stddev_pop({{s}}) {history} AS {{s}}_spread"
+        )
+    return _judge(described, rule, cleaned.columns)
+
 
+def _flag_in_slices(cleaned: DataFrame, rule: OutlierRule) -> DataFrame:
+    sliced = checkpoint(with_slice(cleaned))
+    moments = per_sensor("count({s}) AS {s}_count", "avg({s}) AS {s}_centre", "stddev_pop({s}) AS {s}_spread")
+    histories = sliced.groupBy(*_DEVICE).agg(*exprs(*moments))
+    if rule.rolling:
+        counted = attach(sliced, histories.select(*_DEVICE, *per_sensor("{s}_count")), _DEVICE)
+        described = over_neighbours(counted, _DEVICE, "event_time", rule.reach, partial(_describe_frames, rule))
+    else:
+        described = attach(sliced, _device_quartiles(sliced) if rule.method == "iqr" else histories, _DEVICE)
+    return _judge(described, rule, cleaned.columns)
 
-def _with_frame_fences(sliced: DataFrame, rule: OutlierRule) -> DataFrame:
-    counted = with_series_totals(sliced, _DEVICE, {f"_{sensor}_count": f"count({sensor})" for sensor in SENSORS})
-    framed = over_neighbours(counted, _DEVICE, "event_time", rule.reach, partial(_describe_frames, rule))
-    columns = []
-    for sensor in SENSORS:
-        low, high, spread = (f"_{sensor}_{name}" for name in ("low", "high", "spread"))
-        columns += _fence_columns(rule, sensor, low, high, spread, f"_{sensor}_count >= {MIN_DEVICE_VALUES}")
-    return framed.selectExpr(*sliced.columns, *columns)
+
+def _device_quartiles(cleaned: DataFrame) -> DataFrame:
+    values = sensor_values(cleaned, _DEVICE)
+    quartiles = exact_quantiles(values, [*_DEVICE, "sensor"], "sensor_value", {"q1": 0.25, "q3": 0.75})
+    return sensor_columns(quartiles.withColumnRenamed("n", "count"), _DEVICE, ["count", "q1", "q3"])
 
 
 def _describe_frames(rule: OutlierRule, rows: DataFrame, window: str) -> DataFrame:
-    """Add each frame's centre, from ``_<sensor>_low`` to ``_<sensor>_high``, and its ``_<sensor>_spread``."""
-    frame = f"{window} ROWS BETWEEN {rule.window // 2} PRECEDING AND {(rule.window - 1) // 2} FOLLOWING"
+    frame = f"OVER ({window} ROWS BETWEEN {rule.window // 2} PRECEDING AND {(rule.window - 1) // 2} FOLLOWING)"
 
-    def per_sensor(source: DataFrame, *templates: str) -> DataFrame:
-        return source.selectExpr("*", *(template.format(s=sensor) for template in templates for sensor in SENSORS))
+    def quartile(values: str, quarters: int) -> str:
+        return f"if(size({values}) >= {_MIN_FRAME_VALUES}, {sorted_quartile(values, quarters)}, NULL)"
 
-    def quantile(values: str, level: float) -> str:
-        return f"if(size({values}) >= {_MIN_FRAME_VALUES}, {sorted_quantile(values, level)}, NULL)"
+    rows = with_per_sensor(rows, f"sort_array(collect_list({{s}}) {frame}) AS {{s}}_frame")
+    if rule.method == "iqr":
+        return with_per_sensor(rows, quartile("{s}_frame", 1) + " AS {s}_q1", quartile("{s}_frame", 3) + " AS {s}_q3")
+    rows = with_per_sensor(rows, quartile("{s}_frame", 2) + " AS {s}_centre")
+    rows = with_per_sensor(rows, f"sort_array(collect_list(abs({{s}} - {{s}}_centre)) {frame}) AS {{s}}_distances")
+    return with_per_sensor(rows, f"{_MAD_TO_SIGMA}D * {quartile('{s}_distances', 2)} AS {{s}}_spread")
 
-    rows = per_sensor(rows, f"sort_array(collect_list({{s}}) OVER ({frame})) AS _{{s}}_frame")
+
+def _judge(described: DataFrame, rule: OutlierRule, keep: Sequence[str]) -> DataFrame:
+    """Fences and verdicts from each sensor's ``_count``, and its ``_q1`` and ``_q3`` or ``_centre`` and ``_spread``."""
     if rule.method == "iqr":
-        rows = per_sensor(
-            rows, quantile("_{s}_frame", 0.25) + " AS _{s}_low", quantile("_{s}_frame", 0.75) + " AS _{s}_high"
-        )
-        return per_sensor(rows, "_{s}_high - _{s}_low AS _{s}_spread")
-    rows = per_sensor(rows, quantile("_{s}_frame", 0.5) + " AS _{s}_low")
-    rows = per_sensor(rows, f"sort_array(collect_list(abs({{s}} - _{{s}}_low)) OVER ({frame})) AS _{{s}}_distances")
-    spread = f"{_MAD_TO_SIGMA}D * {quantile('_{s}_distances', 0.5)}"
-    return per_sensor(rows, "_{s}_low AS _{s}_high", spread + " AS _{s}_spread")
+        low, high = rule.fences("{s}_q1", "{s}_q3", "{s}_q3 - {s}_q1", "{s}_floor")
+    else:
+        low, high = rule.fences("{s}_centre", "{s}_centre", "{s}_spread", "{s}_floor")
+    floored = described.selectExpr("*", *(f"{floor}D AS {sensor}_floor" for sensor, floor in SPREAD_FLOOR.items()))
+    enough = f"{{s}}_count >= {MIN_DEVICE_VALUES}"
+    fences = per_sensor(f"if({enough}, {low}, NULL) AS {{s}}_lo", f"if({enough}, {high}, NULL) AS {{s}}_hi")
+    return floored.selectExpr("*", once(*fences)).selectExpr(
+        *keep,
+        *per_sensor(
+            denoised("{s}_lo") + " AS {s}_lo",
+            denoised("{s}_hi") + " AS {s}_hi",
+            outside("{s}", "{s}_lo", "{s}_hi") + " AS {s}_is_outlier",
+        ),
+    )

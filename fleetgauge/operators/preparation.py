@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import denoised
-from fleetgauge.operators.cleaning import clean
 from fleetgauge.operators.features import add_features
 from fleetgauge.operators.imputation import check_fill_limit, fill_gaps
-from fleetgauge.operators.outliers import NAMED_RULES, OutlierRule, remove_outliers
+from fleetgauge.operators.outliers import NAMED_RULES, OutlierRule, clean_and_flag, remove_outliers
 from fleetgauge.operators.resampling import window_means
+from fleetgauge.operators.reshaping import per_sensor
 from fleetgauge.operators.scaling import SCALER, normalize
 from fleetgauge.periods import rule_seconds
 from fleetgauge.schemas import PREPARED_WINDOWS
@@ -61,8 +61,8 @@ class Preparation:
         grid = f"((unix_seconds(max(window_start)) - unix_seconds(min(window_start))) div {seconds} + 1)"
         return self.trace.groupBy("device_id").agg(
             *exprs(
-                "sum(rows_in) AS rows_in",
-                "sum(rows_in - n_samples) AS duplicates_removed",
+                "sum(tally.rows_in) AS rows_in",
+                "sum(tally.rows_in - n_samples) AS duplicates_removed",
                 f"{grid} AS windows",
                 f"{grid} - count_if(n_samples > 0) AS empty_windows",
                 f"{grid} - count_if(complete) AS rows_dropped",
@@ -83,10 +83,11 @@ class Preparation:
 
 def prepare(readings: DataFrame, settings: PreparationSettings = WHOLE_HISTORY_SETTINGS) -> Preparation:
     """Run the chain on the readings of any number of devices: device_id, event_time, write_id and the sensors."""
-    despiked = remove_outliers(clean(readings), settings.outliers)
+    despiked = remove_outliers(clean_and_flag(readings, settings.outliers))
+    device = "PARTITION BY device_id ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     means = (
         window_means(despiked, settings.rule, also=_reading_counts())
-        .selectExpr("*", "sum(rows_in) OVER (PARTITION BY device_id) AS _device_rows")
+        .selectExpr("*", f"sum(tally.rows_in) OVER ({device}) AS _device_rows")
         .where(f"_device_rows >= {settings.min_rows:d}")
         .drop("_device_rows")
     )
@@ -97,19 +98,17 @@ def prepare(readings: DataFrame, settings: PreparationSettings = WHOLE_HISTORY_S
 
 
 def _reading_counts() -> list[str]:
-    counts = [
-        f"sum({' + '.join(f'int({sensor}_is_outlier)' for sensor in SENSORS)}) AS n_outliers",
-        "sum(duplicates_removed + 1) AS rows_in",
+    tally = per_sensor(
+        "count_if({s}_out_of_range) AS {s}_out_of_range",
+        "count_if({s} IS NULL AND NOT {s}_is_outlier) AS {s}_missing",
+        "count_if({s}_is_outlier) AS {s}_outliers",
+        "min({s}_lo) AS {s}_lo",
+        "max({s}_hi) AS {s}_hi",
+    )
+    return [
+        f"{' + '.join(per_sensor('count_if({s}_is_outlier)'))} AS n_outliers",
+        f"struct(sum(duplicates_removed + 1) AS rows_in, {', '.join(tally)}) AS tally",
     ]
-    for sensor in SENSORS:
-        counts += [
-            f"count_if({sensor}_out_of_range) AS {sensor}_out_of_range",
-            f"count_if({sensor} IS NULL AND NOT {sensor}_is_outlier) AS {sensor}_missing",
-            f"count_if({sensor}_is_outlier) AS {sensor}_outliers",
-            f"min({sensor}_lo) AS {sensor}_lo",
-            f"max({sensor}_hi) AS {sensor}_hi",
-        ]
-    return counts
 
 
 def _sensor_figures(sensor: str, bound_decimals: int | None) -> str:
@@ -117,11 +116,11 @@ def _sensor_figures(sensor: str, bound_decimals: int | None) -> str:
         return value if bound_decimals is None else f"bround({value}, {bound_decimals:d})"
 
     figures = [
-        f"sum({sensor}_out_of_range) AS out_of_range",
-        f"sum({sensor}_missing) AS missing_before",
-        f"sum({sensor}_outliers) AS outliers",
-        f"{bound(f'min({sensor}_lo)')} AS bound_lo",
-        f"{bound(f'max({sensor}_hi)')} AS bound_hi",
+        f"sum(tally.{sensor}_out_of_range) AS out_of_range",
+        f"sum(tally.{sensor}_missing) AS missing_before",
+        f"sum(tally.{sensor}_outliers) AS outliers",
+        f"{bound(f'min(tally.{sensor}_lo)')} AS bound_lo",
+        f"{bound(f'max(tally.{sensor}_hi)')} AS bound_hi",
         f"count_if({sensor}_imputed) AS imputed",
         *(f"{denoised(f'{fit}(if(complete, {sensor}, NULL))')} AS scaler_{name}" for name, fit in SCALER.items()),
     ]

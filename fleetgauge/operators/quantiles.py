@@ -5,7 +5,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
-from fleetgauge.operators.large_groups import find_large_groups
+from fleetgauge.operators.large_groups import by_group_size
+from fleetgauge.runtime import checkpoint
 
 # Buckets are 0.006 % of their value wide, so a group with values up to a million has at most 230,000 of them.
 _BUCKETS_PER_E_FOLD = 16384
@@ -19,28 +20,24 @@ def exact_quantiles(
     ``value`` must be finite and not null. Quantile q interpolates linearly at position ``q * (n - 1)``. Spark's
     ``percentile`` holds a group's values in memory, so it only gets the groups that were counted as small.
     """
-    summary = ["count(*) AS n", *also]
-    large_groups = find_large_groups(rows, keys)
-    if large_groups is None:
-        return _in_memory(rows, keys, value, levels, summary)
-    ordinary, large = large_groups.split(rows)
-    selected = large.groupBy(*keys).agg(*exprs(*summary)).join(_by_selection(large, keys, value, levels), list(keys))
-    return _in_memory(ordinary, keys, value, levels, summary).unionByName(selected)
+    summary = exprs("count(*) AS n", *also)
 
+    def in_memory(ordinary: DataFrame) -> DataFrame:
+        wanted = ", ".join(f"{level}D" for level in levels.values())
+        groups = ordinary.groupBy(*keys).agg(*summary, *exprs(f"percentile({value}, array({wanted})) AS _found"))
+        return groups.selectExpr("* EXCEPT (_found)", *(f"_found[{i}] AS {name}" for i, name in enumerate(levels)))
 
-def _in_memory(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], summary: Sequence[str]
-) -> DataFrame:
-    wanted = ", ".join(f"{level}D" for level in levels.values())
-    groups = rows.groupBy(*keys).agg(*exprs(*summary, f"percentile({value}, array({wanted})) AS _found"))
-    return groups.selectExpr("* EXCEPT (_found)", *(f"_found[{i}] AS {name}" for i, name in enumerate(levels)))
+    def distributed(large: DataFrame) -> DataFrame:
+        return large.groupBy(*keys).agg(*summary).join(_by_selection(large, keys, value, levels), list(keys))
+
+    return by_group_size(rows, keys, in_memory, distributed)
 
 
 def _by_selection(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Locate the wanted ranks in an order-preserving histogram, then sort only the buckets that hold them."""
     group = ", ".join(keys)
     positions = {name: f"({level}D * (_n - 1))" for name, level in levels.items()}
-    distinct = (
+    distinct = checkpoint(
         rows.groupBy(*keys, value)
         .agg(*exprs("count(*) AS _copies"))
         .selectExpr("*", f"bigint(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD}) AS _bucket")

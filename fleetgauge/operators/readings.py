@@ -1,6 +1,5 @@
 """Views of stored readings: the newest write of each point, the latest values and each device's live state."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -8,9 +7,8 @@ from pyspark.sql import DataFrame
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import finite, not_nan
 from fleetgauge.functions.temporal import age_text, instant, seconds_between, wall_clock
-from fleetgauge.operators.cleaning import sensor_values
-from fleetgauge.operators.features import finite_sensors
 from fleetgauge.operators.ranking import newest, number_rows
+from fleetgauge.operators.reshaping import finite_sensors, sensor_values
 from fleetgauge.periods import from_micros
 from fleetgauge.schemas import READINGS
 from fleetgauge.sensors import ALERT_NAME, DEFAULT_THRESHOLDS, SENSORS, VALID_RANGE, AlertThresholds
@@ -27,10 +25,9 @@ def latest_time(rows: DataFrame, time: str = "event_time") -> datetime:
     return from_micros(rows.selectExpr(f"coalesce(unix_micros(max({time})), 0)").first()[0])
 
 
-def newest_writes(log: DataFrame, order: Sequence[str] = ("write_id",)) -> DataFrame:
-    """What a store holds after these writes: per point, the last row by ``order``, whole. Ties must be copies."""
-    position = order[0] if len(order) == 1 else f"struct({', '.join(order)})"
-    values = (f"max_by({name}, {position}) AS {name}" for name in READINGS.columns if name not in READINGS.key)
+def newest_writes(log: DataFrame) -> DataFrame:
+    """What a store holds after these writes: per point, the row with the highest ``write_id``, whole and once."""
+    values = (f"max_by({name}, write_id) AS {name}" for name in READINGS.columns if name not in READINGS.key)
     return log.groupBy(*READINGS.key).agg(*exprs(*values)).selectExpr(*READINGS.columns)
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import TOLERANCE, denoised
-from fleetgauge.operators.cleaning import sensor_values
-from fleetgauge.operators.slices import SLICE, attach, with_slice
-from fleetgauge.sensors import SENSORS
+from fleetgauge.operators.reshaping import per_sensor, sensor_columns, sensor_values, with_per_sensor
+from fleetgauge.operators.slices import attach, with_slice
 
 # A scaler's parameters and the aggregates that fit them.
 SCALER = {"min": "min", "max": "max", "mean": "avg", "std": "stddev_pop"}
@@ -19,10 +18,9 @@ def normalize(windows: DataFrame, series: Sequence[str]) -> DataFrame:
 
     Sensor values must be finite or null.
     """
-    whole = f"(PARTITION BY {', '.join(series)})"
-    fitted = windows.selectExpr(
-        "*", *(f"{fit}({sensor}) OVER {whole} AS _{sensor}_{name}" for sensor in SENSORS for name, fit in SCALER.items())
-    )
+    frame = "ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    whole = f"OVER (PARTITION BY {', '.join(series)} {frame})"
+    fitted = with_per_sensor(windows, *(f"{fit}({{s}}) {whole} AS {{s}}_{name}" for name, fit in SCALER.items()))
     return fitted.selectExpr(*windows.columns, *_scaled_columns())
 
 
@@ -34,20 +32,14 @@ def fit_scalers(windows: DataFrame, series: Sequence[str]) -> DataFrame:
 
 def apply_scalers(cleaned: DataFrame, scalers: DataFrame) -> DataFrame:
     """Scale readings with scalers fitted per device elsewhere. Nothing is clipped; without a scaler values get null."""
-    parameters = (
-        f"max(if(sensor = '{sensor}', {name}, NULL)) AS _{sensor}_{name}" for sensor in SENSORS for name in SCALER
-    )
-    per_device = scalers.groupBy("device_id").agg(*exprs(*parameters))
-    fitted = attach(with_slice(cleaned), per_device, ["device_id"]).drop(SLICE)
+    fitted = attach(with_slice(cleaned), sensor_columns(scalers, ["device_id"], list(SCALER)), ["device_id"])
     return fitted.selectExpr(*cleaned.columns, *_scaled_columns())
 
 
 def _scaled_columns() -> list[str]:
     """A scaler fitted on a constant only shifts: it has no spread to divide by."""
-    columns = []
-    for sensor in SENSORS:
-        low, high, mean, std = (f"_{sensor}_{name}" for name in SCALER)
-        for name, origin, unit in (("minmax", low, f"{high} - {low}"), ("z", mean, std)):
-            scaled = f"({sensor} - {origin}) / if({high} - {low} < {TOLERANCE}, 1D, {unit})"
-            columns.append(f"{denoised(scaled)} AS {sensor}_{name}")
-    return columns
+    constant = f"{{s}}_max - {{s}}_min < {TOLERANCE}"
+    return per_sensor(
+        denoised(f"({{s}} - {{s}}_min) / if({constant}, 1D, {{s}}_max - {{s}}_min)") + " AS {s}_minmax",
+        denoised(f"({{s}} - {{s}}_mean) / if({constant}, 1D, {{s}}_std)") + " AS {s}_z",
+    )

@@ -55,7 +55,9 @@ def memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFram
 
 def restore_nulls(tracked: DataFrame) -> DataFrame:
     names = (*MEMORY_INPUTS, "last_rtt_ms")
-    return tracked.selectExpr(f"* EXCEPT ({', '.join(names)})", *(f"nullif({name}, {ABSENT}) AS {name}" for name in names))
+    return tracked.selectExpr(
+        f"* EXCEPT ({', '.join(names)})", *(f"nullif({name}, {ABSENT}) AS {name}" for name in names)
+    )
 
 
 def with_verdict_fields(schema: StructType) -> StructType:

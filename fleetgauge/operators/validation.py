@@ -2,10 +2,19 @@
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions.json_values import integer_of, is_text_or_container, members, number_of, text_of, with_json
+from fleetgauge.functions import once
+from fleetgauge.functions.json_values import (
+    integer_of,
+    is_text_or_container,
+    members,
+    number_of,
+    text_of,
+    with_flat_json,
+    with_json,
+)
 from fleetgauge.functions.numeric import finite, in_range
 from fleetgauge.operators.routing import ROUTES, on_routes, route_messages
-from fleetgauge.schemas import UNKNOWN_DEVICE
+from fleetgauge.schemas import UNKNOWN_DEVICE, typed
 from fleetgauge.sensors import SENSORS, VALID_RANGE
 
 NO_SENSOR_VALUE = "no_valid_sensor_value"
@@ -15,7 +24,8 @@ _DEVICE_ID = r"\A[A-Za-z0-9_-]{1,32}\z"
 _MAX_CLOCK_OFFSET_MS = 30_000
 _PONG_TIMEOUT_MS = 60_000
 
-_PAYLOAD = members("device_id", "seq", "ts", "uptime_s", *VALID_RANGE, "t")
+# The members of telemetry and pong payloads, with the types that they have in a sound message.
+_MEMBERS = typed("variant", "device_id", "uptime_s") | typed("bigint", "seq", "ts", "t") | typed("double", *VALID_RANGE)
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
@@ -30,8 +40,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     accepted, else ``unknown``.
     """
     routed = route_messages(on_routes(messages, *ROUTES))
-    decoded = with_json(routed, "if(route = 'status', NULL, try_validate_utf8(string(payload)))", _PAYLOAD)
-    checked = decoded.transform(_read_members).transform(_check_fields).transform(_decide).transform(_choose_clock)
+    checked = routed.transform(_read_members).transform(_decide).transform(_add_warnings).transform(_choose_clock)
     return checked.selectExpr(
         "msg_id",
         "recv_ms",
@@ -58,38 +67,26 @@ def validate_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def _read_members(decoded: DataFrame) -> DataFrame:
+def _read_members(routed: DataFrame) -> DataFrame:
     """Typed values of the payload's members; null where a member is absent or of another JSON type."""
-    ping_digits = rf"regexp_substr({text_of('body.t')}, r'\A[0-9]+\z')"
-    ping_ms = f"coalesce({number_of('body.t', 'BIGINT')}, try_cast({ping_digits} AS BIGINT))"
+    texts = routed.selectExpr("*", "if(route = 'status', NULL, try_validate_utf8(string(payload))) AS _json")
+    usual = with_flat_json(texts, "_json", ", ".join(f"{name} {kind}" for name, kind in _MEMBERS.items()))
+    decoded = with_json(usual, "if(flat IS NULL, _json, NULL)", members(*_MEMBERS))
+    device_id, uptime = (f"coalesce(flat.{name}, body.{name})" for name in ("device_id", "uptime_s"))
+    ping_digits = rf"regexp_extract({text_of('body.t')}, r'\A[0-9]+\z', 0)"
+    ping_ms = f"coalesce(flat.t, {number_of('body.t', 'BIGINT')}, try_cast({ping_digits} AS BIGINT))"
     return decoded.selectExpr(
         "*",
-        f"{text_of('body.device_id')} AS payload_device",
-        f"{integer_of('body.seq')} AS seq",
-        f"{integer_of('body.ts')} AS _device_ms",
-        f"if(body.uptime_s IS NULL, 0, {integer_of('body.uptime_s')}) AS _uptime_s",
-        *(f"{number_of(f'body.{name}')} AS _{name}" for name in VALID_RANGE),
+        "if(flat IS NULL AND body IS NULL, if(is_json, 'not_object', 'invalid_json'), NULL) AS _unreadable",
+        f"{text_of(device_id)} AS payload_device",
+        f"coalesce(flat.seq, {integer_of('body.seq')}) AS seq",
+        f"coalesce(flat.ts, {integer_of('body.ts')}) AS _device_ms",
+        f"if({uptime} IS NULL, 0, {integer_of(uptime)}) AS _uptime_s",
+        *(f"coalesce(flat.{name}, {number_of(f'body.{name}')}) AS _{name}" for name in VALID_RANGE),
         f"try_subtract(recv_ms, {ping_ms}) AS _ping_age",
     )
 
 
-def _check_fields(rows: DataFrame) -> DataFrame:
-    def warning(name: str) -> str:
-        return f"""CASE
-            WHEN {in_range(name, f"_{name}")} THEN NULL
-            WHEN _{name} IS NOT NULL THEN concat('{name}:out_of_range(', {finite(f"_{name}")}, ')')
-            WHEN {is_text_or_container(f"body.{name}")} THEN '{name}:wrong_type'
-        END"""
-
-    warnings = ["if(_uptime_s >= 0, NULL, 'bad_uptime')", *map(warning, VALID_RANGE)]
-    return rows.selectExpr(
-        "*",
-        "if(_uptime_s >= 0, _uptime_s, NULL) AS uptime_s",
-        *(f"if({in_range(name, f'_{name}')}, _{name}, NULL) AS {name}" for name in VALID_RANGE),
-        f"concat_ws(';', {', '.join(warnings)}) AS warnings",
-    )
-
-
 def _decide(rows: DataFrame) -> DataFrame:
     identity_fault = f"""CASE
         WHEN payload_device IS NULL OR payload_device NOT RLIKE r'{_DEVICE_ID}' THEN 'bad_device_id'
@@ -97,18 +94,34 @@ def _decide(rows: DataFrame) -> DataFrame:
     END"""
     reason = f"""CASE
         WHEN route <> 'telemetry' THEN NULL
-        WHEN NOT is_json THEN 'invalid_json'
-        WHEN body IS NULL THEN 'not_object'
+        WHEN _unreadable IS NOT NULL THEN _unreadable
         WHEN _faults <> '' THEN _faults
         WHEN coalesce({", ".join(SENSORS)}) IS NULL THEN '{NO_SENSOR_VALUE}'
     END"""
     return (
-        rows.selectExpr("*", f"concat_ws(',', {identity_fault}, if(seq >= 0, NULL, 'bad_seq')) AS _faults")
-        .selectExpr("*", f"{reason} AS reason")
+        rows.selectExpr(
+            "*",
+            "if(_uptime_s >= 0, _uptime_s, NULL) AS uptime_s",
+            *(f"if({in_range(name, f'_{name}')}, _{name}, NULL) AS {name}" for name in VALID_RANGE),
+            f"concat_ws(',', {identity_fault}, if(seq >= 0, NULL, 'bad_seq')) AS _faults",
+        )
+        .selectExpr("*", once(f"{reason} AS reason"))
         .selectExpr("*", "route = 'telemetry' AND reason IS NULL AS accepted")
     )
 
 
+def _add_warnings(rows: DataFrame) -> DataFrame:
+    def warning(name: str) -> str:
+        return f"""CASE
+            WHEN {name} IS NOT NULL THEN NULL
+            WHEN _{name} IS NOT NULL THEN concat('{name}:out_of_range(', {finite(f"_{name}")}, ')')
+            WHEN {is_text_or_container(f"body.{name}")} THEN '{name}:wrong_type'
+        END"""
+
+    warnings = ["if(uptime_s IS NULL, 'bad_uptime', NULL)", *map(warning, VALID_RANGE)]
+    return rows.selectExpr("*", f"concat_ws(';', {', '.join(warnings)}) AS warnings")
+
+
 def _choose_clock(rows: DataFrame) -> DataFrame:
     trusted = f"(clock_offset_ms >= -{_MAX_CLOCK_OFFSET_MS} AND clock_offset_ms <= {_MAX_CLOCK_OFFSET_MS})"
     return rows.selectExpr("*", "try_subtract(recv_ms, _device_ms) AS clock_offset_ms").selectExpr(

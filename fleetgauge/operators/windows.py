@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import TOLERANCE
-from fleetgauge.operators.cleaning import sensor_values
-from fleetgauge.operators.features import finite_sensors
 from fleetgauge.operators.ranking import newest
+from fleetgauge.operators.reshaping import finite_sensors, sensor_values
 from fleetgauge.schemas import WINDOW_SERIES
 from fleetgauge.sensors import SENSORS
 

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import collection
-from fleetgauge.operators.readings import newest_writes
 from fleetgauge.operators.tracking import track_messages
 from fleetgauge.runtime import checkpoint, concurrently
 from fleetgauge.schemas import (
@@ -69,13 +68,15 @@ class CollectorOutput:
         else:
             writes = [self._table_write(spec, rows, load, may_overlap) for spec, rows in outputs]
         if REJECTIONS in tables:
-            writes.append(partial(write_dead_letters, collection.dead_letters(tracked), self._folder(DEAD_LETTERS), load))
+            writes.append(
+                partial(write_dead_letters, collection.dead_letters(tracked), self._folder(DEAD_LETTERS), load)
+            )
         concurrently(self.spark, *writes)
 
     def _table_write(self, spec: TableSpec, rows: DataFrame, load: str, may_overlap: bool) -> Callable[[], None]:
         table = self.store.table(spec)
         if spec == READINGS:
-            return partial(table.upsert, newest_writes(rows, ("recv_ms", "write_id")))
+            return partial(table.upsert, collection.last_arrivals(rows))
         return partial(table.upsert, rows) if may_overlap else partial(table.append, rows, load)
 
     def _folder(self, spec: TableSpec) -> str:

@@ -50,7 +50,7 @@ def preprocess(
 
     if not exports:
         return prepare_and_write()
-    raw = readings.selectExpr("event_time", *SENSORS, "rssi", "seq", "device_id")
+    raw = readings.selectExpr("event_time", *SENSORS, "rssi", "seq", "device_id", "write_id")
     export_raw = partial(write_csv_per_device, raw, f"{exports}/{RAW_EXPORT}", "event_time")
     return concurrently(source.spark, prepare_and_write, export_raw)[0]
 

@@ -23,7 +23,9 @@ def latency_report(source: Source, output: str, period: Period = ALL_TIME, devic
     def write_summary() -> DataFrame:
         summary = checkpoint(latency.fleet_summary(metrics))
         rounded = (f"bround({name}, 2) AS {name}" if name.endswith("_ms") else name for name in summary.columns)
-        write_csv(summary.selectExpr(*rounded).coalesce(1).sortWithinPartitions("component"), f"{output}/latency_summary")
+        write_csv(
+            summary.selectExpr(*rounded).coalesce(1).sortWithinPartitions("component"), f"{output}/latency_summary"
+        )
         return summary
 
     def write_histogram() -> None:

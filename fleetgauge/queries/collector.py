@@ -57,7 +57,7 @@ def collector_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill(Recording(spark, data_dir).messages(), output)
     return (
         output.point_log()
-        .points()
+        .outlines()
         .groupBy("measurement", "device_id", *exprs("coalesce(ts_source, kind) AS series_tag"))
         .agg(
             *exprs(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators.cleaning import clean
 from fleetgauge.operators.readings import latest_time
 from fleetgauge.periods import Period
-from fleetgauge.runtime import work_folder
+from fleetgauge.runtime import tuned, work_folder
 from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, READINGS, TableSpec
 from fleetgauge.sinks.store import Store
 from fleetgauge.sources.messages import read_messages
@@ -16,6 +16,9 @@ from fleetgauge.sources.tables import ParquetFolder
 class Recording(ParquetFolder):
     """The recorded tables of a fleet. Their newest row stands for the present."""
 
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(tuned(spark), path)
+
     def messages(self) -> DataFrame:
         return read_messages(self.spark, f"{self.path}/{MESSAGES.name}.parquet")
 

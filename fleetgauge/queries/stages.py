@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge.operators import outliers, resampling
-from fleetgauge.operators.cleaning import sensor_values
 from fleetgauge.operators.clipping import clip_until_stable
-from fleetgauge.operators.features import add_features, finite_sensors
+from fleetgauge.operators.features import add_features
 from fleetgauge.operators.imputation import impute
+from fleetgauge.operators.reshaping import finite_sensors, sensor_values
 from fleetgauge.operators.scaling import apply_scalers, fit_scalers, normalize
 from fleetgauge.operators.windows import of_setting
 from fleetgauge.queries.recording import Recording
 from fleetgauge.runtime import work_folder
-from fleetgauge.schemas import FEATURES, SCALED, WINDOW_LEVELS, WINDOW_SERIES
+from fleetgauge.schemas import FEATURES, READINGS, SCALED, WINDOW_LEVELS, WINDOW_SERIES
 from fleetgauge.sensors import SENSORS
 
 
@@ -46,7 +46,7 @@ def outliers_hampel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the four outlier rules agree on the same readings, per sensor."""
-    return outliers.method_agreement(Recording(spark, data_dir).cleaned())
+    return outliers.method_agreement(Recording(spark, data_dir).read(READINGS))
 
 
 def approx_iqr_fences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,8 @@ def scaler_fit_apply(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _verdicts(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    return outliers.outlier_verdicts(Recording(spark, data_dir).cleaned(), outliers.NAMED_RULES[rule])
+    readings = Recording(spark, data_dir).read(READINGS)
+    return outliers.outlier_verdicts(outliers.clean_and_flag(readings, outliers.NAMED_RULES[rule]))
 
 
 def _stored_windows(spark: SparkSession, data_dir: str) -> DataFrame:

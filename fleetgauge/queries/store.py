@@ -12,7 +12,7 @@ from fleetgauge.queries.recording import Recording, new_exports, new_store
 from fleetgauge.schemas import BUFFER_LINES, BUFFERED_POINTS, CSV_FILES, POINT_LOG_LINES, READINGS, WINDOW_LEVELS
 from fleetgauge.sinks.exports import CsvExport, write_csv_per_device
 from fleetgauge.sources.csv_files import CsvFiles
-from fleetgauge.sources.point_log import LINE_DETAILS, PointLog
+from fleetgauge.sources.point_log import PointLog
 
 _RANGE_TO_DELETE = Period(datetime(2025, 3, 4, 10, 20, tzinfo=UTC), datetime(2025, 3, 11, 10, 10, tzinfo=UTC))
 
@@ -59,9 +59,9 @@ def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_point_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The intact lines of the point log as one flat, typed table."""
-    return PointLog(Recording(spark, data_dir).read(POINT_LOG_LINES)).points().drop(*LINE_DETAILS)
+    return PointLog(Recording(spark, data_dir).read(POINT_LOG_LINES)).points()
 
 
 def dashboard_point_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, bytes and the fields in use per measurement and device of the point log."""
-    return log_usage(PointLog(Recording(spark, data_dir).read(POINT_LOG_LINES)).points())
+    return log_usage(PointLog(Recording(spark, data_dir).read(POINT_LOG_LINES)).outlines())

@@ -15,11 +15,22 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+_MIN_PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. Without ``master`` it takes the one given to ``spark-submit``."""
     builder = SparkSession.builder.appName("fleetgauge").config(map=_SESSION_SETTINGS | dict(settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+    return tuned((builder.master(master) if master else builder).getOrCreate())
+
+
+def tuned(spark: SparkSession) -> SparkSession:
+    """The session, set to give even a small shuffle all cores unless it has its own value for that.
+
+    Rows here are small but costly to window or to write per device. The setting never affects results.
+    """
+    spark.conf.set(_MIN_PARTITION_SETTING, spark.conf.get(_MIN_PARTITION_SETTING, "8k"))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -72,4 +83,6 @@ def use_all_cores(rows: DataFrame, unique_column: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, types: Mapping[str, str]) -> DataFrame:
     """An empty frame with the given column types."""
-    return spark.range(1).where("false").selectExpr(*(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items()))
+    return spark.range(1).where("false").selectExpr(
+        *(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
+    )

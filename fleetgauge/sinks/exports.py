@@ -11,12 +11,17 @@ _CSV = _TIMES | {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 
 
 def write_csv_per_device(rows: DataFrame, path: str, time: str) -> None:
-    """Write each device's rows in time order under ``device=<id>``, replacing that device's earlier export."""
-    _per_device(rows, time).options(**_CSV).csv(path)
+    """Write each device's rows in time order under ``device=<id>``, replacing that device's earlier export.
+
+    A ``write_id`` is not exported, but orders rows of equal time, so that the first write stays the first line.
+    """
+    order = [name for name in (time, "write_id") if name in rows.columns]
+    _replacing(_by_device(rows, *order).drop("write_id"), "device").options(**_CSV).csv(path)
 
 
 def write_json_per_device(rows: DataFrame, path: str) -> None:
-    _per_device(rows).options(ignoreNullFields=False, **_TIMES).json(path)
+    """Write each device's rows as JSON under ``device=<id>``, replacing that device's earlier file."""
+    _replacing(_by_device(rows), "device").options(ignoreNullFields=False, **_TIMES).json(path)
 
 
 def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -51,10 +56,10 @@ class CsvExport(Source):
         return reader.csv(self.path).fillna("", list(spec.key)).where(period.covers(spec.time))
 
 
-def _per_device(rows: DataFrame, *order: str) -> DataFrameWriter:
+def _by_device(rows: DataFrame, *order: str) -> DataFrame:
     """An ordinary device gets one file. Rebalancing splits a busy one over several tasks and files."""
     foldered = rows.selectExpr("*", "url_encode(device_id) AS device")
-    return _replacing(foldered.hint("rebalance", "device").sortWithinPartitions("device", *order), "device")
+    return foldered.hint("rebalance", "device").sortWithinPartitions("device", *order)
 
 
 def _replacing(rows: DataFrame, partition: str) -> DataFrameWriter:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions import exprs, records
+from fleetgauge.functions import exprs, once, records
 from fleetgauge.functions.json_values import text_of, with_json
 from fleetgauge.functions.temporal import try_epoch_millis
 from fleetgauge.runtime import use_all_cores
@@ -15,7 +15,7 @@ def buffered_points(lines: DataFrame) -> DataFrame:
         with_json(use_all_cores(lines, "line_no"), "line_text", "variant")
         .selectExpr("line_no", f"{text_of('body')} AS record")
         .selectExpr(
-            "*", f"explode(array({records.head_of('record')})) AS head", "substring_index(record, ' ', -1) AS millis"
+            "*", once(f"{records.head_of('record')} AS head"), "substring_index(record, ' ', -1) AS millis"
         )
         .where("head <> ''")
         .selectExpr(
@@ -37,15 +37,18 @@ def buffered_points(lines: DataFrame) -> DataFrame:
 
 
 def as_table_rows(points: DataFrame, spec: TableSpec) -> DataFrame:
-    """The buffered points of one measurement in the layout of its table. Fields that it lacks are left out."""
+    """The buffered points of one measurement in the layout of its table. Fields that it lacks are left out.
+
+    A record does not say which message it came from, so a reading gets the lowest ``write_id``.
+    """
+    own = points.where(f"measurement = '{spec.name}'").selectExpr("*", "0L AS write_id")
 
     def column(name: str, kind: str) -> str:
-        if name in points.columns:
+        if name in own.columns:
             return name
         if name not in fields_of(spec):
             return f"CAST(NULL AS {kind}) AS {name}"
         field = f"get(fields, int(array_position(fields.field_name, '{name}')) - 1)"
         return f"try_cast({field}.{'text_value' if kind == 'string' else 'number_value'} AS {kind}) AS {name}"
 
-    own = points.where(f"measurement = '{spec.name}'")
     return own.selectExpr(*(column(name, kind) for name, kind in spec.types.items()))

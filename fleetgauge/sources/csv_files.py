@@ -9,10 +9,11 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.functions import once
 from fleetgauge.functions.numeric import finite
 from fleetgauge.functions.records import DECIMAL_NUMBER
 from fleetgauge.periods import Period
-from fleetgauge.runtime import no_rows, use_all_cores
+from fleetgauge.runtime import checkpoint, no_rows, use_all_cores
 from fleetgauge.schemas import READINGS, TableSpec
 from fleetgauge.sensors import SENSORS
 from fleetgauge.sources.tables import Source
@@ -76,7 +77,7 @@ class CsvFiles(Source):
                 f"{_unquoted('cells[0]')} AS time_cell",
                 *(f"{_unquoted(f'get(cells, places[{index}])')} AS {name}_cell" for index, name in enumerate(_COLUMNS)),
             )
-            .selectExpr("*", f"explode(array(try_cast({time} AS TIMESTAMP))) AS event_time", *numbers)
+            .selectExpr("*", once(f"try_cast({time} AS TIMESTAMP) AS event_time"), *numbers)
             .where("event_time IS NOT NULL")
             .selectExpr(
                 "file_id",
@@ -89,10 +90,11 @@ class CsvFiles(Source):
         )
 
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame:
+        """Parsed once and kept, because jobs pass over their input more than once."""
         if spec.name != READINGS.name:
             return no_rows(self.spark, spec.types)
         readings = self.parsed().selectExpr("struct(file_id, line_no) AS write_id", "* EXCEPT (file_id, line_no)")
-        return readings.where(period.covers(spec.time))
+        return checkpoint(readings.where(period.covers(spec.time)))
 
 
 def _cells(line: str) -> str:

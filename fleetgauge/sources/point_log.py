@@ -4,17 +4,15 @@ from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetgauge.functions import once
 from fleetgauge.functions.json_values import integer_of, members, number_of, text_of, with_json
 from fleetgauge.functions.temporal import try_epoch_millis
 from fleetgauge.periods import Period
-from fleetgauge.runtime import use_all_cores
-from fleetgauge.schemas import POINT_FIELDS, POINT_TAGS, TableSpec
+from fleetgauge.runtime import checkpoint, use_all_cores
+from fleetgauge.schemas import POINT_FIELDS, POINT_TAGS, READINGS, TableSpec, fields_of
 from fleetgauge.sources.tables import Source
 from fleetgauge.sources.text_lines import read_lines
 
-LINE_DETAILS = ("line_bytes", "field_names")
-
-_LINE = f"struct<measurement: variant, tags: {members(*POINT_TAGS)}, fields: map<string, variant>, time_ms: variant>"
 _READ_AS = {"bigint": integer_of, "double": number_of, "string": text_of}
 
 
@@ -30,29 +28,46 @@ class PointLog(Source):
         return cls(read_lines(spark, path))
 
     def points(self) -> DataFrame:
-        """One flat, typed row per intact line, with the line's size and the names of its non-null fields.
+        """One flat, typed row per intact line. A member of an unexpected JSON type reads as null."""
+        fields = {name: f"{_READ_AS[kind](f'fields.{name}')} AS {name}" for name, kind in POINT_FIELDS.items()}
+        of_readings = [fields.pop(name) for name in fields_of(READINGS)]
+        return (
+            self._intact(members(*POINT_FIELDS))
+            .selectExpr("*", once(*of_readings))
+            .selectExpr("* EXCEPT (line_text, fields)", once(*fields.values()))
+        )
+
+    def outlines(self) -> DataFrame:
+        """One row per intact line with its size and the names of all its non-null fields, known or not."""
+        return self._intact("map<string, variant>").selectExpr(
+            "* EXCEPT (line_text, fields)",
+            "octet_length(line_text) AS line_bytes",
+            "map_keys(map_filter(fields, (name, value) -> NOT is_variant_null(value))) AS field_names",
+        )
 
-        Blank, cut and glued lines are skipped. A member of an unexpected JSON type reads as null.
-        """
-        intact = (
-            with_json(self._lines, "line_text", _LINE)
+    def _intact(self, fields_shape: str) -> DataFrame:
+        """Blank, cut and glued lines are skipped, and so are lines that lack a part of a point."""
+        shape = f"struct<measurement: variant, tags: {members(*POINT_TAGS)}, fields: {fields_shape}, time_ms: variant>"
+        return (
+            with_json(self._lines, "line_text", shape)
+            .selectExpr("*", f"{text_of('body.measurement')} AS measurement", f"{integer_of('body.time_ms')} AS millis")
+            .where("measurement IS NOT NULL AND millis IS NOT NULL")
+            .where("body.tags IS NOT NULL AND body.fields IS NOT NULL")
             .selectExpr(
-                "*", f"{text_of('body.measurement')} AS measurement", f"{integer_of('body.time_ms')} AS time_ms"
+                "line_no",
+                "measurement",
+                f"{try_epoch_millis('millis')} AS event_time",
+                *(f"{text_of(f'body.tags.{name}')} AS {name}" for name in POINT_TAGS),
+                "line_text",
+                "body.fields",
             )
-            .where(" AND ".join(f"{part} IS NOT NULL" for part in ("measurement", "time_ms", "body.tags", "body.fields")))
-        )
-        return intact.selectExpr(
-            "line_no",
-            "measurement",
-            f"{try_epoch_millis('time_ms')} AS event_time",
-            *(f"{text_of(f'body.tags.{name}')} AS {name}" for name in POINT_TAGS),
-            *(f"{_READ_AS[kind](f'body.fields.{name}')} AS {name}" for name, kind in POINT_FIELDS.items()),
-            "octet_length(line_text) AS line_bytes",
-            "map_keys(map_filter(body.fields, (name, value) -> NOT is_variant_null(value))) AS field_names",
         )
 
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame:
-        points = self.points().where(f"measurement = '{spec.name}' AND device_id IS NOT NULL AND event_time IS NOT NULL")
+        """Parsed once and kept, because jobs pass over their input more than once."""
+        points = self.points().where(
+            f"measurement = '{spec.name}' AND device_id IS NOT NULL AND event_time IS NOT NULL"
+        )
         held = dict(zip(points.columns, points.columns, strict=True), write_id="line_no")
         columns = (f"{held.get(name, f'CAST(NULL AS {kind})')} AS {name}" for name, kind in spec.types.items())
-        return points.selectExpr(*columns).where(period.covers(spec.time))
+        return checkpoint(points.selectExpr(*columns).where(period.covers(spec.time)))

@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.sinks.store import Table
 
+_ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+
 
 def start_batches(
     stream: DataFrame,
@@ -20,10 +22,18 @@ def start_batches(
     ``load`` names the batch. It is the same when Spark repeats the batch after a failure, and differs between
     streams with different progress folders.
     """
-    context = stream.sparkSession.sparkContext
+    spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        handle(batch, f"stream-{context.getLocalProperty('sql.streaming.queryId')[:8]}-{batch_id:09d}")
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # A stateful stream turns adaptive execution off, but the batch writes need it to balance their files.
+        settings = batch.sparkSession.conf
+        of_stream = settings.get(_ADAPTIVE_SETTING)
+        settings.set(_ADAPTIVE_SETTING, spark.conf.get(_ADAPTIVE_SETTING))
+        try:
+            handle(batch, f"stream-{stream_id[:8]}-{batch_id:09d}")
+        finally:
+            settings.set(_ADAPTIVE_SETTING, of_stream)
 
     return (
         stream.writeStream.outputMode(mode)

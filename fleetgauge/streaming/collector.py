@@ -22,10 +22,19 @@ _log = logging.getLogger(__name__)
 
 SEQUENCE_VERDICTS = TableSpec(
     "sequence_verdicts",
-    {"msg_id": "bigint", "device_id": "string", "seq": "bigint", "uptime_s": "bigint", "status": "string", "lost": "bigint"},
+    {
+        "msg_id": "bigint",
+        "device_id": "string",
+        "seq": "bigint",
+        "uptime_s": "bigint",
+        "status": "string",
+        "lost": "bigint",
+    },
     key=("msg_id",),
 )
-BATCH_COUNTERS = TableSpec("collector_counters", {"batch": "string"} | typed("bigint", *collection.COUNTERS), ("batch",))
+BATCH_COUNTERS = TableSpec(
+    "collector_counters", {"batch": "string"} | typed("bigint", *collection.COUNTERS), ("batch",)
+)
 
 Publisher = Callable[[Mapping[str, int]], None]
 

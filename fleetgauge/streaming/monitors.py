@@ -5,8 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions import exprs
 from fleetgauge.operators import quality
-from fleetgauge.operators.cleaning import sensor_values
-from fleetgauge.operators.features import finite_sensors
+from fleetgauge.operators.reshaping import finite_sensors, sensor_values
 from fleetgauge.schemas import TableSpec, typed
 from fleetgauge.sensors import ALERT_NAME, DEFAULT_THRESHOLDS, AlertThresholds
 from fleetgauge.sinks.store import Store

@@ -14,7 +14,6 @@ from fleetgauge.functions.temporal import window_start
 from fleetgauge.operators.outliers import MIN_DEVICE_VALUES
 from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings, prepare
 from fleetgauge.operators.ranking import newest
-from fleetgauge.operators.slices import attach, with_slice
 from fleetgauge.operators.windows import of_setting
 from fleetgauge.periods import Period, from_micros, rule_seconds
 from fleetgauge.plans.preprocess import DEFAULT_LOOKBACK, refresh_recent
@@ -72,10 +71,12 @@ def _absorb(store: Store, settings: PreparationSettings, batch: DataFrame, load:
     period = _from_earliest(scope, "read_from")
     if period is None:
         return
-    context = attach(with_slice(store.read(ARRIVED_READINGS, period)), scope, ["device_id"])
+    context = store.read(ARRIVED_READINGS, period).join(scope, "device_id")
     recomputed = prepare(context.where("event_time >= read_from"), settings).windows()
     stored = of_setting(store.read(PREPARED_WINDOWS, period), settings.rule, settings.outliers.method)
-    fresh, stale = (rows.join(scope, "device_id").where("window_start >= rewrite_from") for rows in (recomputed, stored))
+    fresh, stale = (
+        rows.join(scope, "device_id").where("window_start >= rewrite_from") for rows in (recomputed, stored)
+    )
     concurrently(
         store.spark,
         lambda: store.table(PREPARED_WINDOWS).upsert(checkpoint(fresh), remove=stale),

@@ -21,14 +21,18 @@ ODD_MEMBERS = {
     "seq": ["1.0", "1e2", '"1"', "true", "-1", "-0", "null", "NaN", str(2**63), "3,\"seq\":4", "01"],
     "uptime_s": ["null", "-1", "2.0", '"long"', "true", "Infinity", str(2**63 - 1)],
     "ts": ["0", "-5", "null", "true", f'"{START_MS}"', f"{START_MS}.0", str(2**63 - 1), str(-(2**63)), str(2**64)],
-    "temperature": ["-40", "80", "80.01", "-40.5", "999", "2.5e1", "1e999", "NaN", "-Infinity", "nan", "+1", ".5", "-NaN"],
+    "temperature": [
+        "-40", "80", "80.01", "-40.5", "999", "2.5e1", "1e999", "NaN", "-Infinity", "nan", "+1", ".5", "-NaN"
+    ],
     "humidity": ['"7"', '"NaN"', "[1]", '{"a":1,"a":2}', "true", "null", "100.000001", "-0.0", "0." + "3" * 60],
     "rssi": ["0", "-120", "1", '"weak"'],
     "note": ['"a \\" NaN \\\\"', '{"seq":-1}', '"\t"', '"\\ud83d\\ude00 \u2028"', '"NaN' + "\\n" * 30000 + '"'],
 }
 ODD_PAYLOADS = [b"", b" ", b"null", b"NaN", b"7", b'"x"', b"[]", b"{}", b"{", b"{'seq':1}", b'{"a":1,}', b"\xff\xfe{}"]
 ODD_ENDINGS = [b" \r\n", b" ok", b"{}", b",1", b",1]", b"]", b"\x00", b"\xe2\x82"]
-ODD_TOPICS = ["site/iot/amber/{}", "site/iot/amber//{}", "site/iot/amber/rig-01/v2/{}", "/{}", "{}", "a/b/c/d/{}/", "a/b/{}"]
+ODD_TOPICS = [
+    "site/iot/amber/{}", "site/iot/amber//{}", "site/iot/amber/rig-01/v2/{}", "/{}", "{}", "a/b/c/d/{}/", "a/b/{}"
+]
 
 
 def write_tables(folder: Path) -> str:
@@ -60,12 +64,16 @@ def messages(chance: random.Random) -> list[dict]:
     rows, now = [], START_MS
 
     def send(topic: str, payload: bytes) -> None:
-        timings = {name: chance.choice([0.25, 0.0, 3.5, 8.0, 1.5, -1.0, None, math.nan]) for name in ("proc_ms", "write_ms")}
+        timings = {
+            name: chance.choice([0.25, 0.0, 3.5, 8.0, 1.5, -1.0, None, math.nan]) for name in ("proc_ms", "write_ms")
+        }
         rows.append({"topic": topic, "payload": payload, "recv_ms": now} | timings)
 
     def sound(device: str = "rig-01") -> dict:
         clock = now - chance.choice([120, 120, 120 + now % 5000, 30_000, 30_001, -30_000, -30_001])
-        counters = {"seq": len(rows) // 3 % 40 + chance.randrange(4), "uptime_s": chance.choice([len(rows) // 9 % 14, "null"])}
+        counters = {
+            "seq": len(rows) // 3 % 40 + chance.randrange(4), "uptime_s": chance.choice([len(rows) // 9 % 14, "null"])
+        }
         return {"device_id": f'"{device}"', "ts": clock, "temperature": 21.5, "light_lux": len(rows)} | counters
 
     telemetry = "site/iot/amber/rig-01/telemetry"
@@ -118,8 +126,12 @@ def _readings(chance: random.Random) -> list[dict]:
     rows = []
 
     def write(device: str, moment, **values: float | None) -> None:
-        tags = {"group_name": chance.choice(["amber"] * 5 + [""]), "ts_source": chance.choice(["device"] * 3 + ["gateway"])}
-        rows.append({"device_id": device, "event_time": moment, "seq": len(rows), "proc_latency_ms": 0.3} | tags | values)
+        tags = {
+            "group_name": chance.choice(["amber"] * 5 + [""]), "ts_source": chance.choice(["device"] * 3 + ["gateway"])
+        }
+        rows.append(
+            {"device_id": device, "event_time": moment, "seq": len(rows), "proc_latency_ms": 0.3} | tags | values
+        )
 
     for device in DEVICES:
         fitted = [name for name in VALID_RANGE if device == "rig-01" or chance.random() < 0.8]
@@ -133,7 +145,9 @@ def _readings(chance: random.Random) -> list[dict]:
         write("blind", at(10 * index))
         write("three-values", at(index), temperature=20.0, humidity={40: 50.0, 41: 90.0, 42: 50.0}.get(index))
         write("copies", at(0), temperature=float(index))
-    rows = [row | {"write_id": write_id} for row, write_id in zip(rows, chance.sample(range(10**6), len(rows)), strict=True)]
+    rows = [
+        row | {"write_id": write_id} for row, write_id in zip(rows, chance.sample(range(10**6), len(rows)), strict=True)
+    ]
     return rows + chance.sample(rows, 60)
 
 
@@ -149,7 +163,20 @@ def _events(chance: random.Random, kinds: list[str]) -> list[dict]:
 
 
 def _quality_events(chance: random.Random) -> list[dict]:
-    return _events(chance, ["gap", "gap", "duplicate", "restart", "status_online", "status_offline", "status_Online", "status_😀", "status_ｚ"])
+    return _events(
+        chance,
+        [
+            "gap",
+            "gap",
+            "duplicate",
+            "restart",
+            "status_online",
+            "status_offline",
+            "status_Online",
+            "status_😀",
+            "status_ｚ",
+        ],
+    )
 
 
 def _rejections(chance: random.Random) -> list[dict]:
@@ -172,7 +199,9 @@ def _windows(chance: random.Random) -> list[dict]:
         | {name: _level(chance, name) for name in SENSORS}
         | {"light_lux": {"stuck": 7.7, "room-1": None}.get(device, 500 + chance.random())}
         for device in sorted({*DEVICES, "stuck"})
-        for rule, method, origin, count in [("30s", "iqr", 0, 150), ("30s", "zscore", -40 * 86400, 9), ("1min", "iqr", 0, 1)]
+        for rule, method, origin, count in [
+            ("30s", "iqr", 0, 150), ("30s", "zscore", -40 * 86400, 9), ("1min", "iqr", 0, 1)
+        ]
         for index in range(count)
         if index % 60 < 35 and chance.random() < 0.95
     ]
@@ -186,7 +215,9 @@ def _field_values(chance: random.Random) -> list[dict]:
         for name in chance.sample(["temperature", "seq", "rtt_ms", "voltage", "Temperature"], 2)
     }
     rows = [
-        dict(zip(schemas.FIELD_VALUES.key, key, strict=True)) | {"field_value": chance.choice([*NOT_FINITE[2:], *[chance.random()] * 9])}
+        dict(zip(schemas.FIELD_VALUES.key, key, strict=True)) | {
+            "field_value": chance.choice([*NOT_FINITE[2:], *[chance.random()] * 9])
+        }
         for key in sorted(keys)
     ]
     return rows + chance.sample(rows, 40)
@@ -200,7 +231,11 @@ def _numbered(texts: list[str]) -> list[dict]:
 def _log_lines(chance: random.Random) -> list[dict]:
     sound = [
         {"measurement": "sensor_raw", "tags": {"device_id": device}, "time_ms": round(moment.timestamp() * 1000)}
-        | {"fields": {"seq": 1, "temperature": round(chance.gauss(20, 1), 2), "humidity": chance.choice([50, 51.5, 999])}}
+        | {
+            "fields": {
+                "seq": 1, "temperature": round(chance.gauss(20, 1), 2), "humidity": chance.choice([50, 51.5, 999])
+            }
+        }
         for device in DEVICES[2:]
         for moment in _moments(chance, 25)
     ]
@@ -238,11 +273,35 @@ def _buffer_lines(_: random.Random) -> list[dict]:
 
 
 def _csv_files(chance: random.Random) -> list[dict]:
-    cells = ["20.5", " 21 ", '"22.5"', '" 23 "', "2.4e1", "+.5", "7.", "", "NaN", "inf", "1e999", "19.4C", '"21,5"', "1d", "0x1"]
+    cells = [
+        "20.5",
+        " 21 ",
+        '"22.5"',
+        '" 23 "',
+        "2.4e1",
+        "+.5",
+        "7.",
+        "",
+        "NaN",
+        "inf",
+        "1e999",
+        "19.4C",
+        '"21,5"',
+        "1d",
+        "0x1",
+    ]
     times = ["2025-03-09T05:00:{:02}Z", "2025-03-09 05:01:{:02}.25", "2025-03-09 12:02:{:02}.123456789+07:00"]
     body = [f'{time.format(second)},"a,""b""",{cell},50' for time in times for second, cell in enumerate(cells)]
     header = "time,note,temperature,humidity"
-    damaged = ["", header, "NaT,,1,2", "2025-02-30 00:00:00,,1,2", "2025-03-09,,1,2", times[0].format(50), f'"{times[0].format(51)}",,1,2,3,4']
+    damaged = [
+        "",
+        header,
+        "NaT,,1,2",
+        "2025-02-30 00:00:00,,1,2",
+        "2025-03-09,,1,2",
+        times[0].format(50),
+        f'"{times[0].format(51)}",,1,2,3,4',
+    ]
     texts = [
         ("room-1", "\n".join([header, *body, *damaged]) + "\n"),
         ("room-1", "\r\n".join([',x,humidity,"temperature"', *chance.sample(body, 30)])),

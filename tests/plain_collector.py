@@ -121,8 +121,15 @@ class Collected:
             members[row["device_id"], numbers[row["device_id"]]].append(row)
         return [
             {"device_id": device, "boot_no": boot, "first_recv_ms": rows[0]["recv_ms"], "messages": len(rows)}
-            | {"duplicates": sum(row["status"] == "duplicate" for row in rows), "min_seq": min(seqs), "max_seq": max(seqs)}
-            | {"reported_lost": sum(row["lost"] for row in rows), "never_arrived": max(seqs) - min(seqs) + 1 - len(seqs)}
+            | {
+                "duplicates": sum(row["status"] == "duplicate" for row in rows),
+                "min_seq": min(seqs),
+                "max_seq": max(seqs),
+            }
+            | {
+                "reported_lost": sum(row["lost"] for row in rows),
+                "never_arrived": max(seqs) - min(seqs) + 1 - len(seqs),
+            }
             for (device, boot), rows in members.items()
             for seqs in [{row["seq"] for row in rows}]
         ]

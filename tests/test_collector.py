@@ -29,7 +29,9 @@ def expected_for(folder: str) -> Collected:
 def assert_complete_output(output: CollectorOutput, expected: Collected) -> None:
     tables = expected.tables() | {READINGS.name: expected.readings_table()}
     for spec in RAW_TABLES:
-        rows = [{name: (row | {"write_id": row["msg_id"]}).get(name) for name in spec.columns} for row in tables[spec.name]]
+        rows = [
+            {name: (row | {"write_id": row["msg_id"]}).get(name) for name in spec.columns} for row in tables[spec.name]
+        ]
         assert_same_rows(output.store.read(spec), rows)
     assert_same_rows(output.dead_letters(), expected.dead_letters)
 
@@ -57,7 +59,9 @@ def test_follows_the_plain_rules(spark, any_dir, query):
     assert_same_rows(query(spark, any_dir), EXPECTED_ROWS[query](expected_for(any_dir)))
 
 
-@pytest.mark.parametrize("query", [messages.sequence_status, messages.latency_decomposition, messages.boot_loss_reconciliation])
+@pytest.mark.parametrize(
+    "query", [messages.sequence_status, messages.latency_decomposition, messages.boot_loss_reconciliation]
+)
 def test_cutting_busy_devices_into_pieces_changes_nothing(spark, any_dir, query):
     with split_everything(spark, group_rows=len(expected_for(any_dir).envelopes) // 40):
         assert_same_rows(query(spark, any_dir), EXPECTED_ROWS[query](expected_for(any_dir)))
@@ -140,7 +144,11 @@ def test_dry_run_lines_repeat_their_point_as_a_record(spark, odd_dir, tmp_path):
     assert lines
     for point in map(json.loads, lines):
         tags = {name: text + " " * text.endswith("\\") for name, text in point["tags"].items() if text}
-        fields = {name: value if name == "detail" else number(value) for name, value in point["fields"].items() if value != "NaN"}
+        fields = {
+            name: value if name == "detail" else number(value)
+            for name, value in point["fields"].items()
+            if value != "NaN"
+        }
         assert parse_record(point["lp"]) == (point["measurement"], tags, fields, point["time_ms"])
 
 
@@ -164,5 +172,7 @@ def test_clock_drift_is_the_least_squares_line(spark, any_dir):
     for device, fit in fits.items():
         x, y = np.array(points[device]).T
         slope, intercept = np.polyfit(x, y, 1)
-        assert (fit["n"], fit["drift_ms_per_s"], fit["offset_ms"]) == pytest.approx((len(x), slope, intercept), abs=1e-6, rel=1e-6)
+        assert (
+            fit["n"], fit["drift_ms_per_s"], fit["offset_ms"]
+        ) == pytest.approx((len(x), slope, intercept), abs=1e-6, rel=1e-6)
         assert fit["rmse_ms"] == pytest.approx(np.std(y - slope * x), abs=0.01)

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 import pytest
 
+from fleetgauge.operators.readings import newest_writes
 from fleetgauge.periods import Period
 from fleetgauge.plans.maintenance import replay_buffer, restore_buffered_points
 from fleetgauge.queries import store as queries
@@ -19,7 +20,7 @@ from fleetgauge.schemas import (
 from fleetgauge.sinks.exports import write_csv_per_device
 from fleetgauge.sources.csv_files import CsvFiles
 from fleetgauge.sources.messages import from_kafka_records
-from fleetgauge.sources.point_log import LINE_DETAILS, PointLog
+from fleetgauge.sources.point_log import PointLog
 from fleetgauge.sources.text_lines import read_lines
 from tests import plain_readers
 from tests.plain_collector import instant
@@ -54,13 +55,17 @@ def test_csv_folder_with_files_cut_into_splits(spark, odd_dir, tmp_path, small_s
     for file in files:
         (tmp_path / f"{file['file_id']}.csv").write_bytes(file["csv_text"].encode())
     parsed = CsvFiles.from_folder(spark, str(tmp_path), "given").parsed()
-    numbered = parsed.selectExpr(r"bigint(regexp_extract(file_id, r'(\d+)\.csv', 1)) AS file_id", "* EXCEPT (file_id, rssi, seq)")
+    numbered = parsed.selectExpr(
+        r"bigint(regexp_extract(file_id, r'(\d+)\.csv', 1)) AS file_id", "* EXCEPT (file_id, rssi, seq)"
+    )
     assert_same_rows(numbered, plain_readers.read_csv(files))
 
 
 def test_exported_readings_return_to_their_devices(spark, tmp_path):
     devices = ["room-1", "ROOM-1", "007", 'a b/é=%+*,"x']
-    rows = frame(spark, READINGS, [{"device_id": name, "event_time": at(0.000123), "temperature": 0.1 + 0.2} for name in devices])
+    rows = frame(
+        spark, READINGS, [{"device_id": name, "event_time": at(0.000123), "temperature": 0.1 + 0.2} for name in devices]
+    )
     columns = ["event_time", "temperature", "device_id"]
     for _ in range(2):
         write_csv_per_device(rows.select(columns), str(tmp_path), "event_time")
@@ -68,17 +73,21 @@ def test_exported_readings_return_to_their_devices(spark, tmp_path):
 
 
 def test_point_log_table(spark, any_dir):
-    assert_same_rows(queries.read_point_log(spark, any_dir), plain_readers.read_log(read_table(any_dir, POINT_LOG_LINES)))
+    assert_same_rows(
+        queries.read_point_log(spark, any_dir), plain_readers.read_log(read_table(any_dir, POINT_LOG_LINES))
+    )
 
 
 def test_point_log_folder(spark, small_dir, tmp_path):
     lines = read_table(small_dir, POINT_LOG_LINES)
     log, points = PointLog.from_folder(spark, write_lines(tmp_path / "log", lines)), plain_readers.read_log(lines)
-    assert_same_rows(log.points().drop("line_no", *LINE_DETAILS), without(points, "line_no"))
+    assert_same_rows(log.points().drop("line_no"), without(points, "line_no"))
 
     metrics = [point for point in points if point["measurement"] == LATENCY_METRICS.name]
     device, since = metrics[-1]["device_id"], metrics[len(metrics) // 2]["event_time"]
-    times = sorted(point["event_time"] for point in metrics if point["device_id"] == device and point["event_time"] >= since)
+    times = sorted(
+        point["event_time"] for point in metrics if point["device_id"] == device and point["event_time"] >= since
+    )
     assert column(log.read(LATENCY_METRICS, Period(since), device), "event_time") == times
 
 
@@ -93,7 +102,9 @@ def test_point_log_usage(spark, any_dir):
             "device_id": device,
             "points": len(points),
             "line_bytes": sum(len(point["line_text"].encode()) for point in points),
-            "field_names": ",".join(sorted({name for point in points for name, value in point["fields"].items() if value is not None})),
+            "field_names": ",".join(
+                sorted({name for point in points for name, value in point["fields"].items() if value is not None})
+            ),
             "last_time": instant(max(point["time_ms"] for point in points)),
         }
         for (measurement, device), points in groups.items()
@@ -102,7 +113,9 @@ def test_point_log_usage(spark, any_dir):
 
 
 def test_buffer_table(spark, any_dir):
-    assert_same_rows(queries.buffer_replay(spark, any_dir), plain_readers.read_buffer(read_table(any_dir, BUFFER_LINES)))
+    assert_same_rows(
+        queries.buffer_replay(spark, any_dir), plain_readers.read_buffer(read_table(any_dir, BUFFER_LINES))
+    )
 
 
 def test_replaying_a_buffer_folder_twice_doubles_nothing(spark, odd_dir, store, tmp_path, small_splits):
@@ -113,7 +126,7 @@ def test_replaying_a_buffer_folder_twice_doubles_nothing(spark, odd_dir, store,
         restore_buffered_points(store)
     fields = store.read(BUFFERED_POINTS).selectExpr(*BUFFERED_POINTS.key, "inline(fields)")
     assert_same_rows(fields, plain_readers.read_buffer(lines))
-    assert records(store.read(READINGS).select("seq", "temperature", "humidity")) == [
+    assert records(newest_writes(store.read(READINGS)).select("seq", "temperature", "humidity")) == [
         {"seq": -2, "temperature": -20.0, "humidity": None}
     ]
     assert column(store.read(QUALITY_EVENTS), "kind") == ["", "field_dropped", "status_é "]
