@@ -32,7 +32,8 @@ from fleetgauge.sources.point_log import PointLog
 from fleetgauge.sources.tables import ParquetFolder, Source
 from fleetgauge.sources.text_lines import read_lines
 from fleetgauge.streaming import collector, monitors
-from fleetgauge.streaming.preprocess import start_incremental_preprocess, start_refresh_loop
+from fleetgauge.streaming.preprocess import start_incremental_preprocess
+from fleetgauge.streaming.refresh import start_refresh_loop
 from fleetgauge.streaming.silences import start_silence_watch
 from fleetgauge.streaming.window_means import start_window_means
 
@@ -108,7 +109,7 @@ def _preprocess_loop(spark: SparkSession, args: Namespace) -> None:
     """Reprocess the store's latest readings on a timer, until stopped."""
     store = Store(spark, args.store)
     schedule = {"every_seconds": args.every, "lookback": parse_lookback(args.lookback)}
-    _run(start_refresh_loop(store, store, args.progress, settings=_settings(args), **schedule))
+    _run(start_refresh_loop(store, store, args.progress, exports=args.exports, settings=_settings(args), **schedule))
 
 
 def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -157,6 +158,12 @@ def _delete(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.delete_range(Store(spark, args.store), Period(*args.range or ()))
 
 
+def _queries(spark: SparkSession, _: Namespace) -> DataFrame:
+    """List the named queries."""
+    purposes = [(name, query.__doc__) for name, query in all_queries().items()]
+    return spark.createDataFrame(purposes, "name string, returns string")
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a named query over a folder of recorded tables."""
     return all_queries()[args.name](spark, args.tables)
@@ -220,6 +227,10 @@ def _preparation_options(command: ArgumentParser) -> None:
     command.add_argument("--fill-limit", type=int, default=JOB_SETTINGS.fill_limit, help="windows to interpolate")
 
 
+def _exports_option(command: ArgumentParser) -> None:
+    command.add_argument("--exports", help="write CSV files and reports per device under this folder")
+
+
 def _alert_options(command: ArgumentParser) -> None:
     for name, default in vars(DEFAULT_THRESHOLDS).items():
         command.add_argument(f"--{name.replace('_', '-')}", type=float, default=default, help="alert threshold")
@@ -259,11 +270,10 @@ def _build_parser() -> ArgumentParser:
     watch.add_argument("monitor", choices=_MONITORS)
     watch.add_argument("inputs", nargs="+")
 
-    prepare = add("preprocess", _preprocess, "source", _source_options, _preparation_options)
+    prepare = add("preprocess", _preprocess, "source", _source_options, _preparation_options, _exports_option)
     prepare.add_argument("--store", help="upsert the windows into this store")
-    prepare.add_argument("--exports", help="write CSV files and reports per device under this folder")
 
-    loop = add("preprocess-loop", _preprocess_loop, "store progress", _preparation_options)
+    loop = add("preprocess-loop", _preprocess_loop, "store progress", _preparation_options, _exports_option)
     loop.add_argument("--lookback", default="1h")
     loop.add_argument("--every", type=int, default=60, metavar="SECONDS")
 
@@ -286,5 +296,6 @@ def _build_parser() -> ArgumentParser:
     extent.add_argument("--range", nargs=2, type=parse_time, metavar=("START", "STOP"), help="STOP is excluded")
     extent.add_argument("--everything", action="store_true")
 
+    add("queries", _queries, "").set_defaults(show=len(all_queries()))
     add("query", _query, "tables").add_argument("name", choices=all_queries(), metavar="name")
     return parser

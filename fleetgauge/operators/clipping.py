@@ -3,7 +3,7 @@
 from functools import partial, reduce
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
@@ -11,10 +11,11 @@ from fleetgauge.functions.numeric import TOLERANCE, denoised
 from fleetgauge.operators.large_groups import by_group_size
 from fleetgauge.operators.outliers import MIN_DEVICE_VALUES, SPREAD_FLOOR_OF_SENSOR
 from fleetgauge.operators.reshaping import sensor_values
-from fleetgauge.runtime import checkpoint
+from fleetgauge.runtime import checkpoint, shuffle_partitions
 from fleetgauge.sensors import SPREAD_FLOOR
 
 _SERIES = ["device_id", "sensor"]
+_BUNDLES_PER_TASK = 8
 _RESULT = "device_id string, sensor string, rounds int, n_kept bigint, n_all bigint, mean double, std double"
 
 
@@ -39,24 +40,29 @@ def clip_until_stable(cleaned: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def _clip_in_tasks(sigmas: float, distinct: DataFrame) -> DataFrame:
-    def clip(series: pa.Table) -> pa.Table:
-        return _clip_series(series, sigmas)
-
-    return distinct.groupBy(*_SERIES).applyInArrow(clip, _RESULT)
-
-
-def _clip_series(series: pa.Table, sigmas: float) -> pa.Table:
-    values, copies = series["sensor_value"].to_numpy(), series["copies"].to_numpy()
-    floor, n_all, passes = SPREAD_FLOOR[series["sensor"][0].as_py()], copies.sum(), 0
-    while True:
-        mean = np.average(values, weights=copies)
-        std = np.sqrt(np.average((values - mean) ** 2, weights=copies))
-        kept = np.abs(values - mean) <= sigmas * max(std, floor) + TOLERANCE
-        if kept.all() or copies.sum() < MIN_DEVICE_VALUES:
-            break
-        values, copies, passes = values[kept], copies[kept], passes + 1
-    figures = {"rounds": np.int32(passes), "n_kept": copies.sum(), "n_all": n_all, "mean": mean, "std": std}
-    return pa.table({key: series[key][:1] for key in _SERIES} | {name: [value] for name, value in figures.items()})
+    """Series are clipped many at a time, because a call into Python costs more than a short series does."""
+
+    def clip(values: pd.DataFrame) -> pd.DataFrame:
+        result = values.drop_duplicates(_SERIES)[_SERIES]
+        series = values.groupby(_SERIES, sort=False).ngroup().to_numpy()
+        value, weight = values["sensor_value"].to_numpy(), values["copies"].to_numpy(copy=True)
+        floor, passes = result["sensor"].map(SPREAD_FLOOR).to_numpy(), np.zeros(len(result), np.int32)
+        n_all = np.bincount(series, weight)
+        while True:
+            n_kept = np.bincount(series, weight)
+            mean = np.bincount(series, weight * value) / n_kept
+            distance = np.abs(value - mean[series])
+            std = np.sqrt(np.bincount(series, weight * distance**2) / n_kept)
+            reach = np.where(n_kept < MIN_DEVICE_VALUES, np.inf, sigmas * np.maximum(std, floor) + TOLERANCE)
+            removed = (weight > 0) & (distance > reach[series])
+            if not removed.any():
+                return result.assign(rounds=passes, n_kept=n_kept, n_all=n_all, mean=mean, std=std)
+            weight[removed] = 0
+            passes[np.unique(series[removed])] += 1
+
+    bundles = shuffle_partitions(distinct.sparkSession) * _BUNDLES_PER_TASK
+    bundled = distinct.selectExpr("*", f"pmod(xxhash64({', '.join(_SERIES)}), {bundles}) AS bundle")
+    return bundled.groupBy("bundle").applyInPandas(clip, _RESULT)
 
 
 def _clip_by_aggregation(sigmas: float, large: DataFrame) -> DataFrame:

@@ -55,10 +55,9 @@ def alert_episodes(cleaned: DataFrame, thresholds: AlertThresholds = DEFAULT_THR
         "if(_alert, sensor_value, NULL) AS worst_value",
         "if(_alert, NULL, event_time) AS cleared_time",
     )
-    runs = _join_until_cleared(singles, [*series, SLICE]).drop(SLICE)
-    at_edge = "_run = 0 OR cleared_time IS NULL"
-    across_slices = _join_until_cleared(runs.where(at_edge).drop("_run"), series)
-    return runs.where(f"NOT ({at_edge})").unionByName(across_slices).where("n_values > 0").drop("_run")
+    runs = _join_until_cleared(singles, [*series, SLICE]).where("n_values > 0 OR _run = 0")
+    regrouped = runs.selectExpr("* EXCEPT (_run)", f"if(_run = 0 OR cleared_time IS NULL, NULL, {SLICE}) AS _inside")
+    return _join_until_cleared(regrouped, [*series, "_inside"]).where("n_values > 0").drop("_inside", "_run")
 
 
 def _join_until_cleared(parts: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetgauge.runtime import checkpoint
+from fleetgauge.runtime import checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -42,17 +42,17 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     A group is large if it exceeds ``spark.fleetgauge.maxGroupRows``, or if it would make its task a straggler by
     having more rows than an average shuffle partition.
     """
-    settings = rows.sparkSession.conf
+    spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
     largest, all_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    fair_share = max(all_rows // int(settings.get("spark.sql.shuffle.partitions")), _NOT_WORTH_SPLITTING)
-    limit = min(fair_share, int(settings.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))))
+    fair_share = max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING)
+    limit = min(fair_share, int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))))
     if largest <= limit:
         return None
     large = checkpoint(sizes.where(f"count > {limit}"))
     groups, large_rows = large.selectExpr("count(*)", "sum(count)").first()
     names = large.drop("count")
-    tasks = max(math.ceil(large_rows / limit), rows.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(math.ceil(large_rows / limit), spark.sparkContext.defaultParallelism)
     return LargeGroups(F.broadcast(names) if groups <= _MAX_BROADCAST_KEYS else names, tasks)
 
 

@@ -25,6 +25,12 @@ def end_to_end_values(metrics: DataFrame, *keep: str) -> DataFrame:
     return component_values(metrics, keep, ["e2e_ms"])
 
 
+def end_to_end_series(metrics: DataFrame) -> DataFrame:
+    """Every end-to-end latency with its time and device, in time order."""
+    values = end_to_end_values(metrics, "event_time", "device_id")
+    return values.selectExpr("event_time", "device_id", "ms AS e2e_ms").orderBy("event_time", "device_id", "e2e_ms")
+
+
 def _percentiles(values: DataFrame, keys: Sequence[str], names: Sequence[str], also: Sequence[str]) -> DataFrame:
     return exact_quantiles(values, keys, "ms", {name: _PERCENTILES[name] for name in names}, also)
 

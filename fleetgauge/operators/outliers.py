@@ -24,7 +24,7 @@ from fleetgauge.operators.cleaning import clean
 from fleetgauge.operators.large_groups import by_group_size
 from fleetgauge.operators.quantiles import exact_quantiles
 from fleetgauge.operators.reshaping import map_sensors, per_sensor, sensor_columns, sensor_values, with_per_sensor
-from fleetgauge.operators.slices import SLICE, attach, over_neighbours, with_slice
+from fleetgauge.operators.slices import attach, over_neighbours, with_slice
 from fleetgauge.runtime import checkpoint
 from fleetgauge.sensors import SENSORS, SPREAD_FLOOR
 
@@ -117,19 +117,16 @@ def method_agreement(readings: DataFrame) -> DataFrame:
 
 def approximate_iqr_fences(cleaned: DataFrame, rank_error: float = 0.0025) -> DataFrame:
     """Whole-history quartile fences from a sketch of bounded size, and the exact number of values beyond them."""
-    series = ["device_id", "sensor"]
-    values = sensor_values(with_slice(cleaned), ["device_id", SLICE])
-    sketch = f"percentile_approx(sensor_value, array(0.25D, 0.75D), {round(1 / rank_error)})"
-    low, high = NAMED_RULES["global_iqr"].fences("q1", "q3", "q3 - q1", SPREAD_FLOOR_OF_SENSOR)
-    # A sketch depends on the order in which its parts merge, so the fences are fixed before values are judged.
-    fences = checkpoint(
-        values.groupBy(*series)
-        .agg(*exprs("count(*) AS n", f"{sketch}[0] AS q1", f"{sketch}[1] AS q3"))
-        .where(f"n >= {MIN_DEVICE_VALUES}")
-        .selectExpr("*", f"{low} AS lo", f"{high} AS hi")
-    )
-    judged = attach(values, fences, series).where("n IS NOT NULL")
-    return judged.groupBy(*fences.columns).agg(*exprs(f"count_if({outside('sensor_value', 'lo', 'hi')}) AS n_outliers"))
+    sliced = with_slice(cleaned)
+    sketch = f"percentile_approx({{s}}, array(0.25D, 0.75D), {round(1 / rank_error)})"
+    estimates = per_sensor("count({s}) AS {s}_count", sketch + "[0] AS {s}_q1", sketch + "[1] AS {s}_q3")
+    # A sketch depends on the order in which its parts merge, so the quartiles are fixed before values are judged.
+    quartiles = checkpoint(sliced.groupBy(*_DEVICE).agg(*exprs(*estimates)))
+    judged = _judge(attach(sliced, quartiles, _DEVICE), NAMED_RULES["global_iqr"], quartiles.columns)
+    figures = ", ".join(f"max({{s}}_{name}) AS {name}" for name in ("q1", "q3", "lo", "hi"))
+    summary = f"struct('{{s}}' AS sensor, max({{s}}_count) AS n, {figures}, count_if({{s}}_is_outlier) AS n_outliers)"
+    devices = judged.groupBy(*_DEVICE).agg(*exprs(f"array({', '.join(per_sensor(summary))}) AS sensors"))
+    return devices.selectExpr(*_DEVICE, "inline(sensors)").where(f"n >= {MIN_DEVICE_VALUES}")
 
 
 def _on_cleaned_devices(readings: DataFrame, work: Callable[[DataFrame, Flagger], DataFrame]) -> DataFrame:

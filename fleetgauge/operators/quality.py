@@ -12,7 +12,7 @@ from fleetgauge.functions.temporal import window_start
 from fleetgauge.operators.latency import end_to_end_values
 from fleetgauge.operators.quantiles import exact_quantiles
 from fleetgauge.operators.ranking import number_rows
-from fleetgauge.operators.slices import carry_forward, with_slice
+from fleetgauge.operators.slices import SLICE, with_slice
 from fleetgauge.periods import rule_seconds
 from fleetgauge.runtime import checkpoint
 from fleetgauge.schemas import ARRIVAL_ORDER, QUALITY_EVENTS, REJECTIONS, UNKNOWN_DEVICE
@@ -20,7 +20,8 @@ from fleetgauge.schemas import ARRIVAL_ORDER, QUALITY_EVENTS, REJECTIONS, UNKNOW
 # Kinds of event that concern accepted messages or connections. Every other kind counts as a refusal.
 NOTICE_KINDS = ("duplicate", "gap", "restart", "out_of_order", "field_dropped", "status_online", "status_offline")
 
-_TALLY = ("count(*) AS occurrences", f"{total('lost')} AS lost")
+_LOST = f"{total('lost')} AS lost"
+_TALLY = ("count(*) AS occurrences", _LOST)
 _LOSS_PCT = f"{loss_percent('stored', 'lost')} AS loss_pct"
 _KINDS_PER_BLOCK = 1000
 
@@ -102,7 +103,7 @@ def by_device_and_kind(readings: DataFrame, events: DataFrame) -> DataFrame:
     return (
         own.unionByName(shared.drop("_block"))
         .groupBy("device_id", "kind")
-        .agg(*exprs("sum(occurrences) AS occurrences", f"{total('lost')} AS lost"))
+        .agg(*exprs("sum(occurrences) AS occurrences", _LOST))
     )
 
 
@@ -126,7 +127,7 @@ def hourly_health(stored: DataFrame, quality_events: DataFrame, rejections: Data
     counts = contributions.groupBy(*keys).agg(
         *exprs(
             "count(is_reading) AS stored",
-            f"{total('lost')} AS lost",
+            _LOST,
             "count_if(kind = 'duplicate') AS duplicates",
             "count_if(kind = 'restart') AS restarts",
             "count(is_refusal) AS rejected",
@@ -137,22 +138,33 @@ def hourly_health(stored: DataFrame, quality_events: DataFrame, rejections: Data
 
 
 def loss_by_signal(stored: DataFrame, quality_events: DataFrame) -> DataFrame:
-    """Packet loss per 10 dBm band. A gap belongs to the band that its device last reported at or before it."""
+    """Packet loss per 10 dBm band. A gap belongs to the band that its device last reported at or before it.
+
+    Bands are carried forward within time slices first. That leaves one tally per slice and band, plus one for gaps
+    before the slice's first reading, and carrying forward over these few rows settles those too.
+    """
     moment = ["device_id", "event_time"]
-    banded = stored.where(in_range("rssi")).selectExpr(*moment, "write_id", "int(floor(rssi / 10) * 10) AS rssi_band")
-    gaps = quality_events.where("kind = 'gap'").selectExpr(*moment, "true AS is_gap", "lost")
-    moments = (
-        banded.unionByName(gaps, allowMissingColumns=True)
-        .groupBy(*moment)
-        .agg(*exprs("max_by(rssi_band, write_id) AS rssi_band", "count(is_gap) AS gaps", f"{total('lost')} AS lost"))
+    sums = exprs(*(f"{total(name)} AS {name}" for name in ("readings", "gaps", "lost")))
+
+    def carried(rows: DataFrame, window: str) -> DataFrame:
+        band = f"last(rssi_band, true) OVER ({window} ROWS UNBOUNDED PRECEDING) AS rssi_band"
+        return rows.selectExpr("* EXCEPT (rssi_band)", band)
+
+    banded = stored.where(in_range("rssi")).selectExpr(
+        *moment, "write_id", "int(floor(rssi / 10) * 10) AS rssi_band", "1 AS readings"
+    )
+    gaps = quality_events.where("kind = 'gap'").groupBy(*moment).agg(*exprs("count(*) AS gaps", _LOST))
+    timeline = with_slice(banded.unionByName(gaps, allowMissingColumns=True))
+    tallies = (
+        carried(timeline, f"PARTITION BY device_id, {SLICE} ORDER BY event_time, write_id NULLS LAST")
+        .groupBy("device_id", SLICE, "rssi_band")
+        .agg(*sums, *exprs("max(struct(event_time, write_id)) AS last_row"))
     )
-    placed = carry_forward(with_slice(moments), ["device_id"], "event_time", "rssi_band")
     return (
-        placed.where("gaps > 0 AND rssi_band IS NOT NULL")
-        .select("rssi_band", "gaps", "lost")
-        .unionByName(banded.select("rssi_band", "write_id"), allowMissingColumns=True)
+        carried(tallies, "PARTITION BY device_id ORDER BY last_row")
+        .where("rssi_band IS NOT NULL")
         .groupBy("rssi_band")
-        .agg(*exprs("count(write_id) AS readings", *(f"{total(name)} AS {name}" for name in ("gaps", "lost"))))
+        .agg(*sums)
         .selectExpr("*", f"{loss_percent('readings', 'lost')} AS loss_pct")
     )
 

@@ -8,18 +8,18 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions import exprs
 from fleetgauge.functions.temporal import window_index
+from fleetgauge.runtime import shuffle_partitions
 
 SLICE = "_slice"
 SLICE_SECONDS_SETTING = "spark.fleetgauge.sliceSeconds"
-_DEFAULT_SLICE_SECONDS = 3600
+_DEFAULT_SLICE_SECONDS = 600
 
 
 def with_slice(rows: DataFrame, time: str = "event_time") -> DataFrame:
     """Add the slice number that the other functions here expect.
 
-    With one row per device and millisecond, the default slice of an hour holds at most 3.6 million rows.
+    With one row per device and millisecond, the default slice of ten minutes holds at most 600,000 rows.
     """
     seconds = int(rows.sparkSession.conf.get(SLICE_SECONDS_SETTING, str(_DEFAULT_SLICE_SECONDS)))
     return rows.selectExpr("*", f"{window_index(time, seconds)} AS {SLICE}")
@@ -36,7 +36,9 @@ def over_neighbours(
     """
     series = ", ".join(keys)
     in_slice = f"PARTITION BY {series}, {SLICE} ORDER BY {order}"
-    placed = sliced.selectExpr(
+    # A stated number of tasks keeps Spark from merging slices that compress well but are costly to compute.
+    spread = sliced.repartition(shuffle_partitions(sliced.sparkSession), *keys, SLICE)
+    placed = spread.selectExpr(
         "*",
         f"row_number() OVER ({in_slice}) AS _place",
         f"count(*) OVER ({in_slice} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _size",
@@ -50,17 +52,3 @@ def attach(sliced: DataFrame, per_series: DataFrame, keys: Sequence[str]) -> Dat
     """Left-join one row per series, with the slice as salt so that a busy series spreads over many tasks."""
     salted = sliced.select(*keys, SLICE).distinct().join(per_series, list(keys))
     return sliced.join(salted, [*keys, SLICE], "left")
-
-
-def carry_forward(sliced: DataFrame, keys: Sequence[str], time: str, column: str) -> DataFrame:
-    """Replace nulls in ``column`` by the series' latest earlier value, however old. ``time`` must have no ties."""
-    series = ", ".join(keys)
-    closing = sliced.groupBy(*keys, SLICE).agg(
-        *exprs(f"max_by({column}, {time}) FILTER (WHERE {column} IS NOT NULL) AS _closing")
-    )
-    earlier_slices = f"PARTITION BY {series} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    opening = closing.selectExpr(*keys, SLICE, f"last(_closing, true) OVER ({earlier_slices}) AS _opening")
-    so_far = f"PARTITION BY {series}, {SLICE} ORDER BY {time} ROWS UNBOUNDED PRECEDING"
-    return sliced.join(opening, [*keys, SLICE]).selectExpr(
-        f"* EXCEPT ({column}, _opening)", f"coalesce(last({column}, true) OVER ({so_far}), _opening) AS {column}"
-    )

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Sequence
 from dataclasses import asdict
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from fleetgauge.operators.device_memory import ABSENT, DeviceMemory, Digest, digest
@@ -82,9 +82,15 @@ def _follow_in_pieces(rows: DataFrame, tasks: int) -> DataFrame:
     pieces = checkpoint(
         rows.repartitionByRange(tasks, "device_id", *ARRIVAL_ORDER).selectExpr("*", "spark_partition_id() AS piece")
     )
-    digests = pieces.select(*_PIECE, *ARRIVAL_ORDER, *MEMORY_INPUTS).groupBy(*_PIECE).applyInArrow(_digest, _NOTE_DDL)
+
+    def one_task_per_piece(rows_of_pieces: DataFrame) -> GroupedData:
+        return rows_of_pieces.repartitionById(tasks, "piece").groupBy(*_PIECE)
+
+    digests = one_task_per_piece(
+        pieces.select(*_PIECE, *ARRIVAL_ORDER, *MEMORY_INPUTS)
+    ).applyInArrow(_digest, _NOTE_DDL)
     memories = digests.repartition("device_id").sortWithinPartitions(*_PIECE).mapInArrow(_chain_digests, _NOTE_DDL)
-    paired = pieces.groupBy(*_PIECE).cogroup(memories.groupBy(*_PIECE))
+    paired = one_task_per_piece(pieces).cogroup(one_task_per_piece(memories))
     return paired.applyInArrow(_follow_from_note, with_verdict_fields(pieces.schema))
 
 

@@ -1,4 +1,4 @@
-"""The data behind a monitoring dashboard. Every panel is a small DataFrame for a front end to draw."""
+"""The data behind a monitoring dashboard. Every panel is a DataFrame for a front end to draw."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -80,6 +80,10 @@ class Dashboard:
         """Each device's latency by component."""
         return latency.device_breakdown(self._read(LATENCY_METRICS))
 
+    def latency_series(self) -> DataFrame:
+        """Every end-to-end latency in time order."""
+        return latency.end_to_end_series(self._read(LATENCY_METRICS))
+
     def latency_timeline(self) -> DataFrame:
         """End-to-end latency minute by minute."""
         return latency.timeline(self._read(LATENCY_METRICS))

@@ -64,7 +64,9 @@ def refresh_recent(
     source: Source,
     store: Store,
     as_of: datetime,
+    *,
     lookback: timedelta = DEFAULT_LOOKBACK,
+    exports: str | None = None,
     settings: PreparationSettings = JOB_SETTINGS,
 ) -> Preparation:
     """Reprocess the look-back before ``as_of`` on its own, and merge it into the processed table.
@@ -72,7 +74,7 @@ def refresh_recent(
     The start is rounded down to a window's start, so that no stored window is replaced by a part of itself.
     """
     period = Period.through(floor_time(as_of - lookback, rule_seconds(settings.rule)), as_of)
-    return preprocess(source, store=store, period=period, settings=settings)
+    return preprocess(source, exports, store, period=period, settings=settings)
 
 
 def collect_and_prepare(

@@ -31,9 +31,7 @@ def latency_report(source: Source, output: str, period: Period = ALL_TIME, devic
     def write_histogram() -> None:
         write_csv(latency.histogram(metrics).coalesce(1).sortWithinPartitions("bin"), f"{output}/latency_histogram")
 
-    values = latency.end_to_end_values(metrics, "event_time", "device_id")
-    in_time_order = values.selectExpr("event_time", "device_id", "ms AS e2e_ms").orderBy("event_time", "device_id")
-    write_values = partial(write_csv, in_time_order, f"{output}/latency_end_to_end")
+    write_values = partial(write_csv, latency.end_to_end_series(metrics), f"{output}/latency_end_to_end")
     return concurrently(source.spark, write_summary, write_histogram, write_values)[0]
 
 

@@ -70,6 +70,11 @@ def latency_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dashboard(spark, data_dir).latency_timeline()
 
 
+def latency_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every end-to-end latency in time order, for the line chart."""
+    return _dashboard(spark, data_dir).latency_series()
+
+
 def latency_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """End-to-end latency in 30 bins, with the long tail folded into the last."""
     return _dashboard(spark, data_dir).latency_histogram()

@@ -13,7 +13,8 @@ from fleetgauge.sources.csv_files import CsvFiles
 from fleetgauge.sources.point_log import PointLog
 from fleetgauge.sources.replay import play
 from fleetgauge.streaming.batches import stop_after_next_batch
-from fleetgauge.streaming.preprocess import start_incremental_preprocess, start_refresh_loop
+from fleetgauge.streaming.preprocess import start_incremental_preprocess
+from fleetgauge.streaming.refresh import start_refresh_loop
 
 
 def preprocess_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,16 @@
 """Queries on the store's long form, with one row per point and field."""
 
+from functools import reduce
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetgauge.operators import series
+from fleetgauge.operators.readings import newest_writes
 from fleetgauge.periods import ALL_TIME
 from fleetgauge.queries.recording import Recording
-from fleetgauge.schemas import FIELD_VALUES
+from fleetgauge.schemas import FIELD_VALUES, RAW_TABLES, READINGS
 
 
 def device_hour_lookup(spark: SparkSession, data_dir: str, device: str = "rig-01") -> DataFrame:
@@ -28,6 +32,15 @@ def pivot_points(
     return series.to_points(values if measurement is None else values.where(F.col("measurement") == measurement))
 
 
+def store_field_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four raw tables in the long form, so that the queries of this module can run on any store."""
+    recording = Recording(spark, data_dir)
+    tables = (
+        (newest_writes(recording.read(spec)) if spec == READINGS else recording.read(spec), spec) for spec in RAW_TABLES
+    )
+    return reduce(DataFrame.union, starmap(series.to_field_values, tables))
+
+
 def series_mean_10s(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as 10-second means, named by the window's end, empty windows included."""
     return series.downsample(Recording(spark, data_dir).read(FIELD_VALUES))

@@ -31,6 +31,15 @@ def buffer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(BUFFERED_POINTS).selectExpr(*BUFFERED_POINTS.key, "inline(fields)")
 
 
+def buffer_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The readings table after the readings that were buffered during an outage have been put back into it."""
+    recording, store = Recording(spark, data_dir), new_store(spark)
+    maintenance.load_readings(recording.read(READINGS), store)
+    maintenance.replay_buffer(recording.read(BUFFER_LINES), store)
+    maintenance.restore_buffered_points(store)
+    return store.read(READINGS).drop("write_id")
+
+
 def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows kept and expired per table and day when retention is applied to a copy of the tables."""
     recording, store = Recording(spark, data_dir), new_store(spark)

@@ -13,9 +13,18 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Stream state never expires, so it belongs on the executors' disks and not on their heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_SPEED_SETTINGS = {
+    # Rows here are small but costly to window or to write per device, so even a small shuffle deserves all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+    # Spark's default encoding of timestamps has no statistics, so readers could not skip row groups by time.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-
-_MIN_PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -25,14 +34,16 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """The session, set to give even a small shuffle all cores unless it has its own value for that.
-
-    Rows here are small but costly to window or to write per device. The setting never affects results.
-    """
-    spark.conf.set(_MIN_PARTITION_SETTING, spark.conf.get(_MIN_PARTITION_SETTING, "8k"))
+    """Give a session the settings that the jobs run best with, unless it has its own. None affects a result."""
+    for name, value in _SPEED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, from ``spark.checkpoint.dir``.
 

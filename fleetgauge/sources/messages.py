@@ -20,7 +20,7 @@ def stream_files(spark: SparkSession, path: str, spec: TableSpec, files_per_batc
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-def stream_kafka(spark: SparkSession, servers: str, topic: str, rows_per_batch: int = 5_000_000) -> DataFrame:
+def stream_kafka(spark: SparkSession, servers: str, topic: str, rows_per_batch: int = 2_000_000) -> DataFrame:
     """Messages that a broker bridge forwards to Kafka. Needs Spark's Kafka connector on the class path."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "maxOffsetsPerTrigger": rows_per_batch}
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())

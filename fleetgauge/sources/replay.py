@@ -11,7 +11,7 @@ from fleetgauge.runtime import work_folder
 from fleetgauge.schemas import TableSpec
 from fleetgauge.sources.messages import stream_files
 
-_MAX_BATCH_ROWS = 5_000_000
+_MAX_BATCH_ROWS = 2_000_000
 _MIN_FILE_ROWS = 5_000
 
 

@@ -1,8 +1,7 @@
-"""Two ways to keep the processed table current: exactly as readings arrive, or on a timer over a look-back."""
+"""Keeping the processed table exact as readings arrive, by recomputing only what they can influence."""
 
-from collections.abc import Callable
 from dataclasses import replace
-from datetime import UTC, datetime, timedelta
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,12 +15,10 @@ from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings,
 from fleetgauge.operators.ranking import newest
 from fleetgauge.operators.windows import of_setting
 from fleetgauge.periods import Period, from_micros, rule_seconds
-from fleetgauge.plans.preprocess import DEFAULT_LOOKBACK, refresh_recent
 from fleetgauge.runtime import checkpoint, concurrently
 from fleetgauge.schemas import IMPUTED_FLAGS, PREPARED_WINDOWS, READINGS, TableSpec
 from fleetgauge.sensors import SENSORS
 from fleetgauge.sinks.store import Store
-from fleetgauge.sources.tables import Source
 from fleetgauge.streaming.batches import start_batches
 
 # Every reading that has arrived, repeats included, and how far back each device's readings go.
@@ -43,25 +40,6 @@ def start_incremental_preprocess(
     return start_batches(readings, progress, partial(_absorb, store, settings))
 
 
-def start_refresh_loop(
-    source: Source,
-    store: Store,
-    progress: str,
-    *,
-    every_seconds: int = 60,
-    lookback: timedelta = DEFAULT_LOOKBACK,
-    settings: PreparationSettings = JOB_SETTINGS,
-    clock: Callable[[], datetime] = partial(datetime.now, UTC),
-) -> StreamingQuery:
-    """Reprocess the look-back before ``clock()`` at once, and then every ``every_seconds`` until stopped."""
-    ticks = store.spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
-
-    def refresh(_tick: DataFrame, _load: str) -> None:
-        refresh_recent(source, store, clock(), lookback, settings)
-
-    return start_batches(ticks, progress, refresh, every_seconds=every_seconds)
-
-
 def _absorb(store: Store, settings: PreparationSettings, batch: DataFrame, load: str) -> None:
     scope, _ = concurrently(
         store.spark,

@@ -1,5 +1,6 @@
 """Following each device's messages live, with its memory in Spark's state store."""
 
+import zlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -13,13 +14,13 @@ from fleetgauge.operators.tracking import MEMORY_INPUTS, memory_inputs, restore_
 from fleetgauge.operators.validation import validate_messages
 from fleetgauge.schemas import ARRIVAL_ORDER
 
-_STATE = "seen binary, uptime bigint, rtt_ms bigint"
+_STATE = "steps binary, uptime bigint, rtt_ms bigint"
 
 
 def track_message_stream(messages: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
     """The streaming form of ``track_messages``. Batches must follow arrival order; rows within one need not.
 
-    A device's memory is at most 16 KB and never expires. One task sees a device's share of one micro-batch, which
+    A device's memory has a fixed limit and never expires. One task sees a device's share of one micro-batch, which
     the source's limit per batch bounds.
     """
     inputs = memory_inputs(validate_messages(messages), carry)
@@ -35,12 +36,19 @@ def track_message_stream(messages: DataFrame, carry: Sequence[str] | None = None
 
 
 def _follow_device(_: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    memory = DeviceMemory()
-    if state.exists:
-        seen, uptime, rtt_ms = state.get
-        memory = DeviceMemory(np.frombuffer(seen, "<i8").tolist(), uptime, rtt_ms)
+    memory = _thawed(*state.get) if state.exists else DeviceMemory()
     messages = pd.concat(chunks).sort_values(list(ARRIVAL_ORDER), ignore_index=True)
     verdicts = memory.follow(*(messages[column].tolist() for column in MEMORY_INPUTS))
     if memory != DeviceMemory():
-        state.update((np.array(memory.seen, "<i8").tobytes(), memory.uptime, memory.rtt_ms))
+        state.update(_frozen(memory))
     yield messages.assign(**verdicts)
+
+
+def _frozen(memory: DeviceMemory) -> tuple[bytes, int, int]:
+    """Nearly all steps between remembered numbers are 1, so 16 KB of them shrink to a few hundred bytes."""
+    steps = np.diff(np.array([0, *memory.seen], "<i8"))
+    return zlib.compress(steps.tobytes()), memory.uptime, memory.rtt_ms
+
+
+def _thawed(steps: bytes, uptime: int, rtt_ms: int) -> DeviceMemory:
+    return DeviceMemory(np.frombuffer(zlib.decompress(steps), "<i8").cumsum().tolist(), uptime, rtt_ms)

@@ -26,7 +26,7 @@ WINDOW_MEANS = TableSpec(
 )
 
 # State is kept per device and block of windows, so a busy device spreads over tasks and no entry grows with history.
-_WINDOWS_PER_BLOCK = 20
+_WINDOWS_PER_BLOCK = 60
 _TOTALS = ("n_samples", *(f"{sensor}_count" for sensor in SENSORS), *(f"{sensor}_sum" for sensor in SENSORS))
 
 

@@ -25,7 +25,7 @@ ODD_MEMBERS = {
         "-40", "80", "80.01", "-40.5", "999", "2.5e1", "1e999", "NaN", "-Infinity", "nan", "+1", ".5", "-NaN"
     ],
     "humidity": ['"7"', '"NaN"', "[1]", '{"a":1,"a":2}', "true", "null", "100.000001", "-0.0", "0." + "3" * 60],
-    "rssi": ["0", "-120", "1", '"weak"'],
+    "rssi": ["0", "-120", "1", '"weak"', '""', '"Infinity"', "+Infinity", "[" * 500 + "]" * 500],
     "note": ['"a \\" NaN \\\\"', '{"seq":-1}', '"\t"', '"\\ud83d\\ude00 \u2028"', '"NaN' + "\\n" * 30000 + '"'],
 }
 ODD_PAYLOADS = [b"", b" ", b"null", b"NaN", b"7", b'"x"', b"[]", b"{}", b"{", b"{'seq':1}", b'{"a":1,}', b"\xff\xfe{}"]

@@ -12,9 +12,11 @@ from fleetgauge.queries.recording import Recording
 from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, PREPARED_WINDOWS, QUALITY_EVENTS, READINGS, REJECTIONS, SCALED
 from fleetgauge.sensors import SENSORS, AlertThresholds
 from fleetgauge.sources.replay import Replay, play
+from fleetgauge.sources.tables import Source
 from fleetgauge.streaming.batches import stop_after_next_batch
 from fleetgauge.streaming.monitors import ALERT_STATES, QUALITY_WINDOWS, start_quality_windows, start_threshold_alerts
-from fleetgauge.streaming.preprocess import start_incremental_preprocess, start_refresh_loop
+from fleetgauge.streaming.preprocess import start_incremental_preprocess
+from fleetgauge.streaming.refresh import start_refresh_loop
 from fleetgauge.streaming.silences import SILENCES, start_silence_watch
 from fleetgauge.streaming.window_means import WINDOW_MEANS, start_window_means
 from tests.support import START_MS, assert_same_rows, at, column, frame, records, run_sql
@@ -127,3 +129,17 @@ def test_the_refresh_loop_follows_the_clock_across_a_restart(spark, store, progr
         stop_after_next_batch(start_refresh_loop(store, store, progress, clock=lambda now=now: at(now)))
     assert column(store.read(PREPARED_WINDOWS), "window_start") == [at(second) for second in range(390, 4030, 30)]
     assert set(column(store.read(PREPARED_WINDOWS), "n_samples", "window_start")[:-1]) == {3}
+
+
+def test_the_refresh_loop_outlives_readings_that_are_replaced_under_it(spark, store, progress, caplog):
+    rows = frame(spark, READINGS, [reading(second, write_id=second, temperature=20.0) for second in range(5)])
+    store.table(READINGS).upsert(rows)
+
+    class RewrittenAfterListing(Source):
+        def _rows(self, spec, period):
+            listed = store.read(spec, period)
+            store.table(spec).upsert(rows)
+            return listed
+
+    stop_after_next_batch(start_refresh_loop(RewrittenAfterListing(spark), store, progress, clock=lambda: at(60)))
+    assert "left to the next one" in caplog.text

@@ -23,7 +23,7 @@ from fleetgauge.sources.messages import from_kafka_records
 from fleetgauge.sources.point_log import PointLog
 from fleetgauge.sources.text_lines import read_lines
 from tests import plain_readers
-from tests.plain_collector import instant
+from tests.plain_collector import instant, reading_key
 from tests.support import START_MS, assert_same_rows, at, column, frame, read_table, records, session_settings
 
 
@@ -118,6 +118,17 @@ def test_buffer_table(spark, any_dir):
     )
 
 
+def test_buffered_readings_replace_or_join_the_stored_ones(spark, any_dir):
+    writes = sorted(read_table(any_dir, READINGS), key=lambda row: row["write_id"])
+    stored, restored = {reading_key(row): row for row in without(writes, "write_id")}, {}
+    for field in plain_readers.read_buffer(read_table(any_dir, BUFFER_LINES)):
+        if field["measurement"] == READINGS.name:
+            row = restored.setdefault(reading_key(field), {name: field.get(name) for name in READINGS.columns[1:]})
+            as_type = int if READINGS.types[field["field_name"]] == "bigint" else float
+            row[field["field_name"]] = as_type(field["number_value"])
+    assert_same_rows(queries.buffer_restore(spark, any_dir), (stored | restored).values())
+
+
 def test_replaying_a_buffer_folder_twice_doubles_nothing(spark, odd_dir, store, tmp_path, small_splits):
     lines = read_table(odd_dir, BUFFER_LINES)
     folder = write_lines(tmp_path / "buffer", lines)
