@@ -66,7 +66,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.getLogger(fleetgauge.__name__).setLevel(logging.INFO)
     result = args.job(spark or build_session(), args)
     if result is not None and args.csv:
-        write_csv(result, args.csv, mode="error")
+        write_csv(result, args.csv)
     elif result is not None:
         result.show(args.show, truncate=False)
 
@@ -84,7 +84,8 @@ def _collect_live(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         messages = stream_files(spark, args.messages, MESSAGES, args.files_per_batch)
     output = CollectorOutput(spark, args.output, args.dry_run)
-    _run(collector.start_collector(messages, output, args.progress, measure=args.measure), args.drain)
+    query = collector.start_collector(messages, output, args.progress, measure=args.measure, every_seconds=args.every)
+    _run(query, args.drain)
     return collector.RunningTotals(output.store).read()
 
 
@@ -126,7 +127,7 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _latency_report(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Summarise latency per component, and write the report files."""
+    """Summarise latency per component, and write the report files into a new folder."""
     return reports.latency_report(_source(spark, args), args.output, _period(args), args.device)
 
 
@@ -264,6 +265,7 @@ def _build_parser() -> ArgumentParser:
 
     live = add("collect-live", _collect_live, "messages output progress", _dry_run_option, _stream_options)
     live.add_argument("--kafka", metavar="SERVERS", help="read from Kafka; MESSAGES then names the topic")
+    live.add_argument("--every", type=int, default=0, metavar="SECONDS", help="least time between two batches")
     live.add_argument("--measure", action="store_true", help="time the collector's own checking and writing")
 
     watch = add("watch", _watch, "store progress", _stream_options, _preparation_options, _alert_options)

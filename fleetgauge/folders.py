@@ -13,6 +13,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths under ``folder`` that match a glob pattern, relative to it and with the newest first."""
+    file_system, location = _resolve(spark, f"{folder}/{pattern}")
+    found = sorted(file_system.globStatus(location) or [], key=lambda status: -status.getModificationTime())
+    depth = pattern.count("/") + 1
+    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     file_system, origin = _resolve(spark, source)
     _, destination = _resolve(spark, target)

@@ -11,7 +11,7 @@ from fleetgauge.functions.numeric import TOLERANCE, denoised
 from fleetgauge.operators.large_groups import by_group_size
 from fleetgauge.operators.outliers import MIN_DEVICE_VALUES, SPREAD_FLOOR_OF_SENSOR
 from fleetgauge.operators.reshaping import sensor_values
-from fleetgauge.runtime import checkpoint, shuffle_partitions
+from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 from fleetgauge.sensors import SPREAD_FLOOR
 
 _SERIES = ["device_id", "sensor"]
@@ -70,17 +70,10 @@ def _clip_by_aggregation(sigmas: float, large: DataFrame) -> DataFrame:
     distinct = checkpoint(large)
     reach = f"({sigmas}D * greatest(std, {SPREAD_FLOOR_OF_SENSOR}) + {TOLERANCE})"
     unstable = f"n_kept >= {MIN_DEVICE_VALUES} AND greatest(mean - low, high - mean) > {reach}"
-    intervals = distinct.groupBy(*_SERIES).agg(
-        *exprs(
-            "0 AS rounds",
-            "sum(copies) AS n_all",
-            "min(sensor_value) AS low",
-            "max(sensor_value) AS high",
-        )
-    )
-    finished = []
-    while True:
-        described = checkpoint(_describe_remaining(distinct, intervals))
+    extent = exprs("0 AS rounds", "sum(copies) AS n_all", "min(sensor_value) AS low", "max(sensor_value) AS high")
+    intervals, finished = checkpoint(distinct.groupBy(*_SERIES).agg(*extent)), []
+    while unfinished := intervals.count():
+        described = checkpoint(_describe_remaining(distinct, broadcast_if_small(intervals, unfinished)))
         finished.append(described.where(f"NOT ({unstable})").drop("low", "high"))
         intervals = described.where(unstable).selectExpr(
             *_SERIES,
@@ -89,8 +82,7 @@ def _clip_by_aggregation(sigmas: float, large: DataFrame) -> DataFrame:
             f"greatest(low, mean - {reach}) AS low",
             f"least(high, mean + {reach}) AS high",
         )
-        if intervals.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
+    return reduce(DataFrame.unionByName, finished)
 
 
 def _describe_remaining(distinct: DataFrame, intervals: DataFrame) -> DataFrame:

@@ -10,15 +10,13 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fleetgauge.runtime import checkpoint, shuffle_partitions
+from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
 # One task is done with this many rows before a distributed plan has got going.
 _NOT_WORTH_SPLITTING = 100_000
-_MAX_BROADCAST_KEYS = 500_000
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -51,9 +49,8 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
         return None
     large = checkpoint(sizes.where(f"count > {limit}"))
     groups, large_rows = large.selectExpr("count(*)", "sum(count)").first()
-    names = large.drop("count")
     tasks = max(math.ceil(large_rows / limit), spark.sparkContext.defaultParallelism)
-    return LargeGroups(F.broadcast(names) if groups <= _MAX_BROADCAST_KEYS else names, tasks)
+    return LargeGroups(broadcast_if_small(large.drop("count"), groups), tasks)
 
 
 def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, large: Transform) -> DataFrame:

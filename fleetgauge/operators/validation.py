@@ -14,7 +14,7 @@ from fleetgauge.functions.json_values import (
 )
 from fleetgauge.functions.numeric import finite, in_range
 from fleetgauge.operators.routing import ROUTES, on_routes, route_messages
-from fleetgauge.schemas import UNKNOWN_DEVICE, typed
+from fleetgauge.schemas import UNKNOWN_DEVICE, ddl_of, typed
 from fleetgauge.sensors import SENSORS, VALID_RANGE
 
 NO_SENSOR_VALUE = "no_valid_sensor_value"
@@ -70,7 +70,7 @@ def validate_messages(messages: DataFrame) -> DataFrame:
 def _read_members(routed: DataFrame) -> DataFrame:
     """Typed values of the payload's members; null where a member is absent or of another JSON type."""
     texts = routed.selectExpr("*", "if(route = 'status', NULL, try_validate_utf8(string(payload))) AS _json")
-    usual = with_flat_json(texts, "_json", ", ".join(f"{name} {kind}" for name, kind in _MEMBERS.items()))
+    usual = with_flat_json(texts, "_json", ddl_of(_MEMBERS))
     decoded = with_json(usual, "if(flat IS NULL, _json, NULL)", members(*_MEMBERS))
     device_id, uptime = (f"coalesce(flat.{name}, body.{name})" for name in ("device_id", "uptime_s"))
     ping_digits = rf"regexp_extract({text_of('body.t')}, r'\A[0-9]+\z', 0)"

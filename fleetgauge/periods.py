@@ -2,7 +2,7 @@
 
 import re
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, timedelta
 from typing import Self
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -72,11 +72,11 @@ class Period:
         tests = [f"{time} {sign} timestamp_micros({to_micros(moment)})" for sign, moment in bounds if moment]
         return f"({' AND '.join(tests) or 'true'})"
 
-    def touches(self, day: str) -> str:
-        """SQL that tests whether a UTC date column overlaps the period."""
-        bounds = [(">=", self.start), ("<=", self.stop and self.stop - _TICK)]
-        tests = [f"{day} {sign} DATE '{moment.astimezone(UTC).date()}'" for sign, moment in bounds if moment]
-        return f"({' AND '.join(tests) or 'true'})"
+    def touches(self, day: date) -> bool:
+        """Whether any instant of the UTC day lies in the period."""
+        midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
+        begins_before_its_end = self.start is None or self.start - midnight < timedelta(days=1)
+        return begins_before_its_end and (self.stop is None or self.stop > midnight)
 
 
 ALL_TIME = Period()

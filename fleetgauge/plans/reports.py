@@ -14,9 +14,9 @@ from fleetgauge.sources.tables import Source
 
 
 def latency_report(source: Source, output: str, period: Period = ALL_TIME, device: str | None = None) -> DataFrame:
-    """Write the summary per component, the histogram and the end-to-end values in time order as CSV under ``output``.
+    """Write the summary per component, the histogram and the end-to-end values in time order as CSV.
 
-    The written summary is rounded to two decimals; the returned one is not.
+    ``output`` must not hold an earlier report. The written summary is rounded to two decimals; the returned one is not.
     """
     metrics = source.read(LATENCY_METRICS, period, device)
 

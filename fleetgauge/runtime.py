@@ -18,13 +18,11 @@ _SESSION_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_SPEED_SETTINGS = {
-    # Rows here are small but costly to window or to write per device, so even a small shuffle deserves all cores.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
     # Spark's default encoding of timestamps has no statistics, so readers could not skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
+_MIN_PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+_MAX_BROADCAST_ROWS = 500_000
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -34,9 +32,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Give a session the settings that the jobs run best with, unless it has its own. None affects a result."""
-    for name, value in _SPEED_SETTINGS.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+    """Let even a small shuffle use all cores, unless the session has its own setting for that.
+
+    Rows here are small but costly to window or to write per device. The setting affects no result.
+    """
+    spark.conf.set(_MIN_PARTITION_SETTING, spark.conf.get(_MIN_PARTITION_SETTING, "8k"))
     return spark
 
 
@@ -79,6 +79,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def broadcast_if_small(narrow_rows: DataFrame, count: int) -> DataFrame:
+    """Broadcast a frame of a few short columns if its counted size allows; otherwise leave it to a shuffle join."""
+    return narrow_rows.hint("broadcast") if count <= _MAX_BROADCAST_ROWS else narrow_rows
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions side by side. All of them end before the first failure is raised."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

@@ -23,7 +23,11 @@ class TableSpec:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
+        return ddl_of(self.types)
+
+
+def ddl_of(types: Mapping[str, str]) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in types.items())
 
 
 def typed(kind: str, *names: str) -> dict[str, str]:

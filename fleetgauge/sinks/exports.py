@@ -24,9 +24,9 @@ def write_json_per_device(rows: DataFrame, path: str) -> None:
     _replacing(_by_device(rows), "device").options(ignoreNullFields=False, **_TIMES).json(path)
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a report as CSV. Sorted rows stay sorted across the files, taken in the order of their names."""
-    rows.write.options(**_CSV).csv(path, mode=mode)
+def write_csv(rows: DataFrame, path: str) -> None:
+    """Write CSV into a new folder. Sorted rows stay sorted across the files, taken in the order of their names."""
+    rows.write.options(**_CSV).csv(path)
 
 
 def write_dead_letters(letters: DataFrame, path: str, load: str) -> None:

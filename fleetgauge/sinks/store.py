@@ -7,15 +7,16 @@ fails on the way changes nothing. A table must have one writer at a time.
 
 import uuid
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetgauge import folders
 from fleetgauge.functions import exprs
 from fleetgauge.functions.temporal import utc_date
 from fleetgauge.periods import ALL_TIME, Period, from_micros
 from fleetgauge.runtime import cached, no_rows
-from fleetgauge.schemas import TableSpec
+from fleetgauge.schemas import TableSpec, ddl_of
 from fleetgauge.sources.tables import Source
 
 _DAY, _LOAD = "utc_day", "load_id"
@@ -30,9 +31,11 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark, self.path, self.spec = spark, path, spec
         self._partitioning = {_DAY: "date", _LOAD: "string"} if spec.time else {_LOAD: "string"}
+        levels = ", ".join(f"concat('{name}=', {name})" for name in self._partitioning)
+        self._partition_folder = f"concat_ws('/', {levels}) AS folder"
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The rows within ``period``. A table that was never written is empty."""
+        """The rows within ``period``; other days are not even listed. A table that was never written is empty."""
         return self._scan(period).drop(*self._partitioning)
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
@@ -48,66 +51,74 @@ class Table:
         if not folders.exists(self.spark, self.path):
             self.append(rows)
             return
+        self._complete_interrupted_swap()
         changes = self._dated(rows, self.spec.columns).selectExpr("*", f"{_WRITTEN} AS _rank")
         if remove is not None:
             removals = self._dated(remove, self.spec.key).selectExpr("*", f"{_REMOVED} AS _rank")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         with cached(changes):
-            stored = self._scan()
-            affected = self._partitions_with_keys(stored, changes)
+            affected = self._partitions_with_keys(changes)
             if not affected:
                 self.append(changes.where(f"_rank = {_WRITTEN}"))
                 return
-            merged = self._merge(stored.where(self._in_partitions(affected)), changes)
+            merged = self._merge(self._open(affected), changes)
             if remove is not None:
-                emptied = self._listed(affected).join(merged, list(self._partitioning), "left_anti")
+                emptied = self._placeholders(affected).subtract(merged.select(*self._partitioning).distinct())
                 merged = merged.unionByName(emptied, allowMissingColumns=True)
             self._overwrite(merged)
 
     def delete(self, period: Period) -> None:
         """Delete the rows within ``period``. Only partitions that it cuts through have rows to write back."""
+        self._complete_interrupted_swap()
         inside = period.covers(self.spec.time)
-        stored = self._scan()
         affected = (
-            stored.where(period.touches(_DAY))
-            .groupBy(*self._partitioning)
+            self._open(self._days(period))
+            .groupBy(*exprs(self._partition_folder))
             .agg(*exprs(f"bool_or({inside}) AS loses_rows", f"bool_and({inside}) AS loses_all"))
             .where("loses_rows")
             .collect()
         )
         if affected:
-            cut = self._in_partitions([partition for partition in affected if not partition.loses_all])
-            emptied = self._listed([partition for partition in affected if partition.loses_all])
-            self._overwrite(stored.where(f"{cut} AND NOT {inside}").unionByName(emptied, allowMissingColumns=True))
+            survivors = self._open([row.folder for row in affected if not row.loses_all]).where(f"NOT {inside}")
+            emptied = self._placeholders([row.folder for row in affected if row.loses_all])
+            self._overwrite(survivors.unionByName(emptied, allowMissingColumns=True))
 
-    def _scan(self, period: Period = ALL_TIME) -> DataFrame:
+    def _scan(self, period: Period) -> DataFrame:
+        if period == ALL_TIME:
+            return self._open([""] if folders.exists(self.spark, self.path) else [])
+        return self._open(self._days(period)).where(period.covers(self.spec.time))
+
+    def _days(self, period: Period) -> list[str]:
+        days = folders.matching(self.spark, self.path, f"{_DAY}=*")
+        return [folder for folder in days if period.touches(date.fromisoformat(folder.removeprefix(f"{_DAY}=")))]
+
+    def _open(self, subfolders: Sequence[str]) -> DataFrame:
+        """The rows under the given folders of the table, with their partition columns and without placeholders."""
         types = dict(self.spec.types) | self._partitioning
-        if not folders.exists(self.spark, self.path):
+        if not subfolders:
             return no_rows(self.spark, types)
-        rows = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in types.items())).parquet(self.path)
-        return self._within(rows, period)
-
-    def _within(self, rows: DataFrame, period: Period) -> DataFrame:
-        time = self.spec.time
-        return rows.where(f"{time} IS NOT NULL AND {period.touches(_DAY)} AND {period.covers(time)}") if time else rows
+        reader = self.spark.read.schema(ddl_of(types)).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in subfolders))
+        return rows.where(f"{self.spec.time} IS NOT NULL") if self.spec.time else rows
 
     def _dated(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         day = [f"{utc_date(self.spec.time)} AS {_DAY}"] if self.spec.time else []
         return rows.selectExpr(*columns, *day)
 
-    def _partitions_with_keys(self, stored: DataFrame, changes: DataFrame) -> list[Row]:
+    def _partitions_with_keys(self, changes: DataFrame) -> list[str]:
         """Reads only the key columns, and only within the time that the changes span."""
+        period = ALL_TIME
         if time := self.spec.time:
             first, last = changes.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
             if first is None:
                 return []
-            stored = self._within(stored, Period.through(from_micros(first), from_micros(last)))
+            period = Period.through(from_micros(first), from_micros(last))
         same_key = exprs(*(f"stored.{name} <=> changes.{name}" for name in self.spec.key))
-        holders = stored.alias("stored").join(changes.alias("changes"), same_key, "left_semi")
-        return holders.select(*self._partitioning).distinct().collect()
+        holders = self._scan(period).alias("stored").join(changes.alias("changes"), same_key, "left_semi")
+        return [row.folder for row in holders.selectExpr(self._partition_folder).distinct().collect()]
 
     def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A replacement stays in the load of the row that it replaces."""
+        """A replacement stays in the load of the row that it replaces, so no key is ever in two partitions."""
         same_key = f"(PARTITION BY {', '.join(self.spec.key)})"
         return (
             stored.selectExpr("*", f"{_STORED} AS _rank")
@@ -121,22 +132,17 @@ class Table:
             .drop("_rank", "_top_rank")
         )
 
-    def _names(self, partitions: Sequence[Row]) -> str:
-        return ", ".join(repr("/".join(str(row[name]) for name in self._partitioning)) for row in partitions)
+    def _placeholders(self, partitions: Sequence[str]) -> DataFrame:
+        """One row per partition folder, null in every column of the table.
 
-    def _in_partitions(self, partitions: Sequence[Row]) -> str:
-        name = f"concat_ws('/', {', '.join(f'string({name})' for name in self._partitioning)})"
-        return f"{name} IN ({self._names(partitions)})" if partitions else "false"
-
-    def _listed(self, partitions: Sequence[Row]) -> DataFrame:
-        """One row per partition, holding nothing but its name.
-
-        Spark only overwrites partitions that receive a row. An emptied one gets this placeholder, whose time is
-        null and which ``read`` skips.
+        Spark only overwrites partitions that receive a row, so an emptied one gets this one, which reading skips.
         """
-        names = self.spark.range(1).selectExpr(f"explode(CAST(array({self._names(partitions)}) AS ARRAY<STRING>))")
-        levels = enumerate(self._partitioning.items(), start=1)
-        return names.selectExpr(*(f"CAST(split_part(col, '/', {n}) AS {kind}) AS {name}" for n, (name, kind) in levels))
+        listed = f"CAST(array({', '.join(map(repr, partitions))}) AS ARRAY<STRING>)"
+        values = (
+            f"CAST(str_to_map(folder, '/', '=').{name} AS {kind}) AS {name}"
+            for name, kind in self._partitioning.items()
+        )
+        return self.spark.sql(f"SELECT explode({listed}) AS folder").selectExpr(*values)
 
     def _overwrite(self, rows: DataFrame) -> None:
         """Rebalancing splits a large partition over many tasks; sorting lets readers skip by time within files."""
@@ -149,6 +155,14 @@ class Table:
             .parquet(self.path, mode="overwrite")
         )
 
+    def _complete_interrupted_swap(self) -> None:
+        """A job that died while swapping may have taken a partition out. Its finished successor is still aside."""
+        for marker in folders.matching(self.spark, self.path, ".spark-staging-*/_SUCCESS"):
+            aside = f"{self.path}/{marker.removesuffix('/_SUCCESS')}"
+            for partition in folders.matching(self.spark, aside, "/".join(f"{name}=*" for name in self._partitioning)):
+                if not folders.exists(self.spark, f"{self.path}/{partition}"):
+                    folders.move(self.spark, f"{aside}/{partition}", f"{self.path}/{partition}")
+
 
 class Store(Source):
     """A folder with one subfolder per table."""

@@ -27,9 +27,11 @@ class Replay:
         size = rows.count()
         batches = max(min_batches, math.ceil(size / _MAX_BATCH_ROWS))
         files_per_batch = min(self._spark.sparkContext.defaultParallelism, size // batches // _MIN_FILE_ROWS + 1)
+        # Ordering by the input split as well lets a cut fall inside a flood of equal rows.
         (
-            rows.repartitionByRange(batches * files_per_batch, *order)
-            .selectExpr("*", f"spark_partition_id() div {files_per_batch} AS batch")
+            rows.selectExpr("*", "spark_partition_id() AS _split")
+            .repartitionByRange(batches * files_per_batch, *order, "_split")
+            .selectExpr(*rows.columns, f"spark_partition_id() div {files_per_batch} AS batch")
             .write.partitionBy("batch")
             .parquet(f"{self._folder}/waiting")
         )

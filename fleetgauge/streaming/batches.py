@@ -1,10 +1,12 @@
 """Starting a stream whose micro-batches go to a function or a table."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetgauge.runtime import concurrently
 from fleetgauge.sinks.store import Table
 
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
@@ -25,13 +27,14 @@ def start_batches(
     spark = stream.sparkSession
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')[:8]}-{batch_id:09d}"
         # A stateful stream turns adaptive execution off, but the batch writes need it to balance their files.
         settings = batch.sparkSession.conf
         of_stream = settings.get(_ADAPTIVE_SETTING)
         settings.set(_ADAPTIVE_SETTING, spark.conf.get(_ADAPTIVE_SETTING))
         try:
-            handle(batch, f"stream-{stream_id[:8]}-{batch_id:09d}")
+            # Stopping a stream interrupts its thread. On another one, a write is cancelled or commits in full.
+            concurrently(spark, partial(handle, batch, load))
         finally:
             settings.set(_ADAPTIVE_SETTING, of_stream)
 

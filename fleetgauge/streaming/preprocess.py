@@ -15,7 +15,7 @@ from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings,
 from fleetgauge.operators.ranking import newest
 from fleetgauge.operators.windows import of_setting
 from fleetgauge.periods import Period, from_micros, rule_seconds
-from fleetgauge.runtime import checkpoint, concurrently
+from fleetgauge.runtime import broadcast_if_small, checkpoint, concurrently
 from fleetgauge.schemas import IMPUTED_FLAGS, PREPARED_WINDOWS, READINGS, TableSpec
 from fleetgauge.sensors import SENSORS
 from fleetgauge.sinks.store import Store
@@ -41,33 +41,35 @@ def start_incremental_preprocess(
 
 
 def _absorb(store: Store, settings: PreparationSettings, batch: DataFrame, load: str) -> None:
+    earliest, devices = batch.selectExpr("unix_micros(min(event_time))", "count(DISTINCT device_id)").first()
+    if not devices:
+        return
+    searched = Period(from_micros(earliest) - _SEARCH_BACK)
     scope, _ = concurrently(
         store.spark,
-        lambda: checkpoint(_scope_of_change(store, settings, batch)),
+        lambda: checkpoint(_scope_of_change(store, settings, batch, searched)),
         partial(store.table(ARRIVED_READINGS).append, batch, load),
     )
-    period = _from_earliest(scope, "read_from")
-    if period is None:
-        return
-    context = store.read(ARRIVED_READINGS, period).join(scope, "device_id")
-    recomputed = prepare(context.where("event_time >= read_from"), settings).windows()
-    stored = of_setting(store.read(PREPARED_WINDOWS, period), settings.rule, settings.outliers.method)
-    fresh, stale = (
-        rows.join(scope, "device_id").where("window_start >= rewrite_from") for rows in (recomputed, stored)
-    )
+    period = Period(from_micros(scope.selectExpr("unix_micros(min(read_from))").first()[0]))
+
+    def in_scope(rows: DataFrame, condition: str) -> DataFrame:
+        return rows.join(broadcast_if_small(scope, devices), "device_id").where(condition)
+
+    recomputed = prepare(in_scope(store.read(ARRIVED_READINGS, period), "event_time >= read_from"), settings).windows()
+    fresh = checkpoint(in_scope(recomputed, "window_start >= rewrite_from"))
+    stale = in_scope(_stored_windows(store, settings, period), "window_start >= rewrite_from")
     concurrently(
         store.spark,
-        lambda: store.table(PREPARED_WINDOWS).upsert(checkpoint(fresh), remove=stale),
+        partial(store.table(PREPARED_WINDOWS).upsert, fresh, remove=stale),
         partial(store.table(FIRST_WINDOWS).append, scope.where("starts_earlier"), load),
     )
 
 
-def _from_earliest(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> Period | None:
-    micros = rows.selectExpr(f"unix_micros(min({time}))").first()[0]
-    return None if micros is None else Period(from_micros(micros) - margin)
+def _stored_windows(store: Store, settings: PreparationSettings, period: Period) -> DataFrame:
+    return of_setting(store.read(PREPARED_WINDOWS, period), settings.rule, settings.outliers.method)
 
 
-def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFrame) -> DataFrame:
+def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFrame, searched: Period) -> DataFrame:
     """Per device in the batch: the window to rewrite from, and the earlier one to read from for that.
 
     Distances are counted in *solid* windows, stored ones in which nothing was filled. Each holds a reading, so new
@@ -83,10 +85,9 @@ def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFra
             *(f"count_if({in_range(sensor)}) > 0 AS brings_{sensor}" for sensor in SENSORS),
         )
     )
-    recent = store.read(PREPARED_WINDOWS, _from_earliest(batch, "event_time", _SEARCH_BACK) or Period())
     unusable = [*IMPUTED_FLAGS, *(f"brings_{sensor} AND {sensor} IS NULL" for sensor in SENSORS)]
     solid = (
-        of_setting(recent, settings.rule, settings.outliers.method)
+        _stored_windows(store, settings, searched)
         .join(news, "device_id")
         .where(f"{settings.outliers.rolling} AND window_start < since AND NOT ({' OR '.join(unusable)})")
     )

@@ -59,9 +59,10 @@ def test_device_and_time_reach_the_scan(spark, small_dir, explain):
     assert "GreaterThanOrEqual(event_time" in pushed
 
 
-def test_the_store_skips_other_days(spark, store, explain):
-    store.table(READINGS).append(frame(spark, READINGS, [{"event_time": at(0)}]))
-    assert re.search(r"PartitionFilters: .*utc_day#\d+ >= 2025-03-09", explain(store.read(READINGS, Period(at(0)))))
+def test_the_store_skips_other_days(spark, store):
+    store.table(READINGS).append(frame(spark, READINGS, [{"event_time": at(day * 86400)} for day in range(4)]))
+    (file,) = store.read(READINGS, Period(at(19 * 3600), at(43 * 3600))).inputFiles()
+    assert "2025-03-10" in file
 
 
 def test_newest_rows_are_limited_before_the_shuffle(spark, small_dir, explain):

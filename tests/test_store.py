@@ -78,6 +78,20 @@ def test_a_write_that_fails_changes_nothing(table, readings, write):
     assert column(table.read(), "seq") == [1, 1]
 
 
+def test_a_job_that_died_while_swapping_partitions_can_be_run_again(table, readings):
+    table.upsert(readings(0, 5, DAY, seq=1))
+    table.upsert(readings(5, seq=2))
+    # What the second upsert leaves if it dies after taking the old partition out and before moving the new one in.
+    (partition,) = Path(table.path).glob("*=2025-03-09/*")
+    aside = Path(table.path, ".spark-staging-0", partition.parent.name)
+    aside.mkdir(parents=True)
+    (aside.parent / "_SUCCESS").touch()
+    partition.rename(aside / partition.name)
+
+    table.upsert(readings(5, seq=2))
+    assert column(table.read(), "seq", "event_time") == [1, 2, 1]
+
+
 def test_appending_a_load_again_doubles_nothing(table, readings):
     for load in ("first", "second", "second"):
         table.append(readings(0, 0, DAY), load)
