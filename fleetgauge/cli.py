@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 import fleetgauge
+from fleetgauge import folders
 from fleetgauge.operators import collection
 from fleetgauge.operators.outliers import METHODS, OutlierRule
 from fleetgauge.operators.preparation import JOB_SETTINGS, Preparation, PreparationSettings
@@ -84,8 +85,8 @@ def _collect_live(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         messages = stream_files(spark, args.messages, MESSAGES, args.files_per_batch)
     output = CollectorOutput(spark, args.output, args.dry_run)
-    query = collector.start_collector(messages, output, args.progress, measure=args.measure, every_seconds=args.every)
-    _run(query, args.drain)
+    options = {"measure": args.measure, "every_seconds": args.every, "busy_devices": args.busy_device}
+    _run(collector.start_collector(messages, output, args.progress, **options), args.drain)
     return collector.RunningTotals(output.store).read()
 
 
@@ -151,12 +152,12 @@ def _replay_buffer(spark: SparkSession, args: Namespace) -> None:
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete the rows that are older than their retention."""
     retention = maintenance.Retention(args.raw_days, args.processed_days)
-    return maintenance.expire(Store(spark, args.store), args.as_of, retention)
+    return maintenance.expire(Store(spark, _existing(spark, args.store)), args.as_of, retention)
 
 
 def _delete(spark: SparkSession, args: Namespace) -> DataFrame:
     """Delete a time range, or everything, from all tables of a store."""
-    return maintenance.delete_range(Store(spark, args.store), Period(*args.range or ()))
+    return maintenance.delete_range(Store(spark, _existing(spark, args.store)), Period(*args.range or ()))
 
 
 def _queries(spark: SparkSession, _: Namespace) -> DataFrame:
@@ -171,9 +172,17 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _source(spark: SparkSession, args: Namespace) -> Source:
+    folder = _existing(spark, args.source)
     if args.format == "csv":
-        return CsvFiles.from_folder(spark, args.source, args.device)
-    return _SOURCES[args.format](spark, args.source)
+        return CsvFiles.from_folder(spark, folder, args.device)
+    return _SOURCES[args.format](spark, folder)
+
+
+def _existing(spark: SparkSession, folder: str) -> str:
+    """A store that was never written reads as empty, which would hide a mistyped path."""
+    if not folders.exists(spark, folder):
+        raise SystemExit(f"no such folder: {folder}")
+    return folder
 
 
 def _period(args: Namespace) -> Period:
@@ -266,6 +275,7 @@ def _build_parser() -> ArgumentParser:
     live = add("collect-live", _collect_live, "messages output progress", _dry_run_option, _stream_options)
     live.add_argument("--kafka", metavar="SERVERS", help="read from Kafka; MESSAGES then names the topic")
     live.add_argument("--every", type=int, default=0, metavar="SECONDS", help="least time between two batches")
+    live.add_argument("--busy-device", action="append", default=[], help="spread this device over several tasks")
     live.add_argument("--measure", action="store_true", help="time the collector's own checking and writing")
 
     watch = add("watch", _watch, "store progress", _stream_options, _preparation_options, _alert_options)

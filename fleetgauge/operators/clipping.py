@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import TOLERANCE, denoised
 from fleetgauge.operators.large_groups import by_group_size
-from fleetgauge.operators.outliers import MIN_DEVICE_VALUES, SPREAD_FLOOR_OF_SENSOR
+from fleetgauge.operators.outliers import MIN_DEVICE_VALUES
 from fleetgauge.operators.reshaping import sensor_values
 from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 from fleetgauge.sensors import SPREAD_FLOOR
@@ -68,7 +68,8 @@ def _clip_in_tasks(sigmas: float, distinct: DataFrame) -> DataFrame:
 def _clip_by_aggregation(sigmas: float, large: DataFrame) -> DataFrame:
     """What remains of a series is always an interval of values, so only its two ends pass from pass to pass."""
     distinct = checkpoint(large)
-    reach = f"({sigmas}D * greatest(std, {SPREAD_FLOOR_OF_SENSOR}) + {TOLERANCE})"
+    floors = ", ".join(f"'{sensor}', {floor}D" for sensor, floor in SPREAD_FLOOR.items())
+    reach = f"({sigmas}D * greatest(std, map({floors})[sensor]) + {TOLERANCE})"
     unstable = f"n_kept >= {MIN_DEVICE_VALUES} AND greatest(mean - low, high - mean) > {reach}"
     extent = exprs("0 AS rounds", "sum(copies) AS n_all", "min(sensor_value) AS low", "max(sensor_value) AS high")
     intervals, finished = checkpoint(distinct.groupBy(*_SERIES).agg(*extent)), []

@@ -1,4 +1,7 @@
-"""Trend features of resampled windows."""
+"""Trend features of resampled windows.
+
+A series has at most one row per window, so its size follows from the time kept and not from how busy its device is.
+"""
 
 from collections.abc import Sequence
 

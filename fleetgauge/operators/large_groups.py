@@ -9,7 +9,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
@@ -42,9 +42,8 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     """
     spark = rows.sparkSession
     sizes = rows.groupBy(*keys).count()
-    largest, all_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-    fair_share = max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING)
-    limit = min(fair_share, int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS))))
+    largest, all_rows = _largest_and_total(sizes)
+    limit = min(max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING), _max_group_rows(spark))
     if largest <= limit:
         return None
     large = checkpoint(sizes.where(f"count > {limit}"))
@@ -60,3 +59,21 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, lar
         return ordinary(rows)
     ordinary_rows, large_rows = large_groups.split(rows)
     return ordinary(ordinary_rows).unionByName(large(large_rows))
+
+
+def dominant_groups(rows: DataFrame, keys: Sequence[str], cores: int) -> list[Row]:
+    """The sizeable groups with more than ``cores`` cores' share of the rows. There are fewer of them than cores."""
+    spark = rows.sparkSession
+    sizes = rows.groupBy(*keys).count()
+    largest, all_rows = _largest_and_total(sizes)
+    share = all_rows * cores // spark.sparkContext.defaultParallelism
+    limit = max(share, min(_NOT_WORTH_SPLITTING, _max_group_rows(spark)))
+    return sizes.where(f"count > {limit}").collect() if largest > limit else []
+
+
+def _max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _largest_and_total(sizes: DataFrame) -> Row:
+    return sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()

@@ -30,7 +30,6 @@ from fleetgauge.sensors import SENSORS, SPREAD_FLOOR
 
 METHODS = ("iqr", "zscore")
 MIN_DEVICE_VALUES = 4
-SPREAD_FLOOR_OF_SENSOR = f"map({', '.join(f'{name!r}, {floor}D' for name, floor in SPREAD_FLOOR.items())})[sensor]"
 
 _MIN_FRAME_VALUES = 3
 _MAX_WINDOW = 501

@@ -1,25 +1,27 @@
 """Following each device's messages in arrival order: duplicates, gaps, reboots and the latest round trip."""
 
-import json
-from collections.abc import Iterator, Sequence
-from dataclasses import asdict
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from fleetgauge.operators.device_memory import ABSENT, DeviceMemory, Digest, digest
-from fleetgauge.operators.large_groups import find_large_groups
+from fleetgauge.operators.device_memory import ABSENT
+from fleetgauge.operators.large_groups import dominant_groups, find_large_groups
+from fleetgauge.operators.pieces import (
+    DIGEST_INPUTS,
+    MEMORY_INPUTS,
+    NOTE_DDL,
+    PIECE,
+    digest_piece,
+    follow_from_note,
+    follow_from_start,
+    swap_sorted_notes,
+    with_verdict_fields,
+)
 from fleetgauge.operators.routing import route_messages
 from fleetgauge.operators.validation import validate_messages
 from fleetgauge.runtime import checkpoint
 from fleetgauge.schemas import ARRIVAL_ORDER, UNKNOWN_DEVICE
 
-MEMORY_INPUTS = ("seq", "uptime_s", "rtt_ms")
-_VERDICT_TYPES = {"status": pa.string(), "lost": pa.int64(), "last_rtt_ms": pa.int64()}
-_PIECE = ("device_id", "piece")
-_NOTE_DDL = "device_id string, piece int, note string"
-
 
 def track_messages(messages: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
     """Validate messages and add what only their device's earlier messages can tell.
@@ -36,7 +38,8 @@ def track_messages(messages: DataFrame, carry: Sequence[str] | None = None) -> D
     if busy_devices is None:
         return restore_nulls(_follow_whole_devices(validated))
     ordinary, busy = busy_devices.split(checkpoint(validated))
-    return restore_nulls(_follow_whole_devices(ordinary).unionByName(_follow_in_pieces(busy, busy_devices.tasks)))
+    followed = _follow_whole_devices(ordinary).unionByName(_follow_in_even_pieces(busy, busy_devices.tasks))
+    return restore_nulls(followed)
 
 
 def memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFrame:
@@ -54,15 +57,20 @@ def memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFram
 
 
 def restore_nulls(tracked: DataFrame) -> DataFrame:
+    """Undo ``memory_inputs``: null for ``ABSENT``."""
     names = (*MEMORY_INPUTS, "last_rtt_ms")
-    return tracked.selectExpr(
-        f"* EXCEPT ({', '.join(names)})", *(f"nullif({name}, {ABSENT}) AS {name}" for name in names)
-    )
+    restored = (f"nullif({name}, {ABSENT}) AS {name}" for name in names)
+    return tracked.selectExpr(f"* EXCEPT ({', '.join(names)})", *restored)
 
 
-def with_verdict_fields(schema: StructType) -> StructType:
-    verdict = {"status": StringType(), "lost": LongType(), "last_rtt_ms": LongType()}
-    return StructType([*schema.toNullable(), *(StructField(name, kind) for name, kind in verdict.items())])
+def busiest_senders(messages: DataFrame, cores: int = 4) -> list[str]:
+    """The devices that a live collector should be given as ``busy_devices``, judged from a capture.
+
+    Splitting devices live triples the passes through Python, so it pays once a device's share of the messages is
+    worth more than about four ``cores``.
+    """
+    senders = dominant_groups(_possible_senders(messages), ["device_id"], cores)
+    return [sender.device_id for sender in senders if sender.device_id]
 
 
 def _possible_senders(messages: DataFrame) -> DataFrame:
@@ -73,63 +81,17 @@ def _possible_senders(messages: DataFrame) -> DataFrame:
 
 
 def _follow_whole_devices(rows: DataFrame) -> DataFrame:
-    followed = rows.groupBy("device_id").applyInArrow(_follow_from_start, with_verdict_fields(rows.schema))
+    followed = rows.groupBy("device_id").applyInArrow(follow_from_start, with_verdict_fields(rows.schema))
     return followed.selectExpr("*", "0 AS piece")
 
 
-def _follow_in_pieces(rows: DataFrame, tasks: int) -> DataFrame:
-    """Digest all pieces in parallel, chain the digests to learn the memory before each piece, then follow them."""
-    pieces = checkpoint(
-        rows.repartitionByRange(tasks, "device_id", *ARRIVAL_ORDER).selectExpr("*", "spark_partition_id() AS piece")
-    )
-
-    def one_task_per_piece(rows_of_pieces: DataFrame) -> GroupedData:
-        return rows_of_pieces.repartitionById(tasks, "piece").groupBy(*_PIECE)
-
-    digests = one_task_per_piece(
-        pieces.select(*_PIECE, *ARRIVAL_ORDER, *MEMORY_INPUTS)
-    ).applyInArrow(_digest, _NOTE_DDL)
-    memories = digests.repartition("device_id").sortWithinPartitions(*_PIECE).mapInArrow(_chain_digests, _NOTE_DDL)
-    paired = one_task_per_piece(pieces).cogroup(one_task_per_piece(memories))
-    return paired.applyInArrow(_follow_from_note, with_verdict_fields(pieces.schema))
-
-
-def _in_arrival_order(messages: pa.Table) -> pa.Table:
-    return messages.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
-
-
-def _inputs(messages: pa.Table) -> list[list]:
-    return [messages[column].to_numpy().tolist() for column in MEMORY_INPUTS]
-
-
-def _follow(messages: pa.Table, memory: DeviceMemory) -> pa.Table:
-    messages = _in_arrival_order(messages)
-    for name, values in memory.follow(*_inputs(messages)).items():
-        messages = messages.append_column(name, pa.array(values, _VERDICT_TYPES[name]))
-    return messages
-
-
-def _follow_from_start(messages: pa.Table) -> pa.Table:
-    return _follow(messages, DeviceMemory())
-
-
-def _follow_from_note(messages: pa.Table, memory: pa.Table) -> pa.Table:
-    return _follow(messages, DeviceMemory(**json.loads(memory["note"][0].as_py())))
-
-
-def _digest(piece: pa.Table) -> pa.Table:
-    note = json.dumps(digest(*_inputs(_in_arrival_order(piece))))
-    return piece.select(_PIECE).slice(0, 1).append_column("note", pa.array([note]))
-
+def _follow_in_even_pieces(rows: DataFrame, tasks: int) -> DataFrame:
+    def by_piece(rows_of_pieces: DataFrame) -> GroupedData:
+        return rows_of_pieces.repartitionById(tasks, "piece").groupBy(*PIECE)
 
-def _chain_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Stream over digests sorted by device and piece, and swap each for the memory that its piece starts with."""
-    current_device, memory = None, DeviceMemory()
-    for batch in batches:
-        before = []
-        for device, note in zip(batch["device_id"].to_pylist(), batch["note"], strict=True):
-            if device != current_device:
-                current_device, memory = device, DeviceMemory()
-            before.append(json.dumps(asdict(memory)))
-            memory.skip(Digest(*json.loads(note.as_py())))
-        yield batch.select(_PIECE).append_column("note", pa.array(before, pa.string()))
+    ranges = rows.repartitionByRange(tasks, "device_id", *ARRIVAL_ORDER)
+    pieces = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS piece"))
+    digests = by_piece(pieces.select(*DIGEST_INPUTS)).applyInArrow(digest_piece, NOTE_DDL)
+    memories = digests.repartition("device_id").sortWithinPartitions(*PIECE).mapInArrow(swap_sorted_notes, NOTE_DDL)
+    with_memories = pieces.unionByName(memories, allowMissingColumns=True)
+    return by_piece(with_memories).applyInArrow(follow_from_note, with_verdict_fields(pieces.schema))

@@ -20,16 +20,17 @@ def latency_report(source: Source, output: str, period: Period = ALL_TIME, devic
     """
     metrics = source.read(LATENCY_METRICS, period, device)
 
+    def write_short_table(rows: DataFrame, name: str) -> None:
+        write_csv(rows.coalesce(1).sortWithinPartitions(rows.columns[0]), f"{output}/{name}")
+
     def write_summary() -> DataFrame:
         summary = checkpoint(latency.fleet_summary(metrics))
         rounded = (f"bround({name}, 2) AS {name}" if name.endswith("_ms") else name for name in summary.columns)
-        write_csv(
-            summary.selectExpr(*rounded).coalesce(1).sortWithinPartitions("component"), f"{output}/latency_summary"
-        )
+        write_short_table(summary.selectExpr(*rounded), "latency_summary")
         return summary
 
     def write_histogram() -> None:
-        write_csv(latency.histogram(metrics).coalesce(1).sortWithinPartitions("bin"), f"{output}/latency_histogram")
+        write_short_table(latency.histogram(metrics), "latency_histogram")
 
     write_values = partial(write_csv, latency.end_to_end_series(metrics), f"{output}/latency_end_to_end")
     return concurrently(source.spark, write_summary, write_histogram, write_values)[0]

@@ -1,19 +1,22 @@
 """The collector as a whole, as a backfill and as a stream."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import total
 from fleetgauge.operators import collection
+from fleetgauge.operators.tracking import busiest_senders
 from fleetgauge.plans.collector import CollectorOutput, backfill
 from fleetgauge.plans.maintenance import load_readings
 from fleetgauge.queries.recording import Recording, new_progress, new_store
-from fleetgauge.runtime import work_folder
-from fleetgauge.schemas import LATENCY_METRICS, RAW_TABLES, READINGS
+from fleetgauge.runtime import concurrently, work_folder
+from fleetgauge.schemas import LATENCY_METRICS, MESSAGES, RAW_TABLES, READINGS
 from fleetgauge.sinks.store import Store
-from fleetgauge.sources.replay import play
+from fleetgauge.sources.replay import Replay, play
 from fleetgauge.streaming.collector import (
     SEQUENCE_VERDICTS,
     RunningTotals,
@@ -39,10 +42,10 @@ def collector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per table and device after the live collector was stopped part-way and resumed."""
-    replay = Recording(spark, data_dir).message_replay()
+    replay, busy = _live_input(spark, data_dir)
     output, progress = _new_output(spark), new_progress(spark)
-    play(start_collector(replay.stream, output, progress), replay, batches=1)
-    play(start_collector(replay.stream, output, progress), replay)
+    play(start_collector(replay.stream, output, progress, busy_devices=busy), replay, batches=1)
+    play(start_collector(replay.stream, output, progress, busy_devices=busy), replay)
     tables = (output.store.read(spec).selectExpr(f"'{spec.name}' AS table_name", "*") for spec in RAW_TABLES)
     return (
         reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
@@ -88,22 +91,19 @@ def collector_merge_into_store(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collector_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live collector's running totals once the captured messages are drained."""
-    replay, store = Recording(spark, data_dir).message_replay(), new_store(spark)
-    play(start_counters(replay.stream, store, new_progress(spark)), replay)
+    store = _run_part(spark, data_dir, start_counters)
     return RunningTotals(store).read()
 
 
 def stream_sequence_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each accepted message's sequence status, as reported live."""
-    replay, store = Recording(spark, data_dir).message_replay(), new_store(spark)
-    play(start_sequence_verdicts(replay.stream, store, new_progress(spark)), replay)
+    store = _run_part(spark, data_dir, start_sequence_verdicts)
     return store.read(SEQUENCE_VERDICTS)
 
 
 def stream_latency_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored reading's latency from the recorded timings, as reported live."""
-    replay, store = Recording(spark, data_dir).message_replay(), new_store(spark)
-    play(start_write_latencies(replay.stream, store, new_progress(spark)), replay)
+    store = _run_part(spark, data_dir, start_write_latencies)
     return _write_latencies(store)
 
 
@@ -116,9 +116,23 @@ def _new_output(spark: SparkSession, dry_run: bool = False) -> CollectorOutput:
     return CollectorOutput(spark, work_folder(spark, "collector"), dry_run)
 
 
+def _live_input(spark: SparkSession, data_dir: str) -> tuple[Replay, list[str]]:
+    """The captured messages as a stream, and the devices that dominate them."""
+    recording = Recording(spark, data_dir)
+    return tuple(concurrently(spark, recording.message_replay, partial(busiest_senders, recording.read(MESSAGES))))
+
+
+def _run_part(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> Store:
+    replay, busy = _live_input(spark, data_dir)
+    store = new_store(spark)
+    play(start(replay.stream, store, new_progress(spark), busy), replay)
+    return store
+
+
 def _run_live(spark: SparkSession, data_dir: str, measure: bool = False) -> Store:
-    replay, output = Recording(spark, data_dir).message_replay(), _new_output(spark)
-    play(start_collector(replay.stream, output, new_progress(spark), measure=measure), replay)
+    replay, busy = _live_input(spark, data_dir)
+    output = _new_output(spark)
+    play(start_collector(replay.stream, output, new_progress(spark), measure=measure, busy_devices=busy), replay)
     log_totals(RunningTotals(output.store).read().first().asDict())
     return output.store
 

@@ -1,8 +1,8 @@
-"""The live collector, and its parts as streams of their own."""
+"""The live collector, and its parts as streams of their own. ``track_message_stream`` explains ``busy_devices``."""
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +77,7 @@ def start_collector(
     measure: bool = False,
     publish: Publisher = log_totals,
     every_seconds: int = 0,
+    busy_devices: Sequence[str] = (),
 ) -> StreamingQuery:
     """Validate, de-duplicate and store messages as they arrive. The outputs equal those of a backfill.
 
@@ -95,7 +96,8 @@ def start_collector(
             else:
                 concurrently(output.spark, lambda: output.write(batch, load), lambda: totals.add(counts, load))
 
-    return start_batches(track_message_stream(messages), progress, collect, every_seconds=every_seconds)
+    tracked = track_message_stream(messages, busy_devices=busy_devices)
+    return start_batches(tracked, progress, collect, every_seconds=every_seconds)
 
 
 def _write_and_time(tracked: DataFrame, output: CollectorOutput, load: str) -> None:
@@ -108,23 +110,29 @@ def _ms_since(started: float) -> float:
     return (time.perf_counter() - started) * 1000
 
 
-def start_counters(messages: DataFrame, store: Store, progress: str, publish: Publisher = log_totals) -> StreamingQuery:
+def start_counters(
+    messages: DataFrame, store: Store, progress: str, busy_devices: Sequence[str] = (), publish: Publisher = log_totals
+) -> StreamingQuery:
     """Keep only the collector's running totals; ``RunningTotals`` reads them."""
     totals = RunningTotals(store, publish)
-    tracked = track_message_stream(on_routes(messages, "telemetry"), collection.COUNTER_INPUTS)
+    tracked = track_message_stream(on_routes(messages, "telemetry"), collection.COUNTER_INPUTS, busy_devices)
     return start_batches(
         tracked, progress, lambda batch, load: totals.add(collection.counters(batch).first().asDict(), load)
     )
 
 
-def start_sequence_verdicts(messages: DataFrame, store: Store, progress: str) -> StreamingQuery:
+def start_sequence_verdicts(
+    messages: DataFrame, store: Store, progress: str, busy_devices: Sequence[str] = ()
+) -> StreamingQuery:
     """Append the sequence status of every accepted message to a table, once and for good."""
-    tracked = track_message_stream(on_routes(messages, "telemetry"), carry=())
+    tracked = track_message_stream(on_routes(messages, "telemetry"), (), busy_devices)
     return start_appending(collection.verdicts(tracked), store.table(SEQUENCE_VERDICTS), progress)
 
 
-def start_write_latencies(messages: DataFrame, store: Store, progress: str) -> StreamingQuery:
+def start_write_latencies(
+    messages: DataFrame, store: Store, progress: str, busy_devices: Sequence[str] = ()
+) -> StreamingQuery:
     """Append every stored reading's latency, with the device's latest round trip, to the metrics table."""
-    tracked = track_message_stream(on_routes(messages, "telemetry", "pong"), collection.LATENCY_INPUTS)
+    tracked = track_message_stream(on_routes(messages, "telemetry", "pong"), collection.LATENCY_INPUTS, busy_devices)
     metrics = collection.write_latencies(tracked).selectExpr("*", "'write' AS kind", "double(NULL) AS rtt_ms")
     return start_appending(metrics, store.table(LATENCY_METRICS), progress)

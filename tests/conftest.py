@@ -1,13 +1,16 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from fleetgauge.queries.catalog import all_queries
 from fleetgauge.runtime import build_session
 from fleetgauge.sinks.store import Store
 from tests import odd_fleet
+from tests.support import split_everything
 
 
 @pytest.fixture(scope="session")
@@ -15,14 +18,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """The session's zone is far from UTC and changes its clocks within the data, which must not affect any result."""
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.ui.explainMode": "simple",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[6]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -57,3 +61,28 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def any_dir(request: pytest.FixtureRequest) -> str:
     """The recorded tables, then the tables of edge cases."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="session")
+def results(spark: SparkSession, any_dir: str, request: pytest.FixtureRequest) -> dict[str, Future]:
+    """The rows of the query that a test gives as its ``name`` parameter."""
+    return _run_side_by_side(spark, any_dir, request)
+
+
+@pytest.fixture(scope="session")
+def split_results(spark: SparkSession, any_dir: str, request: pytest.FixtureRequest) -> dict[str, Future]:
+    """The same, computed in the ways that are meant for very large groups."""
+    with split_everything(spark):
+        return _run_side_by_side(spark, any_dir, request)
+
+
+def _run_side_by_side(spark: SparkSession, folder: str, request: pytest.FixtureRequest) -> dict[str, Future]:
+    """Small jobs mostly wait for planning, so the queries of all selected tests run together."""
+    tests = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    names = {test.callspec.params["name"] for test in tests}
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: query(spark, folder).toArrow(), query)
+            for name, query in all_queries().items()
+            if name in names
+        }

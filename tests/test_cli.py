@@ -80,3 +80,15 @@ def test_deleting_needs_an_explicit_extent(run, small_dir, store):
     assert not store.read(READINGS).isEmpty()
     run("delete", store.root, "--everything")
     assert store.read(READINGS).isEmpty()
+
+
+def test_a_mistyped_store_is_refused(run, tmp_path):
+    with pytest.raises(SystemExit, match="no such folder"):
+        run("dashboard", tmp_path / "stroe", "realtime")
+
+
+def test_queries_are_listed_and_run_by_name(run, small_dir, capsys):
+    run("queries")
+    assert "device_climate_clusters" in capsys.readouterr().out
+    run("query", small_dir, "active_devices")
+    assert "rig-01" in capsys.readouterr().out

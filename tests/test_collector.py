@@ -2,19 +2,20 @@
 
 import json
 from collections import defaultdict
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fleetgauge.operators.tracking import busiest_senders
 from fleetgauge.plans.collector import CollectorOutput, backfill
 from fleetgauge.queries import collector, messages, models
 from fleetgauge.queries.recording import Recording
 from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, POINT_FIELDS, RAW_TABLES, READINGS
 from fleetgauge.sources.replay import Replay, play
-from fleetgauge.streaming.collector import RunningTotals, start_collector
+from fleetgauge.streaming.collector import SEQUENCE_VERDICTS, RunningTotals, start_collector, start_sequence_verdicts
 from tests import plain_collector
 from tests.plain_collector import Collected, capped_sum, number, reading_key
 from tests.plain_readers import parse_record
@@ -37,26 +38,26 @@ def assert_complete_output(output: CollectorOutput, expected: Collected) -> None
 
 
 EXPECTED_ROWS = {
-    messages.validate_envelope: lambda collected: collected.envelopes,
-    messages.validate_fields: lambda collected: collected.fields,
-    messages.arbitrate_timestamps: Collected.clocks,
-    messages.sequence_status: Collected.verdicts,
-    messages.dead_letters: lambda collected: collected.dead_letters,
-    messages.derive_quality_events: lambda collected: collected.events,
-    messages.pong_round_trips: lambda collected: collected.pongs,
-    messages.latency_decomposition: Collected.latencies,
-    messages.boot_loss_reconciliation: Collected.boots,
-    collector.collector_backfill: Collected.readings_table,
-    collector.collector_stream: Collected.readings_table,
-    collector.collector_counters: Collected.counters,
-    collector.stream_sequence_status: Collected.verdicts,
-    collector.stream_latency_decomposition: Collected.latencies,
+    "validate_envelope": lambda collected: collected.envelopes,
+    "validate_fields": lambda collected: collected.fields,
+    "arbitrate_timestamps": Collected.clocks,
+    "sequence_status": Collected.verdicts,
+    "dead_letters": lambda collected: collected.dead_letters,
+    "derive_quality_events": lambda collected: collected.events,
+    "pong_round_trips": lambda collected: collected.pongs,
+    "latency_decomposition": Collected.latencies,
+    "boot_loss_reconciliation": Collected.boots,
+    "collector_backfill": Collected.readings_table,
+    "collector_stream": Collected.readings_table,
+    "collector_counters": Collected.counters,
+    "stream_sequence_status": Collected.verdicts,
+    "stream_latency_decomposition": Collected.latencies,
 }
 
 
-@pytest.mark.parametrize("query", EXPECTED_ROWS)
-def test_follows_the_plain_rules(spark, any_dir, query):
-    assert_same_rows(query(spark, any_dir), EXPECTED_ROWS[query](expected_for(any_dir)))
+@pytest.mark.parametrize("name", EXPECTED_ROWS)
+def test_follows_the_plain_rules(results, any_dir, name):
+    assert_same_rows(results[name].result(), EXPECTED_ROWS[name](expected_for(any_dir)))
 
 
 @pytest.mark.parametrize(
@@ -64,12 +65,23 @@ def test_follows_the_plain_rules(spark, any_dir, query):
 )
 def test_cutting_busy_devices_into_pieces_changes_nothing(spark, any_dir, query):
     with split_everything(spark, group_rows=len(expected_for(any_dir).envelopes) // 40):
-        assert_same_rows(query(spark, any_dir), EXPECTED_ROWS[query](expected_for(any_dir)))
+        assert_same_rows(query(spark, any_dir), EXPECTED_ROWS[query.__name__](expected_for(any_dir)))
+
+
+def test_a_dominant_device_is_found_and_followed_live_in_pieces(spark, odd_dir, store, progress):
+    recording = Recording(spark, odd_dir)
+    with split_everything(spark):
+        replay, busy = recording.message_replay(), busiest_senders(recording.read(MESSAGES), cores=2)
+        play(start_sequence_verdicts(replay.stream, store, progress, busy), replay)
+    assert busy == ["rig-01"]
+    assert_same_rows(store.read(SEQUENCE_VERDICTS), expected_for(odd_dir).verdicts())
 
 
 def test_second_backfill_changes_no_output(spark, odd_dir, tmp_path):
     output = CollectorOutput(spark, str(tmp_path))
-    for _ in range(2):
+    backfill(Recording(spark, odd_dir).messages(), output)
+    assert_complete_output(output, expected_for(odd_dir))
+    with split_everything(spark):
         backfill(Recording(spark, odd_dir).messages(), output)
     assert_complete_output(output, expected_for(odd_dir))
 
@@ -80,9 +92,11 @@ def test_empty_capture_gives_empty_outputs(spark, tmp_path):
     assert_complete_output(output, Collected())
 
 
-def test_batch_repeated_after_a_crash_doubles_nothing(spark, odd_dir, tmp_path, progress):
+@pytest.mark.parametrize("busy_after_restart", [[], ["rig-01", "wild-1", "unknown"]])
+def test_batch_repeated_after_a_crash_doubles_nothing(spark, odd_dir, tmp_path, progress, busy_after_restart):
     replay = Replay(Recording(spark, odd_dir).read(MESSAGES), MESSAGES, ARRIVAL_ORDER, min_batches=4)
     output, published = CollectorOutput(spark, str(tmp_path / "out")), []
+    start = partial(start_collector, replay.stream, output, progress)
 
     def crash_in_second_batch(totals):
         published.append(totals)
@@ -90,9 +104,9 @@ def test_batch_repeated_after_a_crash_doubles_nothing(spark, odd_dir, tmp_path,
             raise OSError("simulated crash before the batch is committed")
 
     with pytest.raises(StreamingQueryException, match="simulated crash"):
-        play(start_collector(replay.stream, output, progress, publish=crash_in_second_batch), replay)
+        play(start(publish=crash_in_second_batch), replay)
     for _ in range(2):
-        play(start_collector(replay.stream, output, progress, publish=published.append), replay)
+        play(start(publish=published.append, busy_devices=busy_after_restart), replay)
 
     assert_complete_output(output, expected_for(odd_dir))
     assert len(published) == 5
@@ -114,27 +128,29 @@ def test_restart_gives_the_totals_of_an_uninterrupted_run(spark, odd_dir):
     assert_same_rows(collector.collector_restart(spark, odd_dir), totals)
 
 
-def test_merge_replaces_whole_readings_and_keeps_the_rest(spark, any_dir):
+@pytest.mark.parametrize("name", ["collector_merge_into_store"])
+def test_merge_replaces_whole_readings_and_keeps_the_rest(results, any_dir, name):
     writes = sorted(read_table(any_dir, READINGS), key=lambda row: row["write_id"])
     merged = {reading_key(row): row | {"origin": "kept"} for row in writes}
     for row in expected_for(any_dir).readings_table():
         merged[reading_key(row)] = row | {"origin": "replaced" if reading_key(row) in merged else "inserted"}
     expected = [plain_collector.pick(row, *READINGS.columns[1:], "origin") for row in merged.values()]
-    assert_same_rows(collector.collector_merge_into_store(spark, any_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
-def test_dry_run_logs_every_point(spark, any_dir):
+@pytest.mark.parametrize("name", ["collector_dry_run"])
+def test_dry_run_logs_every_point(results, any_dir, name):
     series = defaultdict(list)
-    for name, rows in expected_for(any_dir).tables().items():
+    for table, rows in expected_for(any_dir).tables().items():
         for row in rows:
-            series[name, row["device_id"], row.get("ts_source") or row["kind"]].append(row)
+            series[table, row["device_id"], row.get("ts_source") or row["kind"]].append(row)
     expected = [
-        {"measurement": name, "device_id": device, "series_tag": tag, "points": len(rows)}
+        {"measurement": table, "device_id": device, "series_tag": tag, "points": len(rows)}
         | {"field_count": sum(row.get(field) is not None for row in rows for field in POINT_FIELDS)}
         | {"first_time": min(row["event_time"] for row in rows), "last_time": max(row["event_time"] for row in rows)}
-        for (name, device, tag), rows in series.items()
+        for (table, device, tag), rows in series.items()
     ]
-    assert_same_rows(collector.collector_dry_run(spark, any_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def test_dry_run_lines_repeat_their_point_as_a_record(spark, odd_dir, tmp_path):

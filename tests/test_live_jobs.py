@@ -7,7 +7,6 @@ import pytest
 from fleetgauge.operators.outliers import NAMED_RULES
 from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings, prepare
 from fleetgauge.queries.definitions import definitions
-from fleetgauge.queries.preprocessing import preprocess_incremental_stream
 from fleetgauge.queries.recording import Recording
 from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, PREPARED_WINDOWS, QUALITY_EVENTS, READINGS, REJECTIONS, SCALED
 from fleetgauge.sensors import SENSORS, AlertThresholds
@@ -88,9 +87,11 @@ def test_alert_thresholds_are_settings(spark, store, progress, tmp_path):
     assert column(store.read(ALERT_STATES), "in_alert", "sensor") == [False, True]
 
 
-def test_incremental_preparation_ends_like_a_batch_run(spark, any_dir):
-    result = preprocess_incremental_stream(spark, any_dir)
-    assert_same_rows(result.drop(*SCALED), run_sql(definitions()["preprocess_store"], any_dir).drop_columns(SCALED))
+@pytest.mark.parametrize("name", ["preprocess_incremental_stream"])
+def test_incremental_preparation_ends_like_a_batch_run(results, any_dir, name):
+    result = results[name].result()
+    expected = run_sql(definitions()["preprocess_store"], any_dir)
+    assert_same_rows(result.drop_columns(SCALED), expected.drop_columns(SCALED))
     for row in records(result):
         for sensor in SENSORS:
             assert (row[sensor] is None) == (row[f"{sensor}_minmax"] is None) == (row[f"{sensor}_z"] is None)

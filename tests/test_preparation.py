@@ -17,7 +17,7 @@ from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings,
 from fleetgauge.operators.resampling import resample, window_means
 from fleetgauge.periods import Period
 from fleetgauge.plans.preprocess import preprocess
-from fleetgauge.queries import preprocessing, stages
+from fleetgauge.queries import stages
 from fleetgauge.queries.definitions import definitions
 from fleetgauge.schemas import CSV_FILES, MESSAGES, POINT_LOG_LINES, PREPARED_WINDOWS, READINGS
 from fleetgauge.sensors import SENSORS, SPREAD_FLOOR
@@ -184,16 +184,16 @@ def readings_in_messages(folder):
 
 
 @pytest.mark.parametrize(
-    ("query", "plain_readings"),
+    ("name", "plain_readings"),
     [
-        (preprocessing.preprocess_csv_files, readings_in_csv_files),
-        (preprocessing.preprocess_point_log, readings_in_point_log),
-        (preprocessing.messages_to_features, readings_in_messages),
+        ("preprocess_csv_files", readings_in_csv_files),
+        ("preprocess_point_log", readings_in_point_log),
+        ("messages_to_features", readings_in_messages),
     ],
 )
-def test_other_sources_are_prepared_like_stored_readings(spark, any_dir, tmp_path, query, plain_readings):
+def test_other_sources_are_prepared_like_stored_readings(results, any_dir, tmp_path, name, plain_readings):
     expected = run_sql(definitions()["preprocess_store"], write_table(tmp_path, READINGS, plain_readings(any_dir)))
-    assert_same_rows(query(spark, any_dir), expected)
+    assert_same_rows(results[name].result(), expected)
 
 
 def cleaned_series(folder):
