@@ -15,7 +15,7 @@ from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partition
 from fleetgauge.sensors import SPREAD_FLOOR
 
 _SERIES = ["device_id", "sensor"]
-_BUNDLES_PER_TASK = 8
+_BUNDLE_ROWS = 200_000
 _RESULT = "device_id string, sensor string, rounds int, n_kept bigint, n_all bigint, mean double, std double"
 
 
@@ -40,7 +40,7 @@ def clip_until_stable(cleaned: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 
 def _clip_in_tasks(sigmas: float, distinct: DataFrame) -> DataFrame:
-    """Series are clipped many at a time, because a call into Python costs more than a short series does."""
+    """Series are clipped in bundles of bounded size, because a call into Python costs more than a short series does."""
 
     def clip(values: pd.DataFrame) -> pd.DataFrame:
         result = values.drop_duplicates(_SERIES)[_SERIES]
@@ -60,7 +60,7 @@ def _clip_in_tasks(sigmas: float, distinct: DataFrame) -> DataFrame:
             weight[removed] = 0
             passes[np.unique(series[removed])] += 1
 
-    bundles = shuffle_partitions(distinct.sparkSession) * _BUNDLES_PER_TASK
+    bundles = max(distinct.count() // _BUNDLE_ROWS, 4 * shuffle_partitions(distinct.sparkSession))
     bundled = distinct.selectExpr("*", f"pmod(xxhash64({', '.join(_SERIES)}), {bundles}) AS bundle")
     return bundled.groupBy("bundle").applyInPandas(clip, _RESULT)
 
@@ -70,7 +70,7 @@ def _clip_by_aggregation(sigmas: float, large: DataFrame) -> DataFrame:
     distinct = checkpoint(large)
     floors = ", ".join(f"'{sensor}', {floor}D" for sensor, floor in SPREAD_FLOOR.items())
     reach = f"({sigmas}D * greatest(std, map({floors})[sensor]) + {TOLERANCE})"
-    unstable = f"n_kept >= {MIN_DEVICE_VALUES} AND greatest(mean - low, high - mean) > {reach}"
+    unstable = f"n_kept >= {MIN_DEVICE_VALUES} AND (low < mean - {reach} OR high > mean + {reach})"
     extent = exprs("0 AS rounds", "sum(copies) AS n_all", "min(sensor_value) AS low", "max(sensor_value) AS high")
     intervals, finished = checkpoint(distinct.groupBy(*_SERIES).agg(*extent)), []
     while unfinished := intervals.count():

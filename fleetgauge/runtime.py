@@ -13,6 +13,8 @@ _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One micro-batch of a live job generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Stream state never expires, so it belongs on the executors' disks and not on their heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -21,7 +23,6 @@ _SESSION_SETTINGS = {
     # Spark's default encoding of timestamps has no statistics, so readers could not skip row groups by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
-_MIN_PARTITION_SETTING = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 _MAX_BROADCAST_ROWS = 500_000
 
 
@@ -32,14 +33,23 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Let even a small shuffle use all cores, unless the session has its own setting for that.
+    """Size shuffles for these jobs, where the session has no setting of its own. No result depends on this.
 
-    Rows here are small but costly to window or to write per device. The setting affects no result.
+    Rows here are small but costly to window or to write per device, so even a small shuffle deserves all cores.
+    On one machine, a stream should not open Spark's default of 200 state stores in every batch.
     """
-    spark.conf.set(_MIN_PARTITION_SETTING, spark.conf.get(_MIN_PARTITION_SETTING, "8k"))
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
+    if _is_local(spark):
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for name, value in settings.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
@@ -52,7 +62,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if context.getCheckpointDir() is None:
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not _is_local(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="fleetgauge-"))
     return (configured or context.getCheckpointDir()).rstrip("/")

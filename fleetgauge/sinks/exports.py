@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from fleetgauge.periods import Period
-from fleetgauge.schemas import DEAD_LETTERS, TableSpec
+from fleetgauge.runtime import no_rows
+from fleetgauge.schemas import DEAD_LETTERS, WINDOW_LEVELS, TableSpec
 from fleetgauge.sources.tables import Source
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -44,13 +45,15 @@ def as_load(rows: DataFrame, load: str) -> DataFrameWriter:
 
 
 class CsvExport(Source):
-    """A folder written by ``write_csv_per_device``, to be read with the layout that it was written in."""
+    """Processed windows written by ``write_csv_per_device``. It holds no other table."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark)
         self.path = path
 
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame:
+        if spec.name != WINDOW_LEVELS.name:
+            return no_rows(self.spark, spec.types)
         reader = self.spark.read.schema(spec.ddl).options(multiLine=True, recursiveFileLookup=True, **_CSV)
         # CSV cannot tell an empty text from null, and key columns are never null.
         return reader.csv(self.path).fillna("", list(spec.key)).where(period.covers(spec.time))

@@ -23,7 +23,7 @@ DEFAULT_DEVICE = "csv"
 
 _COLUMNS = (*SENSORS, "rssi", "seq")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_LOCAL_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+_LOCAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
 
 
@@ -66,9 +66,7 @@ class CsvFiles(Source):
             WHEN time_cell RLIKE r'{_LOCAL_TIME}{_ZONE}\z' THEN time_cell
             WHEN time_cell RLIKE r'{_LOCAL_TIME}\z' THEN concat(time_cell, 'Z')
         END"""
-        numbers = (
-            rf"double(regexp_substr(trim({name}_cell), r'\A{DECIMAL_NUMBER}\z')) AS {name}" for name in _COLUMNS
-        )
+        numbers = (rf"double(regexp_substr(trim({name}_cell), r'\A{DECIMAL_NUMBER}\z')) AS {name}" for name in _COLUMNS)
         return (
             self._lines.where("line_no > 1")
             .selectExpr("*", f"{_cells('line_text')} AS cells")

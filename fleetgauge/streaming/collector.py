@@ -22,14 +22,9 @@ _log = logging.getLogger(__name__)
 
 SEQUENCE_VERDICTS = TableSpec(
     "sequence_verdicts",
-    {
-        "msg_id": "bigint",
-        "device_id": "string",
-        "seq": "bigint",
-        "uptime_s": "bigint",
-        "status": "string",
-        "lost": "bigint",
-    },
+    {"msg_id": "bigint", "device_id": "string"}
+    | typed("bigint", "seq", "uptime_s")
+    | {"status": "string", "lost": "bigint"},
     key=("msg_id",),
 )
 BATCH_COUNTERS = TableSpec(

@@ -298,6 +298,8 @@ def _csv_files(chance: random.Random) -> list[dict]:
         header,
         "NaT,,1,2",
         "2025-02-30 00:00:00,,1,2",
+        "2025-03-09 24:00:00,,1,2",
+        "0000-01-01 00:00:00,,1,2",
         "2025-03-09,,1,2",
         times[0].format(50),
         f'"{times[0].format(51)}",,1,2,3,4',

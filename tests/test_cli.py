@@ -60,6 +60,13 @@ def test_exported_readings_can_be_prepared_offline(spark, run, filled, store):
     assert_same_rows(store.read(PREPARED_WINDOWS), filled.read(PREPARED_WINDOWS))
 
 
+def test_exported_windows_feed_the_same_panel_as_the_store(spark, run, filled, tmp_path):
+    exported = Path(filled.root).with_name("exports") / "processed"
+    run("dashboard", exported, "latest_windows", "--format", "processed-csv", "--csv", tmp_path / "a")
+    run("dashboard", filled.root, "latest_windows", "--csv", tmp_path / "b")
+    assert_same_rows(*(spark.read.csv(str(tmp_path / name), header=True) for name in "ab"))
+
+
 def test_the_live_collector_reports_its_counters_at_the_end(run, small_dir, capture, store, progress, tmp_path, capsys):
     run("collect-live", inbox_with(capture, tmp_path), store.root, progress, "--drain")
     _, names, _, values, *_ = (line.replace("|", " ").split() for line in capsys.readouterr().out.splitlines())
