@@ -33,14 +33,15 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Size shuffles for these jobs, where the session has no setting of its own. No result depends on this.
+    """Size tasks for these jobs, where the session has no setting of its own. No result depends on this.
 
     Rows here are small but costly to window or to write per device, so even a small shuffle deserves all cores.
-    On one machine, a stream should not open Spark's default of 200 state stores in every batch.
+    On one machine, Spark's defaults of 200 state stores per stream and a task per listed folder only add overhead.
     """
     settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
     if _is_local(spark):
-        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        task_counts = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
+        settings |= dict.fromkeys(task_counts, str(spark.sparkContext.defaultParallelism))
     for name, value in settings.items():
         spark.conf.set(name, spark.conf.get(name, value))
     return spark

@@ -9,6 +9,8 @@ from fleetgauge.sources.tables import Source
 
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = _TIMES | {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# On a local disk Hadoop adds a checksum file to each file, which is slow and makes an edited export unreadable.
+_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
 
 
 def write_csv_per_device(rows: DataFrame, path: str, time: str) -> None:
@@ -17,12 +19,12 @@ def write_csv_per_device(rows: DataFrame, path: str, time: str) -> None:
     A ``write_id`` is not exported, but orders rows of equal time, so that the first write stays the first line.
     """
     order = [name for name in (time, "write_id") if name in rows.columns]
-    _replacing(_by_device(rows, *order).drop("write_id"), "device").options(**_CSV).csv(path)
+    _replacing(_by_device(rows, *order).drop("write_id"), "device").options(**_CSV, **_NO_LOCAL_CHECKSUMS).csv(path)
 
 
 def write_json_per_device(rows: DataFrame, path: str) -> None:
     """Write each device's rows as JSON under ``device=<id>``, replacing that device's earlier file."""
-    _replacing(_by_device(rows), "device").options(ignoreNullFields=False, **_TIMES).json(path)
+    _replacing(_by_device(rows), "device").options(ignoreNullFields=False, **_TIMES, **_NO_LOCAL_CHECKSUMS).json(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
