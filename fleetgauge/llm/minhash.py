@@ -35,7 +35,7 @@ class Similarity:
     bands: int = 32
     band_rows: int = 5
     step: int = 32
-    tolerance: float = 1e-5
+    tolerance: float = 1e-6
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold < 1 and 0 < self.tolerance < 1):
