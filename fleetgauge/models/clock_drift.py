@@ -4,24 +4,33 @@ from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import denoised
+from fleetgauge.runtime import broadcast_if_small, checkpoint
 
 # A clock that is off by more than a day was never set, and says nothing about drift.
 _MAX_OFFSET_MS = 86_400_000
 
 
 def fit_clock_drift(validated: DataFrame) -> DataFrame:
-    """Per device, the least-squares line of clock offset over uptime and its error, in a single aggregation."""
-    points = validated.where(
-        f"accepted AND uptime_s IS NOT NULL AND clock_offset_ms BETWEEN -{_MAX_OFFSET_MS} AND {_MAX_OFFSET_MS}"
-    ).selectExpr("device_id", "double(uptime_s) AS x", "double(clock_offset_ms) AS y")
-    residual_variance = "greatest(var_pop(y) - regr_slope(y, x) * covar_pop(y, x), 0D)"
-    fits = points.groupBy("device_id").agg(
-        *exprs(
-            "count(*) AS n",
-            f"{denoised('regr_slope(y, x)')} AS drift_ms_per_s",
-            f"{denoised('regr_intercept(y, x)')} AS offset_ms",
-            f"{denoised(f'sqrt({residual_variance})')} AS rmse_ms",
-            "min(x) < max(x) AS determined",
+    """Per device, the least-squares line of clock offset over uptime and its error.
+
+    The residuals are summed in a second pass. A difference of variances would lose them when the drift is large.
+    """
+    usable = f"accepted AND uptime_s IS NOT NULL AND clock_offset_ms BETWEEN -{_MAX_OFFSET_MS} AND {_MAX_OFFSET_MS}"
+    points = checkpoint(
+        validated.where(usable).selectExpr("device_id", "double(uptime_s) AS x", "double(clock_offset_ms) AS y")
+    )
+    figures = ("regr_slope(y, x) AS slope", "avg(x) AS mean_x", "avg(y) AS mean_y", "min(x) < max(x) AS determined")
+    lines = checkpoint(points.groupBy("device_id").agg(*exprs(*figures)).where("determined"))
+    residual = "y - mean_y - slope * (x - mean_x)"
+    return (
+        points.join(broadcast_if_small(lines, lines.count()), "device_id")
+        .groupBy("device_id")
+        .agg(
+            *exprs(
+                "count(*) AS n",
+                f"{denoised('max(slope)')} AS drift_ms_per_s",
+                f"{denoised('max(mean_y - slope * mean_x)')} AS offset_ms",
+                f"{denoised(f'sqrt(avg(pow({residual}, 2)))')} AS rmse_ms",
+            )
         )
     )
-    return fits.where("determined").drop("determined")

@@ -1,14 +1,15 @@
 """Predicting a device's next window temperature from its last five.
 
 One linear model serves the whole fleet. It works on differences from the latest window, so it carries over between
-cold and hot rooms, and it caps them, so that a sudden step neither dominates the fit nor is extrapolated.
+cold and hot rooms. Each difference enters as it is and through tanh, so the model can smooth noise and still follow
+a step. It minimises the Huber loss by iteratively reweighted least squares, so that steps do not dominate the fit.
 """
 
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions.numeric import finite
@@ -16,7 +17,11 @@ from fleetgauge.periods import rule_seconds
 from fleetgauge.runtime import checkpoint, concurrently
 
 _HISTORY = 5
-_MAX_STEP_CELSIUS = 1.0
+# Errors beyond this many degrees count linearly instead of squared.
+_HUBER_CELSIUS = 0.1
+_REWEIGHTINGS = 4
+# A small difference nearly equals its tanh, so the two need a slight ridge to be told apart.
+_RIDGE = 1e-5
 # Predictions are rounded far below sensor resolution, so that the order of summation in training cannot show.
 _DECIMALS = 8
 
@@ -49,7 +54,7 @@ def examples(windows: DataFrame, rule: str = "30s") -> DataFrame:
     step = rule_seconds(rule) * 10**6
     on_grid = f"(PARTITION BY device_id, pmod(unix_micros(window_start), {step}) ORDER BY window_start)"
     newest_first = "PARTITION BY device_id ORDER BY window_start DESC"
-    earlier = ", ".join(_capped(f"lag(temperature, {lag}) OVER {on_grid} - baseline") for lag in range(2, _HISTORY + 1))
+    earlier = ", ".join(f"lag(temperature, {lag}) OVER {on_grid} - baseline" for lag in range(2, _HISTORY + 1))
     return (
         windows.where(f"{finite('temperature')} IS NOT NULL")
         .repartition("device_id")
@@ -75,20 +80,23 @@ def train_forecast(windows: DataFrame, rule: str = "30s") -> Forecast:
     prepared = checkpoint(examples(windows, rule))
     if prepared.isEmpty():
         return Forecast(None, prepared.selectExpr("* EXCEPT (history, held_out)", "baseline AS predicted"))
-    training = prepared.where("NOT held_out").select(
-        array_to_vector(F.col("history")).alias("features"), F.expr(f"{_capped('actual - baseline')} AS label")
-    )
-    model = LinearRegression(solver="normal").fit(training)
+    training = prepared.where("NOT held_out").select(_features().alias("features"), F.expr("actual - baseline AS label"))
+    weight = F.expr(f"{_HUBER_CELSIUS}D / greatest(abs(label - prediction), {_HUBER_CELSIUS}D)")
+    scored = training.withColumn("prediction", F.lit(0.0))
+    for _ in range(_REWEIGHTINGS):
+        weighted = scored.withColumn("weight", weight).drop("prediction")
+        model = LinearRegression(solver="normal", weightCol="weight", regParam=_RIDGE).fit(weighted)
+        scored = model.transform(training)
     return Forecast(model, predict(model, prepared.where("held_out")))
 
 
 def predict(model: LinearRegressionModel, rows: DataFrame) -> DataFrame:
     """Predictions for rows made by ``examples``."""
-    changes = model.transform(rows.withColumn("features", array_to_vector(F.col("history"))))
+    changes = model.transform(rows.withColumn("features", _features()))
     return changes.selectExpr(
         "device_id", "window_start", "actual", "baseline", f"baseline + round(prediction, {_DECIMALS}) AS predicted"
     )
 
 
-def _capped(difference: str) -> str:
-    return f"greatest(least({difference}, {_MAX_STEP_CELSIUS}D), -{_MAX_STEP_CELSIUS}D)"
+def _features() -> Column:
+    return array_to_vector(F.expr("concat(history, transform(history, difference -> tanh(difference)))"))
