@@ -13,11 +13,12 @@ from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import denoised
 from fleetgauge.functions.temporal import window_index, window_start, window_time
 from fleetgauge.periods import rule_seconds
+from fleetgauge.runtime import shuffle_partitions
 from fleetgauge.sensors import SENSORS
 
 STANDARD_RULES = ("10s", "30s", "1min", "5min")
 
-# A long silence is generated in runs of this many windows, so that no single array grows with it.
+# A long silence is generated in runs of this many windows, which are dealt over all tasks.
 _RUN = 10_000
 
 
@@ -43,7 +44,8 @@ def add_empty_windows(
     )
     if fringe is None:
         runs = spans.selectExpr("*", f"explode(sequence(_own, _last, {_RUN})) AS _run")
-        grid = runs.selectExpr("*", f"explode(sequence(_run, least(_run + {_RUN - 1}, _last))) AS _index")
+        dealt = runs.repartition(shuffle_partitions(windows.sparkSession), *keys, "_run")
+        grid = dealt.selectExpr("*", f"explode(sequence(_run, least(_run + {_RUN - 1}, _last))) AS _index")
     else:
         near = f"sequence(_own, least(_own + {fringe:d}, _last))"
         grid = spans.selectExpr("*", f"explode(array_union({near}, array(_last))) AS _index")

@@ -21,7 +21,7 @@ def normalize(windows: DataFrame, series: Sequence[str]) -> DataFrame:
     frame = "ORDER BY window_start ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     whole = f"OVER (PARTITION BY {', '.join(series)} {frame})"
     fitted = with_per_sensor(windows, *(f"{fit}({{s}}) {whole} AS {{s}}_{name}" for name, fit in SCALER.items()))
-    return fitted.selectExpr(*windows.columns, *_scaled_columns())
+    return fitted.selectExpr(*windows.columns, *_scaled_columns(shift_constants=False))
 
 
 def fit_scalers(windows: DataFrame, series: Sequence[str]) -> DataFrame:
@@ -33,13 +33,16 @@ def fit_scalers(windows: DataFrame, series: Sequence[str]) -> DataFrame:
 def apply_scalers(cleaned: DataFrame, scalers: DataFrame) -> DataFrame:
     """Scale readings with scalers fitted per device elsewhere. Nothing is clipped; without a scaler values get null."""
     fitted = attach(with_slice(cleaned), sensor_columns(scalers, ["device_id"], list(SCALER)), ["device_id"])
-    return fitted.selectExpr(*cleaned.columns, *_scaled_columns())
+    return fitted.selectExpr(*cleaned.columns, *_scaled_columns(shift_constants=True))
 
 
-def _scaled_columns() -> list[str]:
-    """A scaler fitted on a constant only shifts: it has no spread to divide by."""
-    constant = f"{{s}}_max - {{s}}_min < {TOLERANCE}"
+def _scaled_columns(shift_constants: bool) -> list[str]:
+    """A scaler fitted on a constant has no spread to divide by. It shifts other values, and makes its own exactly 0."""
+
+    def scaled(origin: str, spread: str) -> str:
+        without_spread = f"{{s}} - {origin}" if shift_constants else "if({s} IS NULL, NULL, 0D)"
+        return denoised(f"if({{s}}_max - {{s}}_min < {TOLERANCE}, {without_spread}, ({{s}} - {origin}) / ({spread}))")
+
     return per_sensor(
-        denoised(f"({{s}} - {{s}}_min) / if({constant}, 1D, {{s}}_max - {{s}}_min)") + " AS {s}_minmax",
-        denoised(f"({{s}} - {{s}}_mean) / if({constant}, 1D, {{s}}_std)") + " AS {s}_z",
+        scaled("{s}_min", "{s}_max - {s}_min") + " AS {s}_minmax", scaled("{s}_mean", "{s}_std") + " AS {s}_z"
     )
