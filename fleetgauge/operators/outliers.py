@@ -12,14 +12,14 @@ method      whole history               frame
 Frames follow a lasting change of level, which fences from the whole history would flag.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs, once
-from fleetgauge.functions.numeric import denoised, outside, sorted_quartile
+from fleetgauge.functions.numeric import denoised, literal, outside, sorted_quartile
 from fleetgauge.operators.cleaning import clean
 from fleetgauge.operators.large_groups import by_group_size
 from fleetgauge.operators.quantiles import exact_quantiles
@@ -40,18 +40,27 @@ _DEVICE = ["device_id"]
 
 @dataclass(frozen=True)
 class OutlierRule:
-    """``window`` is the frame's length in readings; below 3 the fences come from the whole history."""
+    """``window`` is the frame's length in readings; below 3 the fences come from the whole history.
+
+    Only the named ``sensors`` get fences. ``spread_floors`` overrides the smallest spread assumed for some of them.
+    """
 
     method: str = "iqr"
     window: int = 0
     iqr_factor: float = 1.5
     sigmas: float = 3.0
+    sensors: Sequence[str] = field(default=SENSORS, hash=False)
+    spread_floors: Mapping[str, float] = field(default_factory=dict, hash=False)
 
     def __post_init__(self) -> None:
         if self.method not in METHODS:
             raise ValueError(f"outlier method must be one of {METHODS}, not {self.method!r}")
         if not 0 <= self.window <= _MAX_WINDOW:
             raise ValueError(f"outlier window must be between 0 and {_MAX_WINDOW} readings, not {self.window}")
+        if unknown := {*self.sensors, *self.spread_floors} - set(SENSORS):
+            raise ValueError(f"sensors must be among {SENSORS}, not {sorted(unknown)}")
+        if not all(floor >= 0 for floor in self.spread_floors.values()):
+            raise ValueError("a spread floor cannot be negative")
 
     @property
     def rolling(self) -> bool:
@@ -196,8 +205,9 @@ def _judge(described: DataFrame, rule: OutlierRule, keep: Sequence[str]) -> Data
         low, high = rule.fences("{s}_q1", "{s}_q3", "{s}_q3 - {s}_q1", "{s}_floor")
     else:
         low, high = rule.fences("{s}_centre", "{s}_centre", "{s}_spread", "{s}_floor")
-    floored = described.selectExpr("*", *(f"{floor}D AS {sensor}_floor" for sensor, floor in SPREAD_FLOOR.items()))
-    enough = f"{{s}}_count >= {MIN_DEVICE_VALUES}"
+    floors = SPREAD_FLOOR | dict(rule.spread_floors)
+    floored = described.selectExpr("*", *(f"{literal(floor)} AS {sensor}_floor" for sensor, floor in floors.items()))
+    enough = f"{{s}}_count >= {MIN_DEVICE_VALUES} AND find_in_set('{{s}}', '{','.join(rule.sensors)}') > 0"
     fences = per_sensor(f"if({enough}, {low}, NULL) AS {{s}}_lo", f"if({enough}, {high}, NULL) AS {{s}}_hi")
     return floored.selectExpr("*", once(*fences)).selectExpr(
         *keep,
