@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import exprs
-from fleetgauge.functions.numeric import in_range, loss_percent, total
+from fleetgauge.functions.numeric import MAX_BIGINT, in_range, loss_percent, total
 from fleetgauge.functions.temporal import window_start
 from fleetgauge.operators.latency import end_to_end_values
 from fleetgauge.operators.quantiles import exact_quantiles
@@ -89,22 +89,33 @@ def by_device_and_kind(readings: DataFrame, events: DataFrame) -> DataFrame:
     """Occurrences and lost packets per kind, for every device with readings.
 
     Events of unknown origin count for every device, so the result has a row for each device and kind of them.
-    Those kinds are tallied once and handed out in blocks; a single block is small enough to broadcast.
+    Those kinds are tallied once and handed out in blocks; a single block is small enough to broadcast. A device's
+    own tallies of them are attached beforehand, so the product is the last step and is never shuffled.
     """
     devices = readings.select("device_id").distinct()
     known, unknown = _by_origin(events)
-    own = known.groupBy("device_id", "kind").agg(*exprs(*_TALLY)).join(devices, "device_id", "left_semi")
-    kinds = unknown.groupBy("kind").agg(*exprs(*_TALLY))
+    own = known.groupBy("device_id", "kind").agg(*exprs(*_TALLY))
+    kinds = checkpoint(unknown.groupBy("kind").agg(*exprs(*_TALLY)))
     blocks = max(1, math.ceil(kinds.count() / _KINDS_PER_BLOCK))
     kinds = kinds.selectExpr("*", f"pmod(hash(kind), {blocks}) AS _block")
-    shared = devices.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block").join(
-        F.broadcast(kinds) if blocks == 1 else kinds, "_block"
+    kinds = F.broadcast(kinds) if blocks == 1 else kinds
+    also_own = (
+        own.join(kinds.select("kind", "_block"), "kind")
+        .groupBy("device_id", "_block")
+        .agg(*exprs("map_from_entries(collect_list(struct(kind, struct(occurrences, lost)))) AS _own"))
     )
-    return (
-        own.unionByName(shared.drop("_block"))
-        .groupBy("device_id", "kind")
-        .agg(*exprs("sum(occurrences) AS occurrences", _LOST))
+    shared = (
+        devices.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS _block")
+        .join(also_own, ["device_id", "_block"], "left")
+        .join(kinds, "_block")
+        .selectExpr(
+            "device_id",
+            "kind",
+            "occurrences + coalesce(_own[kind].occurrences, 0) AS occurrences",
+            f"coalesce(try_add(lost, coalesce(_own[kind].lost, 0)), {MAX_BIGINT}) AS lost",
+        )
     )
+    return shared.unionByName(own.join(kinds, "kind", "left_anti").join(devices, "device_id", "left_semi"))
 
 
 def _by_origin(events: DataFrame) -> tuple[DataFrame, DataFrame]:
