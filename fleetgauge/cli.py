@@ -5,7 +5,8 @@ import signal
 import threading
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +17,7 @@ from fleetgauge.operators import collection
 from fleetgauge.operators.outliers import METHODS, OutlierRule
 from fleetgauge.operators.preparation import JOB_SETTINGS, Preparation, PreparationSettings
 from fleetgauge.operators.series import drop_empty_columns
+from fleetgauge.operators.tracking import DEFAULT_COLLECTION, CollectorSettings
 from fleetgauge.periods import Period, parse_lookback, parse_time
 from fleetgauge.plans import maintenance, reports
 from fleetgauge.plans.collector import CollectorOutput, backfill
@@ -75,7 +77,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect a captured backlog of messages."""
     output = CollectorOutput(spark, args.output, args.dry_run)
-    return collection.counters(backfill(read_messages(spark, args.messages), output))
+    return collection.counters(backfill(read_messages(spark, args.messages), output, _collection(args)))
 
 
 def _collect_live(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -85,8 +87,11 @@ def _collect_live(spark: SparkSession, args: Namespace) -> DataFrame:
     else:
         messages = stream_files(spark, args.messages, MESSAGES, args.files_per_batch)
     output = CollectorOutput(spark, args.output, args.dry_run)
-    options = {"measure": args.measure, "every_seconds": args.every, "busy_devices": args.busy_device}
-    _run(collector.start_collector(messages, output, args.progress, **options), args.drain)
+    options = {"measure": args.measure, "every_seconds": args.every, "settings": _collection(args)}
+    start = collector.start_collector
+    if args.backlog:
+        start = partial(collector.hand_over, read_messages(spark, args.backlog))
+    _run(start(messages, output, args.progress, **options), args.drain)
     return collector.RunningTotals(output.store).read()
 
 
@@ -97,6 +102,7 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
         raise SystemExit(f"give one input folder for each of: {', '.join(spec.name for spec in specs)}")
     streams = (stream_files(spark, *pair, args.files_per_batch) for pair in zip(args.inputs, specs, strict=True))
     settings = {"processed": [_settings(args)], "means": [args.rule], "alerts": [_thresholds(args)]}
+    settings |= dict.fromkeys(("sequence", "latency", "counters"), [_collection(args)])
     _run(start(*streams, Store(spark, args.store), args.progress, *settings.get(args.monitor, [])), args.drain)
 
 
@@ -122,11 +128,17 @@ def _run_all(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
     """Compute one panel of the dashboard."""
-    dashboard = Dashboard(_source(spark, args), _period(args), args.device, args.as_of, _thresholds(args))
+    charts = {"rule": args.rule, "outlier_method": args.outlier, "sensor": args.sensor}
+    dashboard = Dashboard(_source(spark, args), _period(args), args.device, args.as_of, _thresholds(args), **charts)
     panel = PANELS[args.panel](dashboard)
     return drop_empty_columns(panel) if args.hide_empty else panel
 
 
+def _points(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List one measurement of a point log in time order, without its empty columns."""
+    return PointLog.from_folder(spark, _existing(spark, args.log)).select(args.measurement, _period(args), args.device)
+
+
 def _latency_report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Summarise latency per component, and write the report files into a new folder."""
     return reports.latency_report(_source(spark, args), args.output, _period(args), args.device)
@@ -145,8 +157,13 @@ def _import(spark: SparkSession, args: Namespace) -> None:
 def _replay_buffer(spark: SparkSession, args: Namespace) -> None:
     """Write the points that a gateway buffered during an outage to the store."""
     store = Store(spark, args.store)
-    maintenance.replay_buffer(read_lines(spark, args.buffer), store)
-    maintenance.restore_buffered_points(store)
+    maintenance.restore_buffered_points(maintenance.replay_buffer(read_lines(spark, args.buffer), store), store)
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of a store's tables without changing a row."""
+    rewritten = maintenance.compact(Store(spark, _existing(spark, args.store)), args.day)
+    logging.getLogger(__name__).info("%d partitions compacted", rewritten)
 
 
 def _expire(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -190,7 +207,13 @@ def _period(args: Namespace) -> Period:
 
 
 def _settings(args: Namespace) -> PreparationSettings:
-    return PreparationSettings(args.rule, OutlierRule(args.outlier, args.outlier_window), args.fill_limit)
+    floors = {sensor: float(floor) for sensor, floor in args.spread_floor}
+    outliers = OutlierRule(args.outlier, args.outlier_window, sensors=args.outlier_sensors, spread_floors=floors)
+    return PreparationSettings(args.rule, outliers, args.fill_limit)
+
+
+def _collection(args: Namespace) -> CollectorSettings:
+    return CollectorSettings(args.group, args.remembered_seqs)
 
 
 def _thresholds(args: Namespace) -> AlertThresholds:
@@ -218,6 +241,10 @@ def _run(query: StreamingQuery, drain: bool = False) -> None:
 
 def _source_options(command: ArgumentParser) -> None:
     command.add_argument("--format", choices=_SOURCES, default="store", help="what the source folder holds")
+    _selection_options(command)
+
+
+def _selection_options(command: ArgumentParser) -> None:
     command.add_argument("--start", help="a look-back such as 30m, 1h or 2d, or an RFC 3339 time; default: all")
     command.add_argument("--stop", help="an RFC 3339 time, included")
     command.add_argument("--device", help="only this device")
@@ -228,9 +255,15 @@ def _clock_option(command: ArgumentParser) -> None:
     command.add_argument("--as-of", type=parse_time, default=datetime.now(UTC), help="the time to take as now")
 
 
-def _preparation_options(command: ArgumentParser) -> None:
+def _setting_options(command: ArgumentParser) -> None:
     command.add_argument("--rule", default=JOB_SETTINGS.rule, help="window length, such as 10s or 5min")
     command.add_argument("--outlier", choices=METHODS, default=JOB_SETTINGS.outliers.method)
+
+
+def _preparation_options(command: ArgumentParser) -> None:
+    _setting_options(command)
+    command.add_argument("--outlier-sensors", nargs="*", choices=SENSORS, default=SENSORS, help="default: all")
+    command.add_argument("--spread-floor", nargs=2, action="append", default=[], metavar=("SENSOR", "SPREAD"))
     command.add_argument(
         "--outlier-window", type=int, default=JOB_SETTINGS.outliers.window, help="readings; 0 for the whole history"
     )
@@ -251,6 +284,13 @@ def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--drain", action="store_true", help="stop once everything available is processed")
 
 
+def _collection_options(command: ArgumentParser) -> None:
+    command.add_argument("--group", help="collect only this group's topics")
+    command.add_argument(
+        "--remembered-seqs", type=int, default=DEFAULT_COLLECTION.remembered_seqs, help="per device, to see duplicates"
+    )
+
+
 def _dry_run_option(command: ArgumentParser) -> None:
     command.add_argument("--dry-run", action="store_true", help="write a JSON Lines point log instead of tables")
 
@@ -270,15 +310,16 @@ def _build_parser() -> ArgumentParser:
         command.add_argument("--csv", metavar="FOLDER", help="write the whole result to this new folder instead")
         return command
 
-    add("collect", _collect, "messages output", _dry_run_option)
+    add("collect", _collect, "messages output", _collection_options, _dry_run_option)
 
-    live = add("collect-live", _collect_live, "messages output progress", _dry_run_option, _stream_options)
+    live_options = _collection_options, _stream_options
+    live = add("collect-live", _collect_live, "messages output progress", _dry_run_option, *live_options)
     live.add_argument("--kafka", metavar="SERVERS", help="read from Kafka; MESSAGES then names the topic")
     live.add_argument("--every", type=int, default=0, metavar="SECONDS", help="least time between two batches")
-    live.add_argument("--busy-device", action="append", default=[], help="spread this device over several tasks")
+    live.add_argument("--backlog", metavar="CAPTURE", help="backfill this capture first, and go on from its end")
     live.add_argument("--measure", action="store_true", help="time the collector's own checking and writing")
 
-    watch = add("watch", _watch, "store progress", _stream_options, _preparation_options, _alert_options)
+    watch = add("watch", _watch, "store progress", *live_options, _preparation_options, _alert_options)
     watch.add_argument("monitor", choices=_MONITORS)
     watch.add_argument("inputs", nargs="+")
 
@@ -291,14 +332,17 @@ def _build_parser() -> ArgumentParser:
 
     add("run-all", _run_all, "messages store exports", _preparation_options)
 
-    dashboard = add("dashboard", _dashboard, "source", _source_options, _alert_options)
+    dashboard = add("dashboard", _dashboard, "source", _source_options, _alert_options, _setting_options)
+    dashboard.add_argument("--sensor", choices=SENSORS, help="chart only this sensor")
     dashboard.add_argument("panel", choices=PANELS)
     dashboard.add_argument("--hide-empty", action="store_true", help="leave out columns without any value")
 
+    add("points", _points, "log measurement", _selection_options)
     add("latency-report", _latency_report, "source output", _source_options)
     add("quality-report", _quality_report, "source", _source_options)
     add("import", _import, "tables store")
     add("replay-buffer", _replay_buffer, "buffer store")
+    add("compact", _compact, "store").add_argument("--day", type=date.fromisoformat, help="a UTC date; default: all")
 
     expire = add("expire", _expire, "store", _clock_option)
     expire.add_argument("--raw-days", type=int, default=maintenance.DEFAULT_RETENTION.raw_days)

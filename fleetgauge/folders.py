@@ -2,9 +2,12 @@
 
 from pyspark.sql import SparkSession
 
+# On a local disk Hadoop adds a checksum file to each file, which is slow and makes an edited file unreadable.
+NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+
 
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -13,12 +16,23 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path in full, with its scheme, however it was spelled."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths under ``folder`` that match a glob pattern, relative to it and with the newest first."""
+    """The paths under ``folder`` that match a glob pattern, relative to it and sorted."""
     file_system, location = _resolve(spark, f"{folder}/{pattern}")
-    found = sorted(file_system.globStatus(location) or [], key=lambda status: -status.getModificationTime())
     depth = pattern.count("/") + 1
-    return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+    paths = (status.getPath().toString() for status in file_system.globStatus(location) or [])
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+
+def modified_ms(spark: SparkSession, path: str) -> int:
+    file_system, location = _resolve(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -27,3 +41,26 @@ def move(spark: SparkSession, source: str, target: str) -> None:
     file_system.mkdirs(destination.getParent())
     if not file_system.rename(origin, destination):
         raise OSError(f"could not move {source} to {target}")
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, path: str, text: str = "") -> None:
+    file_system, location = _resolve(spark, path)
+    # Without a checksum file beside it, a note can be read while it is being replaced.
+    is_local = file_system.getClass().getSimpleName() in ("LocalFileSystem", "ProxyLocalFileSystem")
+    stream = (file_system.getRawFileSystem() if is_local else file_system).create(location, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()

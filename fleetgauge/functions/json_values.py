@@ -5,31 +5,35 @@ blurs these, so members are kept as variants and tested for their type before th
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetgauge.functions import once
+from fleetgauge.functions.json_fallback import rewrite_all
 
-# The text up to and including the next NaN, Infinity or -Infinity that stands outside a string.
-_NEXT_NON_FINITE = r'\G((?:[^"NI-]++|-(?!I)|"(?:[^"\\]++|\\.)*+")*+)(?:NaN|-?Infinity)'
 _UNNESTED_OBJECT = r"\A\{[^}]*\}\z"
 
 
 def with_json(rows: DataFrame, text: str, shape: str) -> DataFrame:
     """Add ``is_json``, whether ``text`` is exactly one JSON value, and ``body``, that value cast to ``shape``.
 
-    ``body`` is null if the text is no JSON or has another shape. Of repeated keys the last wins, for which a
-    session setting is switched on. NaN and the infinities, which firmware prints for a failed sensor, read as null.
+    ``body`` is null if the text is no JSON or has another shape. Of repeated keys the last wins. Firmware prints NaN
+    and the infinities for a failed sensor; NaN reads as null and the infinities as numbers.
 
     Spark's parser stops after the first value and ignores the rest. The text is therefore parsed as the first
     element of an array whose second element is the text's own hash: anything trailing displaces or breaks that seal.
+    Only the texts that it refuses are sent to Python, which rewrites those that are valid after all.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    standard = f"""if(contains(_text, 'NaN') OR contains(_text, 'Infinity'),
-        regexp_replace(_text, r'{_NEXT_NON_FINITE}', '$1null'), _text)"""
+
+    def sealed(name: str) -> str:
+        return f"try_parse_json(concat('[', {name}, ',', _seal, ']'))"
+
     intact = "try_variant_get(_sealed, '$[1]', 'bigint') <=> _seal"
     return (
         rows.selectExpr("*", f"{text} AS _text")
         .selectExpr("*", "xxhash64(_text) AS _seal")
-        .selectExpr("*", f"try_parse_json(concat('[', {standard}, ',', _seal, ']')) AS _sealed")
+        .selectExpr("*", f"{sealed('_text')} AS _parsed")
+        .withColumn("_rewritten", F.arrow_udf(rewrite_all, "string")(F.expr("if(_parsed IS NULL, _text, NULL)")))
+        .selectExpr("*", f"coalesce(_parsed, {sealed('_rewritten')}) AS _sealed")
         .selectExpr("*", f"{intact} AS _intact")
         .selectExpr(
             *rows.columns,

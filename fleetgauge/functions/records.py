@@ -39,13 +39,14 @@ def field_name(item: str) -> str:
 
 
 def decode_field(item: str) -> str:
-    """One ``key=value`` item as a struct of field_name, number_value and text_value."""
+    """One ``key=value`` item as a struct of field_name, number_value, text_value and, if it is one, integer."""
     value = f"substr({item}, instr({item}, '=') + 1)"
     unquoted = rf"""regexp_replace(substr({value}, 2, length({value}) - 2), r'\\(["\\])', '$1')"""
     return f"""struct(
         {field_name(item)} AS field_name,
         if(endswith({item}, '"'), NULL, double(trim(TRAILING 'i' FROM {value}))) AS number_value,
-        if(endswith({item}, '"'), {unquoted}, NULL) AS text_value)"""
+        if(endswith({item}, '"'), {unquoted}, NULL) AS text_value,
+        if(endswith({item}, 'i'), try_cast(trim(TRAILING 'i' FROM {value}) AS BIGINT), NULL) AS integer)"""
 
 
 def _encode_tag(name: str) -> str:

@@ -5,8 +5,8 @@ from zoneinfo import ZoneInfo
 
 from fleetgauge.periods import to_micros
 
-# Epoch milliseconds of the first and last instants of the years 1 to 9999.
-_CALENDAR_MS = (-62135596800000, 253402300799999)
+# A timestamp is a 64-bit count of microseconds, which reaches about 292,000 years either way.
+_MAX_EPOCH_MS = (2**63 - 1) // 1000
 
 
 def instant(moment: datetime) -> str:
@@ -32,8 +32,8 @@ def utc_date(time: str) -> str:
 
 
 def try_epoch_millis(millis: str) -> str:
-    """The instant, or null where untrusted input names one outside the calendar."""
-    return f"if({millis} >= {_CALENDAR_MS[0]} AND {millis} <= {_CALENDAR_MS[1]}, timestamp_millis({millis}), NULL)"
+    """The instant, or null where untrusted input names one that no timestamp can hold."""
+    return f"if({millis} >= -{_MAX_EPOCH_MS} AND {millis} <= {_MAX_EPOCH_MS}, timestamp_millis({millis}), NULL)"
 
 
 def seconds_between(earlier: str, later: str) -> str:

@@ -11,13 +11,16 @@ _VALUES_PER_READING = 10
 
 
 def table_usage(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """One row with a table's points, its non-null field values and the bytes of the files that it is read from."""
-    file = ["_metadata.file_path", "_metadata.file_size"] if rows.inputFiles() else ["0L AS file_size"]
+    """One row with a table's points, its non-null field values and the bytes of the files that it is read from.
+
+    The bytes are null if rows come from no files of their own.
+    """
+    file = ["_metadata.file_path", "_metadata.file_size"] if rows.inputFiles() else ["bigint(NULL) AS file_size"]
     per_file = rows.groupBy(*exprs(*file)).agg(
         *exprs("count(*) AS points", f"{' + '.join(f'count({name})' for name in fields_of(spec))} AS field_values")
     )
-    totals = {"points": "points", "field_values": "field_values", "disk_bytes": "file_size"}
-    return per_file.selectExpr(*(f"coalesce(sum({column}), 0) AS {name}" for name, column in totals.items()))
+    counts = (f"coalesce(sum({name}), 0) AS {name}" for name in ("points", "field_values"))
+    return per_file.selectExpr(*counts, "if(count(*) = 0, 0, sum(file_size)) AS disk_bytes")
 
 
 def rows_per_day(rows: DataFrame, spec: TableSpec) -> DataFrame:

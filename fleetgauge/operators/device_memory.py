@@ -8,16 +8,19 @@ a higher number, or by revealing a reboot: a lower number together with a lower
 """
 
 import math
+import zlib
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import chain, pairwise
-from typing import NamedTuple
+from typing import NamedTuple, Self
+
+import numpy as np
 
 # Stands for null in sequence numbers, uptimes and round trips, none of which can be negative.
 ABSENT = -1
 
-# How many of a boot's highest sequence numbers are kept to recognise duplicates.
+# How many of a boot's highest sequence numbers are kept to recognise duplicates, unless set otherwise.
 REMEMBERED_SEQS = 2000
 
 
@@ -25,8 +28,8 @@ def _reveals_reboot(seq: int, uptime: int, lead_seq: int, lead_uptime: int) -> b
     return seq < lead_seq and ABSENT < uptime < lead_uptime
 
 
-def _highest(seqs: Iterable[int]) -> list[int]:
-    return sorted(set(seqs))[-REMEMBERED_SEQS:]
+def _highest(seqs: Iterable[int], capacity: int) -> list[int]:
+    return sorted(set(seqs))[-capacity:]
 
 
 class Takeover(NamedTuple):
@@ -58,6 +61,24 @@ class DeviceMemory:
     seen: list[int] = field(default_factory=list)
     uptime: int = ABSENT
     rtt_ms: int = ABSENT
+    capacity: int = REMEMBERED_SEQS
+
+    @classmethod
+    def thawed(cls, frozen: bytes | None, capacity: int) -> Self:
+        """The memory that was ``frozen``, or an empty one for None."""
+        if frozen is None:
+            return cls(capacity=capacity)
+        numbers = np.frombuffer(zlib.decompress(frozen), "<i8")
+        return cls(numbers[2:].cumsum()[-capacity:].tolist(), *numbers[:2].tolist(), capacity)
+
+    def frozen(self) -> bytes:
+        """Nearly all steps between remembered numbers are 1, so 16 KB of them shrink to a few hundred bytes."""
+        steps = np.diff(np.array([0, *self.seen], "<i8"))
+        return zlib.compress(np.array([self.uptime, self.rtt_ms], "<i8").tobytes() + steps.tobytes())
+
+    @property
+    def is_empty(self) -> bool:
+        return not self.seen and self.rtt_ms == ABSENT
 
     def follow(self, seqs: Sequence[int], uptimes: Sequence[int], rtts: Sequence[int]) -> dict[str, list]:
         """Take in messages in arrival order, and return the columns status, lost and last_rtt_ms for them."""
@@ -87,7 +108,7 @@ class DeviceMemory:
                 return "duplicate", 0
             seen.insert(place, seq)
             verdict = "out_of_order", 0
-        del seen[:-REMEMBERED_SEQS]
+        del seen[: -self.capacity]
         return verdict
 
     def skip(self, run: Digest) -> None:
@@ -100,12 +121,12 @@ class DeviceMemory:
                 if last_boot is not None:
                     remembered = run.stretches[last_boot:]
                 break
-        self.seen = _highest(chain(*remembered))
+        self.seen = _highest(chain(*remembered), self.capacity)
         if run.rtt_ms != ABSENT:
             self.rtt_ms = run.rtt_ms
 
 
-def digest(seqs: Sequence[int], uptimes: Sequence[int], rtts: Sequence[int]) -> Digest:
+def digest(seqs: Sequence[int], uptimes: Sequence[int], rtts: Sequence[int], capacity: int = REMEMBERED_SEQS) -> Digest:
     """Summarise a run of messages without knowing the memory that it will meet.
 
     The earlier memory only decides which message first takes the lead; from there on the run decides alone. So it
@@ -126,7 +147,7 @@ def digest(seqs: Sequence[int], uptimes: Sequence[int], rtts: Sequence[int]) ->
     stretch_at = {cut: number for number, cut in enumerate(cuts)}
     return Digest(
         [takeover._replace(last_boot=stretch_at.get(takeover.last_boot)) for takeover in takeovers],
-        [_highest(seq for seq, _ in run[start:stop]) for start, stop in pairwise([*cuts, len(run)])],
+        [_highest((seq for seq, _ in run[start:stop]), capacity) for start, stop in pairwise([*cuts, len(run)])],
         next((rtt_ms for rtt_ms in reversed(rtts) if rtt_ms != ABSENT), ABSENT),
     )
 

@@ -9,9 +9,9 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
+from fleetgauge.runtime import broadcast_if_small, cached, checkpoint, shuffle_partitions
 
 MAX_GROUP_ROWS_SETTING = "spark.fleetgauge.maxGroupRows"
 _DEFAULT_MAX_GROUP_ROWS = 500_000
@@ -41,12 +41,12 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     having more rows than an average shuffle partition.
     """
     spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
-    largest, all_rows = _largest_and_total(sizes)
-    limit = min(max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING), _max_group_rows(spark))
-    if largest <= limit:
-        return None
-    large = checkpoint(sizes.where(f"count > {limit}"))
+    with cached(rows.groupBy(*keys).count()) as sizes:
+        largest, all_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        limit = min(max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING), _max_group_rows(spark))
+        if largest <= limit:
+            return None
+        large = checkpoint(sizes.where(f"count > {limit}"))
     groups, large_rows = large.selectExpr("count(*)", "sum(count)").first()
     tasks = max(math.ceil(large_rows / limit), spark.sparkContext.defaultParallelism)
     return LargeGroups(broadcast_if_small(large.drop("count"), groups), tasks)
@@ -61,19 +61,5 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, lar
     return ordinary(ordinary_rows).unionByName(large(large_rows))
 
 
-def dominant_groups(rows: DataFrame, keys: Sequence[str], cores: int) -> list[Row]:
-    """The sizeable groups with more than ``cores`` cores' share of the rows. There are fewer of them than cores."""
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).count()
-    largest, all_rows = _largest_and_total(sizes)
-    share = all_rows * cores // spark.sparkContext.defaultParallelism
-    limit = max(share, min(_NOT_WORTH_SPLITTING, _max_group_rows(spark)))
-    return sizes.where(f"count > {limit}").collect() if largest > limit else []
-
-
 def _max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))
-
-
-def _largest_and_total(sizes: DataFrame) -> Row:
-    return sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()

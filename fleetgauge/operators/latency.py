@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
-from fleetgauge.functions.numeric import TOLERANCE, finite, literal
+from fleetgauge.functions.numeric import TOLERANCE, denoised, finite, literal
 from fleetgauge.functions.temporal import utc_date, window_start
 from fleetgauge.operators.quantiles import exact_quantiles
+from fleetgauge.runtime import checkpoint
 
 COMPONENTS = ("rtt_ms", "net_ms", "proc_ms", "write_ms", "e2e_ms")
 
@@ -31,14 +32,25 @@ def end_to_end_series(metrics: DataFrame) -> DataFrame:
     return values.selectExpr("event_time", "device_id", "ms AS e2e_ms").orderBy("event_time", "device_id", "e2e_ms")
 
 
-def _percentiles(values: DataFrame, keys: Sequence[str], names: Sequence[str], also: Sequence[str]) -> DataFrame:
-    return exact_quantiles(values, keys, "ms", {name: _PERCENTILES[name] for name in names}, also)
+def value_counts(metrics: DataFrame, components: Sequence[str] = COMPONENTS) -> DataFrame:
+    """The ``copies`` of each distinct ``ms`` per ``component``, computed now in one pass over the metrics."""
+    values = component_values(metrics, components=components)
+    return checkpoint(values.groupBy("component", "ms").agg(*exprs("count(*) AS copies")))
 
 
-def fleet_summary(metrics: DataFrame) -> DataFrame:
-    """Count, extremes, mean, exact percentiles and sample deviation of each component that has values."""
-    also = ["min(ms) AS min_ms", *_MEAN_AND_MAX, "stddev_samp(ms) AS std_ms"]
-    summary = _percentiles(component_values(metrics), ["component"], list(_PERCENTILES), also)
+def _percentiles(
+    values: DataFrame, keys: Sequence[str], names: Sequence[str], also: Sequence[str], copies: str = "1L"
+) -> DataFrame:
+    return exact_quantiles(values, keys, "ms", {name: _PERCENTILES[name] for name in names}, also, copies)
+
+
+def fleet_summary(counts: DataFrame) -> DataFrame:
+    """Count, extremes, mean, exact percentiles and sample deviation of each component in ``value_counts``."""
+    means = counts.groupBy("component").agg(*exprs("sum(ms * copies) / sum(copies) AS mean"))
+    variance = "try_divide(sum(copies * pow(ms - mean, 2)), sum(copies) - 1)"
+    also = ["min(ms) AS min_ms", "max(mean) AS mean_ms", "max(ms) AS max_ms", f"{denoised(f'sqrt({variance})')} AS std_ms"]
+    centred = counts.join(means.hint("broadcast"), "component")
+    summary = _percentiles(centred, ["component"], list(_PERCENTILES), also, "copies")
     return summary.select("component", "n", "min_ms", "mean_ms", *_PERCENTILES, "max_ms", "std_ms")
 
 
@@ -72,15 +84,21 @@ def timeline(metrics: DataFrame) -> DataFrame:
 
 def histogram(metrics: DataFrame, bins: int = 30) -> DataFrame:
     """End-to-end latency in equal bins from its minimum to its 99th percentile; the last bin takes the tail."""
-    values = end_to_end_values(metrics)
-    extent = _percentiles(values, ["component"], ["p99_ms"], ["min(ms) AS min_ms"]).first()
+    counts = value_counts(metrics, ["e2e_ms"])
+    return histogram_of_counts(counts, fleet_summary(counts), bins)
+
+
+def histogram_of_counts(counts: DataFrame, summary: DataFrame, bins: int = 30) -> DataFrame:
+    """``histogram`` from ``value_counts`` and their ``fleet_summary``."""
+    values = counts.where("component = 'e2e_ms'")
+    extent = summary.where("component = 'e2e_ms'").first()
     low, high = (extent.min_ms, extent.p99_ms) if extent else (0.0, 0.0)
     margin = 0.0 if high > low else 0.5
     origin, cap, width = map(literal, (low - margin, high, (high + margin - (low - margin)) / bins))
     bin_of_value = f"int(least(floor((least(ms, {cap}) - {origin}) / {width} + {TOLERANCE}), {bins - 1:d}))"
-    all_bins = metrics.sparkSession.range(bins if extent else 0).selectExpr("int(id) AS bin", "0 AS n")
+    all_bins = counts.sparkSession.range(bins if extent else 0).selectExpr("int(id) AS bin", "0 AS n")
     return (
-        values.selectExpr(f"{bin_of_value} AS bin", "1 AS n")
+        values.selectExpr(f"{bin_of_value} AS bin", "copies AS n")
         .unionByName(all_bins)
         .groupBy("bin")
         .agg(*exprs("sum(n) AS n"))

@@ -2,11 +2,14 @@
 
 1. Every piece is digested into a ``note``, without knowing what came before it.
 2. A device's few notes are gone through in order, and each is swapped for the memory that its piece starts with.
-3. Every piece is followed from that memory.
+3. Every piece is followed from that memory, and leaves a note of the memory that it ends with.
+
+An ordinary device is a single piece and needs only the last step.
 """
 
 import json
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -17,64 +20,76 @@ from fleetgauge.schemas import ARRIVAL_ORDER
 MEMORY_INPUTS = ("seq", "uptime_s", "rtt_ms")
 PIECE = ("device_id", "piece")
 DIGEST_INPUTS = (*PIECE, *ARRIVAL_ORDER, *MEMORY_INPUTS)
-NOTE_DDL = "device_id string, piece int, note string"
+NOTE_DDL = "device_id string, piece int, note binary"
+# The piece number of the note that holds a device's memory from before all its pieces.
+EARLIER = -1
 
 _VERDICT_TYPES = {"status": pa.string(), "lost": pa.int64(), "last_rtt_ms": pa.int64()}
-VERDICT_COLUMNS = tuple(_VERDICT_TYPES)
 
 
 def with_verdict_fields(schema: StructType) -> StructType:
     """The schema of messages after they have been followed."""
-    return StructType(
-        [*schema.toNullable(), *map(StructField, VERDICT_COLUMNS, (StringType(), LongType(), LongType()))]
-    )
+    return StructType([*schema.toNullable(), *map(StructField, _VERDICT_TYPES, (StringType(), LongType(), LongType()))])
 
 
-def digest_piece(piece: pa.Table) -> pa.Table:
-    note = json.dumps(digest(*_inputs(_in_arrival_order(piece))))
+def digest_piece(piece: pa.Table, capacity: int) -> pa.Table:
+    in_order = piece.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
+    note = json.dumps(digest(*_inputs(in_order), capacity)).encode()
     return piece.select(PIECE).slice(0, 1).append_column("note", pa.array([note]))
 
 
-def swap_note(memory: DeviceMemory, digest_note: str) -> str:
-    """Move the memory past a digested piece, and return a note of what it was before."""
-    before = json.dumps(vars(memory))
-    memory.skip(Digest(*json.loads(digest_note)))
-    return before
-
-
-def swap_sorted_notes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Swap notes that come sorted by device and piece, starting each device with an empty memory."""
+def swap_sorted_notes(batches: Iterator[pa.RecordBatch], capacity: int) -> Iterator[pa.RecordBatch]:
+    """Swap digests that come sorted by device and piece. A device without an ``EARLIER`` note starts empty."""
     current_device, memory = None, DeviceMemory()
     for batch in batches:
         swapped = []
-        for device, note in zip(batch["device_id"].to_pylist(), batch["note"], strict=True):
+        for device, piece, note in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             if device != current_device:
-                current_device, memory = device, DeviceMemory()
-            swapped.append(swap_note(memory, note.as_py()))
-        yield batch.select(PIECE).append_column("note", pa.array(swapped, pa.string()))
-
-
-def follow_from_note(piece: pa.Table) -> pa.Table:
-    """Follow a piece that comes with one extra row, which holds its swapped note."""
-    memory = DeviceMemory(**json.loads(piece["note"].drop_null()[0].as_py()))
-    return _follow(piece.filter(piece["note"].is_null()).drop_columns("note"), memory)
+                current_device, memory = device, DeviceMemory.thawed(note if piece == EARLIER else None, capacity)
+            swapped.append(None if piece == EARLIER else memory.frozen())
+            if piece != EARLIER:
+                memory.skip(Digest(*json.loads(note)))
+        yield batch.select(PIECE).append_column("note", pa.array(swapped, pa.binary())).drop_null()
 
 
-def follow_from_start(messages: pa.Table) -> pa.Table:
-    """Follow all of a device's messages as one piece."""
-    return _follow(messages, DeviceMemory())
+def follow_sorted(batches: Iterator[pa.RecordBatch], capacity: int, leave_notes: bool) -> Iterator[pa.RecordBatch]:
+    """Follow messages sorted by device, piece and arrival. A row with a ``note`` opens a piece that has a memory.
 
+    The messages stream through batch by batch, so neither a long piece nor many short ones cost anything extra.
+    """
+    current, memory, ended, schema = None, DeviceMemory(), [], None
 
-def _follow(messages: pa.Table, memory: DeviceMemory) -> pa.Table:
-    messages = _in_arrival_order(messages)
-    for name, values in memory.follow(*_inputs(messages)).items():
-        messages = messages.append_column(name, pa.array(values, _VERDICT_TYPES[name]))
-    return messages
+    def end_piece() -> None:
+        if leave_notes and not memory.is_empty:
+            ended.append(dict(zip(PIECE, current, strict=True), note=memory.frozen()))
 
-
-def _in_arrival_order(messages: pa.Table) -> pa.Table:
-    return messages.sort_by([(column, "ascending") for column in ARRIVAL_ORDER])
-
-
-def _inputs(messages: pa.Table) -> list[list[int]]:
+    for batch in batches:
+        notes = batch.filter(batch["note"].is_valid())
+        opening = dict(zip(_pieces(notes), notes["note"].to_pylist(), strict=True))
+        messages = batch.filter(batch["note"].is_null())
+        inputs, verdicts, start = _inputs(messages), {name: [] for name in _VERDICT_TYPES}, 0
+        for piece, rows in groupby(_pieces(batch)):
+            if piece != current:
+                end_piece()
+                current, memory = piece, DeviceMemory.thawed(opening.get(piece), capacity)
+            stop = start + len(list(rows)) - (piece in opening)
+            for name, values in memory.follow(*(column[start:stop] for column in inputs)).items():
+                verdicts[name] += values
+            start = stop
+        for name, values in verdicts.items():
+            messages = messages.append_column(name, pa.array(values, _VERDICT_TYPES[name]))
+        schema = pa.schema([field.with_nullable(True) for field in messages.schema])
+        yield messages.cast(schema)
+        yield pa.RecordBatch.from_pylist(ended, schema)
+        ended.clear()
+    end_piece()
+    if ended:
+        yield pa.RecordBatch.from_pylist(ended, schema)
+
+
+def _pieces(rows: pa.RecordBatch) -> Iterator[tuple[str, int]]:
+    return zip(*(rows[column].to_numpy(zero_copy_only=False).tolist() for column in PIECE), strict=True)
+
+
+def _inputs(messages: pa.Table | pa.RecordBatch) -> list[list[int]]:
     return [messages[column].to_numpy().tolist() for column in MEMORY_INPUTS]

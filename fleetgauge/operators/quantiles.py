@@ -13,34 +13,40 @@ _BUCKETS_PER_E_FOLD = 16384
 
 
 def exact_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float], also: Sequence[str] = ()
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    levels: Mapping[str, float],
+    also: Sequence[str] = (),
+    copies: str = "1L",
 ) -> DataFrame:
     """One row per group with its count ``n``, a column per entry of ``levels`` and the aggregates in ``also``.
 
     ``value`` must be finite and not null. Quantile q interpolates linearly at position ``q * (n - 1)``. Spark's
-    ``percentile`` holds a group's values in memory, so it only gets the groups that were counted as small.
+    ``percentile`` holds a group's values in memory, so it only gets the groups that were counted as small. Each row
+    stands for ``copies`` values.
     """
-    summary = exprs("count(*) AS n", *also)
+    summary = exprs(f"sum({copies}) AS n", *also)
 
     def in_memory(ordinary: DataFrame) -> DataFrame:
         wanted = ", ".join(f"{level}D" for level in levels.values())
-        groups = ordinary.groupBy(*keys).agg(*summary, *exprs(f"percentile({value}, array({wanted})) AS _found"))
+        found = f"percentile({value}, array({wanted}), {copies}) AS _found"
+        groups = ordinary.groupBy(*keys).agg(*summary, *exprs(found))
         return groups.selectExpr("* EXCEPT (_found)", *(f"_found[{i}] AS {name}" for i, name in enumerate(levels)))
 
     def distributed(large: DataFrame) -> DataFrame:
-        return large.groupBy(*keys).agg(*summary).join(_by_selection(large, keys, value, levels), list(keys))
+        counted = large.groupBy(*keys, value).agg(*exprs(f"sum({copies}) AS _copies"))
+        return large.groupBy(*keys).agg(*summary).join(_by_selection(counted, keys, value, levels), list(keys))
 
     return by_group_size(rows, keys, in_memory, distributed)
 
 
-def _by_selection(rows: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
+def _by_selection(counted: DataFrame, keys: Sequence[str], value: str, levels: Mapping[str, float]) -> DataFrame:
     """Locate the wanted ranks in an order-preserving histogram, then sort only the buckets that hold them."""
     group = ", ".join(keys)
     positions = {name: f"({level}D * (_n - 1))" for name, level in levels.items()}
     distinct = checkpoint(
-        rows.groupBy(*keys, value)
-        .agg(*exprs("count(*) AS _copies"))
-        .selectExpr("*", f"bigint(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD}) AS _bucket")
+        counted.selectExpr("*", f"bigint(signum({value}) * log1p(abs({value})) * {_BUCKETS_PER_E_FOLD}) AS _bucket")
     )
     wanted_buckets = (
         distinct.groupBy(*keys, "_bucket")

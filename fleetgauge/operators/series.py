@@ -1,5 +1,7 @@
 """Queries on the long form of the store, which has one row per point and numeric field."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
@@ -7,6 +9,7 @@ from fleetgauge.functions.numeric import denoised, finite
 from fleetgauge.functions.temporal import utc_date, window_start
 from fleetgauge.operators.resampling import add_empty_windows
 from fleetgauge.periods import rule_seconds
+from fleetgauge.runtime import broadcast_if_small, checkpoint
 from fleetgauge.schemas import FIELD_SERIES, FIELD_VALUES, POINT_FIELDS, TableSpec, fields_of
 
 NUMERIC_FIELDS = tuple(name for name, kind in POINT_FIELDS.items() if kind != "string")
@@ -15,6 +18,7 @@ NUMERIC_FIELDS = tuple(name for name, kind in POINT_FIELDS.items() if kind != "s
 _SKETCH_BITS = 14
 _POINT = ("device_id", "series_tag", "event_time")
 _SERIES = ("device_id", "series_tag", "field_name")
+_CELL_VALUES = {"string": "text_value", "bigint": "integer_value", "double": "number_value"}
 
 
 def to_field_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -39,10 +43,34 @@ def to_points(values: DataFrame) -> DataFrame:
     return values.groupBy("device_id", "measurement", "series_tag", "event_time").agg(*exprs(*cells))
 
 
-def drop_empty_columns(rows: DataFrame) -> DataFrame:
-    """Only the columns that hold a value somewhere, for display. Counts them now, in one pass."""
+def drop_empty_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Only the columns that hold a value somewhere, and those to ``keep``, for display. Counts them now, in one pass."""
     counts = rows.selectExpr(*(f"count(`{name}`)" for name in rows.columns)).first()
-    return rows.drop(*(name for name, count in zip(rows.columns, counts, strict=True) if not count))
+    return rows.drop(*(name for name, count in zip(rows.columns, counts, strict=True) if not count and name not in keep))
+
+
+def cells_in_use(rows: DataFrame, selection: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """``drop_empty_columns`` for many selections at once, which gives them different columns: one row per cell.
+
+    Rows that agree in the ``selection`` columns, null included, form a selection. Apart from those and the ones to
+    ``keep``, each column with a value in a selection gives a cell of each of its rows: ``column_name`` and, by its
+    type, ``text_value``, ``integer_value`` or ``number_value``.
+    """
+    types = dict(rows.drop(*selection, *keep).dtypes)
+    keyed = rows.selectExpr("*", f"struct({', '.join(selection)}) AS _selection")
+    flags = f"array({', '.join(f'count({name}) > 0' for name in types)}) AS _in_use"
+    in_use = checkpoint(keyed.groupBy("_selection").agg(*exprs(flags)))
+
+    def cell(name: str) -> str:
+        values = (f"{kind}({name if kind == types[name] else 'NULL'}) AS {value}" for kind, value in _CELL_VALUES.items())
+        return f"struct('{name}' AS column_name, {', '.join(values)})"
+
+    return (
+        keyed.join(broadcast_if_small(in_use, in_use.count()), "_selection")
+        .selectExpr("*", f"posexplode(array({', '.join(map(cell, types))})) AS (_place, _cell)")
+        .where("_in_use[_place]")
+        .select(*selection, *keep, "_cell.*")
+    )
 
 
 def downsample(values: DataFrame, rule: str = "10s", label: str = "stop", empty_windows: bool = True) -> DataFrame:

@@ -1,48 +1,134 @@
 """Following each device's messages in arrival order: duplicates, gaps, reboots and the latest round trip."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.operators.device_memory import ABSENT
-from fleetgauge.operators.large_groups import dominant_groups, find_large_groups
+from fleetgauge.operators.device_memory import ABSENT, REMEMBERED_SEQS
+from fleetgauge.operators.large_groups import find_large_groups
 from fleetgauge.operators.pieces import (
     DIGEST_INPUTS,
+    EARLIER,
     MEMORY_INPUTS,
     NOTE_DDL,
     PIECE,
     digest_piece,
-    follow_from_note,
-    follow_from_start,
+    follow_sorted,
     swap_sorted_notes,
     with_verdict_fields,
 )
 from fleetgauge.operators.routing import route_messages
 from fleetgauge.operators.validation import validate_messages
-from fleetgauge.runtime import checkpoint
-from fleetgauge.schemas import ARRIVAL_ORDER, UNKNOWN_DEVICE
+from fleetgauge.runtime import checkpoint, no_rows
+from fleetgauge.schemas import ARRIVAL_ORDER, DEVICE_MEMORIES, UNKNOWN_DEVICE
 
 
-def track_messages(messages: DataFrame, carry: Sequence[str] | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class CollectorSettings:
+    """``group`` limits collection to that group's topics. ``remembered_seqs`` is how far back duplicates are seen."""
+
+    group: str | None = None
+    remembered_seqs: int = REMEMBERED_SEQS
+
+    def __post_init__(self) -> None:
+        if self.remembered_seqs < 1:
+            raise ValueError(f"at least one sequence number must be remembered, not {self.remembered_seqs}")
+
+
+DEFAULT_COLLECTION = CollectorSettings()
+
+
+@dataclass(frozen=True)
+class Followed:
+    """Tracked messages and the notes of their devices' memories in one frame, so that one pass computes both."""
+
+    rows: DataFrame
+
+    def messages(self) -> DataFrame:
+        """The rows that ``track_messages`` describes."""
+        names = (*MEMORY_INPUTS, "last_rtt_ms")
+        restored = (f"nullif({name}, {ABSENT}) AS {name}" for name in names)
+        return self.rows.where("note IS NULL").selectExpr(f"* EXCEPT (note, {', '.join(names)})", *restored)
+
+    def memories(self) -> DataFrame:
+        """What is remembered afterwards of every device, also of those that sent nothing this time."""
+        return self.rows.where("note IS NOT NULL").groupBy("device_id").agg(F.max_by("note", "piece").alias("memory"))
+
+
+def track_messages(
+    messages: DataFrame, carry: Sequence[str] | None = None, settings: CollectorSettings = DEFAULT_COLLECTION
+) -> DataFrame:
     """Validate messages and add what only their device's earlier messages can tell.
 
     Accepted telemetry gets a ``status`` (first, ok, gap, duplicate, out_of_order or restart), the number of packets
     ``lost`` before it, and ``last_rtt_ms``, the round trip of the device's latest earlier pong. ``carry`` limits the
     other validated columns that are shuffled along; by default all are.
 
-    An ordinary device is followed by one task. A busy one is cut into pieces, numbered in arrival order by
-    ``piece``, which are followed in parallel with the same result.
+    An ordinary device is followed by one task. A busy one is found by counting and cut into even pieces, numbered in
+    arrival order by ``piece``, which are followed in parallel with the same result.
     """
-    validated = memory_inputs(validate_messages(messages), carry)
-    busy_devices = find_large_groups(_possible_senders(messages), ["device_id"])
-    if busy_devices is None:
-        return restore_nulls(_follow_whole_devices(validated))
-    ordinary, busy = busy_devices.split(checkpoint(validated))
-    followed = _follow_whole_devices(ordinary).unionByName(_follow_in_even_pieces(busy, busy_devices.tasks))
-    return restore_nulls(followed)
-
-
-def memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFrame:
+    return _follow(messages, None, carry, settings, leave_notes=False).messages()
+
+
+def follow_messages(
+    messages: DataFrame,
+    memories: DataFrame | None = None,
+    carry: Sequence[str] | None = None,
+    settings: CollectorSettings = DEFAULT_COLLECTION,
+) -> Followed:
+    """``track_messages`` that goes on from the ``memories`` of an earlier call, and also gives the next ones."""
+    return _follow(messages, memories, carry, settings, leave_notes=True)
+
+
+def _follow(
+    messages: DataFrame,
+    memories: DataFrame | None,
+    carry: Sequence[str] | None,
+    settings: CollectorSettings,
+    leave_notes: bool,
+) -> Followed:
+    if settings.group is not None:
+        messages = route_messages(messages).where(F.col("group_name") == settings.group).select(messages.columns)
+    if memories is None:
+        memories = no_rows(messages.sparkSession, DEVICE_MEMORIES.types)
+    capacity = settings.remembered_seqs
+    rows = _memory_inputs(validate_messages(messages), carry)
+
+    def follow(partitioned: DataFrame) -> DataFrame:
+        step = partial(follow_sorted, capacity=capacity, leave_notes=leave_notes)
+        in_order = partitioned.sortWithinPartitions(*PIECE, *ARRIVAL_ORDER)
+        return in_order.mapInArrow(step, with_verdict_fields(in_order.schema))
+
+    def whole_devices(own: DataFrame, earlier: DataFrame) -> DataFrame:
+        opened = own.unionByName(earlier.withColumnRenamed("memory", "note"), allowMissingColumns=True)
+        return follow(opened.selectExpr("*", "0 AS piece").repartition("device_id"))
+
+    def even_pieces(own: DataFrame, earlier: DataFrame, tasks: int) -> DataFrame:
+        ranges = own.repartitionByRange(tasks, "device_id", *ARRIVAL_ORDER)
+        pieces = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS piece"))
+        openings = (
+            pieces.select(*DIGEST_INPUTS)
+            .repartitionById(tasks, "piece")
+            .groupBy(*PIECE)
+            .applyInArrow(lambda piece: digest_piece(piece, capacity), NOTE_DDL)
+            .union(earlier.selectExpr("device_id", str(EARLIER), "memory"))
+            .repartition("device_id")
+            .sortWithinPartitions(*PIECE)
+            .mapInArrow(partial(swap_sorted_notes, capacity=capacity), NOTE_DDL)
+        )
+        return follow(pieces.unionByName(openings, allowMissingColumns=True).repartitionById(tasks, "piece"))
+
+    busy = find_large_groups(_possible_senders(messages), ["device_id"])
+    if busy is None:
+        return Followed(whole_devices(rows, memories))
+    ordinary, large = zip(busy.split(checkpoint(rows)), busy.split(memories), strict=True)
+    return Followed(whole_devices(*ordinary).unionByName(even_pieces(*large, busy.tasks)))
+
+
+def _memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFrame:
     """The columns that a ``DeviceMemory`` reads, with ``ABSENT`` for null, and those to ``carry``."""
     own = ["device_id", *ARRIVAL_ORDER]
     if carry is None:
@@ -56,42 +142,8 @@ def memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFram
     )
 
 
-def restore_nulls(tracked: DataFrame) -> DataFrame:
-    """Undo ``memory_inputs``: null for ``ABSENT``."""
-    names = (*MEMORY_INPUTS, "last_rtt_ms")
-    restored = (f"nullif({name}, {ABSENT}) AS {name}" for name in names)
-    return tracked.selectExpr(f"* EXCEPT ({', '.join(names)})", *restored)
-
-
-def busiest_senders(messages: DataFrame, cores: int = 4) -> list[str]:
-    """The devices that a live collector should be given as ``busy_devices``, judged from a capture.
-
-    Splitting devices live triples the passes through Python, so it pays once a device's share of the messages is
-    worth more than about four ``cores``.
-    """
-    senders = dominant_groups(_possible_senders(messages), ["device_id"], cores)
-    return [sender.device_id for sender in senders if sender.device_id]
-
-
 def _possible_senders(messages: DataFrame) -> DataFrame:
     """The devices that each message may be booked to. Only payloads whose topic names no device are opened."""
     claimed = "get_json_object(string(payload), '$.device_id')"
     senders = f"if(topic_device IS NULL, array('{UNKNOWN_DEVICE}', {claimed}), array(topic_device))"
     return route_messages(messages).selectExpr(f"explode({senders}) AS device_id")
-
-
-def _follow_whole_devices(rows: DataFrame) -> DataFrame:
-    followed = rows.groupBy("device_id").applyInArrow(follow_from_start, with_verdict_fields(rows.schema))
-    return followed.selectExpr("*", "0 AS piece")
-
-
-def _follow_in_even_pieces(rows: DataFrame, tasks: int) -> DataFrame:
-    def by_piece(rows_of_pieces: DataFrame) -> GroupedData:
-        return rows_of_pieces.repartitionById(tasks, "piece").groupBy(*PIECE)
-
-    ranges = rows.repartitionByRange(tasks, "device_id", *ARRIVAL_ORDER)
-    pieces = checkpoint(ranges.selectExpr("*", "spark_partition_id() AS piece"))
-    digests = by_piece(pieces.select(*DIGEST_INPUTS)).applyInArrow(digest_piece, NOTE_DDL)
-    memories = digests.repartition("device_id").sortWithinPartitions(*PIECE).mapInArrow(swap_sorted_notes, NOTE_DDL)
-    with_memories = pieces.unionByName(memories, allowMissingColumns=True)
-    return by_piece(with_memories).applyInArrow(follow_from_note, with_verdict_fields(pieces.schema))

@@ -1,11 +1,15 @@
 """Views of the processed table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import TOLERANCE
+from fleetgauge.functions.temporal import wall_clock
 from fleetgauge.operators.ranking import newest
+from fleetgauge.operators.readings import DISPLAY_ZONE
 from fleetgauge.operators.reshaping import finite_sensors, sensor_values
 from fleetgauge.schemas import WINDOW_SERIES
 from fleetgauge.sensors import SENSORS
@@ -36,6 +40,14 @@ def newest_windows(windows: DataFrame, count: int = 50) -> DataFrame:
     return newest(windows, WINDOW_SERIES, ["window_start"], count)
 
 
+def feature_series(windows: DataFrame, sensors: Sequence[str] = SENSORS, zone: str = DISPLAY_ZONE) -> DataFrame:
+    """One row per window and sensor that has a value, with its stored rolling mean, change and min-max value."""
+    features = ("rollmean", "delta", "minmax")
+    local_time = f"{wall_clock('window_start', zone)} AS local_time"
+    values = sensor_values(windows, ["device_id", "window_start"], features, sensors)
+    return values.selectExpr("device_id", "sensor", "window_start", local_time, "sensor_value", *features)
+
+
 def far_from_nearest_window(stored: DataFrame, windows: DataFrame, tolerance_seconds: int = 300) -> DataFrame:
     """The raw values that differ from their nearest window's by more than three spreads plus one unit.
 

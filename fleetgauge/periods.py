@@ -2,11 +2,13 @@
 
 import re
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, datetime, timedelta
 from typing import Self
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _TICK = timedelta(microseconds=1)
+# Spark's timestamps reach much further than Python's.
+_EARLIEST, _LATEST = datetime(2, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC)
 _UNIT_SECONDS = {"s": 1, "m": 60, "min": 60, "h": 3600, "d": 86400}
 _FALLBACK_LOOKBACK = timedelta(minutes=60)
 
@@ -16,7 +18,8 @@ def to_micros(moment: datetime) -> int:
 
 
 def from_micros(micros: int) -> datetime:
-    return _EPOCH + micros * _TICK
+    """The instant, or the nearest one that Python can reckon with."""
+    return _EPOCH + min(max(micros, to_micros(_EARLIEST)), to_micros(_LATEST)) * _TICK
 
 
 def parse_time(text: str) -> datetime:
@@ -56,6 +59,12 @@ class Period:
         """The period that includes both of its ends."""
         return cls(first, last and last + _TICK)
 
+    @classmethod
+    def around_micros(cls, first: int | None, last: int | None) -> Self:
+        """A period that includes two of Spark's timestamps. An end that Python cannot name is open."""
+        ends = (None if micros is None else from_micros(micros) for micros in (first, last))
+        return cls.through(*(None if end in (_EARLIEST, _LATEST) else end for end in ends))
+
     @classmethod
     def parse(cls, start: str | None, stop: str | None, as_of: datetime) -> Self:
         """``start`` is a look-back from ``as_of`` or an RFC 3339 time, ``stop`` an RFC 3339 time; both are included."""
@@ -72,11 +81,5 @@ class Period:
         tests = [f"{time} {sign} timestamp_micros({to_micros(moment)})" for sign, moment in bounds if moment]
         return f"({' AND '.join(tests) or 'true'})"
 
-    def touches(self, day: date) -> bool:
-        """Whether any instant of the UTC day lies in the period."""
-        midnight = datetime(day.year, day.month, day.day, tzinfo=UTC)
-        begins_before_its_end = self.start is None or self.start - midnight < timedelta(days=1)
-        return begins_before_its_end and (self.stop is None or self.stop > midnight)
-
 
 ALL_TIME = Period()

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.operators import collection
-from fleetgauge.operators.tracking import track_messages
+from fleetgauge.operators.tracking import DEFAULT_COLLECTION, CollectorSettings, Followed, follow_messages
 from fleetgauge.runtime import checkpoint, concurrently
 from fleetgauge.schemas import (
     ARRIVAL_ORDER,
     DEAD_LETTERS,
+    DEVICE_MEMORIES,
     LATENCY_METRICS,
     POINT_LOG_LINES,
     QUALITY_EVENTS,
@@ -68,9 +70,8 @@ class CollectorOutput:
         else:
             writes = [self._table_write(spec, rows, load, may_overlap) for spec, rows in outputs]
         if REJECTIONS in tables:
-            writes.append(
-                partial(write_dead_letters, collection.dead_letters(tracked), self._folder(DEAD_LETTERS), load)
-            )
+            letters = collection.dead_letters(tracked)
+            writes.append(partial(write_dead_letters, letters, self._folder(DEAD_LETTERS), load, may_overlap))
         concurrently(self.spark, *writes)
 
     def _table_write(self, spec: TableSpec, rows: DataFrame, load: str, may_overlap: bool) -> Callable[[], None]:
@@ -83,19 +84,26 @@ class CollectorOutput:
         return f"{self.root}/{spec.name}"
 
 
-def backfill(messages: DataFrame, output: CollectorOutput) -> DataFrame:
+def backfill(messages: DataFrame, output: CollectorOutput, settings: CollectorSettings = DEFAULT_COLLECTION) -> DataFrame:
     """Collect a captured backlog, and return its tracked messages. Running it again changes nothing.
 
-    Sequence memory starts empty, so each device's first message in the capture has the status ``first``.
+    Sequence memory starts empty, so each device's first message in the capture has the status ``first``. The
+    memories that it ends with are saved in the store, for a live collector to go on with.
     """
-    tracked, load = concurrently(
-        output.spark, lambda: checkpoint(track_messages(messages)), partial(_name_of_capture, messages)
+    rows, load = concurrently(
+        output.spark,
+        lambda: checkpoint(follow_messages(messages, settings=settings).rows),
+        partial(_name_of_capture, messages, settings.group),
     )
-    output.write(tracked, load, may_overlap=True)
-    return tracked
-
-
-def _name_of_capture(messages: DataFrame) -> str:
-    """The same for the same messages in any order, and different for other messages."""
-    digest = messages.selectExpr(f"hex(coalesce(bit_xor(xxhash64({', '.join(ARRIVAL_ORDER)})), 0))").first()[0]
-    return f"capture-{digest}"
+    followed = Followed(rows)
+    writes = [partial(output.write, followed.messages(), load, may_overlap=True)]
+    if not output.dry_run:
+        writes.append(partial(output.store.table(DEVICE_MEMORIES).upsert, followed.memories()))
+    concurrently(output.spark, *writes)
+    return followed.messages()
+
+
+def _name_of_capture(messages: DataFrame, group: str | None) -> str:
+    """The same for the same messages in any order, and different for other messages or another group of them."""
+    digest = F.bit_xor(F.xxhash64(*ARRIVAL_ORDER, F.lit(group)))
+    return f"capture-{messages.select(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]}"

@@ -12,6 +12,7 @@ from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.plans.maintenance import DEFAULT_RETENTION, Retention
 from fleetgauge.schemas import (
     LATENCY_METRICS,
+    PREPARED_WINDOWS,
     QUALITY_EVENTS,
     RAW_TABLES,
     READINGS,
@@ -21,7 +22,7 @@ from fleetgauge.schemas import (
     WINDOW_LEVELS,
     TableSpec,
 )
-from fleetgauge.sensors import DEFAULT_THRESHOLDS, AlertThresholds
+from fleetgauge.sensors import DEFAULT_THRESHOLDS, SENSORS, AlertThresholds
 from fleetgauge.sources.tables import Source
 
 
@@ -30,6 +31,7 @@ class Dashboard:
     """Panels over one source, for a period and for one device or all.
 
     ``as_of`` is the present that ages are measured from; by default it is the time of the newest reading.
+    ``rule`` and ``outlier_method`` choose the preparation run that charts are drawn from, ``sensor`` one of its series.
     """
 
     source: Source
@@ -38,6 +40,9 @@ class Dashboard:
     as_of: datetime | None = None
     thresholds: AlertThresholds = DEFAULT_THRESHOLDS
     retention: Retention = DEFAULT_RETENTION
+    rule: str = "30s"
+    outlier_method: str = "iqr"
+    sensor: str | None = None
 
     def devices(self) -> DataFrame:
         """The devices that stored a reading, in sorted order."""
@@ -68,9 +73,13 @@ class Dashboard:
         """The 50 newest windows per device and preparation setting."""
         return windows.newest_windows(self._read(WINDOW_LEVELS))
 
+    def processed_series(self) -> DataFrame:
+        """Every prepared value with its rolling mean, change and min-max value."""
+        return windows.feature_series(self._charted(PREPARED_WINDOWS), [self.sensor] if self.sensor else SENSORS)
+
     def markers(self) -> DataFrame:
         """The raw values that lie far from their nearest processed window."""
-        return windows.far_from_nearest_window(self._stored(), windows.of_setting(self._read(WINDOW_LEVELS)))
+        return windows.far_from_nearest_window(self._stored(), self._charted(WINDOW_LEVELS))
 
     def latency(self) -> DataFrame:
         """Each device's end-to-end latency and last clock skew."""
@@ -107,7 +116,7 @@ class Dashboard:
     def storage(self) -> DataFrame:
         """Points, field values, retention and bytes of each whole table."""
         tables = (
-            capacity.table_usage(self.source.read(spec), spec).selectExpr(
+            self.source.usage(spec).selectExpr(
                 f"'{spec.name}' AS table_name",
                 f"'{'raw' if spec in RAW_TABLES else 'processed'}' AS bucket",
                 f"{self.retention.days(spec):d} AS retention_days",
@@ -125,7 +134,10 @@ class Dashboard:
         return self.source.read(spec, self.period, self.device)
 
     def _stored(self) -> DataFrame:
-        return readings.newest_writes(self._read(READINGS))
+        return self.source.stored_readings(self.period, self.device)
+
+    def _charted(self, spec: TableSpec) -> DataFrame:
+        return windows.of_setting(self._read(spec), self.rule, self.outlier_method)
 
     def _events(self) -> DataFrame:
         events = quality.all_events(*(self.source.read(spec, self.period) for spec in (QUALITY_EVENTS, REJECTIONS)))

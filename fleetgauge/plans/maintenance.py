@@ -1,103 +1,131 @@
-"""Jobs that load, expire and delete the store's contents."""
+"""Jobs that load, compact, expire and delete the store's contents."""
 
-from collections.abc import Mapping
+import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import datetime, timedelta
-from functools import partial, reduce
+from datetime import UTC, date, datetime, time, timedelta
+from functools import partial
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from fleetgauge.operators.capacity import rows_per_day
+from fleetgauge import folders
 from fleetgauge.operators.readings import newest_writes
-from fleetgauge.periods import Period
-from fleetgauge.runtime import cached, checkpoint, concurrently
-from fleetgauge.schemas import BUFFERED_POINTS, RAW_TABLES, READINGS, STORE_TABLES, TableSpec
+from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.runtime import checkpoint, concurrently
+from fleetgauge.schemas import (
+    BUFFERED_POINTS,
+    PREPARED_WINDOWS,
+    RAW_COPIES,
+    RAW_TABLES,
+    READINGS,
+    STORE_TABLES,
+    UNDATED_RECORDS,
+    TableSpec,
+)
 from fleetgauge.sinks.store import Store
 from fleetgauge.sources.buffer import as_table_rows, buffered_points
-from fleetgauge.sources.tables import Source
+from fleetgauge.sources.tables import ParquetFolder
+
+_MAINTAINED = (*STORE_TABLES, *RAW_COPIES)
+_REMOVED = pa.schema({"table_name": pa.string(), "day_start": pa.timestamp("us", "UTC"), "rows_removed": pa.int64()})
 
 
 @dataclass(frozen=True)
 class Retention:
-    """How many days the raw tables and the processed windows are kept."""
+    """How many days raw rows, in whichever table, and the processed windows are kept."""
 
     raw_days: int = 7
     processed_days: int = 30
 
     def days(self, spec: TableSpec) -> int:
-        return self.raw_days if spec in RAW_TABLES else self.processed_days
+        return self.processed_days if spec.name == PREPARED_WINDOWS.name else self.raw_days
 
 
 DEFAULT_RETENTION = Retention()
 
 
-def import_tables(source: Source, store: Store) -> None:
-    """Copy the five tables of another source into the store as they are. Importing them again doubles nothing."""
-    copies = (partial(store.table(spec).append, source.read(spec), "import") for spec in STORE_TABLES)
-    concurrently(store.spark, *copies)
+def import_tables(source: ParquetFolder, store: Store) -> None:
+    """Add the five tables of a folder to the store as they are. Importing the same folder again doubles nothing."""
+    load = f"import-{hashlib.sha256(folders.qualified(store.spark, source.path).encode()).hexdigest()[:16]}"
+    concurrently(store.spark, *(partial(store.table(spec).append, source.read(spec), load) for spec in STORE_TABLES))
 
 
 def load_readings(log: DataFrame, store: Store, loads: int = 1) -> None:
     """Merge a log of written readings into the store, where the newest write of each point wins.
 
-    The log goes in as ``loads`` consecutive ranges of ``write_id``, so that an interruption loses at most one.
+    The log goes in as ``loads`` equally wide ranges of ``write_id``, so that an interruption loses at most one. Each
+    range is pushed down to the scan, so a log in the order of writing is read once.
     """
-    cuts = log.approxQuantile("write_id", [part / loads for part in range(1, loads)], 0.01) if loads > 1 else []
-    for after, through in pairwise([None, *sorted({int(cut) for cut in cuts}), None]):
+    low, high = log.selectExpr("min(write_id)", "max(write_id)").first() if loads > 1 else (None, None)
+    cuts = {low + (high - low) * part // loads for part in range(1, loads) if low is not None}
+    for after, through in pairwise([None, *sorted(cuts), None]):
         bounds = [f"write_id {sign} {cut}" for sign, cut in ((">", after), ("<=", through)) if cut is not None]
         store.table(READINGS).upsert(newest_writes(log.where(" AND ".join(bounds) or "true")))
 
 
-def replay_buffer(lines: DataFrame, store: Store) -> None:
-    """Upsert the points of a gateway's buffer, with every field they carry, into the table of buffered points."""
-    store.table(BUFFERED_POINTS).upsert(buffered_points(lines))
+def replay_buffer(lines: DataFrame, store: Store) -> DataFrame:
+    """Upsert the points of a gateway's buffer, with every field they carry, into the table of buffered points.
+
+    Returns the points of this buffer. Records with an impossible time go to the table of undated records instead.
+    """
+    parsed = checkpoint(buffered_points(lines))
+    points = parsed.where("event_time IS NOT NULL")
+    concurrently(
+        store.spark,
+        partial(store.table(BUFFERED_POINTS).upsert, points),
+        partial(store.table(UNDATED_RECORDS).upsert, parsed.where("event_time IS NULL")),
+    )
+    return points
 
 
-def restore_buffered_points(store: Store) -> None:
-    """Upsert the buffered points into the raw tables that they were meant for."""
-    with cached(store.read(BUFFERED_POINTS)) as points:
-        upserts = (partial(store.table(spec).upsert, as_table_rows(points, spec)) for spec in RAW_TABLES)
-        concurrently(store.spark, *upserts)
+def restore_buffered_points(points: DataFrame, store: Store) -> None:
+    """Upsert the points of one buffer into the raw tables that they were meant for.
+
+    A buffered event does not name its message, so it stands for a stored event of its device, kind and time.
+    """
+    ends = points.selectExpr("unix_micros(min(event_time))", "unix_micros(max(event_time))").first()
+    span = Period.around_micros(*ends)
+
+    def restore(spec: TableSpec) -> None:
+        rows = as_table_rows(points, spec)
+        if "msg_id" in spec.key:
+            point = [name for name in spec.key if name != "msg_id"]
+            stored = store.read(spec, span).join(rows.select(point), point, "left_semi")
+            rows = rows.drop("msg_id").join(stored.groupBy(point).agg(F.max("msg_id").alias("msg_id")), point, "left")
+            rows = checkpoint(rows)
+        store.table(spec).upsert(rows)
+
+    concurrently(store.spark, *(partial(restore, spec) for spec in RAW_TABLES))
+
+
+def compact(store: Store, day: date | None = None) -> int:
+    """Merge the small files of one UTC day, or of every day, in all tables. Returns the partitions rewritten."""
+    period = Period(_midnight(day), _midnight(day) + timedelta(days=1)) if day else ALL_TIME
+    return sum(concurrently(store.spark, *(partial(store.table(spec).compact, period) for spec in _MAINTAINED)))
 
 
 def expire(store: Store, as_of: datetime, retention: Retention = DEFAULT_RETENTION) -> DataFrame:
-    """Delete what is older than its retention. Returns the rows kept and expired per table and UTC day."""
-    before = _delete(store, {spec.name: Period(stop=as_of - timedelta(retention.days(spec))) for spec in STORE_TABLES})
-    after = _daily_counts(store).withColumnRenamed("n", "kept")
-    return before.join(after, ["table_name", "day_start"], "left").selectExpr(
-        "table_name", "day_start", "coalesce(kept, 0) AS rows_kept", "n - coalesce(kept, 0) AS rows_expired"
-    )
+    """Delete what is older than its retention. Returns ``rows_removed`` per table and UTC day that lost any."""
+    return _delete(store, lambda spec: Period(stop=as_of - timedelta(retention.days(spec))))
 
 
 def delete_range(store: Store, period: Period) -> DataFrame:
-    """Delete ``period`` from all five tables, which stay readable. Returns what went and what is left per table."""
-    before = _delete(store, {spec.name: period for spec in STORE_TABLES}).groupBy("table_name").sum("n")
-    remains = (
-        store.read(spec).selectExpr(
-            f"'{spec.name}' AS table_name",
-            "count(*) AS rows_left",
-            "count(DISTINCT device_id) AS devices_left",
-            f"min({spec.time}) AS first_time",
-            f"max({spec.time}) AS last_time",
-        )
-        for spec in STORE_TABLES
-    )
-    return (
-        reduce(DataFrame.union, remains)
-        .join(before.toDF("table_name", "rows_before"), "table_name", "left")
-        .selectExpr(
-            "table_name", "coalesce(rows_before, 0) - rows_left AS rows_deleted", "* EXCEPT (table_name, rows_before)"
-        )
-    )
+    """Delete ``period`` from all tables, which stay readable. Returns ``rows_removed`` per table and UTC day."""
+    return _delete(store, lambda _: period)
 
 
-def _delete(store: Store, periods: Mapping[str, Period]) -> DataFrame:
-    """Delete each table's period, and return the daily counts from before."""
-    before = checkpoint(_daily_counts(store))
-    concurrently(store.spark, *(partial(store.table(spec).delete, periods[spec.name]) for spec in STORE_TABLES))
-    return before
+def _delete(store: Store, period_of: Callable[[TableSpec], Period]) -> DataFrame:
+    removed = concurrently(store.spark, *(partial(store.table(spec).delete, period_of(spec)) for spec in _MAINTAINED))
+    rows = [
+        dict(zip(_REMOVED.names, (spec.name, _midnight(day), count), strict=True))
+        for spec, counts in zip(_MAINTAINED, removed, strict=True)
+        for day, count in sorted(counts.items())
+    ]
+    return store.spark.createDataFrame(pa.Table.from_pylist(rows, _REMOVED))
 
 
-def _daily_counts(store: Store) -> DataFrame:
-    return reduce(DataFrame.union, (rows_per_day(store.read(spec), spec) for spec in STORE_TABLES))
+def _midnight(day: date) -> datetime:
+    return datetime.combine(day, time(), UTC)

@@ -32,9 +32,11 @@ def preprocess(
     """Prepare the readings of ``source``.
 
     With a ``store``, the windows are upserted into its processed table by device, rule, method and window. With
-    ``exports``, each device gets its raw readings and its windows as CSV and its report as JSON under that folder.
+    ``exports``, each device gets its raw readings and its windows as CSV and its report as JSON under that folder. A run
+    for the whole fleet replaces the exports, and a run for one ``device`` only that device's files.
     """
     readings = source.read(READINGS, period, device)
+    export_csv = partial(write_csv_per_device, whole_fleet=device is None)
 
     def prepare_and_write() -> Preparation:
         planned = prepare(readings, settings)
@@ -42,8 +44,8 @@ def preprocess(
         writes = [partial(store.table(PREPARED_WINDOWS).upsert, prepared.windows())] if store else []
         if exports:
             writes += [
-                partial(write_csv_per_device, prepared.windows(), f"{exports}/{PROCESSED_EXPORT}", "window_start"),
-                partial(write_reports, prepared, exports),
+                partial(export_csv, prepared.windows(), f"{exports}/{PROCESSED_EXPORT}", "window_start"),
+                partial(write_reports, prepared, exports, whole_fleet=device is None),
             ]
         concurrently(source.spark, *writes)
         return prepared
@@ -51,13 +53,13 @@ def preprocess(
     if not exports:
         return prepare_and_write()
     raw = readings.selectExpr("event_time", *SENSORS, "rssi", "seq", "device_id", "write_id")
-    export_raw = partial(write_csv_per_device, raw, f"{exports}/{RAW_EXPORT}", "event_time")
+    export_raw = partial(export_csv, raw, f"{exports}/{RAW_EXPORT}", "event_time")
     return concurrently(source.spark, prepare_and_write, export_raw)[0]
 
 
-def write_reports(prepared: Preparation, exports: str) -> None:
+def write_reports(prepared: Preparation, exports: str, whole_fleet: bool = True) -> None:
     """Write each device's report as JSON, with the sensors' figures nested and the fences rounded."""
-    write_json_per_device(prepared.report(bound_decimals=3), f"{exports}/{REPORTS}")
+    write_json_per_device(prepared.report(bound_decimals=3), f"{exports}/{REPORTS}", whole_fleet)
 
 
 def refresh_recent(

@@ -5,10 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from fleetgauge.operators import latency, quality
-from fleetgauge.operators.readings import newest_writes
 from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.runtime import checkpoint, concurrently
-from fleetgauge.schemas import LATENCY_METRICS, QUALITY_EVENTS, READINGS, REJECTIONS
+from fleetgauge.schemas import LATENCY_METRICS, QUALITY_EVENTS, REJECTIONS
 from fleetgauge.sinks.exports import write_csv
 from fleetgauge.sources.tables import Source
 
@@ -23,20 +22,22 @@ def latency_report(source: Source, output: str, period: Period = ALL_TIME, devic
     def write_short_table(rows: DataFrame, name: str) -> None:
         write_csv(rows.coalesce(1).sortWithinPartitions(rows.columns[0]), f"{output}/{name}")
 
-    def write_summary() -> DataFrame:
-        summary = checkpoint(latency.fleet_summary(metrics))
+    def write_summary_and_histogram() -> DataFrame:
+        counts = latency.value_counts(metrics)
+        summary = checkpoint(latency.fleet_summary(counts))
         rounded = (f"bround({name}, 2) AS {name}" if name.endswith("_ms") else name for name in summary.columns)
-        write_short_table(summary.selectExpr(*rounded), "latency_summary")
+        concurrently(
+            source.spark,
+            lambda: write_short_table(summary.selectExpr(*rounded), "latency_summary"),
+            lambda: write_short_table(latency.histogram_of_counts(counts, summary), "latency_histogram"),
+        )
         return summary
 
-    def write_histogram() -> None:
-        write_short_table(latency.histogram(metrics), "latency_histogram")
-
     write_values = partial(write_csv, latency.end_to_end_series(metrics), f"{output}/latency_end_to_end")
-    return concurrently(source.spark, write_summary, write_histogram, write_values)[0]
+    return concurrently(source.spark, write_summary_and_histogram, write_values)[0]
 
 
 def quality_report(source: Source, period: Period = ALL_TIME, device: str | None = None) -> DataFrame:
     """How often each kind of event occurred, how many readings were stored and what share of packets was lost."""
-    log, noticed, refused = (source.read(spec, period, device) for spec in (READINGS, QUALITY_EVENTS, REJECTIONS))
-    return quality.fleet_summary(newest_writes(log), quality.all_events(noticed, refused))
+    noticed, refused = (source.read(spec, period, device) for spec in (QUALITY_EVENTS, REJECTIONS))
+    return quality.fleet_summary(source.stored_readings(period, device), quality.all_events(noticed, refused))

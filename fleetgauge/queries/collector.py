@@ -1,25 +1,29 @@
 """The collector as a whole, as a backfill and as a stream."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import total
 from fleetgauge.operators import collection
-from fleetgauge.operators.tracking import busiest_senders
+from fleetgauge.periods import to_micros
 from fleetgauge.plans.collector import CollectorOutput, backfill
 from fleetgauge.plans.maintenance import load_readings
 from fleetgauge.queries.recording import Recording, new_progress, new_store
-from fleetgauge.runtime import concurrently, work_folder
-from fleetgauge.schemas import LATENCY_METRICS, MESSAGES, RAW_TABLES, READINGS
+from fleetgauge.runtime import work_folder
+from fleetgauge.schemas import ARRIVAL_ORDER, LATENCY_METRICS, MESSAGES, RAW_TABLES, READINGS
+from fleetgauge.sensors import SENSORS
 from fleetgauge.sinks.store import Store
 from fleetgauge.sources.replay import Replay, play
 from fleetgauge.streaming.collector import (
     SEQUENCE_VERDICTS,
     RunningTotals,
+    hand_over,
     log_totals,
     start_collector,
     start_counters,
@@ -27,6 +31,8 @@ from fleetgauge.streaming.collector import (
     start_write_latencies,
 )
 
+_HANDOVER = datetime(2025, 3, 11, 10, 21, tzinfo=UTC)
+
 
 def collector_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after collecting the captured messages into an empty store."""
@@ -42,18 +48,29 @@ def collector_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collector_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per table and device after the live collector was stopped part-way and resumed."""
-    replay, busy = _live_input(spark, data_dir)
+    replay = Recording(spark, data_dir).message_replay()
     output, progress = _new_output(spark), new_progress(spark)
-    play(start_collector(replay.stream, output, progress, busy_devices=busy), replay, batches=1)
-    play(start_collector(replay.stream, output, progress, busy_devices=busy), replay)
-    tables = (output.store.read(spec).selectExpr(f"'{spec.name}' AS table_name", "*") for spec in RAW_TABLES)
+    play(start_collector(replay.stream, output, progress), replay, batches=1)
+    play(start_collector(replay.stream, output, progress), replay)
     return (
-        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+        _all_stored_rows(output.store)
         .groupBy("table_name", "device_id")
         .agg(*exprs("count(*) AS n_rows", f"{total('lost')} AS lost", "sum(net_ms) AS net_ms_sum"))
     )
 
 
+def collector_handover(spark: SparkSession, data_dir: str, handover: datetime = _HANDOVER) -> DataFrame:
+    """Every stored row after the messages before the handover were backfilled and the others collected live."""
+    recording, output = Recording(spark, data_dir), _new_output(spark)
+    is_backlog = F.col("recv_ms") < to_micros(handover) // 1000
+    replay = Replay(recording.read(MESSAGES).where(~is_backlog), MESSAGES, ARRIVAL_ORDER)
+    play(hand_over(recording.messages().where(is_backlog), replay.stream, output, new_progress(spark)), replay)
+    identity = ("table_name", "coalesce(write_id, msg_id) AS msg_id", "coalesce(ts_source, kind) AS series_tag")
+    return _all_stored_rows(output.store).selectExpr(
+        *identity, "device_id", "event_time", "seq", "lost", *SENSORS, "rtt_ms", "net_ms", "e2e_ms"
+    )
+
+
 def collector_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the collector writes to its point log without a store, per measurement, device and series."""
     output = _new_output(spark, dry_run=True)
@@ -108,7 +125,7 @@ def stream_latency_decomposition(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def stream_measured_latency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stored reading's latency with the checking and writing times that the live collector measures itself."""
+    """Each stored reading's latency as the live collector measures it: waiting and checking, then writing."""
     return _write_latencies(_run_live(spark, data_dir, measure=True))
 
 
@@ -116,27 +133,26 @@ def _new_output(spark: SparkSession, dry_run: bool = False) -> CollectorOutput:
     return CollectorOutput(spark, work_folder(spark, "collector"), dry_run)
 
 
-def _live_input(spark: SparkSession, data_dir: str) -> tuple[Replay, list[str]]:
-    """The captured messages as a stream, and the devices that dominate them."""
-    recording = Recording(spark, data_dir)
-    return tuple(concurrently(spark, recording.message_replay, partial(busiest_senders, recording.read(MESSAGES))))
-
-
 def _run_part(spark: SparkSession, data_dir: str, start: Callable[..., StreamingQuery]) -> Store:
-    replay, busy = _live_input(spark, data_dir)
-    store = new_store(spark)
-    play(start(replay.stream, store, new_progress(spark), busy), replay)
+    replay, store = Recording(spark, data_dir).message_replay(), new_store(spark)
+    play(start(replay.stream, store, new_progress(spark)), replay)
     return store
 
 
 def _run_live(spark: SparkSession, data_dir: str, measure: bool = False) -> Store:
-    replay, busy = _live_input(spark, data_dir)
-    output = _new_output(spark)
-    play(start_collector(replay.stream, output, new_progress(spark), measure=measure, busy_devices=busy), replay)
+    """A replayed message arrives when its batch is handed over, not at its recorded time."""
+    replay, output = Recording(spark, data_dir).message_replay(), _new_output(spark)
+    timing = {"measure": measure, "arrival_ms": lambda: F.lit(replay.delivered_ms)}
+    play(start_collector(replay.stream, output, new_progress(spark), **timing), replay)
     log_totals(RunningTotals(output.store).read().first().asDict())
     return output.store
 
 
+def _all_stored_rows(store: Store) -> DataFrame:
+    tables = (store.read(spec).selectExpr(f"'{spec.name}' AS table_name", "*") for spec in RAW_TABLES)
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+
+
 def _collected_readings(store: Store) -> DataFrame:
     return store.read(READINGS).withColumnRenamed("write_id", "msg_id")
 

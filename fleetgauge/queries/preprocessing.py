@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetgauge.operators.outliers import NAMED_RULES
 from fleetgauge.operators.preparation import PreparationSettings, prepare
 from fleetgauge.operators.readings import latest_time
+from fleetgauge.plans.dashboard import Dashboard
 from fleetgauge.plans.preprocess import collect_and_prepare, preprocess, refresh_recent, write_reports
 from fleetgauge.queries.recording import Recording, new_exports, new_progress, new_store
 from fleetgauge.schemas import CSV_FILES, POINT_LOG_LINES, PREPARED_WINDOWS, READINGS, WINDOW_LEVELS
@@ -24,6 +25,13 @@ def preprocess_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(PREPARED_WINDOWS)
 
 
+def processed_series(spark: SparkSession, data_dir: str, lookback: str = "30m") -> DataFrame:
+    """The recent prepared values with their rolling mean, change and min-max value, read from the processed table."""
+    recording, store = Recording(spark, data_dir), new_store(spark)
+    preprocess(recording, store=store)
+    return Dashboard(store, recording.last(lookback)).processed_series()
+
+
 def preprocess_hampel_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The processed table after preparing with one-minute windows and the Hampel filter."""
     store, settings = new_store(spark), PreparationSettings(rule="1min", outliers=NAMED_RULES["hampel"])

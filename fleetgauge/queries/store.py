@@ -1,16 +1,34 @@
-"""Loading, expiring, exporting and reading stored data."""
+"""Loading, compacting, expiring, exporting and reading stored data."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetgauge.operators.capacity import log_usage
+from fleetgauge.functions import exprs
+from fleetgauge.functions.temporal import utc_date
+from fleetgauge.operators.capacity import log_usage, rows_per_day
 from fleetgauge.operators.readings import latest_time
-from fleetgauge.periods import Period
+from fleetgauge.operators.series import cells_in_use
+from fleetgauge.periods import Period, parse_lookback
 from fleetgauge.plans import maintenance
 from fleetgauge.queries.recording import Recording, new_exports, new_store
-from fleetgauge.schemas import BUFFER_LINES, BUFFERED_POINTS, CSV_FILES, POINT_LOG_LINES, READINGS, WINDOW_LEVELS
+from fleetgauge.runtime import broadcast_if_small, checkpoint, concurrently
+from fleetgauge.schemas import (
+    BUFFER_LINES,
+    BUFFERED_POINTS,
+    CSV_FILES,
+    POINT_FIELDS,
+    POINT_LOG_LINES,
+    POINT_TAGS,
+    RAW_TABLES,
+    READINGS,
+    STORE_TABLES,
+    WINDOW_LEVELS,
+    TableSpec,
+)
 from fleetgauge.sinks.exports import CsvExport, write_csv_per_device
+from fleetgauge.sinks.store import Store
 from fleetgauge.sources.csv_files import CsvFiles
 from fleetgauge.sources.point_log import PointLog
 
@@ -28,15 +46,14 @@ def buffer_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field of the points that were buffered during a store outage, after replaying them."""
     store = new_store(spark)
     maintenance.replay_buffer(Recording(spark, data_dir).read(BUFFER_LINES), store)
-    return store.read(BUFFERED_POINTS).selectExpr(*BUFFERED_POINTS.key, "inline(fields)")
+    return store.read(BUFFERED_POINTS).selectExpr(*BUFFERED_POINTS.key, "inline(fields)").drop("integer")
 
 
 def buffer_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readings table after the readings that were buffered during an outage have been put back into it."""
     recording, store = Recording(spark, data_dir), new_store(spark)
     maintenance.load_readings(recording.read(READINGS), store)
-    maintenance.replay_buffer(recording.read(BUFFER_LINES), store)
-    maintenance.restore_buffered_points(store)
+    maintenance.restore_buffered_points(maintenance.replay_buffer(recording.read(BUFFER_LINES), store), store)
     return store.read(READINGS).drop("write_id")
 
 
@@ -44,14 +61,55 @@ def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows kept and expired per table and day when retention is applied to a copy of the tables."""
     recording, store = Recording(spark, data_dir), new_store(spark)
     maintenance.import_tables(recording, store)
-    return maintenance.expire(store, latest_time(recording.read(READINGS)))
+    removed = maintenance.expire(store, latest_time(recording.read(READINGS)))
+    kept = reduce(DataFrame.union, (rows_per_day(store.read(spec), spec) for spec in STORE_TABLES))
+    return kept.join(removed, ["table_name", "day_start"], "full").selectExpr(
+        "table_name", "day_start", "coalesce(n, 0) AS rows_kept", "coalesce(rows_removed, 0) AS rows_expired"
+    )
 
 
 def store_range_delete(spark: SparkSession, data_dir: str, period: Period = _RANGE_TO_DELETE) -> DataFrame:
     """What goes and what is left when a time range is deleted from a copy of the tables."""
     store = new_store(spark)
     maintenance.import_tables(Recording(spark, data_dir), store)
-    return maintenance.delete_range(store, period)
+    removed = maintenance.delete_range(store, period).groupBy("table_name").agg(*exprs("sum(rows_removed) AS gone"))
+    remains = (
+        store.read(spec).selectExpr(
+            f"'{spec.name}' AS table_name",
+            "count(*) AS rows_left",
+            "count(DISTINCT device_id) AS devices_left",
+            f"min({spec.time}) AS first_time",
+            f"max({spec.time}) AS last_time",
+        )
+        for spec in STORE_TABLES
+    )
+    tables = reduce(DataFrame.union, remains).join(removed, "table_name", "left")
+    return tables.selectExpr("table_name", "coalesce(gone, 0) AS rows_deleted", "* EXCEPT (table_name, gone)")
+
+
+def store_compaction(spark: SparkSession, data_dir: str, loads: int = 10) -> DataFrame:
+    """All rows of a copy that was written in many loads and compacted, with their day's files before and after."""
+    recording, store = Recording(spark, data_dir), new_store(spark)
+    specs = (*RAW_TABLES, WINDOW_LEVELS)
+
+    def load_piecemeal(spec: TableSpec) -> DataFrame:
+        in_order = recording.read(spec).repartitionByRange(spec.time).sortWithinPartitions(spec.time)
+        dealt = checkpoint(in_order.selectExpr("*", f"monotonically_increasing_id() % {loads:d} AS load"))
+        for load in range(loads):
+            store.table(spec).append(dealt.where(f"load = {load}"), f"copy.{load:09d}")
+        return checkpoint(_files_per_day(store, spec, "files_before"))
+
+    def read_back(spec: TableSpec, before: DataFrame) -> DataFrame:
+        days = before.join(_files_per_day(store, spec, "files_after"), "day")
+        rows = store.read(spec).selectExpr(f"'{spec.name}' AS table_name", "*", f"{utc_date(spec.time)} AS day")
+        return rows.join(broadcast_if_small(days, before.count()), "day")
+
+    before = concurrently(spark, *(partial(load_piecemeal, spec) for spec in specs))
+    maintenance.compact(store)
+    identity = ("table_name", "write_id", *POINT_TAGS, "event_time", *WINDOW_LEVELS.key[1:])
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), map(read_back, specs, before)).select(
+        *identity, *POINT_FIELDS, "n_samples", "n_outliers", "files_before", "files_after"
+    )
 
 
 def processed_csv_export(spark: SparkSession, data_dir: str, lookback: str = "24h") -> DataFrame:
@@ -74,3 +132,17 @@ def read_point_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_point_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Points, bytes and the fields in use per measurement and device of the point log."""
     return log_usage(PointLog(Recording(spark, data_dir).read(POINT_LOG_LINES)).outlines())
+
+
+def point_log_selection(spark: SparkSession, data_dir: str, lookback: str = "30m") -> DataFrame:
+    """The cells of the point log's recent lines, without the columns that are empty for a measurement and device."""
+    points = checkpoint(PointLog(Recording(spark, data_dir).read(POINT_LOG_LINES)).points())
+    as_of = points.selectExpr("coalesce(unix_micros(max(event_time)), 0)").first()[0]
+    recent = points.where(f"unix_micros(event_time) >= {as_of - parse_lookback(lookback) // timedelta.resolution}")
+    cells = cells_in_use(recent, ["measurement", "device_id"], keep=["event_time", "line_no"])
+    return cells.selectExpr("line_no", "column_name", "* EXCEPT (line_no, column_name)")
+
+
+def _files_per_day(store: Store, spec: TableSpec, name: str) -> DataFrame:
+    files = store.read(spec).selectExpr(f"{utc_date(spec.time)} AS day", "_metadata.file_path")
+    return files.groupBy("day").agg(*exprs(f"count(DISTINCT file_path) AS {name}"))

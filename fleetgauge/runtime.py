@@ -1,7 +1,9 @@
 """The Spark session, the shared working folder and the ways jobs reuse intermediate results."""
 
 import tempfile
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -15,16 +17,13 @@ _SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One micro-batch of a live job generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Stream state never expires, so it belongs on the executors' disks and not on their heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark's default encoding of timestamps has no statistics, so readers could not skip row groups by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 _MAX_BROADCAST_ROWS = 500_000
 
+# How many open blocks rely on each default that was lent to a session.
+_lent_defaults: Counter[tuple[str, str]] = Counter()
+_lending = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session suited to the jobs. Without ``master`` it takes the one given to ``spark-submit``."""
@@ -33,20 +32,40 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def tuned(spark: SparkSession) -> SparkSession:
-    """Size tasks for these jobs, where the session has no setting of its own. No result depends on this.
+    """Size a local session's tasks for these jobs, where it has no setting of its own. No result depends on this.
 
     Rows here are small but costly to window or to write per device, so even a small shuffle deserves all cores.
-    On one machine, Spark's defaults of 200 state stores per stream and a task per listed folder only add overhead.
+    Spark's defaults of 200 state stores per stream and a task per listed folder only add overhead on one machine.
+    A session on a cluster is left as it is.
     """
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}
     if _is_local(spark):
         task_counts = ("spark.sql.shuffle.partitions", "spark.sql.sources.parallelPartitionDiscovery.parallelism")
-        settings |= dict.fromkeys(task_counts, str(spark.sparkContext.defaultParallelism))
-    for name, value in settings.items():
-        spark.conf.set(name, spark.conf.get(name, value))
+        settings = dict.fromkeys(task_counts, str(spark.sparkContext.defaultParallelism))
+        for name, value in (settings | {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k"}).items():
+            spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
+@contextmanager
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Give the session the settings that it lacks, until the last ``with`` block that needs them has ended."""
+    session = spark._jsparkSession.sessionUUID()
+    with _lending:
+        lent = [name for name in settings if _lent_defaults[session, name] or spark.conf.get(name, None) is None]
+        for name in lent:
+            _lent_defaults[session, name] += 1
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _lending:
+            for name in lent:
+                _lent_defaults[session, name] -= 1
+                if not _lent_defaults[session, name]:
+                    del _lent_defaults[session, name]
+                    spark.conf.unset(name)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 

@@ -10,17 +10,25 @@ UNKNOWN_DEVICE = "unknown"
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, column types, the columns that identify a row and the column that dates it."""
+    """A table's name, column types, the columns that identify a row and the column that dates it.
+
+    In the store, a table that is read ``by_device`` keeps each device's rows of an hour in one bucket.
+    """
 
     name: str
     types: Mapping[str, str]
     key: tuple[str, ...] = ()
     time: str | None = None
+    by_device: bool = False
 
     @property
     def columns(self) -> list[str]:
         return list(self.types)
 
+    @property
+    def bucket_columns(self) -> tuple[str, ...]:
+        return ("device_id",) if self.by_device else self.key
+
     @property
     def ddl(self) -> str:
         return ddl_of(self.types)
@@ -79,6 +87,7 @@ WINDOW_LEVELS = TableSpec(
     | typed("bigint", "n_samples", "n_outliers"),
     key=(*WINDOW_SERIES, "window_start"),
     time="window_start",
+    by_device=True,
 )
 IMPUTED_FLAGS = tuple(f"{sensor}_imputed" for sensor in SENSORS)
 FEATURES = (*(f"{sensor}_{name}" for sensor in SENSORS for name in ("rollmean", "rollstd", "delta")), "dew_point")
@@ -116,12 +125,27 @@ BUFFERED_POINTS = TableSpec(
     typed("string", "measurement", *POINT_TAGS)
     | {
         "event_time": "timestamp",
-        "fields": "array<struct<field_name: string, number_value: double, text_value: string>>",
+        "fields": "array<struct<field_name: string, number_value: double, text_value: string, integer: bigint>>",
     },
     key=("measurement", *POINT_TAGS, "event_time"),
     time="event_time",
 )
 
+# Buffered records whose time no timestamp can hold, set aside as they came.
+UNDATED_RECORDS = TableSpec("undated_records", {"undated_record": "string"}, key=("undated_record",))
+
+# The readings that the live preparation and the live window means have seen, repeats included.
+ARRIVED_READINGS = replace(READINGS, name="arrived_readings", key=(), by_device=True)
+AVERAGED_READINGS = replace(
+    ARRIVED_READINGS,
+    name="averaged_readings",
+    types={name: READINGS.types[name] for name in ("write_id", "device_id", "event_time", *SENSORS)},
+)
+# Tables that hold raw rows once more, and so are expired and deleted along with the raw tables.
+RAW_COPIES = (BUFFERED_POINTS, ARRIVED_READINGS, AVERAGED_READINGS)
+
+DEVICE_MEMORIES = TableSpec("device_memories", {"device_id": "string", "memory": "binary"}, key=("device_id",))
+
 DEAD_LETTERS = TableSpec(
     "dead_letters",
     typed("bigint", "msg_id", "recv_ms") | typed("string", "topic", "device_id", "reason", "payload_text"),

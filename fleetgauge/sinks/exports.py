@@ -1,30 +1,44 @@
-"""CSV and JSON files for people and for other tools. Times are UTC; nulls are empty cells or absent keys."""
+"""CSV and JSON files for people and for other tools. Times are UTC; nulls are empty cells or absent keys.
+
+An export per device lies in ``<path>/current/device=<name>``. A run for the whole fleet is written into a new folder
+and published by renaming that folder, so readers never see half of it and the cost of publishing does not grow with
+the fleet. The export that it succeeds is kept under ``<path>/_earlier``, which Spark's readers skip.
+"""
+
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
-from fleetgauge.periods import Period
+from fleetgauge import folders
+from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.runtime import no_rows
-from fleetgauge.schemas import DEAD_LETTERS, WINDOW_LEVELS, TableSpec
+from fleetgauge.schemas import ARRIVAL_ORDER, DEAD_LETTERS, WINDOW_LEVELS, TableSpec
 from fleetgauge.sources.tables import Source
 
+CURRENT = "current"
+
 _TIMES = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 _CSV = _TIMES | {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-# On a local disk Hadoop adds a checksum file to each file, which is slow and makes an edited export unreadable.
-_NO_LOCAL_CHECKSUMS = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": True}
+# Each task moves its own files into place, which is safe in a folder that nobody reads yet.
+_TASKS_COMMIT = {"mapreduce.fileoutputcommitter.algorithm.version": 2}
+# A plain id names its folder. Any other is shortened and gets a digest, so that it fits and ignoring case is safe.
+_DEVICE_FOLDER = r"""if(device_id RLIKE r'\A[a-z0-9_-]{1,32}\z', device_id,
+    concat(regexp_replace(left(device_id, 32), '[^A-Za-z0-9_-]', '_'), '.', left(sha2(device_id, 256), 24)))"""
 
 
-def write_csv_per_device(rows: DataFrame, path: str, time: str) -> None:
-    """Write each device's rows in time order under ``device=<id>``, replacing that device's earlier export.
+def write_csv_per_device(rows: DataFrame, path: str, time: str, whole_fleet: bool = True) -> None:
+    """Export each device's rows in time order. Unless they are the ``whole_fleet``, other devices' files stay.
 
     A ``write_id`` is not exported, but orders rows of equal time, so that the first write stays the first line.
     """
     order = [name for name in (time, "write_id") if name in rows.columns]
-    _replacing(_by_device(rows, *order).drop("write_id"), "device").options(**_CSV, **_NO_LOCAL_CHECKSUMS).csv(path)
+    _publish(_by_device(rows, *order).drop("write_id"), path, whole_fleet, "csv", _CSV)
 
 
-def write_json_per_device(rows: DataFrame, path: str) -> None:
-    """Write each device's rows as JSON under ``device=<id>``, replacing that device's earlier file."""
-    _replacing(_by_device(rows), "device").options(ignoreNullFields=False, **_TIMES, **_NO_LOCAL_CHECKSUMS).json(path)
+def write_json_per_device(rows: DataFrame, path: str, whole_fleet: bool = True) -> None:
+    """Export each device's rows as JSON. Unless they are the ``whole_fleet``, other devices' files stay."""
+    _publish(_by_device(rows), path, whole_fleet, "json", _TIMES | {"ignoreNullFields": False})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -32,8 +46,15 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_CSV).csv(path)
 
 
-def write_dead_letters(letters: DataFrame, path: str, load: str) -> None:
-    """Add refused messages to a JSON Lines folder. Writing the same ``load`` again replaces it."""
+def write_dead_letters(letters: DataFrame, path: str, load: str, may_overlap: bool = False) -> None:
+    """Add refused messages to a JSON Lines folder. Writing the same ``load`` again replaces it.
+
+    If they ``may_overlap`` those of other loads, the messages that are there already are left out.
+    """
+    if may_overlap and folders.matching(letters.sparkSession, path, "load_id=*"):
+        written = letters.sparkSession.read.schema(f"{DEAD_LETTERS.ddl}, load_id string").json(path)
+        others = written.where(F.col("load_id") != load)
+        letters = letters.join(others, list(ARRIVAL_ORDER), "left_anti").select(DEAD_LETTERS.columns)
     as_load(letters, load).json(path)
 
 
@@ -43,7 +64,7 @@ def read_dead_letters(spark: SparkSession, path: str) -> DataFrame:
 
 def as_load(rows: DataFrame, load: str) -> DataFrameWriter:
     """A writer that puts the rows into a subfolder of their own, so that a retry cannot double them."""
-    return _replacing(rows.selectExpr("*", f"'{load}' AS load_id"), "load_id")
+    return _replacing(rows.selectExpr("*", f"'{load}' AS load_id").write.partitionBy("load_id"))
 
 
 class CsvExport(Source):
@@ -53,19 +74,43 @@ class CsvExport(Source):
         super().__init__(spark)
         self.path = path
 
+    def read(self, spec: TableSpec, period: Period = ALL_TIME, device: str | None = None) -> DataFrame:
+        """Reading one device opens only its folder."""
+        if device is None:
+            return self._rows(spec, period)
+        name = self.spark.sql(f"SELECT {_DEVICE_FOLDER} FROM VALUES (?) AS given(device_id)", [device]).first()[0]
+        folder = f"{self.path}/{CURRENT}/device={name}"
+        return self._load(folder, spec, period) if folders.exists(self.spark, folder) else no_rows(self.spark, spec.types)
+
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame:
+        return self._load(f"{self.path}/{CURRENT}", spec, period)
+
+    def _load(self, folder: str, spec: TableSpec, period: Period) -> DataFrame:
+        """An id may hold a line break, so a file is read by one task. No file is larger than one task wrote."""
         if spec.name != WINDOW_LEVELS.name:
             return no_rows(self.spark, spec.types)
         reader = self.spark.read.schema(spec.ddl).options(multiLine=True, recursiveFileLookup=True, **_CSV)
         # CSV cannot tell an empty text from null, and key columns are never null.
-        return reader.csv(self.path).fillna("", list(spec.key)).where(period.covers(spec.time))
+        return reader.csv(folder).fillna("", list(spec.key)).where(period.covers(spec.time))
 
 
 def _by_device(rows: DataFrame, *order: str) -> DataFrame:
     """An ordinary device gets one file. Rebalancing splits a busy one over several tasks and files."""
-    foldered = rows.selectExpr("*", "url_encode(device_id) AS device")
+    foldered = rows.selectExpr("*", f"{_DEVICE_FOLDER} AS device")
     return foldered.hint("rebalance", "device").sortWithinPartitions("device", *order)
 
 
-def _replacing(rows: DataFrame, partition: str) -> DataFrameWriter:
-    return rows.write.partitionBy(partition).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+def _publish(rows: DataFrame, path: str, whole_fleet: bool, file_format: str, options: dict) -> None:
+    spark, current, run = rows.sparkSession, f"{path}/{CURRENT}", uuid.uuid4().hex
+    writer = rows.write.format(file_format).partitionBy("device").options(**options, **folders.NO_LOCAL_CHECKSUMS)
+    if not whole_fleet:
+        _replacing(writer).save(current)
+        return
+    writer.options(**_TASKS_COMMIT).save(f"{path}/_new/{run}")
+    if folders.exists(spark, current):
+        folders.move(spark, current, f"{path}/_earlier/{run}")
+    folders.move(spark, f"{path}/_new/{run}", current)
+
+
+def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
+    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")

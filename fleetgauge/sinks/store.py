@@ -1,167 +1,252 @@
-"""The store: a folder of partitioned Parquet tables with idempotent appends, upserts and deletes.
+"""The store: a folder of partitioned Parquet tables with idempotent appends, upserts, deletes and compaction.
 
-A table is partitioned by UTC day and by the load that first wrote a row. Every change is one dynamic partition
-overwrite: Spark writes the new partitions aside and swaps them in when all tasks have succeeded, so a job that
-fails on the way changes nothing. A table must have one writer at a time.
+New rows are added to their partitions as new files. Stored rows change only by Spark's dynamic partition overwrite,
+which writes the new partitions aside and swaps them in when all tasks have succeeded. Every change can be run again
+after a failure. A table must have one writer at a time.
+
+Only names of partitions reach the submitting process, and ``fleetgauge.sinks.layout`` fixes how many a day has.
 """
 
-import uuid
-from collections.abc import Sequence
+import re
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge import folders
 from fleetgauge.functions import exprs
-from fleetgauge.functions.temporal import utc_date
-from fleetgauge.periods import ALL_TIME, Period, from_micros
+from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.runtime import cached, no_rows
 from fleetgauge.schemas import TableSpec, ddl_of
+from fleetgauge.sinks import partition_writes
+from fleetgauge.sinks.layout import DAY, PART, Layout, day_of, slot_and_bucket
 from fleetgauge.sources.tables import Source
 
-_DAY, _LOAD = "utc_day", "load_id"
-
-# Of the rows that compete for a key in an upsert, the highest of these ranks decides.
-_STORED, _REMOVED, _WRITTEN = range(3)
+_LOAD = "load_id"
+# Notes beside the data: the table's layout, the latest load of each writer, and that a partition was emptied.
+_LAYOUT, _LOADS, _EMPTIED = "_layout.json", "_loads", "_EMPTIED"
+# All files of one Spark write carry the same UUID in their names.
+_WRITE_ID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
 
 
 class Table:
-    """One table of the store. A table without a time column is partitioned by load alone."""
+    """One table of the store."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec) -> None:
         self.spark, self.path, self.spec = spark, path, spec
-        self._partitioning = {_DAY: "date", _LOAD: "string"} if spec.time else {_LOAD: "string"}
+        self._partitioning = {DAY: "date", PART: "string"} if spec.time else {PART: "string"}
         levels = ", ".join(f"concat('{name}=', {name})" for name in self._partitioning)
-        self._partition_folder = f"concat_ws('/', {levels}) AS folder"
+        self._folder = f"concat_ws('/', {levels})"
+        self._saved_layout: Layout | None = None
 
     def read(self, period: Period = ALL_TIME) -> DataFrame:
-        """The rows within ``period``; other days are not even listed. A table that was never written is empty."""
-        return self._scan(period).drop(*self._partitioning)
+        """The rows within ``period``; other days are not even listed. A table that was never written is empty.
+
+        Raises ``IncompleteTableError`` rather than return a table that lacks a partition.
+        """
+        partition_writes.check_complete(self.spark, self.path)
+        if period == ALL_TIME:
+            rows = self._open([""] if folders.exists(self.spark, self.path) else [])
+        else:
+            first, last = self._layout.edge_slots(period)
+            in_slots = f"{self._folder} >= '{first}' AND {self._folder} < '{last}~'"
+            rows = self._open(self._days(first, last)).where(in_slots).where(period.covers(self.spec.time))
+        return rows.drop(_LOAD, *self._partitioning)
+
+    def read_spans(self, spans: DataFrame) -> DataFrame:
+        """At least the rows from ``first`` through ``last`` (null: without end) of each row of ``spans``.
+
+        ``spans`` also has the table's bucket columns. Only the partitions that one of them reaches are opened.
+        """
+        partition_writes.check_complete(self.spark, self.path)
+        layout, reached = self._layout, defaultdict(list)
+        ends = layout.slot("first"), f"if(last IS NULL, '~', {layout.slot('last')})"
+        groups = spans.groupBy(*exprs(layout.bucket(self.spec), *ends)).agg(*exprs("unix_micros(min(first))")).collect()
+        for bucket, first, last, _ in groups:
+            reached[bucket].append((first, last))
+        _, firsts, lasts, starts = zip(*groups, strict=True) if groups else ((), ("~",), ("",), (0,))
+
+        def is_reached(folder: str) -> bool:
+            slot, bucket = slot_and_bucket(folder)
+            return any(first <= slot <= last for first, last in reached[bucket])
+
+        rows = self._open(list(filter(is_reached, self._partitions(min(firsts), max(lasts)))))
+        return rows.where(f"{self.spec.time} >= timestamp_micros({min(starts)})").drop(_LOAD, *self._partitioning)
+
+    def has_unique_keys(self) -> bool:
+        """Whether rows have only ever been upserted."""
+        return not folders.exists(self.spark, f"{self.path}/{_LOADS}")
 
     def append(self, rows: DataFrame, load: str | None = None) -> None:
-        """Add rows without looking at their keys. Appending them again under the same ``load`` doubles nothing."""
-        self._overwrite(self._dated(rows, self.spec.columns).selectExpr("*", f"'{load or _new_load()}' AS {_LOAD}"))
+        """Add rows without looking at their keys. Appending them again under the same ``load`` doubles nothing.
+
+        A writer of many loads names them ``<writer>.<number>``, in ascending order, and needs only one note.
+        """
+        self._prepare_to_write()
+        note = f"{self.path}/{_LOADS}/{(load or 'unnamed').partition('.')[0]}"
+        latest = folders.read_note(self.spark, note)
+        placed = self._placed(rows, self.spec.columns).withColumn(_LOAD, F.lit(load).cast("string"))
+        if load is None or latest is None or "" < latest < load:
+            folders.write_note(self.spark, note, load or "")
+            self._add(placed)
+        else:
+            with cached(placed.selectExpr("*", "true AS _written")) as changes:
+                self._replace(changes, changes.select(_LOAD).distinct())
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> None:
         """Write ``rows``, whose keys must be unique, each replacing the stored row of its key whole.
 
-        Keys in ``remove`` that are not among ``rows`` are deleted. Only partitions that hold an affected key are
-        rewritten, and new keys form a new load, so the cost follows the change and not the size of the day.
+        Keys in ``remove`` that are not among ``rows`` are deleted. Only the partitions that the changes fall in are
+        searched, by their key columns, and only those that hold an affected key are rewritten.
         """
-        if not folders.exists(self.spark, self.path):
-            self.append(rows)
+        is_new = not folders.exists(self.spark, self.path)
+        self._prepare_to_write()
+        placed = self._placed(rows, self.spec.columns)
+        if is_new:
+            self._add(placed)
             return
-        self._complete_interrupted_swap()
-        changes = self._dated(rows, self.spec.columns).selectExpr("*", f"{_WRITTEN} AS _rank")
+        changes = placed.selectExpr("*", "true AS _written")
         if remove is not None:
-            removals = self._dated(remove, self.spec.key).selectExpr("*", f"{_REMOVED} AS _rank")
+            removals = self._placed(remove, self.spec.key).selectExpr("*", "false AS _written")
             changes = changes.unionByName(removals, allowMissingColumns=True)
         with cached(changes):
-            affected = self._partitions_with_keys(changes)
-            if not affected:
-                self.append(changes.where(f"_rank = {_WRITTEN}"))
-                return
-            merged = self._merge(self._open(affected), changes)
-            if remove is not None:
-                emptied = self._placeholders(affected).subtract(merged.select(*self._partitioning).distinct())
-                merged = merged.unionByName(emptied, allowMissingColumns=True)
-            self._overwrite(merged)
-
-    def delete(self, period: Period) -> None:
-        """Delete the rows within ``period``. Only partitions that it cuts through have rows to write back."""
-        self._complete_interrupted_swap()
+            self._replace(changes, changes.select(*self.spec.key))
+
+    def delete(self, period: Period) -> Counter[date]:
+        """Delete the rows within ``period``, and return how many went per UTC day.
+
+        Partitions between the period's first and last slots are emptied by name and counted from their files'
+        footers. Those emptied before are not opened again.
+        """
+        partition_writes.complete_swap(self.spark, self.path)
+        first, last = self._layout.edge_slots(period)
+        names = self._file_names(self._days(first, last))
+        held = {
+            folder
+            for folder, files in names.items()
+            if first <= slot_and_bucket(folder)[0] <= last and len(_writes(files)) > (_EMPTIED in files)
+        }
+        inner = {folder for folder in held if first < slot_and_bucket(folder)[0] < last}
         inside = period.covers(self.spec.time)
-        affected = (
-            self._open(self._days(period))
-            .groupBy(*exprs(self._partition_folder))
-            .agg(*exprs(f"bool_or({inside}) AS loses_rows", f"bool_and({inside}) AS loses_all"))
-            .where("loses_rows")
-            .collect()
-        )
-        if affected:
-            survivors = self._open([row.folder for row in affected if not row.loses_all]).where(f"NOT {inside}")
-            emptied = self._placeholders([row.folder for row in affected if row.loses_all])
-            self._overwrite(survivors.unionByName(emptied, allowMissingColumns=True))
+        whole = self._open(inner, placeholders=True).selectExpr(f"{self._folder} AS folder", "true AS goes")
+        edges = self._open(held - inner).selectExpr(f"{self._folder} AS folder", f"{inside} AS goes")
+        tallies = whole.union(edges).groupBy("folder").agg(*exprs("count_if(goes) AS gone", "every(goes) AS emptied"))
+        affected = tallies.where("gone > 0").collect() if held else []
 
-    def _scan(self, period: Period) -> DataFrame:
-        if period == ALL_TIME:
-            return self._open([""] if folders.exists(self.spark, self.path) else [])
-        return self._open(self._days(period)).where(period.covers(self.spec.time))
+        cut = {row.folder for row in affected if not row.emptied}
+        self._overwrite(self._open(cut).where(f"NOT {inside}"), cut, {row.folder for row in affected if row.emptied})
+        removed: Counter[date] = Counter()
+        for folder, gone, _ in affected:
+            had_placeholder = folder in inner and _EMPTIED in names[folder]
+            removed[date.fromisoformat(day_of(folder).removeprefix(f"{DAY}="))] += gone - had_placeholder
+        return removed
+
+    def compact(self, period: Period = ALL_TIME, min_writes: int = 2) -> int:
+        """Merge the files of each partition that ``min_writes`` writes have added to, on the days of ``period``.
+
+        A partition is replaced by the same rows, so stopping between any two changes nothing. Returns their number.
+        """
+        partition_writes.complete_swap(self.spark, self.path)
+        days = self._days(*self._layout.edge_slots(period)) if self.spec.time else [""]
+        crowded = [folder for folder, files in self._file_names(days).items() if len(_writes(files)) >= min_writes]
+        self._overwrite(self._open(crowded), crowded)
+        return len(crowded)
+
+    @property
+    def _layout(self) -> Layout:
+        if self._saved_layout is None and (text := folders.read_note(self.spark, f"{self.path}/{_LAYOUT}")):
+            self._saved_layout = Layout.parse(text)
+        return self._saved_layout or Layout.for_new_table(self.spark)
 
-    def _days(self, period: Period) -> list[str]:
-        days = folders.matching(self.spark, self.path, f"{_DAY}=*")
-        return [folder for folder in days if period.touches(date.fromisoformat(folder.removeprefix(f"{_DAY}=")))]
+    def _prepare_to_write(self) -> None:
+        layout = self._layout
+        if self._saved_layout is None:
+            folders.write_note(self.spark, f"{self.path}/{_LAYOUT}", str(layout))
+            self._saved_layout = layout
+        partition_writes.complete_swap(self.spark, self.path)
 
-    def _open(self, subfolders: Sequence[str]) -> DataFrame:
-        """The rows under the given folders of the table, with their partition columns and without placeholders."""
-        types = dict(self.spec.types) | self._partitioning
+    def _days(self, first_slot: str, last_slot: str) -> list[str]:
+        days = folders.matching(self.spark, self.path, f"{DAY}=*")
+        return [day for day in days if day_of(first_slot) <= day <= day_of(last_slot)]
+
+    def _partitions(self, first_slot: str, last_slot: str) -> list[str]:
+        """All partitions of the days from one slot to another."""
+        days = self._days(first_slot, last_slot)
+        return [folder for day in days for folder in folders.matching(self.spark, self.path, f"{day}/{PART}=*")]
+
+    def _file_names(self, days: Iterable[str]) -> dict[str, list[str]]:
+        names = defaultdict(list)
+        for day in days:
+            for file in folders.matching(self.spark, self.path, f"{day}/{PART}=*/*".lstrip("/")):
+                folder, _, name = file.rpartition("/")
+                names[folder].append(name)
+        return names
+
+    def _open(self, subfolders: Collection[str], placeholders: bool = False) -> DataFrame:
+        """The rows under the given folders of the table, with their load and partition columns."""
+        types = {**self.spec.types, _LOAD: "string", **self._partitioning}
         if not subfolders:
             return no_rows(self.spark, types)
         reader = self.spark.read.schema(ddl_of(types)).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in subfolders))
-        return rows.where(f"{self.spec.time} IS NOT NULL") if self.spec.time else rows
-
-    def _dated(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-        day = [f"{utc_date(self.spec.time)} AS {_DAY}"] if self.spec.time else []
-        return rows.selectExpr(*columns, *day)
-
-    def _partitions_with_keys(self, changes: DataFrame) -> list[str]:
-        """Reads only the key columns, and only within the time that the changes span."""
-        period = ALL_TIME
-        if time := self.spec.time:
-            first, last = changes.selectExpr(f"unix_micros(min({time}))", f"unix_micros(max({time}))").first()
-            if first is None:
-                return []
-            period = Period.through(from_micros(first), from_micros(last))
-        same_key = exprs(*(f"stored.{name} <=> changes.{name}" for name in self.spec.key))
-        holders = self._scan(period).alias("stored").join(changes.alias("changes"), same_key, "left_semi")
-        return [row.folder for row in holders.selectExpr(self._partition_folder).distinct().collect()]
-
-    def _merge(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """A replacement stays in the load of the row that it replaces, so no key is ever in two partitions."""
-        same_key = f"(PARTITION BY {', '.join(self.spec.key)})"
-        return (
-            stored.selectExpr("*", f"{_STORED} AS _rank")
-            .unionByName(changes, allowMissingColumns=True)
-            .selectExpr(
-                f"* EXCEPT ({_LOAD})",
-                f"coalesce(max({_LOAD}) OVER {same_key}, '{_new_load()}') AS {_LOAD}",
-                f"max(_rank) OVER {same_key} AS _top_rank",
-            )
-            .where(f"_rank = _top_rank AND _rank <> {_REMOVED}")
-            .drop("_rank", "_top_rank")
-        )
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in sorted(subfolders)))
+        return rows if placeholders else rows.where(f"NOT ({_LOAD} <=> '{_EMPTIED}')")
 
-    def _placeholders(self, partitions: Sequence[str]) -> DataFrame:
-        """One row per partition folder, null in every column of the table.
+    def _placed(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        return rows.selectExpr(*columns, *self._layout.columns(self.spec))
 
-        Spark only overwrites partitions that receive a row, so an emptied one gets this one, which reading skips.
-        """
-        listed = f"CAST(array({', '.join(map(repr, partitions))}) AS ARRAY<STRING>)"
-        values = (
-            f"CAST(str_to_map(folder, '/', '=').{name} AS {kind}) AS {name}"
-            for name, kind in self._partitioning.items()
-        )
-        return self.spark.sql(f"SELECT explode({listed}) AS folder").selectExpr(*values)
-
-    def _overwrite(self, rows: DataFrame) -> None:
-        """Rebalancing splits a large partition over many tasks; sorting lets readers skip by time within files."""
-        order = [*self._partitioning, *([self.spec.time] if self.spec.time else [])]
-        (
-            rows.hint("rebalance", *self._partitioning)
-            .sortWithinPartitions(*order)
-            .write.partitionBy(*self._partitioning)
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite")
+    def _replace(self, changes: DataFrame, matches: DataFrame) -> None:
+        """Where ``changes`` fall, drop the stored rows that equal a row of ``matches``, and add the ``_written``."""
+        receives = dict(changes.groupBy(*exprs(self._folder)).agg(F.bool_or("_written")).collect())
+        existing = {folder for folder in receives if folders.exists(self.spark, f"{self.path}/{folder}")}
+        same = exprs(*(f"stored.{name} <=> matches.{name}" for name in matches.columns))
+        marked = matches.selectExpr("*", "true AS _found").alias("matches")
+        searched = (
+            self._open(existing)
+            .alias("stored")
+            .join(marked, same, "left")
+            .groupBy(*exprs(self._folder))
+            .agg(*exprs("count(_found) AS found", "count(*) AS held"))
         )
+        affected = {row[0]: row for row in searched.where("found > 0").collect()} if existing else {}
+
+        written = changes.where("_written").drop("_written")
+        receiving = {folder for folder, is_written in receives.items() if is_written}
+        # New partitions go along with an overwrite, which often saves a second write.
+        rewritten = affected.keys() | (receiving - existing) if affected else set()
+        if affected:
+            survivors = self._open(affected).alias("stored").join(marked, same, "left_anti")
+            merged = survivors.unionByName(self._within(written, rewritten, receiving), allowMissingColumns=True)
+            emptied = {folder for folder, row in affected.items() if row.found == row.held} - receiving
+            self._overwrite(merged, affected.keys() - emptied, emptied)
+        if receiving - rewritten:
+            self._add(self._within(written, receiving - rewritten, receiving))
+
+    def _within(self, rows: DataFrame, wanted: set[str], occurring: set[str]) -> DataFrame:
+        if occurring <= wanted:
+            return rows
+        return rows.join(F.broadcast(self._partition_rows(wanted)), list(self._partitioning), "left_semi")
 
-    def _complete_interrupted_swap(self) -> None:
-        """A job that died while swapping may have taken a partition out. Its finished successor is still aside."""
-        for marker in folders.matching(self.spark, self.path, ".spark-staging-*/_SUCCESS"):
-            aside = f"{self.path}/{marker.removesuffix('/_SUCCESS')}"
-            for partition in folders.matching(self.spark, aside, "/".join(f"{name}=*" for name in self._partitioning)):
-                if not folders.exists(self.spark, f"{self.path}/{partition}"):
-                    folders.move(self.spark, f"{aside}/{partition}", f"{self.path}/{partition}")
+    def _partition_rows(self, partitions: Iterable[str]) -> DataFrame:
+        listed = self.spark.createDataFrame(pa.table({"folder": pa.array(sorted(partitions), pa.string())}))
+        levels = "str_to_map(folder, '/', '=')"
+        return listed.selectExpr(*(f"{kind}({levels}.{name}) AS {name}" for name, kind in self._partitioning.items()))
+
+    def _add(self, rows: DataFrame) -> None:
+        partition_writes.add(rows, self.path, list(self._partitioning), self.spec.time)
+
+    def _overwrite(self, rows: DataFrame, replaced: Collection[str], emptied: Collection[str] = ()) -> None:
+        """Spark only overwrites partitions that receive a row, so an emptied one gets a placeholder."""
+        if not replaced and not emptied:
+            return
+        if emptied:
+            placeholders = self._partition_rows(emptied).selectExpr("*", f"'{_EMPTIED}' AS {_LOAD}")
+            rows = rows.unionByName(placeholders, allowMissingColumns=True)
+        partition_writes.swap(rows, self.path, list(self._partitioning), self.spec.time, [*replaced, *emptied])
+        for folder in emptied:
+            folders.write_note(self.spark, f"{self.path}/{folder}/{_EMPTIED}")
 
 
 class Store(Source):
@@ -174,9 +259,12 @@ class Store(Source):
     def table(self, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{spec.name}", spec)
 
+    def has_unique_keys(self, spec: TableSpec) -> bool:
+        return self.table(spec).has_unique_keys()
+
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame:
         return self.table(spec).read(period)
 
 
-def _new_load() -> str:
-    return f"load-{uuid.uuid4().hex[:16]}"
+def _writes(file_names: Iterable[str]) -> set[str]:
+    return {write for name in file_names for write in _WRITE_ID.findall(name)}

@@ -10,29 +10,30 @@ from fleetgauge.schemas import BUFFERED_POINTS, POINT_TAGS, TableSpec, fields_of
 
 
 def buffered_points(lines: DataFrame) -> DataFrame:
-    """One row per point with its decoded ``fields``. A point's last line wins whole; damaged lines are skipped."""
+    """One row per point with its decoded ``fields``. A point's last line wins whole; damaged lines are skipped.
+
+    ``event_time`` is null if no timestamp can hold the record's time. ``undated_record`` then has the record itself.
+    """
     parts = (
         with_json(use_all_cores(lines, "line_no"), "line_text", "variant")
         .selectExpr("line_no", f"{text_of('body')} AS record")
-        .selectExpr(
-            "*", once(f"{records.head_of('record')} AS head"), "substring_index(record, ' ', -1) AS millis"
-        )
+        .selectExpr("*", once(f"{records.head_of('record')} AS head"), "substring_index(record, ' ', -1) AS millis")
         .where("head <> ''")
         .selectExpr(
             "line_no",
             "substring_index(head, ',', 1) AS measurement",
             *(f"{records.tag_of('head', name)} AS {name}" for name in POINT_TAGS),
             f"{try_epoch_millis('try_cast(millis AS BIGINT)')} AS event_time",
+            "if(event_time IS NULL, record, NULL) AS undated_record",
             "substr(record, length(head) + 2, length(record) - length(head) - length(millis) - 2) AS field_list",
         )
-        .where("event_time IS NOT NULL")
     )
     repeated_later = "array_contains(slice(fields.field_name, index + 2, size(fields)), field.field_name)"
     return (
-        parts.groupBy(*BUFFERED_POINTS.key)
+        parts.groupBy(*BUFFERED_POINTS.key, "undated_record")
         .agg(*exprs(f"{records.split_fields('max_by(field_list, line_no)')} AS items"))
         .selectExpr("*", f"transform(items, item -> {records.decode_field('item')}) AS fields")
-        .selectExpr(*BUFFERED_POINTS.key, f"filter(fields, (field, index) -> NOT {repeated_later}) AS fields")
+        .selectExpr("* EXCEPT (items, fields)", f"filter(fields, (field, index) -> NOT {repeated_later}) AS fields")
     )
 
 
@@ -49,6 +50,11 @@ def as_table_rows(points: DataFrame, spec: TableSpec) -> DataFrame:
         if name not in fields_of(spec):
             return f"CAST(NULL AS {kind}) AS {name}"
         field = f"get(fields, int(array_position(fields.field_name, '{name}')) - 1)"
-        return f"try_cast({field}.{'text_value' if kind == 'string' else 'number_value'} AS {kind}) AS {name}"
+        values = {
+            "string": f"{field}.text_value",
+            "double": f"{field}.number_value",
+            "bigint": f"coalesce({field}.integer, try_cast({field}.number_value AS BIGINT))",
+        }
+        return f"{values[kind]} AS {name}"
 
     return own.selectExpr(*(column(name, kind) for name, kind in spec.types.items()))

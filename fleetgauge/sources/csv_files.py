@@ -21,7 +21,8 @@ from fleetgauge.sources.text_lines import number_within_files, read_lines
 
 DEFAULT_DEVICE = "csv"
 
-_COLUMNS = (*SENSORS, "rssi", "seq")
+_NUMBERS = (*SENSORS, "rssi", "seq")
+_COLUMNS = (*_NUMBERS, "device_id")
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _LOCAL_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}:[0-9]{2})"
@@ -49,15 +50,17 @@ class CsvFiles(Source):
     def from_folder(cls, spark: SparkSession, path: str, device: str | None = None) -> Self:
         """From the ``.csv`` files under ``path``, with the file's path as its id.
 
-        A file belongs to the device that a ``device=<id>`` folder above it names, as in exports, else to ``device``.
+        Under a ``device=<name>`` folder, as in exports, a line belongs to the device in its ``device_id`` column, or
+        without one to that name. Any other file belongs to ``device``.
         """
-        escaped = "nullif(regexp_extract(file, '/device=([^/]+)/', 1), '')"
-        # The id was escaped by the export, then as a partition value, then as part of a URI.
-        folder_device = F.expr(f"try_url_decode(try_url_decode(try_url_decode({escaped})))")
+        in_folder = "nullif(regexp_extract(file, '/device=([^/]+)/', 1), '')"
+        in_line = _unquoted(f"get({_cells('line_text')}, places[{_COLUMNS.index('device_id')}])")
+        exported = F.expr(f"if({in_folder} IS NULL, NULL, coalesce({in_line}, try_url_decode({in_folder})))")
         return cls(
             number_within_files(read_lines(spark, path, "*.csv"))
-            .withColumn("device_id", F.coalesce(folder_device, F.lit(device)))
-            .selectExpr("file AS file_id", "device_id", "line_no", "line_text", f"{_places('first_line')} AS places")
+            .selectExpr("*", f"{_places('first_line')} AS places")
+            .withColumn("device_id", F.coalesce(exported, F.lit(device)))
+            .selectExpr("file AS file_id", "device_id", "line_no", "line_text", "places")
         )
 
     def parsed(self) -> DataFrame:
@@ -66,14 +69,14 @@ class CsvFiles(Source):
             WHEN time_cell RLIKE r'{_LOCAL_TIME}{_ZONE}\z' THEN time_cell
             WHEN time_cell RLIKE r'{_LOCAL_TIME}\z' THEN concat(time_cell, 'Z')
         END"""
-        numbers = (rf"double(regexp_substr(trim({name}_cell), r'\A{DECIMAL_NUMBER}\z')) AS {name}" for name in _COLUMNS)
+        numbers = (rf"double(regexp_substr(trim({name}_cell), r'\A{DECIMAL_NUMBER}\z')) AS {name}" for name in _NUMBERS)
         return (
             self._lines.where("line_no > 1")
             .selectExpr("*", f"{_cells('line_text')} AS cells")
             .selectExpr(
                 "*",
                 f"{_unquoted('cells[0]')} AS time_cell",
-                *(f"{_unquoted(f'get(cells, places[{index}])')} AS {name}_cell" for index, name in enumerate(_COLUMNS)),
+                *(f"{_unquoted(f'get(cells, places[{index}])')} AS {name}_cell" for index, name in enumerate(_NUMBERS)),
             )
             .selectExpr("*", once(f"try_cast({time} AS TIMESTAMP) AS event_time"), *numbers)
             .where("event_time IS NOT NULL")

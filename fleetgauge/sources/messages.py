@@ -21,8 +21,16 @@ def stream_files(spark: SparkSession, path: str, spec: TableSpec, files_per_batc
 
 
 def stream_kafka(spark: SparkSession, servers: str, topic: str, rows_per_batch: int = 2_000_000) -> DataFrame:
-    """Messages that a broker bridge forwards to Kafka. Needs Spark's Kafka connector on the class path."""
-    options = {"kafka.bootstrap.servers": servers, "subscribe": topic, "maxOffsetsPerTrigger": rows_per_batch}
+    """Messages that a broker bridge forwards to Kafka. Needs Spark's Kafka connector on the class path.
+
+    A first start takes the whole backlog; later ones go on from the stream's progress.
+    """
+    options = {
+        "kafka.bootstrap.servers": servers,
+        "subscribe": topic,
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": rows_per_batch,
+    }
     return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
 

@@ -3,11 +3,13 @@
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetgauge.functions import once
 from fleetgauge.functions.json_values import integer_of, members, number_of, text_of, with_json
 from fleetgauge.functions.temporal import try_epoch_millis
-from fleetgauge.periods import Period
+from fleetgauge.operators.series import drop_empty_columns
+from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.runtime import checkpoint, use_all_cores
 from fleetgauge.schemas import POINT_FIELDS, POINT_TAGS, READINGS, TableSpec, fields_of
 from fleetgauge.sources.tables import Source
@@ -28,7 +30,10 @@ class PointLog(Source):
         return cls(read_lines(spark, path))
 
     def points(self) -> DataFrame:
-        """One flat, typed row per intact line. A member of an unexpected JSON type reads as null."""
+        """One flat, typed row per intact line. A member of an unexpected JSON type reads as null.
+
+        So does a time that no timestamp can hold; such a point belongs to no period and so to no table.
+        """
         fields = {name: f"{_READ_AS[kind](f'fields.{name}')} AS {name}" for name, kind in POINT_FIELDS.items()}
         of_readings = [fields.pop(name) for name in fields_of(READINGS)]
         return (
@@ -37,6 +42,17 @@ class PointLog(Source):
             .selectExpr("* EXCEPT (line_text, fields)", once(*fields.values()))
         )
 
+    def select(self, measurement: str, period: Period = ALL_TIME, device: str | None = None) -> DataFrame:
+        """A measurement's points within ``period`` in time order, without the columns that are empty among them."""
+        points = self.points().where(F.col("measurement") == measurement).where(period.covers("event_time"))
+        chosen = checkpoint(points if device is None else points.where(F.col("device_id") == device))
+        return drop_empty_columns(chosen, keep=("line_no", "event_time")).orderBy("event_time", "line_no").drop("line_no")
+
+    def usage(self, spec: TableSpec) -> DataFrame:
+        """A measurement's bytes are those of its lines."""
+        lines = self.outlines().where(F.col("measurement") == spec.name)
+        return super().usage(spec).withColumn("disk_bytes", lines.selectExpr("coalesce(sum(line_bytes + 1), 0)").scalar())
+
     def outlines(self) -> DataFrame:
         """One row per intact line with its size and the names of all its non-null fields, known or not."""
         return self._intact("map<string, variant>").selectExpr(

@@ -1,6 +1,7 @@
 """Playing a recorded table back as a stream, to run a live job over history."""
 
 import math
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,21 +12,25 @@ from fleetgauge.runtime import work_folder
 from fleetgauge.schemas import TableSpec
 from fleetgauge.sources.messages import stream_files
 
-_MAX_BATCH_ROWS = 2_000_000
+BATCH_ROWS_SETTING = "spark.fleetgauge.replayBatchRows"
+_DEFAULT_BATCH_ROWS = 2_000_000
 _MIN_FILE_ROWS = 5_000
 
 
 class Replay:
     """Cuts ``rows`` into consecutive batches by ``order`` and hands them to ``stream`` one at a time.
 
-    There are at least ``min_batches``, and more for a large table, so that a micro-batch has a bounded size.
+    There are at least ``min_batches``, and more if one would exceed ``spark.fleetgauge.replayBatchRows``.
+    ``delivered_ms`` is the wall-clock time at which the latest batch was handed over.
     """
 
     def __init__(self, rows: DataFrame, spec: TableSpec, order: Sequence[str], min_batches: int = 3) -> None:
         self._spark = rows.sparkSession
         self._folder = work_folder(self._spark, f"replay-{spec.name}")
         size = rows.count()
-        batches = max(min_batches, math.ceil(size / _MAX_BATCH_ROWS))
+        self.delivered_ms = 0.0
+        batch_rows = int(self._spark.conf.get(BATCH_ROWS_SETTING, str(_DEFAULT_BATCH_ROWS)))
+        batches = max(min_batches, math.ceil(size / batch_rows))
         files_per_batch = min(self._spark.sparkContext.defaultParallelism, size // batches // _MIN_FILE_ROWS + 1)
         # Ordering by the input split as well lets a cut fall inside a flood of equal rows.
         (
@@ -43,6 +48,7 @@ class Replay:
         if not self._waiting:
             return False
         batch = self._waiting.pop(0)
+        self.delivered_ms = time.time() * 1000
         folders.move(self._spark, self._waiting_path(batch), f"{self._folder}/arrived/{batch}")
         return True
 

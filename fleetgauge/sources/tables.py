@@ -5,8 +5,10 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetgauge.operators.capacity import table_usage
+from fleetgauge.operators.readings import newest_writes
 from fleetgauge.periods import ALL_TIME, Period
-from fleetgauge.schemas import TableSpec
+from fleetgauge.schemas import READINGS, TableSpec
 
 
 class Source(ABC):
@@ -20,6 +22,18 @@ class Source(ABC):
         rows = self._rows(spec, period)
         return rows if device is None else rows.where(F.col("device_id") == device)
 
+    def stored_readings(self, period: Period = ALL_TIME, device: str | None = None) -> DataFrame:
+        """The newest write of each reading. A keyed table holds no others, which saves a shuffle."""
+        rows = self.read(READINGS, period, device)
+        return rows if self.has_unique_keys(READINGS) else newest_writes(rows)
+
+    def has_unique_keys(self, spec: TableSpec) -> bool:
+        return False
+
+    def usage(self, spec: TableSpec) -> DataFrame:
+        """One row with a table's points, field values and bytes on disk."""
+        return table_usage(self.read(spec), spec)
+
     @abstractmethod
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame: ...
 

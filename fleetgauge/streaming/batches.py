@@ -1,15 +1,25 @@
 """Starting a stream whose micro-batches go to a function or a table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetgauge.runtime import concurrently
+from fleetgauge import folders
+from fleetgauge.runtime import concurrently, session_defaults
 from fleetgauge.sinks.store import Table
 
 _ADAPTIVE_SETTING = "spark.sql.adaptive.enabled"
+# Stream state never expires, so it belongs on the executors' disks and not on their heap.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+COMPACT_EVERY_SETTING = "spark.fleetgauge.compactEveryBatches"
+_DEFAULT_COMPACT_EVERY = 50
 
 
 def start_batches(
@@ -18,16 +28,19 @@ def start_batches(
     handle: Callable[[DataFrame, str], None],
     mode: str = "append",
     every_seconds: int = 0,
+    tables: Sequence[Table] = (),
 ) -> StreamingQuery:
     """Call ``handle(batch, load)`` for every micro-batch, at most once in ``every_seconds``.
 
     ``load`` names the batch. It is the same when Spark repeats the batch after a failure, and differs between
-    streams with different progress folders.
+    streams with different progress folders. Every ``spark.fleetgauge.compactEveryBatches`` batches, the partitions of
+    ``tables`` that have taken as many writes are compacted.
     """
     spark = stream.sparkSession
+    compact_every = max(int(spark.conf.get(COMPACT_EVERY_SETTING, str(_DEFAULT_COMPACT_EVERY))), 2)
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
-        load = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')[:8]}-{batch_id:09d}"
+        load = f"stream-{spark.sparkContext.getLocalProperty('sql.streaming.queryId')[:8]}.{batch_id:09d}"
         # A stateful stream turns adaptive execution off, but the batch writes need it to balance their files.
         settings = batch.sparkSession.conf
         of_stream = settings.get(_ADAPTIVE_SETTING)
@@ -35,26 +48,34 @@ def start_batches(
         try:
             # Stopping a stream interrupts its thread. On another one, a write is cancelled or commits in full.
             concurrently(spark, partial(handle, batch, load))
+            if (batch_id + 1) % compact_every == 0:
+                concurrently(spark, *(partial(table.compact, min_writes=compact_every) for table in tables))
         finally:
             settings.set(_ADAPTIVE_SETTING, of_stream)
 
-    return (
-        stream.writeStream.outputMode(mode)
-        .option("checkpointLocation", progress)
-        .trigger(processingTime=f"{every_seconds:d} seconds")
-        .foreachBatch(handle_batch)
-        .start()
-    )
+    with session_defaults(spark, _STATE_ON_DISK):
+        return (
+            stream.writeStream.outputMode(mode)
+            .option("checkpointLocation", progress)
+            .trigger(processingTime=f"{every_seconds:d} seconds")
+            .foreachBatch(handle_batch)
+            .start()
+        )
 
 
-def start_appending(stream: DataFrame, table: Table, progress: str) -> StreamingQuery:
-    """Add each batch of new rows to ``table``."""
-    return start_batches(stream, progress, table.append)
+def batch_number(load: str) -> int:
+    """The number, from 0, of the micro-batch that ``start_batches`` named so."""
+    return int(load.rpartition(".")[2])
+
+
+def has_begun(spark: SparkSession, progress: str) -> bool:
+    """Whether a stream has been started on this progress folder before."""
+    return bool(folders.matching(spark, progress, "*"))
 
 
 def start_upserting(changes: DataFrame, table: Table, progress: str) -> StreamingQuery:
     """Upsert each batch of changed rows into ``table``."""
-    return start_batches(changes, progress, lambda batch, _: table.upsert(batch), mode="update")
+    return start_batches(changes, progress, lambda batch, _: table.upsert(batch), mode="update", tables=[table])
 
 
 def stop_after_next_batch(query: StreamingQuery) -> None:

@@ -1,22 +1,33 @@
-"""The live collector, and its parts as streams of their own. ``track_message_stream`` explains ``busy_devices``."""
+"""The live collector, and its parts as streams of their own."""
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.functions.numeric import MAX_BIGINT, total
 from fleetgauge.operators import collection
 from fleetgauge.operators.routing import on_routes
-from fleetgauge.plans.collector import CollectorOutput
-from fleetgauge.runtime import cached, concurrently
-from fleetgauge.schemas import LATENCY_METRICS, QUALITY_EVENTS, READINGS, REJECTIONS, TableSpec, typed
+from fleetgauge.operators.tracking import DEFAULT_COLLECTION, CollectorSettings
+from fleetgauge.plans.collector import CollectorOutput, backfill
+from fleetgauge.runtime import concurrently
+from fleetgauge.schemas import (
+    DEVICE_MEMORIES,
+    LATENCY_METRICS,
+    QUALITY_EVENTS,
+    RAW_TABLES,
+    READINGS,
+    REJECTIONS,
+    TableSpec,
+    typed,
+)
 from fleetgauge.sinks.store import Store
-from fleetgauge.streaming.batches import start_appending, start_batches
-from fleetgauge.streaming.tracking import track_message_stream
+from fleetgauge.streaming.batches import has_begun
+from fleetgauge.streaming.tracking import start_tracking
 
 _log = logging.getLogger(__name__)
 
@@ -57,6 +68,8 @@ class RunningTotals:
         columns = (f"{count}L AS {name}" for name, count in counts.items())
         self._table.append(self._table.spark.range(0, 1, 1, 1).selectExpr(f"'{load}' AS batch", *columns), load)
         self._totals = {name: min(self._totals[name] + count, MAX_BIGINT) for name, count in counts.items()}
+        if saturated := [name for name, count in self._totals.items() if count == MAX_BIGINT]:
+            _log.warning("%s has reached the largest 64-bit number and stays there", " and ".join(saturated))
         self._publish(self._totals)
 
     @staticmethod
@@ -69,65 +82,113 @@ def start_collector(
     output: CollectorOutput,
     progress: str,
     *,
+    settings: CollectorSettings = DEFAULT_COLLECTION,
+    after_backfill: bool = False,
     measure: bool = False,
+    arrival_ms: Callable[[], Column] = partial(F.col, "recv_ms"),
     publish: Publisher = log_totals,
     every_seconds: int = 0,
-    busy_devices: Sequence[str] = (),
 ) -> StreamingQuery:
     """Validate, de-duplicate and store messages as they arrive. The outputs equal those of a backfill.
 
-    With ``measure`` the collector times itself instead of using the timings recorded with the messages. A reading
-    waits for its whole micro-batch, so it is charged the batch's checking time and the batch's writing time.
+    A new stream that comes ``after_backfill`` goes on with the memories that the backfill saved in ``output``.
+
+    With ``measure`` the collector times itself instead of using the timings recorded with the messages. ``proc_ms``
+    then runs from a message's ``arrival_ms`` on the wall clock until its batch is checked, so it includes the wait
+    for the trigger, and ``write_ms`` from there until the batch is stored.
     """
-    totals = RunningTotals(output.store, publish)
+    store, totals = output.store, RunningTotals(output.store, publish)
+
+    def collect(tracked: DataFrame, load: str) -> None:
+        if measure:
+            counts = _count(tracked)
+            _write_and_time(tracked, arrival_ms(), output, load)
+            totals.add(counts, load)
+        else:
+            concurrently(output.spark, lambda: output.write(tracked, load), lambda: totals.add(_count(tracked), load))
+
+    return start_tracking(
+        messages,
+        progress,
+        collect,
+        settings=settings,
+        initial_memories=store.table(DEVICE_MEMORIES) if after_backfill else None,
+        every_seconds=every_seconds,
+        tables=[store.table(spec) for spec in (*RAW_TABLES, BATCH_COUNTERS)],
+    )
 
-    def collect(batch: DataFrame, load: str) -> None:
-        started = time.perf_counter()
-        with cached(batch):
-            counts = collection.counters(batch).first().asDict()
-            if measure:
-                _write_and_time(batch.withColumn("proc_ms", F.lit(_ms_since(started))), output, load)
-                totals.add(counts, load)
-            else:
-                concurrently(output.spark, lambda: output.write(batch, load), lambda: totals.add(counts, load))
 
-    tracked = track_message_stream(messages, busy_devices=busy_devices)
-    return start_batches(tracked, progress, collect, every_seconds=every_seconds)
+def hand_over(
+    capture: DataFrame,
+    messages: DataFrame,
+    output: CollectorOutput,
+    progress: str,
+    *,
+    settings: CollectorSettings = DEFAULT_COLLECTION,
+    **live_options,
+) -> StreamingQuery:
+    """Backfill ``capture``, then collect the stream of later ``messages`` as if they had all been one input.
 
+    Calling it again resumes: once the live phase has begun, the capture is not read any more.
+    """
+    if output.dry_run:
+        raise ValueError("a dry run saves no memories, so it cannot be handed over")
+    if not has_begun(output.spark, progress):
+        backfill(capture, output, settings)
+    return start_collector(messages, output, progress, settings=settings, after_backfill=True, **live_options)
 
-def _write_and_time(tracked: DataFrame, output: CollectorOutput, load: str) -> None:
-    started = time.perf_counter()
-    output.write(tracked, load, [READINGS, QUALITY_EVENTS, REJECTIONS])
-    output.write(tracked.withColumn("write_ms", F.lit(_ms_since(started))), f"{load}-timings", [LATENCY_METRICS])
 
+def _count(tracked: DataFrame) -> dict[str, int]:
+    return collection.counters(tracked).first().asDict()
 
-def _ms_since(started: float) -> float:
-    return (time.perf_counter() - started) * 1000
+
+def _write_and_time(tracked: DataFrame, arrival_ms: Column, output: CollectorOutput, load: str) -> None:
+    checked_ms = time.time() * 1000
+    timed = tracked.withColumn("proc_ms", F.greatest(checked_ms - arrival_ms, F.lit(0.0)))
+    output.write(timed, load, [READINGS, QUALITY_EVENTS, REJECTIONS])
+    write_ms = time.time() * 1000 - checked_ms
+    output.write(timed.withColumn("write_ms", F.lit(write_ms)), f"timings-{load}", [LATENCY_METRICS])
 
 
 def start_counters(
-    messages: DataFrame, store: Store, progress: str, busy_devices: Sequence[str] = (), publish: Publisher = log_totals
+    messages: DataFrame,
+    store: Store,
+    progress: str,
+    settings: CollectorSettings = DEFAULT_COLLECTION,
+    publish: Publisher = log_totals,
 ) -> StreamingQuery:
     """Keep only the collector's running totals; ``RunningTotals`` reads them."""
     totals = RunningTotals(store, publish)
-    tracked = track_message_stream(on_routes(messages, "telemetry"), collection.COUNTER_INPUTS, busy_devices)
-    return start_batches(
-        tracked, progress, lambda batch, load: totals.add(collection.counters(batch).first().asDict(), load)
+    return start_tracking(
+        on_routes(messages, "telemetry"),
+        progress,
+        lambda tracked, load: totals.add(_count(tracked), load),
+        carry=collection.COUNTER_INPUTS,
+        settings=settings,
+        tables=[store.table(BATCH_COUNTERS)],
     )
 
 
 def start_sequence_verdicts(
-    messages: DataFrame, store: Store, progress: str, busy_devices: Sequence[str] = ()
+    messages: DataFrame, store: Store, progress: str, settings: CollectorSettings = DEFAULT_COLLECTION
 ) -> StreamingQuery:
     """Append the sequence status of every accepted message to a table, once and for good."""
-    tracked = track_message_stream(on_routes(messages, "telemetry"), (), busy_devices)
-    return start_appending(collection.verdicts(tracked), store.table(SEQUENCE_VERDICTS), progress)
+    table = store.table(SEQUENCE_VERDICTS)
+
+    def append(tracked: DataFrame, load: str) -> None:
+        table.append(collection.verdicts(tracked), load)
+
+    return start_tracking(on_routes(messages, "telemetry"), progress, append, carry=(), settings=settings, tables=[table])
 
 
 def start_write_latencies(
-    messages: DataFrame, store: Store, progress: str, busy_devices: Sequence[str] = ()
+    messages: DataFrame, store: Store, progress: str, settings: CollectorSettings = DEFAULT_COLLECTION
 ) -> StreamingQuery:
     """Append every stored reading's latency, with the device's latest round trip, to the metrics table."""
-    tracked = track_message_stream(on_routes(messages, "telemetry", "pong"), collection.LATENCY_INPUTS, busy_devices)
-    metrics = collection.write_latencies(tracked).selectExpr("*", "'write' AS kind", "double(NULL) AS rtt_ms")
-    return start_appending(metrics, store.table(LATENCY_METRICS), progress)
+    table, wanted = store.table(LATENCY_METRICS), on_routes(messages, "telemetry", "pong")
+
+    def append(tracked: DataFrame, load: str) -> None:
+        writes = collection.write_latencies(tracked)
+        table.append(writes.selectExpr("*", "'write' AS kind", "double(NULL) AS rtt_ms"), load)
+
+    return start_tracking(wanted, progress, append, carry=collection.LATENCY_INPUTS, settings=settings, tables=[table])

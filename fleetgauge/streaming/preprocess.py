@@ -1,6 +1,5 @@
 """Keeping the processed table exact as readings arrive, by recomputing only what they can influence."""
 
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -14,62 +13,72 @@ from fleetgauge.operators.outliers import MIN_DEVICE_VALUES
 from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings, prepare
 from fleetgauge.operators.ranking import newest
 from fleetgauge.operators.windows import of_setting
-from fleetgauge.periods import Period, from_micros, rule_seconds
+from fleetgauge.periods import rule_seconds
 from fleetgauge.runtime import broadcast_if_small, checkpoint, concurrently
-from fleetgauge.schemas import IMPUTED_FLAGS, PREPARED_WINDOWS, READINGS, TableSpec
+from fleetgauge.schemas import ARRIVED_READINGS, IMPUTED_FLAGS, PREPARED_WINDOWS, READINGS, TableSpec
 from fleetgauge.sensors import SENSORS
 from fleetgauge.sinks.store import Store
 from fleetgauge.streaming.batches import start_batches
 
-# Every reading that has arrived, repeats included, and how far back each device's readings go.
-ARRIVED_READINGS = replace(READINGS, name="arrived_readings", key=())
-FIRST_WINDOWS = TableSpec("first_windows", {"device_id": "string", "first_window": "timestamp"})
-
-# How far before a batch's readings to look for a point to resume from. A device without one is recomputed whole.
-_SEARCH_BACK = timedelta(days=1)
+# How far back each device's readings go.
+FIRST_WINDOWS = TableSpec("first_windows", {"device_id": "string", "first_window": "timestamp"}, by_device=True)
 
 
 def start_incremental_preprocess(
-    readings: DataFrame, store: Store, progress: str, settings: PreparationSettings = JOB_SETTINGS
+    readings: DataFrame,
+    store: Store,
+    progress: str,
+    settings: PreparationSettings = JOB_SETTINGS,
+    search_back: timedelta = timedelta(days=1),
 ) -> StreamingQuery:
     """After each batch, make the processed table what a run over all readings so far would give.
 
-    Only devices in the batch are recomputed, from shortly before their earliest new reading, however late it is.
-    The scaled columns are the exception: they are fitted on the stretch that was recomputed.
+    Only devices in the batch are recomputed, from shortly before their earliest new reading, however late it is, and
+    only the partitions that hold these devices from then on are opened. A point to resume from is sought up to
+    ``search_back`` before that reading; a device without one is recomputed whole. The scaled columns are the
+    exception to exactness: they are fitted on the stretch that was recomputed.
     """
-    return start_batches(readings, progress, partial(_absorb, store, settings))
+    tables = [store.table(spec) for spec in (ARRIVED_READINGS, FIRST_WINDOWS, PREPARED_WINDOWS)]
+    return start_batches(readings, progress, partial(_absorb, store, settings, search_back), tables=tables)
 
 
-def _absorb(store: Store, settings: PreparationSettings, batch: DataFrame, load: str) -> None:
-    earliest, devices = batch.selectExpr("unix_micros(min(event_time))", "count(DISTINCT device_id)").first()
-    if not devices:
-        return
-    searched = Period(from_micros(earliest) - _SEARCH_BACK)
+def _absorb(store: Store, settings: PreparationSettings, search_back: timedelta, batch: DataFrame, load: str) -> None:
+    arrived = store.table(ARRIVED_READINGS)
     scope, _ = concurrently(
         store.spark,
-        lambda: checkpoint(_scope_of_change(store, settings, batch, searched)),
-        partial(store.table(ARRIVED_READINGS).append, batch, load),
+        lambda: checkpoint(_scope_of_change(store, settings, batch, search_back)),
+        partial(arrived.append, batch, load),
     )
-    period = Period(from_micros(scope.selectExpr("unix_micros(min(read_from))").first()[0]))
+    spans = scope.selectExpr("device_id", "read_from AS first", "timestamp(NULL) AS last")
+    devices, readings, windows = concurrently(
+        store.spark, scope.count, partial(arrived.read_spans, spans), partial(_stored_windows, store, settings, spans)
+    )
+    if not devices:
+        return
 
     def in_scope(rows: DataFrame, condition: str) -> DataFrame:
         return rows.join(broadcast_if_small(scope, devices), "device_id").where(condition)
 
-    recomputed = prepare(in_scope(store.read(ARRIVED_READINGS, period), "event_time >= read_from"), settings).windows()
-    fresh = checkpoint(in_scope(recomputed, "window_start >= rewrite_from"))
-    stale = in_scope(_stored_windows(store, settings, period), "window_start >= rewrite_from")
+    recomputed = prepare(in_scope(readings, "event_time >= read_from"), settings).windows()
+    fresh, stale = concurrently(
+        store.spark,
+        *(
+            partial(checkpoint, in_scope(rows, "window_start >= rewrite_from"))
+            for rows in (recomputed, windows.select(*PREPARED_WINDOWS.key))
+        ),
+    )
     concurrently(
         store.spark,
         partial(store.table(PREPARED_WINDOWS).upsert, fresh, remove=stale),
-        partial(store.table(FIRST_WINDOWS).append, scope.where("starts_earlier"), load),
+        partial(store.table(FIRST_WINDOWS).append, scope.where("starts_earlier")),
     )
 
 
-def _stored_windows(store: Store, settings: PreparationSettings, period: Period) -> DataFrame:
-    return of_setting(store.read(PREPARED_WINDOWS, period), settings.rule, settings.outliers.method)
+def _stored_windows(store: Store, settings: PreparationSettings, spans: DataFrame) -> DataFrame:
+    return of_setting(store.table(PREPARED_WINDOWS).read_spans(spans), settings.rule, settings.outliers.method)
 
 
-def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFrame, searched: Period) -> DataFrame:
+def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFrame, search_back: timedelta) -> DataFrame:
     """Per device in the batch: the window to rewrite from, and the earlier one to read from for that.
 
     Distances are counted in *solid* windows, stored ones in which nothing was filled. Each holds a reading, so new
@@ -79,16 +88,15 @@ def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFra
     """
     reach = settings.outliers.reach
     context = max(2 * reach + settings.feature_rows, settings.min_rows, MIN_DEVICE_VALUES)
-    news = batch.groupBy("device_id").agg(
-        *exprs(
-            f"{window_start('min(event_time)', rule_seconds(settings.rule))} AS since",
-            *(f"count_if({in_range(sensor)}) > 0 AS brings_{sensor}" for sensor in SENSORS),
-        )
-    )
+    since = f"{window_start('min(event_time)', rule_seconds(settings.rule))} AS since"
+    brought = (f"count_if({in_range(sensor)}) > 0 AS brings_{sensor}" for sensor in SENSORS)
+    searched = f"timestamp_seconds(unix_seconds(since) - {int(search_back.total_seconds())}) AS first", "since AS last"
+    news = checkpoint(batch.groupBy("device_id").agg(*exprs(since, *brought)).selectExpr("*", *searched))
     unusable = [*IMPUTED_FLAGS, *(f"brings_{sensor} AND {sensor} IS NULL" for sensor in SENSORS)]
     solid = (
-        _stored_windows(store, settings, searched)
+        _stored_windows(store, settings, news)
         .join(news, "device_id")
+        .where("window_start >= first")
         .where(f"{settings.outliers.rolling} AND window_start < since AND NOT ({' OR '.join(unusable)})")
     )
     resume_points = (

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings
 from fleetgauge.plans.preprocess import DEFAULT_LOOKBACK, refresh_recent
+from fleetgauge.sinks.partition_writes import IncompleteTableError
 from fleetgauge.sinks.store import Store
 from fleetgauge.sources.tables import Source
 from fleetgauge.streaming.batches import start_batches
@@ -40,8 +41,8 @@ def start_refresh_loop(
         as_of = clock()
         try:
             refresh_recent(source, store, as_of, lookback=lookback, exports=exports, settings=settings)
-        except (Py4JJavaError, PySparkException) as error:
-            if "FAILED_READ_FILE.FILE_NOT_EXIST" not in str(error):
+        except (Py4JJavaError, PySparkException, IncompleteTableError) as error:
+            if not isinstance(error, IncompleteTableError) and "FAILED_READ_FILE.FILE_NOT_EXIST" not in str(error):
                 raise
             _log.warning("readings changed during the refresh as of %s, which is left to the next one", as_of)
         else:

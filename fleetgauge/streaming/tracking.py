@@ -1,112 +1,55 @@
-"""Following each device's messages live, with its memory in Spark's state store."""
+"""Following each device's messages live.
 
-import zlib
-from collections.abc import Callable, Iterator, Sequence
+Every micro-batch goes through the batch tracker, which counts the devices and cuts a busy one into pieces however
+short the batch is. Spark's keyed state would hand each device to one task, so the memories are kept as a Parquet
+snapshot beside the stream's progress instead, at a few hundred bytes per device. Batches write two snapshots in turn,
+so a batch that is repeated after a failure still finds the memories that it started from.
+"""
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from fleetgauge.functions import exprs
-from fleetgauge.operators.device_memory import ABSENT, DeviceMemory
-from fleetgauge.operators.pieces import (
-    MEMORY_INPUTS,
-    VERDICT_COLUMNS,
-    digest_piece,
-    follow_from_note,
-    swap_note,
-    with_verdict_fields,
-)
-from fleetgauge.operators.slices import SLICE, with_slice
-from fleetgauge.operators.tracking import memory_inputs, restore_nulls
-from fleetgauge.operators.validation import validate_messages
-from fleetgauge.runtime import shuffle_partitions
-from fleetgauge.schemas import ARRIVAL_ORDER
-
-_STATE = "steps binary, uptime bigint, rtt_ms bigint"
-_READ_IN_PYTHON = ("device_id", *ARRIVAL_ORDER, *MEMORY_INPUTS)
-_NO_VERDICT = {"status": None, "lost": 0, "last_rtt_ms": ABSENT}
-# The piece number of messages that are not cut into pieces.
-_WHOLE = -1
+from collections.abc import Callable, Sequence
+from functools import partial
 
-
-def track_message_stream(
-    messages: DataFrame, carry: Sequence[str] | None = None, busy_devices: Sequence[str] = ()
-) -> DataFrame:
-    """The streaming form of ``track_messages``. Batches must follow arrival order; rows within one need not.
-
-    A device's memory has a fixed limit and never expires. One task follows an ordinary device's share of a
-    micro-batch. The messages of ``busy_devices`` are followed in parallel time slices instead, and only one digest
-    per slice meets their memory. The list never changes a result, and may change at a restart.
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
+
+from fleetgauge import folders
+from fleetgauge.operators.tracking import DEFAULT_COLLECTION, CollectorSettings, follow_messages
+from fleetgauge.runtime import cached, concurrently
+from fleetgauge.schemas import DEVICE_MEMORIES
+from fleetgauge.sinks.exports import as_load
+from fleetgauge.sinks.store import Table
+from fleetgauge.streaming.batches import batch_number, start_batches
+
+
+def start_tracking(
+    messages: DataFrame,
+    progress: str,
+    handle: Callable[[DataFrame, str], None],
+    *,
+    carry: Sequence[str] | None = None,
+    settings: CollectorSettings = DEFAULT_COLLECTION,
+    initial_memories: Table | None = None,
+    every_seconds: int = 0,
+    tables: Sequence[Table] = (),
+) -> StreamingQuery:
+    """Call ``handle(tracked, load)`` with each micro-batch's tracked messages, as ``start_batches`` does.
+
+    Batches must follow arrival order; rows within one need not. A new stream begins with the ``initial_memories``,
+    and a device's memory never expires.
     """
-    inputs = memory_inputs(validate_messages(messages), carry)
-    carried = inputs.drop(*_READ_IN_PYTHON).schema
-    piece = F.when(F.col("device_id").isin(*busy_devices), F.col(SLICE).cast("int")).otherwise(_WHOLE)
-    # Columns that only ride along travel as one text: pandas would blur large nullable integers and lose NaN.
-    rows = with_slice(inputs, "timestamp_millis(recv_ms)").select(
-        *_READ_IN_PYTHON,
-        piece.alias("piece"),
-        *exprs(f"to_json(struct({', '.join(carried.names)})) AS carried", "string(NULL) AS note"),
-    )
-    # All rows pass every step. Branches of a stream would each poll the source, and could see different batches.
-    followed = _per_piece(_remember(_per_piece(rows, _add_digest)), _follow_piece) if busy_devices else _remember(rows)
-    unpacked = followed.withColumn("carried", F.from_json("carried", carried))
-    return restore_nulls(unpacked.select(*_READ_IN_PYTHON, *VERDICT_COLUMNS, "carried.*"))
-
-
-def _per_piece(rows: DataFrame, change: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Apply ``change`` to each piece. Other rows pass in a few bundles rather than device by device."""
-
-    def on_group(group: pa.Table) -> pa.Table:
-        return group if group["piece"][0].as_py() == _WHOLE else change(group)
-
-    bundle = f"string(pmod(xxhash64(msg_id), {4 * shuffle_partitions(rows.sparkSession)}))"
-    owner = F.expr(f"if(piece = {_WHOLE}, {bundle}, device_id)")
-    return rows.groupBy(owner, "piece").applyInArrow(on_group, rows.schema.toNullable())
-
-
-def _add_digest(piece: pa.Table) -> pa.Table:
-    note_row = piece.slice(0, 1).drop_columns("note").append_column("note", digest_piece(piece)["note"])
-    return pa.concat_tables([piece, note_row], promote_options="default")
-
-
-def _follow_piece(piece: pa.Table) -> pa.Table:
-    followed = follow_from_note(piece.drop_columns(VERDICT_COLUMNS))
-    return followed.append_column("note", pa.nulls(len(followed), pa.string()))
-
-
-def _remember(rows: DataFrame) -> DataFrame:
-    """Whole devices and digests meet their device's memory. The messages of pieces go by in lanes of their own."""
-    lanes = rows.selectExpr("*", f"if(note IS NULL, coalesce(piece, {_WHOLE}), {_WHOLE}) AS lane")
-    return lanes.groupBy("device_id", "lane").applyInPandasWithState(
-        _advance_memory, with_verdict_fields(rows.schema), _STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-
-def _advance_memory(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    _, lane = key
-    rows, verdicts = pd.concat(chunks, ignore_index=True).drop(columns="lane"), _NO_VERDICT
-    if lane == _WHOLE:
-        memory = _thawed(*state.get) if state.exists else DeviceMemory()
-        if rows["piece"].iloc[0] == _WHOLE:
-            rows = rows.sort_values(list(ARRIVAL_ORDER))
-            verdicts = memory.follow(*(rows[column].tolist() for column in MEMORY_INPUTS))
-        else:
-            rows = rows.sort_values("piece")
-            rows["note"] = [swap_note(memory, note) for note in rows["note"]]
-        if memory != DeviceMemory():
-            state.update(_frozen(memory))
-    yield rows.assign(**verdicts)
-
-
-def _frozen(memory: DeviceMemory) -> tuple[bytes, int, int]:
-    """Nearly all steps between remembered numbers are 1, so 16 KB of them shrink to a few hundred bytes."""
-    steps = np.diff(np.array([0, *memory.seen], "<i8"))
-    return zlib.compress(steps.tobytes()), memory.uptime, memory.rtt_ms
-
-
-def _thawed(steps: bytes, uptime: int, rtt_ms: int) -> DeviceMemory:
-    return DeviceMemory(np.frombuffer(zlib.decompress(steps), "<i8").cumsum().tolist(), uptime, rtt_ms)
+    snapshots = f"{progress}/{DEVICE_MEMORIES.name}"
+
+    def memories_before(number: int) -> DataFrame | None:
+        spark, folder = messages.sparkSession, f"{snapshots}/load_id={(number - 1) % 2}"
+        if number == 0:
+            return initial_memories.read() if initial_memories else None
+        return spark.read.schema(DEVICE_MEMORIES.ddl).parquet(folder) if folders.exists(spark, folder) else None
+
+    def track(batch: DataFrame, load: str) -> None:
+        number = batch_number(load)
+        followed = follow_messages(batch, memories_before(number), carry, settings)
+        with cached(followed.rows):
+            save = partial(as_load(followed.memories(), str(number % 2)).parquet, snapshots)
+            concurrently(messages.sparkSession, partial(handle, followed.messages(), load), save)
+
+    return start_batches(messages, progress, track, every_seconds=every_seconds, tables=tables)

@@ -1,22 +1,23 @@
-"""Window means per device, kept current as readings arrive, however late and however often."""
+"""Window means per device, kept current as readings arrive, however late and however often.
+
+The stream holds no state. Each batch is added to a table of the readings seen so far, and the windows that it touches
+are aggregated afresh from the few partitions that hold them. Retention of that table decides how late a reading may be.
+"""
 
-from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from fleetgauge.functions.numeric import denoised
-from fleetgauge.functions.temporal import window_index, window_time
-from fleetgauge.operators.cleaning import null_impossible_values
+from fleetgauge.functions.temporal import window_start
+from fleetgauge.operators.cleaning import clean
+from fleetgauge.operators.resampling import window_means
 from fleetgauge.periods import rule_seconds
-from fleetgauge.schemas import TableSpec, typed
+from fleetgauge.runtime import cached
+from fleetgauge.schemas import AVERAGED_READINGS, TableSpec, typed
 from fleetgauge.sensors import SENSORS
-from fleetgauge.sinks.store import Store
-from fleetgauge.streaming.batches import start_upserting
+from fleetgauge.sinks.store import Store, Table
+from fleetgauge.streaming.batches import start_batches
 
 WINDOW_MEANS = TableSpec(
     "window_means",
@@ -25,65 +26,19 @@ WINDOW_MEANS = TableSpec(
     time="window_start",
 )
 
-# State is kept per device and block of windows, so a busy device spreads over tasks and no entry grows with history.
-_WINDOWS_PER_BLOCK = 60
-_TOTALS = ("n_samples", *(f"{sensor}_count" for sensor in SENSORS), *(f"{sensor}_sum" for sensor in SENSORS))
-
 
 def start_window_means(readings: DataFrame, store: Store, progress: str, rule: str = "30s") -> StreamingQuery:
-    """Upsert the windows that each batch changes. Batches must follow ``write_id`` order."""
-    return start_upserting(changed_window_means(readings, rule), store.table(WINDOW_MEANS), progress)
-
+    """Upsert the windows that each batch changes. Of a device's writes with one time, the lowest ``write_id`` counts."""
+    rule_seconds(rule)
+    tables = store.table(AVERAGED_READINGS), store.table(WINDOW_MEANS)
+    return start_batches(readings, progress, partial(_absorb, *tables, rule), tables=tables)
 
-def changed_window_means(readings: DataFrame, rule: str) -> DataFrame:
-    """A stream of the windows whose means changed.
 
-    The first write of a device and time counts. ``dropDuplicates`` would keep an arbitrary one within a batch, so a
-    stateful function remembers the times it has seen, along with each window's totals.
-    """
+def _absorb(seen: Table, means: Table, rule: str, batch: DataFrame, load: str) -> None:
     seconds = rule_seconds(rule)
-    block_seconds = seconds * _WINDOWS_PER_BLOCK
-    placed = null_impossible_values(readings).selectExpr(
-        "device_id",
-        f"{window_index('event_time', block_seconds)} AS block",
-        f"pmod(unix_micros(event_time), {block_seconds * 10**6}) AS micros",
-        "write_id",
-        *SENSORS,
-    )
-    changed = placed.groupBy("device_id", "block").applyInPandasWithState(
-        partial(_add_to_block, seconds * 10**6),
-        "device_id string, window bigint, totals array<double>",
-        "seen binary, totals binary",
-        "update",
-        GroupStateTimeout.NoTimeout,
-    )
-    named = changed.selectExpr("*", *(f"totals[{place}] AS {name}" for place, name in enumerate(_TOTALS)))
-    return named.selectExpr(
-        "device_id",
-        f"{window_time('window', seconds)} AS window_start",
-        *(f"{denoised(f'try_divide({sensor}_sum, {sensor}_count)')} AS {sensor}" for sensor in SENSORS),
-        "bigint(n_samples) AS n_samples",
-    )
-
-
-def _add_to_block(
-    window_micros: int, key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    seen, totals = np.empty(0, "<i8"), np.zeros((_WINDOWS_PER_BLOCK, len(_TOTALS)), "<f8")
-    if state.exists:
-        seen = np.frombuffer(state.get[0], "<i8")
-        totals += np.frombuffer(state.get[1], "<f8").reshape(totals.shape)
-    writes = pd.concat(chunks)
-    by_write = np.argsort(writes["write_id"].to_numpy())
-    times, first_write = np.unique(writes["micros"].to_numpy()[by_write], return_index=True)
-    is_new = ~np.isin(times, seen)
-    if not is_new.any():
-        return
-    values = np.column_stack([writes[sensor] for sensor in SENSORS])[by_write[first_write[is_new]]]
-    windows = times[is_new] // window_micros
-    np.add.at(totals, windows, np.column_stack([np.ones(len(values)), ~np.isnan(values), np.nan_to_num(values)]))
-    state.update((np.union1d(seen, times).astype("<i8").tobytes(), totals.tobytes()))
-    device, block = key
-    changed = np.unique(windows)
-    numbers = block * _WINDOWS_PER_BLOCK + changed
-    yield pd.DataFrame({"device_id": device, "window": numbers, "totals": totals[changed].tolist()})
+    window = f"{window_start('event_time', seconds)} AS first"
+    seen.append(batch, load)
+    with cached(batch.selectExpr("device_id", window).distinct()) as touched:
+        around = seen.read_spans(touched.selectExpr("*", f"timestamp_seconds(unix_seconds(first) + {seconds - 1}) AS last"))
+        inside = around.selectExpr("*", window).join(touched, ["device_id", "first"], "left_semi")
+        means.upsert(window_means(clean(inside), rule))

@@ -1,6 +1,7 @@
 """The collector, in batch and live, against the plain statement of its rules."""
 
 import json
+import time
 from collections import defaultdict
 from functools import cache, partial
 from pathlib import Path
@@ -9,17 +10,21 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetgauge.operators.tracking import busiest_senders
+from fleetgauge.models.clock_drift import fit_clock_drift
+from fleetgauge.operators import collection
+from fleetgauge.operators.tracking import CollectorSettings, track_messages
+from fleetgauge.operators.validation import validate_messages
 from fleetgauge.plans.collector import CollectorOutput, backfill
 from fleetgauge.queries import collector, messages, models
 from fleetgauge.queries.recording import Recording
-from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, POINT_FIELDS, RAW_TABLES, READINGS
+from fleetgauge.schemas import ARRIVAL_ORDER, LATENCY_METRICS, MESSAGES, POINT_FIELDS, RAW_TABLES, READINGS
 from fleetgauge.sources.replay import Replay, play
-from fleetgauge.streaming.collector import SEQUENCE_VERDICTS, RunningTotals, start_collector, start_sequence_verdicts
+from fleetgauge.streaming.collector import RunningTotals, hand_over, start_collector
+from fleetgauge.streaming.tracking import start_tracking
 from tests import plain_collector
 from tests.plain_collector import Collected, capped_sum, number, reading_key
 from tests.plain_readers import parse_record
-from tests.support import assert_same_rows, frame, read_table, records, split_everything
+from tests.support import assert_same_rows, column, frame, read_table, records, split_everything
 
 
 @cache
@@ -37,6 +42,15 @@ def assert_complete_output(output: CollectorOutput, expected: Collected) -> None
     assert_same_rows(output.dead_letters(), expected.dead_letters)
 
 
+def telemetry(seq: int, extra: str = "", group: str = "g", recv_ms: int = 0) -> dict:
+    payload = f'{{"device_id":"d","seq":{seq},"humidity":1{extra}}}'.encode()
+    return {"topic": f"site/iot/{group}/d/telemetry", "payload": payload, "recv_ms": recv_ms}
+
+
+def numbered(spark, rows):
+    return frame(spark, MESSAGES, [row | {"msg_id": number} for number, row in enumerate(rows)])
+
+
 EXPECTED_ROWS = {
     "validate_envelope": lambda collected: collected.envelopes,
     "validate_fields": lambda collected: collected.fields,
@@ -68,13 +82,93 @@ def test_cutting_busy_devices_into_pieces_changes_nothing(spark, any_dir, query)
         assert_same_rows(query(spark, any_dir), EXPECTED_ROWS[query.__name__](expected_for(any_dir)))
 
 
-def test_a_dominant_device_is_found_and_followed_live_in_pieces(spark, odd_dir, store, progress):
-    recording = Recording(spark, odd_dir)
-    with split_everything(spark):
-        replay, busy = recording.message_replay(), busiest_senders(recording.read(MESSAGES), cores=2)
-        play(start_sequence_verdicts(replay.stream, store, progress, busy), replay)
-    assert busy == ["rig-01"]
-    assert_same_rows(store.read(SEQUENCE_VERDICTS), expected_for(odd_dir).verdicts())
+def test_a_busy_device_is_found_and_cut_into_pieces_in_every_micro_batch(spark, progress):
+    """Within ten seconds, a third of the messages come from one device that repeats numbers and reboots."""
+    seqs = [step % 500 - 7 * (step % 11 == 0) + 7 for step in range(1200)]
+    burst = [telemetry(seq, f',"uptime_s":{step % 500 // 20}', recv_ms=step * 8) for step, seq in enumerate(seqs)]
+    others = [{"topic": f"site/iot/g/o{n % 50}/status", "payload": b"online", "recv_ms": n * 4} for n in range(2400)]
+    capture = numbered(spark, burst + others)
+    replay, batches = Replay(capture, MESSAGES, ARRIVAL_ORDER, min_batches=2), []
+
+    def keep(tracked, _load):
+        batches.append(records(tracked.selectExpr("*", "spark_partition_id() AS task").where("device_id = 'd'")))
+
+    with split_everything(spark, group_rows=150):
+        for _ in range(2):
+            play(start_tracking(replay.stream, progress, keep, carry=()), replay, batches=1)
+    for batch in batches:
+        tasks = [row["task"] for row in batch]
+        assert max(map(tasks.count, tasks)) < len(batch) / 3
+    expected = plain_collector.collect(records(capture)).verdicts()
+    assert_same_rows([plain_collector.pick(row, *expected[0]) for batch in batches for row in batch], expected)
+
+
+def test_a_handover_and_a_restart_give_the_outputs_of_one_run(spark, odd_dir, tmp_path, progress):
+    everything, output = Recording(spark, odd_dir).read(MESSAGES), CollectorOutput(spark, str(tmp_path / "out"))
+    arrivals = column(everything, "recv_ms")
+    is_backlog = f"recv_ms < {arrivals[len(arrivals) // 2]}"
+    replay = Replay(everything.where(f"NOT {is_backlog}"), MESSAGES, ARRIVAL_ORDER, min_batches=2)
+    play(hand_over(everything.where(is_backlog), replay.stream, output, progress), replay, batches=1)
+    unreadable = everything.where("raise_error('the capture was read again') IS NULL")
+    play(hand_over(unreadable, replay.stream, output, progress), replay)
+    assert_complete_output(output, expected_for(odd_dir))
+
+
+def test_the_handover_query_lists_every_stored_row(spark, small_dir):
+    expected, found = expected_for(small_dir), collector.collector_handover(spark, small_dir)
+    rows = [
+        row | {"table_name": name, "series_tag": row.get("ts_source") or row["kind"]}
+        for name, table in (expected.tables() | {READINGS.name: expected.readings_table()}).items()
+        for row in table
+    ]
+    assert_same_rows(found, [{name: row.get(name) for name in found.columns} for row in rows])
+
+
+def test_group_and_remembered_numbers_are_settings(spark):
+    capture = numbered(spark, [telemetry(1), telemetry(2), telemetry(9, group="other"), telemetry(3), telemetry(1)])
+    for remembered, last in ((3, "duplicate"), (2, "out_of_order")):
+        tracked = track_messages(capture, settings=CollectorSettings("g", remembered))
+        assert column(tracked, "status", "msg_id") == ["first", "ok", "ok", last]
+
+
+def test_overlapping_captures_double_no_dead_letter(spark, tmp_path):
+    capture, output = numbered(spark, [telemetry(-1), telemetry(-2)]), CollectorOutput(spark, str(tmp_path))
+    for part in (capture.where("msg_id = 0"), capture, capture.where("msg_id = 0")):
+        backfill(part, output)
+    assert column(output.dead_letters(), "msg_id") == [0, 1]
+
+
+def test_size_and_depth_never_make_valid_json_invalid(spark):
+    deep = "[" * 30_000 + '{"a":"]"}' + "]" * 30_000
+    valid = [f',"x":{"9" * 6000}', f',"{"k" * 60_000}":1', f',"x":{deep}', f',"temperature":21.{"5" * 1200}']
+    # Damaged on purpose, each only inside its oversized part.
+    broken = [f',"x":0{"9" * 6000}', rf',"{"k" * 60_000}\q":1', f',"x":{deep.replace(":", ",")}', f',"x":{deep[:-1]}']
+    checked = validate_messages(numbered(spark, [telemetry(1, extra) for extra in valid + broken]))
+    assert column(checked, "reason", "msg_id") == [None] * 4 + ["invalid_json"] * 4
+    assert column(checked, "temperature", "msg_id")[3] == pytest.approx(21 + 5 / 9)
+
+
+def test_a_saturated_counter_is_reported(store, caplog):
+    totals, counts = RunningTotals(store), dict.fromkeys(collection.COUNTERS, 0) | {"lost_packets": 2**62}
+    totals.add(counts, "writer.0")
+    assert "largest" not in caplog.text
+    totals.add(counts, "writer.1")
+    assert "lost_packets has reached the largest" in caplog.text
+
+
+def test_measured_latency_includes_the_wait_for_the_batch(spark, tmp_path, progress):
+    replay = Replay(numbered(spark, [telemetry(1, recv_ms=int(time.time() - 3600) * 1000)]), MESSAGES, ARRIVAL_ORDER)
+    output = CollectorOutput(spark, str(tmp_path / "out"))
+    play(start_collector(replay.stream, output, progress, measure=True), replay)
+    (waited,) = column(output.store.read(LATENCY_METRICS), "proc_ms")
+    assert 3_600_000 < waited < 3_900_000
+
+
+def test_a_fast_but_exactly_linear_drift_has_no_error(spark):
+    points = spark.range(60_000).selectExpr(
+        "string(id % 6) AS device_id", "true AS accepted", "id AS uptime_s", "id * (1000 + id % 6 * 77) AS clock_offset_ms"
+    )
+    assert max(column(fit_clock_drift(points), "rmse_ms")) < 0.001
 
 
 def test_second_backfill_changes_no_output(spark, odd_dir, tmp_path):

@@ -1,18 +1,13 @@
 """A device's memory against the plain rules, and digests against following every message."""
 
-from copy import deepcopy
-from unittest.mock import patch
-
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from fleetgauge.operators import device_memory
-from fleetgauge.operators.device_memory import ABSENT, DeviceMemory, digest
+from fleetgauge.operators.device_memory import ABSENT, REMEMBERED_SEQS, DeviceMemory, digest
 from tests.plain_collector import judge_sequence
 
 SMALL_CAPACITY = 4
-small_memory = patch.object(device_memory, "REMEMBERED_SEQS", SMALL_CAPACITY)
 runs = st.lists(st.tuples(st.integers(ABSENT, 9), st.integers(ABSENT, 6), st.integers(ABSENT, 1)), max_size=25)
 
 
@@ -20,8 +15,8 @@ def columns(run):
     return [[message[index] for message in run] for index in range(3)]
 
 
-def verdicts(history):
-    found = DeviceMemory().follow(*columns([(seq, uptime, ABSENT) for seq, uptime in history]))
+def verdicts(history, capacity=REMEMBERED_SEQS):
+    found = DeviceMemory(capacity=capacity).follow(*columns([(seq, uptime, ABSENT) for seq, uptime in history]))
     return list(zip(found["status"], found["lost"], strict=True))
 
 
@@ -51,19 +46,17 @@ def test_only_the_highest_2000_numbers_are_remembered():
 def test_verdicts_follow_the_plain_rules(run):
     history = [(seq, uptime) for seq, uptime, _ in run if seq != ABSENT]
     with_nulls = [(seq, None if uptime == ABSENT else uptime) for seq, uptime in history]
-    with small_memory:
-        assert verdicts(history) == judge_sequence(with_nulls, SMALL_CAPACITY)
+    assert verdicts(history, SMALL_CAPACITY) == judge_sequence(with_nulls, SMALL_CAPACITY)
 
 
 @settings(max_examples=3000, deadline=None)
 @given(runs, runs)
 def test_a_digest_has_the_effect_of_its_messages(earlier, run):
-    with small_memory:
-        followed = DeviceMemory()
-        followed.follow(*columns(earlier))
-        skipped = deepcopy(followed)
-        followed.follow(*columns(run))
-        skipped.skip(digest(*columns(run)))
+    followed = DeviceMemory(capacity=SMALL_CAPACITY)
+    followed.follow(*columns(earlier))
+    skipped = DeviceMemory.thawed(followed.frozen(), SMALL_CAPACITY)
+    followed.follow(*columns(run))
+    skipped.skip(digest(*columns(run), SMALL_CAPACITY))
     assert skipped == followed
 
 

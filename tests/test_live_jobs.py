@@ -1,24 +1,27 @@
 """The live jobs across many batches and restarts."""
 
 import random
+from pathlib import Path
 
 import pytest
 
 from fleetgauge.operators.outliers import NAMED_RULES
 from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings, prepare
+from fleetgauge.periods import Period
 from fleetgauge.queries.definitions import definitions
 from fleetgauge.queries.recording import Recording
 from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, PREPARED_WINDOWS, QUALITY_EVENTS, READINGS, REJECTIONS, SCALED
 from fleetgauge.sensors import SENSORS, AlertThresholds
+from fleetgauge.sources.messages import stream_files
 from fleetgauge.sources.replay import Replay, play
 from fleetgauge.sources.tables import Source
-from fleetgauge.streaming.batches import stop_after_next_batch
+from fleetgauge.streaming.batches import COMPACT_EVERY_SETTING, start_upserting, stop_after_next_batch
 from fleetgauge.streaming.monitors import ALERT_STATES, QUALITY_WINDOWS, start_quality_windows, start_threshold_alerts
 from fleetgauge.streaming.preprocess import start_incremental_preprocess
 from fleetgauge.streaming.refresh import start_refresh_loop
 from fleetgauge.streaming.silences import SILENCES, start_silence_watch
 from fleetgauge.streaming.window_means import WINDOW_MEANS, start_window_means
-from tests.support import START_MS, assert_same_rows, at, column, frame, records, run_sql
+from tests.support import START_MS, assert_same_rows, at, column, frame, records, run_sql, session_settings
 
 
 class Inbox:
@@ -80,11 +83,39 @@ def test_a_silence_is_reported_after_exactly_30_seconds_and_closed_on_return(spa
         query.stop()
 
 
+def test_micro_batches_share_partitions_and_their_files_are_merged(spark, store, progress, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, READINGS), store.table(READINGS)
+    for second in range(9):
+        inbox.send([reading(second)])
+    with session_settings(spark, {COMPACT_EVERY_SETTING: 4}):
+        play(start_upserting(stream_files(spark, inbox.path, READINGS, files_per_batch=1), table, progress))
+    files = list(Path(table.path).rglob("*.parquet"))
+    assert len(files) == 2 and len({file.parent for file in files}) == 1
+    assert column(table.read(), "write_id") == list(range(9))
+
+
+@pytest.mark.parametrize(
+    ("start", "table"), [(start_window_means, WINDOW_MEANS), (start_incremental_preprocess, PREPARED_WINDOWS)]
+)
+def test_a_batch_reads_no_earlier_day(spark, store, progress, tmp_path, start, table):
+    inbox, today = Inbox(spark, tmp_path, READINGS), 5 * 86400
+    inbox.send([reading(day + second, temperature=20.0) for day in (0, today) for second in range(0, 1200, 30)])
+    play(start(inbox.stream, store, progress))
+    # The first day's files are spoiled on purpose, so that opening one fails the test.
+    for file in Path(store.root).glob("*/*=2025-03-09/*/*.parquet"):
+        file.write_bytes(b"not Parquet")
+    inbox.send([reading(today + 1171, temperature=20.5)])
+    play(start(inbox.stream, store, progress))
+    assert column(store.read(table, Period(at(today + 1140))), "temperature") == [20.0, 20.25]
+
+
 def test_alert_thresholds_are_settings(spark, store, progress, tmp_path):
     inbox = Inbox(spark, tmp_path, READINGS)
     inbox.send([reading(0, temperature=25.0, humidity=25.0)])
     play(start_threshold_alerts(inbox.stream, store, progress, AlertThresholds(max_temperature=24, min_humidity=25)))
     assert column(store.read(ALERT_STATES), "in_alert", "sensor") == [False, True]
+    assert "RocksDB" in Path(progress, "offsets", "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 @pytest.mark.parametrize("name", ["preprocess_incremental_stream"])

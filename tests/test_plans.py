@@ -6,12 +6,14 @@ import pytest
 
 from fleetgauge.operators.large_groups import find_large_groups
 from fleetgauge.operators.preparation import JOB_SETTINGS, WHOLE_HISTORY_SETTINGS, prepare
+from fleetgauge.operators.resampling import resample
 from fleetgauge.operators.tracking import track_messages
 from fleetgauge.periods import Period
+from fleetgauge.plans import reports
 from fleetgauge.queries import messages, monitoring, series, stages
 from fleetgauge.queries import store as store_queries
 from fleetgauge.queries.recording import Recording
-from fleetgauge.schemas import MESSAGES, READINGS
+from fleetgauge.schemas import LATENCY_METRICS, MESSAGES, READINGS
 from tests.support import at, column, frame, records, session_settings, split_everything
 
 LONGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
@@ -37,10 +39,35 @@ def test_ordinary_devices_are_prepared_with_one_scan_and_one_shuffle(spark, smal
     assert "rssi" not in plan
 
 
-def test_validation_parses_once_and_stays_in_the_jvm(spark, small_dir, explain):
+def test_validation_parses_once_and_sends_python_only_what_was_refused(spark, small_dir, explain):
     plan = explain(messages.validate_fields(spark, small_dir))
-    assert (plan.count("from_json("), plan.count("parseJson(")) == (1, 1)
-    assert not re.search("Python|Arrow|Pandas", plan)
+    assert plan.count("from_json(") == 1
+    assert sorted(re.findall(r"parseJson\(concat\(\[, (_text|pythonUDF|_rewritten)", plan))[:1] == ["_text"]
+    assert plan.count("parseJson(") == 2 and count_nodes(plan, r"\w*(?:Python|Arrow|Pandas)") == 1
+    assert re.search(r"rewrite_all\(if \(isnull\(_parsed#\d+\)\) _text#\d+ else null\)", plan)
+
+
+def test_the_latency_report_reads_its_table_three_times_at_most(spark, small_dir, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    class Counted(Recording):
+        def _rows(self, spec, period):
+            return super()._rows(spec, period).mapInArrow(counting, spec.ddl)
+
+    with split_everything(spark):
+        reports.latency_report(Counted(spark, small_dir), str(tmp_path)).collect()
+    assert 0 < rows_read.value <= 3 * Recording(spark, small_dir).read(LATENCY_METRICS).count()
+
+
+def test_the_empty_windows_of_one_long_silence_are_made_by_many_tasks(spark):
+    readings = frame(spark, READINGS, [{"device_id": "d", "event_time": at(second)} for second in (0, 30 * 399_999)])
+    per_task = column(resample(readings).selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    assert sum(per_task) == 400_000 and max(per_task) < 200_000
 
 
 @pytest.mark.parametrize(

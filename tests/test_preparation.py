@@ -15,11 +15,12 @@ from fleetgauge.operators.imputation import fill_gaps
 from fleetgauge.operators.outliers import NAMED_RULES, OutlierRule, clean_and_flag
 from fleetgauge.operators.preparation import JOB_SETTINGS, PreparationSettings, prepare
 from fleetgauge.operators.resampling import resample, window_means
+from fleetgauge.operators.scaling import normalize
 from fleetgauge.periods import Period
 from fleetgauge.plans.preprocess import preprocess
 from fleetgauge.queries import stages
 from fleetgauge.queries.definitions import definitions
-from fleetgauge.schemas import CSV_FILES, MESSAGES, POINT_LOG_LINES, PREPARED_WINDOWS, READINGS
+from fleetgauge.schemas import CSV_FILES, MESSAGES, POINT_LOG_LINES, PREPARED_WINDOWS, READINGS, WINDOW_LEVELS
 from fleetgauge.sensors import SENSORS, SPREAD_FLOOR
 from fleetgauge.sinks.exports import CsvExport
 from fleetgauge.sources.tables import ParquetFolder
@@ -154,11 +155,11 @@ def test_the_job_writes_table_exports_and_reports(spark, half_hour, store, tmp_p
     assert min(column(minutes.windows(), "window_start")) == at(600)
     assert_same_rows(store.read(PREPARED_WINDOWS), prepared.windows().union(minutes.windows()))
     assert_same_rows(CsvExport(spark, str(exports / "processed")).read(PREPARED_WINDOWS), prepared.windows())
-    (raw_file,) = exports.glob("raw/device=d/*.csv")
+    (raw_file,) = exports.glob("raw/current/device=d/*.csv")
     raw = list(csv.DictReader(raw_file.read_text().splitlines()))
     assert [float(row["temperature"]) for row in raw] == [row["temperature"] for row in half_hour]
     assert raw[0]["event_time"] == "2025-03-09T05:00:00.000000Z"
-    reports = {file.parent.name: json.loads(file.read_text()) for file in exports.glob("reports/*/*.json")}
+    reports = {file.parent.name: json.loads(file.read_text()) for file in exports.glob("reports/current/*/*.json")}
     assert reports.keys() == {"device=d", "device=other"}
     temperature = reports["device=d"]["temperature"]
     assert (temperature["outliers"], temperature["bound_lo"]) == (2, round(temperature["bound_lo"], 3))
@@ -234,3 +235,19 @@ def test_estimated_fences_are_close_in_rank_and_counted_exactly(spark, any_dir):
         assert (row["n"], row["lo"], row["hi"]) == pytest.approx((len(values), row["q1"] - margin, row["q3"] + margin))
         assert row["n_outliers"] == ((values < row["lo"] - 1e-9) | (values > row["hi"] + 1e-9)).sum()
     assert not long_enough
+
+
+def test_a_sensor_stuck_for_a_week_scales_to_exactly_zero(spark):
+    rows = [{"device_id": "d", "window_start": at(30 * n), "light_lux": 54321.7} for n in range(20_160)]
+    scaled = normalize(frame(spark, WINDOW_LEVELS, rows), ["device_id"])
+    assert [tuple(row) for row in scaled.select("light_lux_minmax", "light_lux_z").distinct().collect()] == [(0, 0)]
+
+
+@pytest.mark.parametrize(
+    ("options", "flagged"),
+    [({}, (1, 1)), ({"sensors": ["humidity"]}, (0, 1)), ({"spread_floors": {"humidity": 10}}, (1, 0))],
+)
+def test_the_checked_sensors_and_their_floors_are_settings(spark, options, flagged):
+    rows = [row | {"humidity": row["temperature"]} for row in series([20.0] * 9 + [30.0])]
+    judged = clean_and_flag(frame(spark, READINGS, rows), OutlierRule(**options))
+    assert tuple(judged.selectExpr("count_if(temperature_is_outlier)", "count_if(humidity_is_outlier)").first()) == flagged

@@ -1,12 +1,17 @@
 """Readers of CSV files, point logs, buffers and message streams."""
 
+import json
+import math
 from collections import defaultdict
+from datetime import timedelta
+from unittest.mock import MagicMock
 
 import pytest
 
 from fleetgauge.operators.readings import newest_writes
-from fleetgauge.periods import Period
-from fleetgauge.plans.maintenance import replay_buffer, restore_buffered_points
+from fleetgauge.periods import ALL_TIME, Period
+from fleetgauge.plans.dashboard import Dashboard
+from fleetgauge.plans.maintenance import delete_range, replay_buffer, restore_buffered_points
 from fleetgauge.queries import store as queries
 from fleetgauge.schemas import (
     BUFFER_LINES,
@@ -16,10 +21,12 @@ from fleetgauge.schemas import (
     POINT_LOG_LINES,
     QUALITY_EVENTS,
     READINGS,
+    UNDATED_RECORDS,
+    WINDOW_LEVELS,
 )
-from fleetgauge.sinks.exports import write_csv_per_device
+from fleetgauge.sinks.exports import CsvExport, write_csv_per_device
 from fleetgauge.sources.csv_files import CsvFiles
-from fleetgauge.sources.messages import from_kafka_records
+from fleetgauge.sources.messages import from_kafka_records, stream_kafka
 from fleetgauge.sources.point_log import PointLog
 from fleetgauge.sources.text_lines import read_lines
 from tests import plain_readers
@@ -40,6 +47,14 @@ def write_lines(folder, lines):
     return str(folder)
 
 
+def json_lines(spark, *values):
+    return frame(spark, POINT_LOG_LINES, [{"line_no": n, "line_text": json.dumps(v)} for n, v in enumerate(values)])
+
+
+def point(time_ms, device="d", measurement="sensor_raw", **fields):
+    return {"measurement": measurement, "tags": {"device_id": device}, "fields": fields, "time_ms": time_ms}
+
+
 @pytest.fixture
 def small_splits(spark):
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": 700}):
@@ -62,7 +77,7 @@ def test_csv_folder_with_files_cut_into_splits(spark, odd_dir, tmp_path, small_s
 
 
 def test_exported_readings_return_to_their_devices(spark, tmp_path):
-    devices = ["room-1", "ROOM-1", "007", 'a b/é=%+*,"x']
+    devices = ["room-1", "ROOM-1", "007", 'a b/é=%+*,"x', "温" * 300, "湿" * 300]
     rows = frame(
         spark, READINGS, [{"device_id": name, "event_time": at(0.000123), "temperature": 0.1 + 0.2} for name in devices]
     )
@@ -133,9 +148,8 @@ def test_replaying_a_buffer_folder_twice_doubles_nothing(spark, odd_dir, store,
     lines = read_table(odd_dir, BUFFER_LINES)
     folder = write_lines(tmp_path / "buffer", lines)
     for _ in range(2):
-        replay_buffer(read_lines(spark, folder), store)
-        restore_buffered_points(store)
-    fields = store.read(BUFFERED_POINTS).selectExpr(*BUFFERED_POINTS.key, "inline(fields)")
+        restore_buffered_points(replay_buffer(read_lines(spark, folder), store), store)
+    fields = store.read(BUFFERED_POINTS).selectExpr(*BUFFERED_POINTS.key, "inline(fields)").drop("integer")
     assert_same_rows(fields, plain_readers.read_buffer(lines))
     assert records(newest_writes(store.read(READINGS)).select("seq", "temperature", "humidity")) == [
         {"seq": -2, "temperature": -20.0, "humidity": None}
@@ -149,3 +163,82 @@ def test_kafka_records_become_messages(spark):
     first, second = sorted(records(from_kafka_records(kafka)), key=lambda row: row["msg_id"])
     assert (first["topic"], first["payload"], first["recv_ms"]) == ("site/iot/g/d/status", b"online", START_MS)
     assert (second["topic"], second["payload"]) == ("", b"")
+
+
+def test_kafka_starts_with_its_backlog():
+    session = MagicMock()
+    stream_kafka(session, "broker:9092", "messages")
+    assert session.readStream.format("kafka").options.call_args.kwargs["startingOffsets"] == "earliest"
+
+
+def test_an_export_is_replaced_whole_or_by_device_and_read_by_device(spark, tmp_path):
+    def export(devices, level, **options):
+        rows = [{"device_id": device, "window_start": at(0), "temperature": level} for device in devices]
+        write_csv_per_device(frame(spark, WINDOW_LEVELS, rows), str(tmp_path), "window_start", **options)
+
+    export(["a", "gone"], 1.0)
+    export(["a", "A", "it's\n"], 2.0)
+    export(["A"], 3.0, whole_fleet=False)
+    exported = CsvExport(spark, str(tmp_path))
+    assert column(exported.read(WINDOW_LEVELS), "temperature", "device_id") == [3.0, 2.0, 2.0]
+    one_device = exported.read(WINDOW_LEVELS, device="it's\n")
+    assert len(one_device.inputFiles()) == 1 and column(one_device, "device_id") == ["it's\n"]
+    assert exported.read(WINDOW_LEVELS, device="gone").isEmpty()
+
+
+def test_the_log_keeps_infinite_numbers_and_far_times(spark):
+    log = PointLog(json_lines(spark, point(START_MS * 1000, temperature=-math.inf, humidity=math.nan, seq=math.inf)))
+    found = log.read(READINGS).selectExpr("unix_millis(event_time)", "temperature", "humidity", "seq")
+    assert tuple(found.first()) == (START_MS * 1000, -math.inf, None, None)
+
+
+def test_a_selection_of_the_log_has_only_its_own_columns(spark):
+    others = [point(0, humidity=1), point(START_MS, "e", rssi=-1), point(START_MS, measurement="quality_event", lost=1)]
+    lines = [point(START_MS + 1, seq=0), point(START_MS, temperature=2), *others]
+    log = PointLog(json_lines(spark, *lines))
+    selected = log.select(READINGS.name, Period(at(0)), "d")
+    assert selected.columns == ["measurement", "event_time", "device_id", "seq", "temperature"]
+    assert [row.seq for row in selected.collect()] == [None, 0]
+    assert sum(column(Dashboard(log).storage(), "disk_bytes")) == sum(len(json.dumps(line)) + 1 for line in lines)
+
+
+def test_all_recent_selections_of_the_log(spark, any_dir):
+    points, selections = plain_readers.read_log(read_table(any_dir, POINT_LOG_LINES)), defaultdict(list)
+    since = max(row["event_time"] for row in points) - timedelta(minutes=30)
+    identity = ("line_no", "measurement", "device_id", "event_time")
+    kinds = {"text_value": str, "integer_value": int, "number_value": float}
+    for row in points:
+        if row["event_time"] >= since:
+            selections[row["measurement"], row["device_id"]].append(row)
+    expected = [
+        {name: row[name] for name in identity}
+        | {"column_name": name}
+        | {cell: value if isinstance(value, kind) else None for cell, kind in kinds.items()}
+        for rows in selections.values()
+        for row in rows
+        for name, value in row.items()
+        if name not in identity and any(other[name] is not None for other in rows)
+    ]
+    assert_same_rows(queries.point_log_selection(spark, any_dir), expected)
+
+
+def test_a_restore_revives_nothing_doubles_no_event_and_keeps_integers(spark, store):
+    def restore(*lines):
+        restore_buffered_points(replay_buffer(json_lines(spark, *lines), store), store)
+
+    restore(f"sensor_raw,device_id=old seq=1i {START_MS}")
+    delete_range(store, ALL_TIME)
+    assert store.read(BUFFERED_POINTS).isEmpty()
+    event = {"msg_id": 7, "device_id": "d", "kind": "gap", "event_time": at(0), "lost": 1}
+    store.table(QUALITY_EVENTS).append(frame(spark, QUALITY_EVENTS, [event]))
+    impossible = f"sensor_raw,device_id=d seq=3i {START_MS * 10**6}"
+    restore(
+        f"quality_event,device_id=d,kind=gap lost=2i {START_MS}",
+        f"sensor_raw,device_id=d seq={2**53 + 1}i {START_MS}",
+        f"sensor_raw,device_id=d seq=2i {START_MS * 1000}",
+        impossible,
+    )
+    assert records(store.read(QUALITY_EVENTS).select("msg_id", "lost")) == [{"msg_id": 7, "lost": 2}]
+    assert column(store.read(READINGS).select("seq"), "seq") == [2, 2**53 + 1]
+    assert column(store.read(READINGS, Period(at(1))).select("seq"), "seq") == [2]
+    assert column(store.read(UNDATED_RECORDS), "undated_record") == [impossible]

@@ -1,8 +1,12 @@
 """The store's writes: idempotent, whole-row, and harmless when they fail."""
 
 import math
+import shutil
+from collections import Counter
+from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -10,9 +14,13 @@ from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.plans import maintenance
 from fleetgauge.plans.dashboard import Dashboard
 from fleetgauge.queries.monitoring import dashboard_storage
-from fleetgauge.schemas import READINGS, STORE_TABLES, fields_of
+from fleetgauge.queries.store import store_compaction
+from fleetgauge.schemas import ARRIVED_READINGS, READINGS, STORE_TABLES, fields_of
+from fleetgauge.sinks import partition_writes
+from fleetgauge.sinks.layout import PARTITIONS_PER_DAY_SETTING
+from fleetgauge.sinks.partition_writes import IncompleteTableError
 from fleetgauge.sources.tables import ParquetFolder
-from tests.support import assert_same_rows, at, column, frame, read_table, records
+from tests.support import assert_same_rows, at, column, frame, read_table, records, session_settings, write_table
 
 DAY = 86400
 
@@ -35,6 +43,14 @@ def data_files(table):
     return set(Path(table.path).rglob("*.parquet"))
 
 
+def spoil(files):
+    """Make files unreadable on purpose, so that opening one fails the test. Returns what they held."""
+    held = {file: file.read_bytes() for file in files}
+    for file in files:
+        file.write_bytes(b"not Parquet")
+    return held
+
+
 def test_a_table_never_written_is_empty(table, readings):
     table.delete(ALL_TIME)
     assert table.read().isEmpty()
@@ -52,13 +68,47 @@ def test_upsert_replaces_rows_whole(table, readings):
     assert_same_rows(table.read(), kept.union(readings(5, 10, humidity=40.0)))
 
 
-def test_upsert_rewrites_only_the_loads_that_hold_its_keys(table, readings):
+def test_new_keys_rewrite_nothing(table, readings):
     table.upsert(readings(0, 20))
     untouched = data_files(table)
-    table.upsert(readings(10))
-    table.upsert(readings(10, 15, seq=2))
+    table.upsert(readings(10, DAY))
+    table.upsert(readings(15, DAY, 2 * DAY, seq=2))
     assert untouched < data_files(table)
-    assert column(table.read(), "seq", "event_time") == [None, 2, 2, None]
+    assert column(table.read(), "seq", "event_time") == [None, None, 2, None, 2, 2]
+
+
+def test_an_upsert_opens_and_rewrites_only_the_partitions_of_its_keys(spark, store, table, readings):
+    seconds = range(0, DAY, 120)
+    with session_settings(spark, {PARTITIONS_PER_DAY_SETTING: 48}):
+        table.append(readings(*seconds, seq=1))
+    changed = [0, seconds[-1]]
+    holders = {file for file in data_files(table) if {*map(at, changed)} & {*pq.read_table(file)["event_time"].to_pylist()}}
+    others = spoil(data_files(table) - holders)
+    assert (len(holders), len(others)) == (2, 46)
+
+    store.table(READINGS).upsert(readings(*changed, seq=2))
+    assert others.keys() < data_files(table) and not holders & data_files(table)
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert column(table.read(), "seq", "event_time") == [2, *[1] * (len(seconds) - 2), 2]
+
+
+def test_times_are_written_with_statistics_and_the_session_is_left_alone(spark, table, readings):
+    table.append(readings(0, 5))
+    (file,) = data_files(table)
+    assert pq.read_metadata(file).row_group(0).column(READINGS.columns.index("event_time")).statistics.max == at(5)
+    assert spark.conf.get("spark.sql.parquet.outputTimestampType", None) is None
+
+
+def test_spans_open_only_their_devices_buckets_and_hours(spark, store, readings):
+    table = store.table(ARRIVED_READINGS)
+    rows = [{"device_id": f"d{n}", "event_time": at(3600 * hour)} for n in range(12) for hour in range(3)]
+    with session_settings(spark, {PARTITIONS_PER_DAY_SETTING: 96}):
+        table.append(frame(spark, READINGS, rows))
+    spans = readings(3600, device_id="d3").selectExpr("device_id", "event_time AS first", "timestamp(NULL) AS last")
+    found = table.read_spans(spans)
+    assert len(found.inputFiles()) == 2 < len(data_files(table)) / 3
+    assert column(found.where("device_id = 'd3'"), "event_time") == [at(3600), at(7200)]
 
 
 def test_upsert_can_remove_keys_and_empty_a_partition(table, readings):
@@ -78,18 +128,69 @@ def test_a_write_that_fails_changes_nothing(table, readings, write):
     assert column(table.read(), "seq") == [1, 1]
 
 
-def test_a_job_that_died_while_swapping_partitions_can_be_run_again(table, readings):
-    table.upsert(readings(0, 5, DAY, seq=1))
+@pytest.mark.parametrize("job", ["upsert", "compact"])
+def test_a_swap_that_was_cut_short_fails_reads_until_the_next_write(table, readings, monkeypatch, job):
+    table.upsert(readings(0, DAY, seq=1))
     table.upsert(readings(5, seq=2))
-    # What the second upsert leaves if it dies after taking the old partition out and before moving the new one in.
-    (partition,) = Path(table.path).glob("*=2025-03-09/*")
-    aside = Path(table.path, ".spark-staging-0", partition.parent.name)
-    aside.mkdir(parents=True)
-    (aside.parent / "_SUCCESS").touch()
-    partition.rename(aside / partition.name)
+    write = partition_writes._write
+
+    def die_inside_the_swap(*arguments):
+        """Leaves what Spark does after taking the old partition out and before moving the new one in."""
+        write(*arguments)
+        (partition,) = Path(table.path).glob("*=2025-03-09/*")
+        shutil.move(partition, Path(table.path, ".spark-staging-0", partition.parent.name, partition.name))
+        raise OSError("simulated crash")
+
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="simulated crash"):
+        patched.setattr(partition_writes, "_write", die_inside_the_swap)
+        table.upsert(readings(5, seq=2)) if job == "upsert" else table.compact()
+    with pytest.raises(IncompleteTableError):
+        table.read()
+    table.append(readings(10, seq=3))
+    assert column(table.read(), "seq", "event_time") == [1, 2, 3, 1]
+
+
+def test_compaction_merges_files_once_and_the_table_keeps_working(store, table, readings):
+    for load in range(4):
+        table.append(readings(load, load, DAY + load, humidity=math.nan), f"writer.{load}")
+    before = records(table.read())
+    assert maintenance.compact(store, date(2025, 3, 9)) == 1 and len(data_files(table)) == 5
+    assert maintenance.compact(store) == 1 and len(files := data_files(table)) == 2
+    assert maintenance.compact(store) == 0 and data_files(table) == files
+    table.append(readings(3, 3, DAY + 3, humidity=math.nan), "writer.3")
+    assert_same_rows(table.read(), before)
+    table.upsert(readings(0, seq=9))
+    table.delete(Period(at(1)))
+    assert_same_rows(table.read(), readings(0, seq=9))
+
+
+def test_the_compaction_query_changes_no_row(spark, odd_dir):
+    found = store_compaction(spark, odd_dir).toArrow()
+    names = found.column_names[:-2]
+    stored = [row | {"table_name": spec.name} for spec in STORE_TABLES for row in read_table(odd_dir, spec)]
+    assert_same_rows(found.select(names), [{name: row.get(name) for name in names} for row in stored])
+    days = Counter(
+        (row["table_name"], (row["event_time"] or row["window_start"]).date(), row["files_before"], row["files_after"])
+        for row in records(found)
+    )
+    assert all(1 <= after <= min(before, 3) for *_, before, after in days)
+    assert min(before for (*_, before, _), count in days.items() if count >= 200) >= 10
 
-    table.upsert(readings(5, seq=2))
-    assert column(table.read(), "seq", "event_time") == [1, 2, 1]
+
+def test_imports_of_two_folders_both_stay(spark, store, tmp_path):
+    for device in "aba":
+        (folder := tmp_path / device).mkdir(exist_ok=True)
+        for spec in STORE_TABLES:
+            write_table(folder, spec, [{"device_id": device, "event_time": at(0)}] if spec == READINGS else [])
+        maintenance.import_tables(ParquetFolder(spark, str(folder)), store)
+    assert column(store.read(READINGS), "device_id") == ["a", "b"]
+
+
+def test_only_a_table_with_appended_rows_is_searched_for_repeats(store, table, readings):
+    table.upsert(readings(0, write_id=1, seq=1))
+    assert store.has_unique_keys(READINGS)
+    table.append(readings(0, write_id=2, seq=2))
+    assert column(store.stored_readings(), "seq") == [2]
 
 
 def test_appending_a_load_again_doubles_nothing(table, readings):
@@ -108,16 +209,30 @@ def test_delete_includes_the_start_and_excludes_the_stop(table, readings):
     assert data_files(table) == files
 
 
+def test_emptied_partitions_are_not_opened_again_until_a_late_row_joins_them(table, readings):
+    table.append(readings(0, 5, DAY, 3 * DAY))
+    expired = Period(stop=at(2 * DAY))
+    assert table.delete(expired) == {date(2025, 3, 9): 2, date(2025, 3, 10): 1}
+    held = spoil(data_files(table))
+    assert not table.delete(expired)
+    for file, content in held.items():
+        file.write_bytes(content)
+    table.append(readings(7))
+    assert table.delete(expired) == {date(2025, 3, 9): 1}
+    assert column(table.read(), "event_time") == [at(3 * DAY)]
+
+
 def test_expiring_again_removes_nothing_and_deleting_all_leaves_readable_tables(spark, store, odd_dir):
     maintenance.import_tables(ParquetFolder(spark, odd_dir), store)
     retention = maintenance.Retention(raw_days=1, processed_days=2)
-    assert sum(column(maintenance.expire(store, at(DAY + 600), retention), "rows_expired")) > 0
-    assert sum(column(maintenance.expire(store, at(DAY + 600), retention), "rows_expired")) == 0
+    assert sum(column(maintenance.expire(store, at(DAY + 600), retention), "rows_removed")) > 0
+    assert sum(column(maintenance.expire(store, at(DAY + 600), retention), "rows_removed")) == 0
     assert_same_rows(
         store.read(READINGS), [row for row in read_table(odd_dir, READINGS) if row["event_time"] >= at(600)]
     )
 
-    assert column(maintenance.delete_range(store, ALL_TIME), "rows_left") == [0] * 5
+    left = sum(column(Dashboard(store).storage(), "points"))
+    assert sum(column(maintenance.delete_range(store, ALL_TIME), "rows_removed")) == left
     assert column(Dashboard(store).storage(), "points") == [0] * 5
 
 
