@@ -1,4 +1,8 @@
-"""Find benchmark passages in training documents by joining winnowed fingerprints and extending the hits."""
+"""Find benchmark passages in training documents by joining winnowed fingerprints and extending the hits.
+
+The benchmark's fingerprints are measured first. If they fit a broadcast with their words, the join shuffles nothing.
+If only their hashes fit, just the hits are shuffled. Beyond that it is an ordinary shuffle join.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +13,7 @@ from fleetgauge.llm.winnowing import winnow
 from fleetgauge.runtime import broadcast_if_small, checkpoint
 
 _MAX_BROADCAST_BYTES = 64 << 20
-_BYTES_PER_WORD = 16
+_BYTES_PER_VALUE = 16
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, k: int = 6) -> DataFrame:
@@ -36,14 +40,18 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, span: int = 10, k:
         .distinct()
     )
     held = F.concat("item_before", "item_after", F.array(F.col("item_id").cast("string")))
-    row_bytes = F.octet_length(F.array_join(held, "")) + F.size(held) * _BYTES_PER_WORD
-    lengths, size = item_marks.agg(F.collect_set("length"), F.sum(row_bytes)).first()
-    if (size or 0) <= _MAX_BROADCAST_BYTES:
-        item_marks = F.broadcast(item_marks)
+    row_bytes = F.octet_length(F.array_join(held, "")) + F.size(held) * _BYTES_PER_VALUE
+    lengths, count, size = item_marks.agg(F.collect_set("length"), F.count("*"), F.sum(row_bytes)).first()
 
     texts = docs.select(doc_key(), words("text").alias("words"))
     doc_marks = _marks(texts, F.lit(sorted(lengths)).cast("array<int>"), k)
     # A document's first row stays even without a hit, so one pass over the texts also reports the clean ones.
+    if (size or 0) <= _MAX_BROADCAST_BYTES:
+        item_marks = F.broadcast(item_marks)
+    elif count * _BYTES_PER_VALUE <= _MAX_BROADCAST_BYTES:
+        hashes = F.broadcast(item_marks.select(F.col("hash").alias("item_hash")).distinct())
+        sifted = doc_marks.join(hashes, F.col("hash") == F.col("item_hash"), "left")
+        doc_marks = sifted.where("item_hash IS NOT NULL OR is_first")
     hits = doc_marks.join(item_marks, ["length", "hash"], "left").where("item_after IS NOT NULL OR is_first")
     extended = hits.select(
         "doc_key",
@@ -103,5 +111,10 @@ def _per_document(extended: DataFrame) -> DataFrame:
     lasts = F.filter(hit, lambda word, i: ~F.get(hit, i + 1).eqNullSafe(word + 1))
     spans = F.zip_with(starts, lasts, lambda start, last: F.struct(start.alias("start"), (last + 1).alias("end")))
     return gathered.withColumn("hit", F.sort_array(F.array_distinct(covered))).select(
-        "doc_key", "doc_key.doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), spans.alias("spans"), "item_ids"
+        "doc_key",
+        "doc_key.doc_id",
+        "n_words",
+        F.size(hit).cast("long").alias("n_hit"),
+        spans.alias("spans"),
+        "item_ids",
     )

@@ -35,7 +35,7 @@ def assert_exact(spark, texts, items, span=10, k=6):
     return found
 
 
-@pytest.mark.parametrize(("span", "k", "broadcast_bytes"), [(10, 6, 1 << 20), (10, 1, 0), (7, 7, 1 << 20)])
+@pytest.mark.parametrize(("span", "k", "broadcast_bytes"), [(10, 6, 1 << 20), (10, 1, 0), (7, 7, 2000)])
 def test_equals_trying_every_passage_everywhere(spark, monkeypatch, span, k, broadcast_bytes):
     monkeypatch.setattr(decontamination, "_MAX_BROADCAST_BYTES", broadcast_bytes)
     chance = random.Random(k)
@@ -48,7 +48,8 @@ def test_equals_trying_every_passage_everywhere(spark, monkeypatch, span, k, bro
 def test_odd_texts_and_items(spark):
     passage = prose(1, 14)
     nine_words = " ".join(passage.split()[:9])
-    texts = [None, "", "?!", passage.upper().replace(" ", ",\n"), nine_words, "un ÉTÉ chaud", "un été chaud", "x orphan"]
+    texts = [None, "", "?!", passage.upper().replace(" ", ",\n"), nine_words]
+    texts += ["un ÉTÉ chaud", "un été chaud", "x orphan"]
     items = [(1, passage), (1, passage), (2, passage), (3, "été"), (4, None), (5, ""), (None, "orphan")]
     found = assert_exact(spark, [*texts, f"{prose(2, 150_000)} {passage}"], items)
     assert {row.doc_id: row.n_hit for row in found if row.n_hit} == {3: 14, 6: 1, 7: 1, 8: 14}
