@@ -93,9 +93,8 @@ def _verified(
     texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, block_nodes: int
 ) -> DataFrame:
     """``node``, ``root`` and ``links`` for each tile in which a node has links."""
-    members = checkpoint(
-        nodes.join(neighbourhoods, "node").select("node", "doc_key", "copies", "size", F.col("component").alias("group"))
-    )
+    grouped = nodes.join(neighbourhoods, "node").withColumnRenamed("component", "group")
+    members = checkpoint(grouped.select("node", "doc_key", "copies", "size", "group"))
     weights = members.groupBy("group").agg(F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_NODE).alias("weight"))
     fetched = texts.join(broadcast_if_small(members.join(weights, "group"), members.count()), "doc_key")
     # A repeated row would bring its node's text more than once.

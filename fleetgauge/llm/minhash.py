@@ -26,8 +26,8 @@ class Similarity:
     Texts are linked if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``threshold`` or
     more. They become candidates by agreeing on one of ``bands`` groups of ``band_rows`` MinHash values. Their values
     are then compared ``step`` at a time, until the posterior probability of a link falls below ``tolerance``. With
-    the defaults, a pair exactly at the threshold is overlooked about once in 40,000 times, and one at 0.85 less than
-    once in 50 million. A lower threshold needs fewer rows per band.
+    the defaults, a pair exactly at the threshold is overlooked less than once in 40,000 times, and one at 0.85 less
+    than once in 50 million. A lower threshold needs fewer rows per band.
     """
 
     threshold: float = 0.8

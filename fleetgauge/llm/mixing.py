@@ -30,7 +30,7 @@ class Mix:
     schedule: DataFrame
 
     def summary(self) -> DataFrame:
-        """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` (words) and ``source``."""
+        """One row per input row: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken`` and ``source``."""
         taken = self.schedule.groupBy("row_id").agg(F.sum("size").alias("taken"))
         return self.sized.join(taken, "row_id", "left").select(
             "identity.doc_key.doc_id",

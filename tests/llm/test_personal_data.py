@@ -69,7 +69,8 @@ def test_contexts_of_seeds_reveal_unseen_identifiers(spark, iterations, second_h
     texts = [f"Please call me on +49 30 55502{n:02d} today." for n in range(12)]
     texts += [f"Write to user{n}@example.org soon" for n in range(6)]
     texts += [f"You can call me on {number}. Or just ring {number} now" for number in local_numbers]
-    texts += ["Write to admin@intranet instead", "Well, just ring 0171/555-777", "Invoice 2024-10-0042 is due", prose(1, 99)]
+    texts += ["Write to admin@intranet instead", "Well, just ring 0171/555-777"]
+    texts += ["Invoice 2024-10-0042 is due", prose(1, 99)]
     found = spans_of(spark, texts, Bootstrap(iterations=iterations))
     discovered = [(span, text) for text, spans in zip(texts, found) for span in spans if not span.is_seed]
     expected = {("phone", number) for number in local_numbers} | {("email", "admin@intranet")} | second_hand
