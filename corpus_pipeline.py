@@ -67,7 +67,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet under ``spark.checkpoint.dir`` and reread."""
+    """Apply the stages to ``documents``. Each result goes as Parquet into ``spark.checkpoint.dir`` and is reread."""
     folder = work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
