@@ -80,7 +80,8 @@ def train_forecast(windows: DataFrame, rule: str = "30s") -> Forecast:
     prepared = checkpoint(examples(windows, rule))
     if prepared.isEmpty():
         return Forecast(None, prepared.selectExpr("* EXCEPT (history, held_out)", "baseline AS predicted"))
-    training = prepared.where("NOT held_out").select(_features().alias("features"), F.expr("actual - baseline AS label"))
+    label = F.expr("actual - baseline AS label")
+    training = prepared.where("NOT held_out").select(_features().alias("features"), label)
     weight = F.expr(f"{_HUBER_CELSIUS}D / greatest(abs(label - prediction), {_HUBER_CELSIUS}D)")
     scored = training.withColumn("prediction", F.lit(0.0))
     for _ in range(_REWEIGHTINGS):

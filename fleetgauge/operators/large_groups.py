@@ -43,7 +43,7 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | Non
     spark = rows.sparkSession
     with cached(rows.groupBy(*keys).count()) as sizes:
         largest, all_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        limit = min(max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING), _max_group_rows(spark))
+        limit = min(max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING), max_group_rows(spark))
         if largest <= limit:
             return None
         large = checkpoint(sizes.where(f"count > {limit}"))
@@ -61,5 +61,5 @@ def by_group_size(rows: DataFrame, keys: Sequence[str], ordinary: Transform, lar
     return ordinary(ordinary_rows).unionByName(large(large_rows))
 
 
-def _max_group_rows(spark: SparkSession) -> int:
+def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(_DEFAULT_MAX_GROUP_ROWS)))

@@ -47,8 +47,8 @@ def _percentiles(
 def fleet_summary(counts: DataFrame) -> DataFrame:
     """Count, extremes, mean, exact percentiles and sample deviation of each component in ``value_counts``."""
     means = counts.groupBy("component").agg(*exprs("sum(ms * copies) / sum(copies) AS mean"))
-    variance = "try_divide(sum(copies * pow(ms - mean, 2)), sum(copies) - 1)"
-    also = ["min(ms) AS min_ms", "max(mean) AS mean_ms", "max(ms) AS max_ms", f"{denoised(f'sqrt({variance})')} AS std_ms"]
+    deviation = denoised("sqrt(try_divide(sum(copies * pow(ms - mean, 2)), sum(copies) - 1))")
+    also = ["min(ms) AS min_ms", "max(mean) AS mean_ms", "max(ms) AS max_ms", f"{deviation} AS std_ms"]
     centred = counts.join(means.hint("broadcast"), "component")
     summary = _percentiles(centred, ["component"], list(_PERCENTILES), also, "copies")
     return summary.select("component", "n", "min_ms", "mean_ms", *_PERCENTILES, "max_ms", "std_ms")

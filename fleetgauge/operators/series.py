@@ -44,9 +44,10 @@ def to_points(values: DataFrame) -> DataFrame:
 
 
 def drop_empty_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Only the columns that hold a value somewhere, and those to ``keep``, for display. Counts them now, in one pass."""
+    """Only the columns that hold a value somewhere, and those to ``keep``. Counts them now, in one pass."""
     counts = rows.selectExpr(*(f"count(`{name}`)" for name in rows.columns)).first()
-    return rows.drop(*(name for name, count in zip(rows.columns, counts, strict=True) if not count and name not in keep))
+    empty = {name for name, count in zip(rows.columns, counts, strict=True) if not count}
+    return rows.drop(*empty.difference(keep))
 
 
 def cells_in_use(rows: DataFrame, selection: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -62,7 +63,7 @@ def cells_in_use(rows: DataFrame, selection: Sequence[str], keep: Sequence[str])
     in_use = checkpoint(keyed.groupBy("_selection").agg(*exprs(flags)))
 
     def cell(name: str) -> str:
-        values = (f"{kind}({name if kind == types[name] else 'NULL'}) AS {value}" for kind, value in _CELL_VALUES.items())
+        values = (f"{kind}({name if kind == types[name] else 'NULL'}) AS {to}" for kind, to in _CELL_VALUES.items())
         return f"struct('{name}' AS column_name, {', '.join(values)})"
 
     return (

@@ -9,7 +9,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions.temporal import window_index
-from fleetgauge.runtime import shuffle_partitions
+from fleetgauge.operators.large_groups import max_group_rows
+from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
 
 SLICE = "_slice"
 SLICE_SECONDS_SETTING = "spark.fleetgauge.sliceSeconds"
@@ -49,6 +50,9 @@ def over_neighbours(
 
 
 def attach(sliced: DataFrame, per_series: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Left-join one row per series, with the slice as salt so that a busy series spreads over many tasks."""
-    salted = sliced.select(*keys, SLICE).distinct().join(per_series, list(keys))
+    """Left-join one row per series. If these are too many to broadcast, the slice is the salt for a busy series."""
+    kept = checkpoint(per_series)
+    if (count := kept.count()) <= max_group_rows(sliced.sparkSession):
+        return sliced.join(broadcast_if_small(kept, count), list(keys), "left")
+    salted = sliced.select(*keys, SLICE).distinct().join(kept, list(keys))
     return sliced.join(salted, [*keys, SLICE], "left")

@@ -84,7 +84,9 @@ class CollectorOutput:
         return f"{self.root}/{spec.name}"
 
 
-def backfill(messages: DataFrame, output: CollectorOutput, settings: CollectorSettings = DEFAULT_COLLECTION) -> DataFrame:
+def backfill(
+    messages: DataFrame, output: CollectorOutput, settings: CollectorSettings = DEFAULT_COLLECTION
+) -> DataFrame:
     """Collect a captured backlog, and return its tracked messages. Running it again changes nothing.
 
     Sequence memory starts empty, so each device's first message in the capture has the status ``first``. The

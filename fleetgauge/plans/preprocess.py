@@ -32,8 +32,8 @@ def preprocess(
     """Prepare the readings of ``source``.
 
     With a ``store``, the windows are upserted into its processed table by device, rule, method and window. With
-    ``exports``, each device gets its raw readings and its windows as CSV and its report as JSON under that folder. A run
-    for the whole fleet replaces the exports, and a run for one ``device`` only that device's files.
+    ``exports``, each device gets its raw readings and its windows as CSV and its report as JSON under that folder.
+    A run for the whole fleet replaces the exports, and a run for one ``device`` only that device's files.
     """
     readings = source.read(READINGS, period, device)
     export_csv = partial(write_csv_per_device, whole_fleet=device is None)

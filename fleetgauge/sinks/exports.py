@@ -80,7 +80,9 @@ class CsvExport(Source):
             return self._rows(spec, period)
         name = self.spark.sql(f"SELECT {_DEVICE_FOLDER} FROM VALUES (?) AS given(device_id)", [device]).first()[0]
         folder = f"{self.path}/{CURRENT}/device={name}"
-        return self._load(folder, spec, period) if folders.exists(self.spark, folder) else no_rows(self.spark, spec.types)
+        if not folders.exists(self.spark, folder):
+            return no_rows(self.spark, spec.types)
+        return self._load(folder, spec, period)
 
     def _rows(self, spec: TableSpec, period: Period) -> DataFrame:
         return self._load(f"{self.path}/{CURRENT}", spec, period)

@@ -46,12 +46,14 @@ class PointLog(Source):
         """A measurement's points within ``period`` in time order, without the columns that are empty among them."""
         points = self.points().where(F.col("measurement") == measurement).where(period.covers("event_time"))
         chosen = checkpoint(points if device is None else points.where(F.col("device_id") == device))
-        return drop_empty_columns(chosen, keep=("line_no", "event_time")).orderBy("event_time", "line_no").drop("line_no")
+        order = ["event_time", "line_no"]
+        return drop_empty_columns(chosen, keep=order).orderBy(order).drop("line_no")
 
     def usage(self, spec: TableSpec) -> DataFrame:
         """A measurement's bytes are those of its lines."""
         lines = self.outlines().where(F.col("measurement") == spec.name)
-        return super().usage(spec).withColumn("disk_bytes", lines.selectExpr("coalesce(sum(line_bytes + 1), 0)").scalar())
+        size = lines.selectExpr("coalesce(sum(line_bytes + 1), 0)")
+        return super().usage(spec).withColumn("disk_bytes", size.scalar())
 
     def outlines(self) -> DataFrame:
         """One row per intact line with its size and the names of all its non-null fields, known or not."""

@@ -173,12 +173,12 @@ def start_sequence_verdicts(
     messages: DataFrame, store: Store, progress: str, settings: CollectorSettings = DEFAULT_COLLECTION
 ) -> StreamingQuery:
     """Append the sequence status of every accepted message to a table, once and for good."""
-    table = store.table(SEQUENCE_VERDICTS)
+    table, wanted = store.table(SEQUENCE_VERDICTS), on_routes(messages, "telemetry")
 
     def append(tracked: DataFrame, load: str) -> None:
         table.append(collection.verdicts(tracked), load)
 
-    return start_tracking(on_routes(messages, "telemetry"), progress, append, carry=(), settings=settings, tables=[table])
+    return start_tracking(wanted, progress, append, carry=(), settings=settings, tables=[table])
 
 
 def start_write_latencies(

@@ -15,7 +15,7 @@ from fleetgauge.operators.ranking import newest
 from fleetgauge.operators.windows import of_setting
 from fleetgauge.periods import rule_seconds
 from fleetgauge.runtime import broadcast_if_small, checkpoint, concurrently
-from fleetgauge.schemas import ARRIVED_READINGS, IMPUTED_FLAGS, PREPARED_WINDOWS, READINGS, TableSpec
+from fleetgauge.schemas import ARRIVED_READINGS, IMPUTED_FLAGS, PREPARED_WINDOWS, TableSpec
 from fleetgauge.sensors import SENSORS
 from fleetgauge.sinks.store import Store
 from fleetgauge.streaming.batches import start_batches
@@ -78,7 +78,9 @@ def _stored_windows(store: Store, settings: PreparationSettings, spans: DataFram
     return of_setting(store.table(PREPARED_WINDOWS).read_spans(spans), settings.rule, settings.outliers.method)
 
 
-def _scope_of_change(store: Store, settings: PreparationSettings, batch: DataFrame, search_back: timedelta) -> DataFrame:
+def _scope_of_change(
+    store: Store, settings: PreparationSettings, batch: DataFrame, search_back: timedelta
+) -> DataFrame:
     """Per device in the batch: the window to rewrite from, and the earlier one to read from for that.
 
     Distances are counted in *solid* windows, stored ones in which nothing was filled. Each holds a reading, so new

@@ -28,7 +28,7 @@ WINDOW_MEANS = TableSpec(
 
 
 def start_window_means(readings: DataFrame, store: Store, progress: str, rule: str = "30s") -> StreamingQuery:
-    """Upsert the windows that each batch changes. Of a device's writes with one time, the lowest ``write_id`` counts."""
+    """Upsert the windows that each batch changes. Per device and time, the lowest ``write_id`` counts."""
     rule_seconds(rule)
     tables = store.table(AVERAGED_READINGS), store.table(WINDOW_MEANS)
     return start_batches(readings, progress, partial(_absorb, *tables, rule), tables=tables)
@@ -39,6 +39,7 @@ def _absorb(seen: Table, means: Table, rule: str, batch: DataFrame, load: str) -
     window = f"{window_start('event_time', seconds)} AS first"
     seen.append(batch, load)
     with cached(batch.selectExpr("device_id", window).distinct()) as touched:
-        around = seen.read_spans(touched.selectExpr("*", f"timestamp_seconds(unix_seconds(first) + {seconds - 1}) AS last"))
+        last_second = f"timestamp_seconds(unix_seconds(first) + {seconds - 1}) AS last"
+        around = seen.read_spans(touched.selectExpr("*", last_second))
         inside = around.selectExpr("*", window).join(touched, ["device_id", "first"], "left_semi")
         means.upsert(window_means(clean(inside), rule))

@@ -166,7 +166,10 @@ def test_measured_latency_includes_the_wait_for_the_batch(spark, tmp_path, progr
 
 def test_a_fast_but_exactly_linear_drift_has_no_error(spark):
     points = spark.range(60_000).selectExpr(
-        "string(id % 6) AS device_id", "true AS accepted", "id AS uptime_s", "id * (1000 + id % 6 * 77) AS clock_offset_ms"
+        "string(id % 6) AS device_id",
+        "true AS accepted",
+        "id AS uptime_s",
+        "id * (1000 + id % 6 * 77) AS clock_offset_ms",
     )
     assert max(column(fit_clock_drift(points), "rmse_ms")) < 0.001
 

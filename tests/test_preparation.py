@@ -250,4 +250,4 @@ def test_a_sensor_stuck_for_a_week_scales_to_exactly_zero(spark):
 def test_the_checked_sensors_and_their_floors_are_settings(spark, options, flagged):
     rows = [row | {"humidity": row["temperature"]} for row in series([20.0] * 9 + [30.0])]
     judged = clean_and_flag(frame(spark, READINGS, rows), OutlierRule(**options))
-    assert tuple(judged.selectExpr("count_if(temperature_is_outlier)", "count_if(humidity_is_outlier)").first()) == flagged
+    assert judged.selectExpr("count_if(temperature_is_outlier)", "count_if(humidity_is_outlier)").first() == flagged

@@ -82,7 +82,8 @@ def test_an_upsert_opens_and_rewrites_only_the_partitions_of_its_keys(spark, sto
     with session_settings(spark, {PARTITIONS_PER_DAY_SETTING: 48}):
         table.append(readings(*seconds, seq=1))
     changed = [0, seconds[-1]]
-    holders = {file for file in data_files(table) if {*map(at, changed)} & {*pq.read_table(file)["event_time"].to_pylist()}}
+    times = {file: set(pq.read_table(file)["event_time"].to_pylist()) for file in data_files(table)}
+    holders = {file for file, held in times.items() if held & set(map(at, changed))}
     others = spoil(data_files(table) - holders)
     assert (len(holders), len(others)) == (2, 46)
 
