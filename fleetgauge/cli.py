@@ -77,7 +77,9 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 def _collect(spark: SparkSession, args: Namespace) -> DataFrame:
     """Collect a captured backlog of messages."""
     output = CollectorOutput(spark, args.output, args.dry_run)
-    return collection.counters(backfill(read_messages(spark, args.messages), output, _collection(args)))
+    totals = collection.counters(backfill(read_messages(spark, args.messages), output, _collection(args)))
+    collection.warn_if_saturated(totals.first().asDict())
+    return totals
 
 
 def _collect_live(spark: SparkSession, args: Namespace) -> DataFrame:

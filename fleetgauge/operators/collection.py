@@ -1,12 +1,17 @@
 """The collector's outputs, each a projection or an aggregate of validated or tracked messages."""
 
+import logging
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 
 from fleetgauge.functions import exprs
-from fleetgauge.functions.numeric import finite, total
+from fleetgauge.functions.numeric import MAX_BIGINT, finite, total
 from fleetgauge.schemas import DEAD_LETTERS, LATENCY_METRICS, QUALITY_EVENTS, READINGS
 from fleetgauge.sensors import VALID_RANGE
 
+_log = logging.getLogger(__name__)
+
 # The validated columns that ``write_latencies`` and ``quality_events`` read besides those that tracking always keeps.
 LATENCY_INPUTS = ("proc_ms", "write_ms", "net_latency_ms", "clock_skew_ms")
 QUALITY_INPUTS = ("route", "warnings", "payload_text")
@@ -118,3 +123,9 @@ def latency_metrics(tracked: DataFrame) -> DataFrame:
 def counters(tracked: DataFrame) -> DataFrame:
     """One row of totals. Every received telemetry message is rejected, a duplicate or stored."""
     return tracked.selectExpr(*(f"{sql} AS {name}" for name, sql in COUNTERS.items()))
+
+
+def warn_if_saturated(totals: Mapping[str, int]) -> None:
+    """One wild sequence number can claim more lost packets than a total can hold."""
+    if saturated := [name for name, count in totals.items() if count == MAX_BIGINT]:
+        _log.warning("%s has reached the largest 64-bit number and stays there", " and ".join(saturated))

@@ -128,8 +128,8 @@ def approximate_iqr_fences(cleaned: DataFrame, rank_error: float = 0.0025) -> Da
     sliced = with_slice(cleaned)
     sketch = f"percentile_approx({{s}}, array(0.25D, 0.75D), {round(1 / rank_error)})"
     estimates = per_sensor("count({s}) AS {s}_count", sketch + "[0] AS {s}_q1", sketch + "[1] AS {s}_q3")
-    # A sketch depends on the order in which its parts merge, so the quartiles are fixed before values are judged.
-    quartiles = checkpoint(sliced.groupBy(*_DEVICE).agg(*exprs(*estimates)))
+    # A sketch depends on the order in which its parts merge, so it matters that attaching computes it only once.
+    quartiles = sliced.groupBy(*_DEVICE).agg(*exprs(*estimates))
     judged = _judge(attach(sliced, quartiles, _DEVICE), NAMED_RULES["global_iqr"], quartiles.columns)
     figures = ", ".join(f"max({{s}}_{name}) AS {name}" for name in ("q1", "q3", "lo", "hi"))
     summary = f"struct('{{s}}' AS sensor, max({{s}}_count) AS n, {figures}, count_if({{s}}_is_outlier) AS n_outliers)"

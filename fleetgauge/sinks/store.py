@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from fleetgauge import folders
 from fleetgauge.functions import exprs
 from fleetgauge.periods import ALL_TIME, Period
-from fleetgauge.runtime import cached, no_rows
+from fleetgauge.runtime import cached, checkpoint, no_rows
 from fleetgauge.schemas import TableSpec, ddl_of
 from fleetgauge.sinks import partition_writes
 from fleetgauge.sinks.layout import DAY, PART, Layout, day_of, slot_and_bucket
@@ -216,13 +216,17 @@ class Table:
         receiving = {folder for folder, is_written in receives.items() if is_written}
         # New partitions go along with an overwrite, which often saves a second write.
         rewritten = affected.keys() | (receiving - existing) if affected else set()
+        extended = receiving - rewritten
+        additions = self._within(written, extended, receiving) if extended else None
         if affected:
+            # The changes may have been computed from the very partitions that are about to be replaced.
+            additions = checkpoint(additions) if extended else None
             survivors = self._open(affected).alias("stored").join(marked, same, "left_anti")
             merged = survivors.unionByName(self._within(written, rewritten, receiving), allowMissingColumns=True)
             emptied = {folder for folder, row in affected.items() if row.found == row.held} - receiving
             self._overwrite(merged, affected.keys() - emptied, emptied)
-        if receiving - rewritten:
-            self._add(self._within(written, receiving - rewritten, receiving))
+        if extended:
+            self._add(additions)
 
     def _within(self, rows: DataFrame, wanted: set[str], occurring: set[str]) -> DataFrame:
         if occurring <= wanted:

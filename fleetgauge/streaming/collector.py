@@ -68,8 +68,7 @@ class RunningTotals:
         columns = (f"{count}L AS {name}" for name, count in counts.items())
         self._table.append(self._table.spark.range(0, 1, 1, 1).selectExpr(f"'{load}' AS batch", *columns), load)
         self._totals = {name: min(self._totals[name] + count, MAX_BIGINT) for name, count in counts.items()}
-        if saturated := [name for name, count in self._totals.items() if count == MAX_BIGINT]:
-            _log.warning("%s has reached the largest 64-bit number and stays there", " and ".join(saturated))
+        collection.warn_if_saturated(self._totals)
         self._publish(self._totals)
 
     @staticmethod

@@ -11,7 +11,7 @@ from fleetgauge.schemas import MESSAGES, PREPARED_WINDOWS, READINGS
 from fleetgauge.sinks.store import Store
 from fleetgauge.streaming.window_means import WINDOW_MEANS
 from tests import plain_collector
-from tests.support import assert_same_rows, column, read_table
+from tests.support import assert_same_rows, column, read_table, write_table
 
 NOW = "2025-03-11T11:20:00Z"
 
@@ -53,6 +53,9 @@ def test_a_dry_run_feeds_the_same_reports_as_the_store(run, filled, capture, tmp
         printed.append(sorted(capsys.readouterr().out.splitlines()))
     assert printed[0] == printed[1]
     assert any("gap" in line for line in printed[0])
+    run("points", tmp_path / "point_log", "rejected_event")
+    header = capsys.readouterr().out.splitlines()[1].replace("|", " ").split()
+    assert header == ["measurement", "event_time", "device_id", "kind", "event_count"]
 
 
 def test_exported_readings_can_be_prepared_offline(spark, run, filled, store):
@@ -74,6 +77,22 @@ def test_the_live_collector_reports_its_counters_at_the_end(run, small_dir, capt
     assert [dict(zip(names, map(int, values), strict=True))] == expected
 
 
+def test_a_backlog_hands_over_and_the_store_is_compacted(run, store, progress, tmp_path):
+    def capture_of(name, *sent):
+        rows = [
+            {"msg_id": number, "recv_ms": number, "topic": f"site/iot/{group}/d/telemetry"}
+            | {"payload": f'{{"device_id":"d","seq":{seq},"humidity":1}}'.encode()}
+            for number, group, seq in sent
+        ]
+        (tmp_path / name).mkdir()
+        return write_table(tmp_path / name, MESSAGES, rows)
+
+    backlog, inbox = capture_of("old", (1, "lab", 1)), capture_of("new", (2, "lab", 1), (3, "hall", 9), (4, "lab", 2))
+    run("collect-live", inbox, store.root, progress, "--backlog", backlog, "--group", "lab", "--drain")
+    run("compact", store.root, "--day", "1970-01-01")
+    assert column(store.read(READINGS), "write_id") == [1, 4] and len(store.read(READINGS).inputFiles()) == 1
+
+
 def test_watching_with_a_setting(run, small_dir, store, progress, tmp_path):
     inbox = inbox_with(Path(small_dir, "sensor_raw.parquet"), tmp_path)
     run("watch", store.root, progress, "means", inbox, "--rule", "5min", "--drain")

@@ -3,6 +3,7 @@
 import json
 import time
 from collections import defaultdict
+from contextlib import nullcontext
 from functools import cache, partial
 from pathlib import Path
 
@@ -189,8 +190,8 @@ def test_empty_capture_gives_empty_outputs(spark, tmp_path):
     assert_complete_output(output, Collected())
 
 
-@pytest.mark.parametrize("busy_after_restart", [[], ["rig-01", "wild-1", "unknown"]])
-def test_batch_repeated_after_a_crash_doubles_nothing(spark, odd_dir, tmp_path, progress, busy_after_restart):
+@pytest.mark.parametrize("split_after_restart", [False, True])
+def test_batch_repeated_after_a_crash_doubles_nothing(spark, odd_dir, tmp_path, progress, split_after_restart):
     replay = Replay(Recording(spark, odd_dir).read(MESSAGES), MESSAGES, ARRIVAL_ORDER, min_batches=4)
     output, published = CollectorOutput(spark, str(tmp_path / "out")), []
     start = partial(start_collector, replay.stream, output, progress)
@@ -202,8 +203,9 @@ def test_batch_repeated_after_a_crash_doubles_nothing(spark, odd_dir, tmp_path,
 
     with pytest.raises(StreamingQueryException, match="simulated crash"):
         play(start(publish=crash_in_second_batch), replay)
-    for _ in range(2):
-        play(start(publish=published.append, busy_devices=busy_after_restart), replay)
+    with split_everything(spark) if split_after_restart else nullcontext():
+        for _ in range(2):
+            play(start(publish=published.append), replay)
 
     assert_complete_output(output, expected_for(odd_dir))
     assert len(published) == 5

@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from fleetgauge.periods import ALL_TIME, Period
 from fleetgauge.plans import maintenance
@@ -77,6 +78,13 @@ def test_new_keys_rewrite_nothing(table, readings):
     assert column(table.read(), "seq", "event_time") == [None, None, 2, None, 2, 2]
 
 
+def test_changes_may_be_computed_from_the_table_itself(table, readings):
+    table.upsert(readings(0, 5, DAY, seq=1))
+    moved = table.read().withColumns({"event_time": F.expr("event_time + INTERVAL 5 SECONDS"), "seq": F.col("seq") + 1})
+    table.upsert(moved)
+    assert column(table.read(), "seq", "event_time") == [1, 2, 2, 1, 2]
+
+
 def test_an_upsert_opens_and_rewrites_only_the_partitions_of_its_keys(spark, store, table, readings):
     seconds = range(0, DAY, 120)
     with session_settings(spark, {PARTITIONS_PER_DAY_SETTING: 48}):
