@@ -4,18 +4,25 @@ An Aho-Corasick automaton lists every vocabulary piece in a word. The Viterbi re
 keeps only the best score and its number of pieces for each prefix, so there is no lattice and no backtracking.
 
 That is the tokenizer's own count for a unigram model. A BPE model chooses by merge order and not by total score, so
-its count takes a second pass over the same matches, which follows the one path that merging can produce.
+for it the same recurrence also follows the one path through the matches that merging can produce.
+
+Pieces end where a word ends, so each distinct word of a batch of texts is solved once. The words are taken in sorted
+order, and each goes on from the states of the prefix that it shares with the word before.
 """
 
 import heapq
 import math
 import re
-from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import count, pairwise
 from operator import itemgetter
+from os.path import commonprefix
 from pathlib import Path
 
 import ahocorasick
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -28,8 +35,11 @@ from fleetgauge.llm.tasks import map_values
 _WORD = re.compile("▁*[^▁]*")
 _CROSSES_WORDS = re.compile("[^▁]▁")
 _UNKNOWN_PENALTY = 10.0
-_MEMO_ENTRIES = 400_000
-_MEMO_KEY_LENGTH = 48
+# A batch ends at whichever of these it reaches first.
+_BATCH_TEXTS, _BATCH_WORDS, _BATCH_DISTINCT_WORDS = 100_000, 8_000_000, 750_000
+_REMEMBERED_PAIRS = 1 << 18
+# States are kept in a ring that is longer than any piece, so a word of any length needs no more memory.
+_RING = 1024
 _FIELDS = {"n_tokens": "long", "n_unigram_tokens": "long", "unigram_score": "double"}
 
 
@@ -47,32 +57,17 @@ def count_tokens(docs: DataFrame, model_path: str | Path) -> DataFrame:
     """
     model = docs.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
-    def count(texts: Iterator[str]) -> Iterator[tuple]:
-        return map(_Counter(model.value).count, texts)
+    def counts(texts: Iterator[str]) -> Iterator[tuple]:
+        return _Counter(model.value).counts(texts)
 
     schema = ", ".join(f"{field} {kind}" for field, kind in _FIELDS.items())
     name = unused_name(docs, "_counts")
-    counted = docs.withColumn(name, map_values(F.make_valid_utf8(or_empty("text")), count, schema))
+    counted = docs.withColumn(name, map_values(F.make_valid_utf8(or_empty("text")), counts, schema))
     return counted.withColumns({field: F.col(name)[field] for field in _FIELDS}).drop(name)
 
 
-class _Memo(dict):
-    """The results of a function for short keys. It starts afresh when it is full."""
-
-    def __init__(self, function: Callable) -> None:
-        self._function = function
-
-    def __missing__(self, key):
-        value = self._function(key)
-        if len(self) == _MEMO_ENTRIES:
-            self.clear()
-        if len(key) <= _MEMO_KEY_LENGTH:
-            self[key] = value
-        return value
-
-
 class _Counter:
-    """Counts for the texts of one task. Pieces end where a word ends, so each distinct word is solved once."""
+    """Counts for the texts of one task."""
 
     def __init__(self, model_bytes: bytes) -> None:
         model = SentencePieceProcessor(model_proto=model_bytes)
@@ -89,18 +84,61 @@ class _Counter:
         self._by_word = "▁" in self._alphabet and not any(map(_CROSSES_WORDS.search, self._scores))
         self._merges = _is_bpe(model)
         self._normalize = model.normalize
-        self._words = _Memo(self._solve)
-        self._stay_apart = _Memo(self._merge_to_themselves)
+        self._history = lru_cache(_REMEMBERED_PAIRS)(self._merge_steps)
+        self._stay_apart = lru_cache(_REMEMBERED_PAIRS)(self._merge_to_themselves)
+
+    def counts(self, texts: Iterator[str]) -> Iterator[tuple[int, int, float]]:
+        while True:
+            numbers, batch = self._next_batch(texts)
+            if not batch:
+                return
+            words = sorted(numbers)
+            solved = np.empty((len(words), len(_FIELDS)))
+            solved[[numbers[word] for word in words]] = np.fromiter(self._solve(words), (float, len(_FIELDS)))
+            for text in batch:
+                tokens, unigram_tokens, score = solved[text].sum(axis=0).tolist()
+                yield int(tokens), int(unigram_tokens), score
+
+    def _next_batch(self, texts: Iterator[str]) -> tuple[dict[str, int], list[np.ndarray]]:
+        """A number for each distinct word, and the texts as arrays of those numbers."""
+        numbers, batch, held = defaultdict(count().__next__), [], 0
+        for text in texts:
+            normalized = self._normalize(text)
+            words = _WORD.findall(normalized) if self._by_word else [normalized]
+            batch.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            held += len(words)
+            if len(batch) == _BATCH_TEXTS or held >= _BATCH_WORDS or len(numbers) >= _BATCH_DISTINCT_WORDS:
+                break
+        return numbers, batch
 
-    def count(self, text: str) -> tuple[int, int, float]:
-        normalized = self._normalize(text)
-        words = _WORD.findall(normalized) if self._by_word else [normalized]
-        solved = list(map(self._words.__getitem__, words))
-        return tuple(sum(map(itemgetter(field), solved)) for field in range(len(_FIELDS)))
+    def _solve(self, sorted_words: list[str]) -> Iterator[tuple[int, int, float]]:
+        """Each word's counts and score.
 
-    def _solve(self, word: str) -> tuple[int, int, float]:
-        count, score = self._best_path(word)
-        return self._merged_count(word) if self._merges else count, count, score
+        The state of a prefix is its best score, or for merging its last piece, then its number of tokens, and whether
+        it ends outside a run of unknown characters. A segmentation is the result of merging exactly if each two
+        neighbours in it merge to themselves.
+        """
+        best, merged = [(0.0, 0, True)] * _RING, [("", 0, True)] * _RING
+        stay_apart, merges, previous = self._stay_apart, self._merges, ""
+        for word in sorted_words:
+            shared = len(commonprefix((previous, word))) if len(previous) < _RING else 0
+            scored, resolved, top, previous = shared, shared if merges else len(word), 0.0, word
+            for last, match in self._matches(word):
+                if last < shared:
+                    continue
+                length, score, tokens, piece = match
+                start, end = (last + 1 - length) % _RING, (last + 1) % _RING
+                total, so_far, closed = best[start]
+                if last >= scored or total + score > top:
+                    scored, top = last + 1, total + score
+                    best[end] = top, so_far + (tokens or closed), tokens > 0
+                if last >= resolved:
+                    before, so_far, closed = merged[start]
+                    if stay_apart(before, piece):
+                        resolved, merged[end] = last + 1, (piece, so_far + (tokens or closed), tokens > 0)
+            total, on_best_path, _ = best[len(word) % _RING]
+            yield merged[len(word) % _RING][1] if merges else on_best_path, on_best_path, total
+            best[0], merged[0] = (0.0, 0, True), ("", 0, True)
 
     def _matches(self, word: str) -> Iterable[tuple[int, tuple]]:
         """``(last index, (length, score, tokens, piece))`` by last index, the longest match first.
@@ -117,36 +155,32 @@ class _Counter:
         )
         return heapq.merge(known, unknown, key=itemgetter(0))
 
-    def _best_path(self, word: str) -> tuple[int, float]:
-        """Entry ``i`` describes the prefix that ends with character ``i``; entry -1 is the empty prefix."""
-        best = [-math.inf] * len(word) + [0.0]
-        counts, closed = [0] * len(best), [True] * len(best)
-        for last, (length, score, tokens, _) in self._matches(word):
-            before = last - length
-            if (total := best[before] + score) > best[last]:
-                best[last], counts[last], closed[last] = total, counts[before] + (tokens or closed[before]), tokens > 0
-        return counts[len(word) - 1], best[len(word) - 1]
-
-    def _merged_count(self, word: str) -> int:
-        """A segmentation is the result of merging exactly if each two neighbours in it merge to themselves."""
-        pieces = [None] * len(word) + [""]
-        counts, closed = [0] * len(pieces), [True] * len(pieces)
-        stay_apart = self._stay_apart
-        for last, (length, _, tokens, piece) in self._matches(word):
-            if pieces[last] is None and stay_apart[pieces[before := last - length], piece]:
-                pieces[last], counts[last], closed[last] = piece, counts[before] + (tokens or closed[before]), tokens > 0
-        return counts[len(word) - 1]
-
-    def _merge_to_themselves(self, pair: tuple[str, str]) -> bool:
-        """Whether the characters of two pieces become those pieces by merging the best, leftmost pair first."""
-        symbols = list("".join(pair))
-        while len(symbols) > 1:
+    def _merge_to_themselves(self, left: str, right: str) -> bool:
+        """Replay the merges inside both pieces in their order, and see that none across the border comes first."""
+        if not left:
+            return self._history(right)[-1][1] == right
+        left_steps, right_steps = iter(self._history(left)), iter(self._history(right))
+        (left_score, _, before), (right_score, after, _) = next(left_steps), next(right_steps)
+        while not left_score < self._scores.get(before + after, -math.inf) >= right_score:
+            if left_score == right_score == -math.inf:
+                return (before, after) == (left, right)
+            if left_score >= right_score:
+                left_score, _, before = next(left_steps)
+            else:
+                right_score, after, _ = next(right_steps)
+        return False
+
+    def _merge_steps(self, piece: str) -> list[tuple[float, str, str]]:
+        """As a piece's characters merge, best and leftmost first: the next merge's score and the outer symbols."""
+        symbols, steps = list(piece) or [""], []
+        while True:
             scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if (top := max(scores)) == -math.inf:
-                break
+            top = max(scores, default=-math.inf)
+            steps.append((top, symbols[0], symbols[-1]))
+            if top == -math.inf:
+                return steps
             at = scores.index(top)
             symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return symbols == [piece for piece in pair if piece]
 
 
 def _is_bpe(model: SentencePieceProcessor) -> bool:

@@ -6,11 +6,11 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers.models import Unigram
 
-from fleetgauge.llm import queries
+from fleetgauge.llm import queries, token_counts
 from fleetgauge.llm.token_counts import count_tokens
 from tests.llm.support import documents, plan_of, prose, recorded
 
-ODD_TEXTS = [None, "", " ", "a" + " " * 37 + "b  ", "x\n\n\ty", "<s> </s> <unk> <0x41>", "▁a▁", "😀𓀀𓀀 中文 été", "a" * 3000]
+ODD_TEXTS = [None, "", " ", "a" + " " * 37 + "b  ", "x\n\n\ty", "<s> </s> <unk> <0x41>", "▁a▁", "😀𓀀𓀀 中文 été"]
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +45,10 @@ def test_a_unigram_model_full_of_ties_counts_like_its_tokenizer(spark, tmp_path)
     assert [row.n_tokens for row in found] == [row.n_unigram_tokens for row in found] == expected
 
 
-def test_a_bpe_model_counts_like_its_tokenizer(spark, model_path):
-    texts = [*ODD_TEXTS, prose(1, 50_000), prose(2, 10_000).replace(" ", "")]
+def test_a_bpe_model_counts_like_its_tokenizer(spark, model_path, monkeypatch):
+    monkeypatch.setattr(token_counts, "_BATCH_TEXTS", 2)
+    around_the_ring = ["a" * size for size in [*range(1020, 1027), 3000]]
+    texts = [*ODD_TEXTS, *around_the_ring, prose(1, 50_000), prose(2, 10_000).replace(" ", "")]
     expected = SentencePieceProcessor(model_file=str(model_path)).encode([text or "" for text in texts])
     assert [row.n_tokens for row in counted(spark, texts, model_path)] == list(map(len, expected))
 
@@ -65,6 +67,6 @@ def test_the_query_equals_both_tokenizers(spark, small_dir, model_path):
 
 def test_rows_and_columns_pass_through_without_a_shuffle(spark, model_path):
     found = count_tokens(documents(spark, [(None, "the"), (1, "the"), (1, "the")]), model_path)
-    assert [(row.doc_id, row.n_tokens, row._counts) for row in found.collect()] == [(n, 1, "extra") for n in (None, 1, 1)]
+    assert found.select("doc_id", "n_tokens", "_counts").collect() == [(n, 1, "extra") for n in (None, 1, 1)]
     assert "Exchange" not in plan_of(found)
     assert counted(spark, [], model_path) == []
