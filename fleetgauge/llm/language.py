@@ -10,7 +10,7 @@ matrix is multiplied into A once, and a batch of texts is scored with a single m
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 from pyspark import Broadcast
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.documents import unused_name
-from fleetgauge.llm.string_kernel import Vocabulary, batches, spectrum
+from fleetgauge.llm.string_kernel import Vocabulary, batches, spectrum, union
 from fleetgauge.llm.tasks import map_rows, map_values
 from fleetgauge.runtime import checkpoint
 
@@ -52,7 +52,7 @@ def fit_language_model(
     chosen = sample.orderBy("rank", "lang").limit(landmarks).collect()
     languages = tuple(sorted({row.lang for row in chosen}))
     spectra = [np.frombuffer(row.spectrum, np.uint32) for row in chosen]
-    slots = reduce(np.union1d, spectra, np.empty(0, np.uint32))
+    slots = union(spectra)
     weights = np.zeros((len(slots), len(languages)), np.float32)
     if not chosen:
         return LanguageModel(languages, max_order, slots, weights)

@@ -32,6 +32,13 @@ def spectrum(text: str, max_order: int) -> np.ndarray:
     return slots
 
 
+def union(spectra: Iterable[np.ndarray]) -> np.ndarray:
+    present = np.zeros(1 << _SLOT_BITS, bool)
+    for slots in spectra:
+        present[slots] = True
+    return np.flatnonzero(present).astype(np.uint32)
+
+
 def batches(items: Iterable, grams: Callable[[object], int] = len) -> Iterator[list]:
     """Consecutive lists of ``items`` with few enough texts and n-grams for one matrix product."""
     batch, held = [], 0
