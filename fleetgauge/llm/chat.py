@@ -51,10 +51,10 @@ def format_conversations(
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into training sequences.
 
-    Returns ``conv_id``, ``part``, ``text``, ``token_ids`` and ``loss_mask``. The mask covers the texts of
+    Returns ``conv_id``, ``part``, ``is_long``, ``text``, ``token_ids`` and ``loss_mask``. The mask covers the texts of
     ``learned_roles`` and, if asked, their end marks. ``ranks_path`` is a tiktoken rank file, read where the job is
-    submitted; the marks take the two ids after its last one. A conversation of more than ``part_chars`` characters is
-    cut between turns into several rows, which different tasks build and which join up in the order of ``part``.
+    submitted; the marks take the two ids after its last one. A conversation of more than ``part_chars`` characters
+    ``is_long``: it is cut between turns into rows that different tasks build and that join up in the order of ``part``.
 
     Turns go by ``turn`` with nulls last, then by role and text. A null role or text is empty, a long text is kept
     whole, and repeated rows are repeated turns. Rows without a ``conv_id`` form one conversation. Other columns are
@@ -64,17 +64,17 @@ def format_conversations(
 
     def assemble(rows: Iterator[tuple]) -> Iterator[tuple]:
         template = _Template(ranks.value)
-        for key, part in groupby(rows, itemgetter(0, 1)):
-            yield *key, *template.assemble((row[2:] for row in part), learned_roles, learn_end_mark)
+        for key, part in groupby(rows, itemgetter(0, 1, 2)):
+            yield *key, *template.assemble((row[3:] for row in part), learned_roles, learn_end_mark)
 
     said = [F.make_valid_utf8(or_empty(name)).alias(name) for name in ("role", "text")]
     ordered = (
         _with_parts(turns.select("conv_id", "turn", *said), part_chars)
         .repartition("conv_id", "part")
         .sortWithinPartitions("conv_id", "part", *_turn_order())
-        .select("conv_id", "part", "role", "text")
+        .select("conv_id", "part", "is_long", "role", "text")
     )
-    schema = "part long, text string, token_ids array<int>, loss_mask array<boolean>"
+    schema = "part long, is_long boolean, text string, token_ids array<int>, loss_mask array<boolean>"
     return map_rows(ordered, assemble, f"{_id_field(turns)}, {schema}")
 
 
@@ -84,35 +84,46 @@ def read_back(formatted: DataFrame, ranks_path: str | Path) -> DataFrame:
 
     def parse(rows: Iterator[tuple]) -> Iterator[tuple]:
         template = _Template(ranks.value)
-        return ((conv_id, part, *template.parse(np.array(ids), np.array(mask))) for conv_id, part, ids, mask in rows)
+        return ((*key, *template.parse(ids, mask)) for *key, ids, mask in rows)
 
-    schema = "part long, turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
-    sequences = formatted.select("conv_id", "part", "token_ids", "loss_mask")
-    return map_rows(sequences, parse, f"{_id_field(formatted)}, {schema}")
+    said = "turns array<struct<role string, text string>>, loss_text string, formatted_chars long"
+    sequences = formatted.select("conv_id", "part", "is_long", "token_ids", "loss_mask")
+    return map_rows(sequences, parse, f"{_id_field(formatted)}, part long, is_long boolean, {said}")
 
 
 def conversation_digests(parts: DataFrame) -> DataFrame:
     """Counts and SHA-256 digests per conversation of the rows of ``read_back``, to audit a formatted data set.
 
     ``turns_sha256`` covers role, newline, text and newline of every turn; ``loss_sha256`` the text under the mask.
-    A digest is sequential by nature, so a conversation's parts stream through one task, one at a time.
+    An ordinary conversation is digested where it lies. A digest is sequential by nature, so the parts of a long one
+    stream through one task, one at a time.
     """
 
-    def digest(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for conv_id, own in groupby(rows, itemgetter(0)):
-            spoken, learned = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, turns, loss_text, chars in own:
-                spoken.update("".join(f"{turn['role']}\n{turn['text']}\n" for turn in turns).encode())
-                learned.update(loss_text.encode())
-                n_turns += len(turns)
-                loss_chars += len(loss_text)
-                formatted_chars += chars
-            yield conv_id, n_turns, spoken.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+    def digest_unless_long(text: Column) -> Column:
+        return F.when(F.col("is_long"), text).otherwise(F.sha2(text, 256))
 
-    ordered = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part").drop("part")
-    schema = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-    return map_rows(ordered, digest, f"{_id_field(parts)}, {schema}")
+    def digest_in_order(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for conv_id, own in groupby(rows, itemgetter(0)):
+            spoken, learned, counts = hashlib.sha256(), hashlib.sha256(), np.zeros(3, np.int64)
+            for _, spoken_text, learned_text, *part_counts in own:
+                spoken.update(spoken_text.encode())
+                learned.update(learned_text.encode())
+                counts += part_counts
+            yield conv_id, spoken.hexdigest(), learned.hexdigest(), *counts.tolist()
+
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    measures = {
+        "turns_sha256": digest_unless_long(F.array_join(lines, "")),
+        "loss_sha256": digest_unless_long(F.col("loss_text")),
+        "n_turns": F.size("turns").cast("long"),
+        "loss_chars": F.length("loss_text").cast("long"),
+        "formatted_chars": F.col("formatted_chars"),
+    }
+    measured = checkpoint(parts.withColumns(measures).select("conv_id", "part", "is_long", *measures))
+    whole = measured.where("NOT is_long").select("conv_id", *measures)
+    ordered = measured.where("is_long").repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digests = whole.union(map_rows(ordered.select(whole.columns), digest_in_order, whole.schema.toDDL()))
+    return digests.select("conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "formatted_chars")
 
 
 def _id_field(rows: DataFrame) -> str:
@@ -128,16 +139,16 @@ def _with_parts(turns: DataFrame, part_chars: int) -> DataFrame:
     chars = F.length("role") + F.length("text") + _TEMPLATE_CHARS
     sizes = turns.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(chars).alias("chars"))
     long_ids = checkpoint(sizes.where(F.col("chars") > part_chars).select("long_id"))
-    first_part = F.lit(0).cast("long")
+    whole = {"part": F.lit(0).cast("long"), "is_long": F.lit(False)}
     if not (count := long_ids.count()):
-        return turns.withColumn("part", first_part)
+        return turns.withColumns(whole)
     short, long = (
         turns.join(broadcast_if_small(long_ids, count), F.col("conv_id").eqNullSafe(F.col("long_id")), how)
         for how in ("left_anti", "left_semi")
     )
     placed = running_totals(long, _turn_order(), {"end": chars}, per="conv_id")
     cut = placed.withColumn("part", F.floor((F.col("end") - chars) / part_chars)).drop("end")
-    return short.withColumn("part", first_part).unionByName(cut)
+    return short.withColumns(whole).unionByName(cut.withColumn("is_long", F.lit(True)))
 
 
 def _share_ranks(spark: SparkSession, path: str | Path) -> Broadcast:
@@ -157,7 +168,7 @@ class _Template:
 
     def assemble(
         self, turns: Iterable[tuple[str, str]], learned_roles: Collection[str], learn_end_mark: bool
-    ) -> tuple[str, list[int], np.ndarray]:
+    ) -> tuple[str, list[int], list[bool]]:
         segments, learned = [], []
         for role, text in turns:
             header = [self._start, *self._encode(quote(role, safe="")), self._newline]
@@ -167,7 +178,7 @@ class _Template:
         # One prefix sum places the segments; another turns the steps of the mask at their starts into the mask.
         starts = np.cumsum([0, *map(len, segments[:-1])])
         steps = np.bincount(starts, np.diff(learned, prepend=0), len(ids))
-        return self._encoding.decode(ids), ids, np.cumsum(steps) > 0
+        return self._encoding.decode(ids), ids, (np.cumsum(steps) > 0).tolist()
 
     def parse(self, ids: np.ndarray, mask: np.ndarray) -> tuple[list[tuple[str, str]], str, int]:
         turns, learned = [], []

@@ -1,7 +1,7 @@
 """Python generators as Spark tasks. Rows travel in Arrow batches and become Python values a few at a time."""
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched
+from itertools import batched, pairwise
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -13,7 +13,7 @@ _ROWS_AT_ONCE = 256
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
-    """Stream each partition's rows, in their order, through ``function``."""
+    """Stream each partition's rows, in their order, through ``function``. Arrays of numbers arrive as NumPy's."""
     row_type = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,5 +39,9 @@ def map_values(values: Column, function: Callable[[Iterator], Iterable[tuple]],
 
 
 def _values(array: pa.Array) -> Iterator:
-    for start in range(0, len(array), _ROWS_AT_ONCE):
-        yield from array.slice(start, _ROWS_AT_ONCE).to_pylist()
+    if pa.types.is_list(array.type) and pa.types.is_primitive(array.type.value_type) and not array.null_count:
+        elements = array.values.to_numpy(zero_copy_only=False)
+        yield from (elements[start:stop] for start, stop in pairwise(array.offsets.to_pylist()))
+    else:
+        for start in range(0, len(array), _ROWS_AT_ONCE):
+            yield from array.slice(start, _ROWS_AT_ONCE).to_pylist()
