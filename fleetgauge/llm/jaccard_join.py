@@ -6,14 +6,14 @@
 3. The surviving pairs connect nodes into *neighbourhoods*. Only their texts are fetched, once each, and the exact
    similarities inside each neighbourhood decide the links.
 
-Pairs never become rows. A large bucket or neighbourhood is cut into blocks, each pair of blocks is a *tile* of
-bounded size, and a tile returns one row per node: its number of links there and one edge of a spanning forest.
+Pairs never become rows. Buckets and neighbourhoods are compared in the bounded tiles of ``fleetgauge.llm.tiles``, and
+a tile returns one row per node: its number of links there and one edge of a spanning forest. The core of a large
+bucket is the nodes that survive beside its first one, so they are connected already. The core of a large
+neighbourhood is the nodes so near a common centre that all of them are provably linked, so their links are counted.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +25,8 @@ from fleetgauge.llm.components import connected_components, local_roots
 from fleetgauge.llm.documents import doc_key, one_row_each
 from fleetgauge.llm.minhash import SIGNATURE_TYPE, Similarity
 from fleetgauge.llm.tasks import map_rows, map_values
-from fleetgauge.runtime import broadcast_if_small, checkpoint, shuffle_partitions
+from fleetgauge.llm.tiles import each_tile, find_cores, tiles
+from fleetgauge.runtime import broadcast_if_small, checkpoint
 
 # In a block of texts, this many shingles weigh as much as one node.
 _SHINGLES_PER_NODE = 2048
@@ -80,57 +81,88 @@ def _sketch(similarity: Similarity, texts: Iterator[bytes]) -> Iterator[tuple]:
 
 def _surviving_edges(nodes: DataFrame, similarity: Similarity, block_nodes: int) -> DataFrame:
     """Edges that connect the same nodes as the candidate pairs that survive pruning."""
+
+    def fetch(rows: DataFrame) -> DataFrame:
+        return rows.join(nodes.select("node", "signature"), "node")
+
     width = similarity.band_rows * SIGNATURE_TYPE.itemsize
     keys = [F.xxhash64(F.lit(n), F.substring("signature", n * width + 1, width)) for n in range(similarity.bands)]
     banded = nodes.where("size > 0").select("node", F.explode(F.array(*keys)).alias("group"))
-    buckets = checkpoint(banded.groupBy("group").count().where("count > 1"))
-    members = banded.join(broadcast_if_small(buckets, buckets.count()), "group")
-    tiles = _tiles(members.join(nodes, "node"), F.ceil(F.col("count") / block_nodes), "signature")
-    return map_rows(tiles, partial(_prune, similarity), "node long, root long")
+    counted = banded.groupBy("group").agg(F.count("*").alias("count"), F.min("node").alias("root"))
+    buckets = checkpoint(counted.where("count > 1"))
+    sharing = banded.join(broadcast_if_small(buckets, buckets.count()), "group")
+    members = checkpoint(sharing).withColumn("weight", F.lit(1))
+
+    # Near copies fill a bucket in every band, mostly with the same first node, and are tested against it only once.
+    crowded = members.where(F.col("count") > block_nodes).select(F.col("root").alias("group"), "node", "weight")
+    cores = find_cores(crowded.distinct(), block_nodes, fetch, "signature", partial(_survives_with_first, similarity))
+    stars = cores.withColumnRenamed("group", "root")
+    marked = members.join(stars.withColumn("in_core", F.lit(True)), ["root", "node"], "left")
+    signatures = tiles(marked, block_nodes, fetch, "signature")
+    return map_rows(signatures, partial(_prune, similarity), "node long, root long").unionByName(stars)
 
 
 def _verified(
     texts: DataFrame, nodes: DataFrame, neighbourhoods: DataFrame, similarity: Similarity, block_nodes: int
 ) -> DataFrame:
-    """``node``, ``root`` and ``links`` for each tile in which a node has links."""
+    """``node``, ``root`` and ``links`` for each tile or core in which a node has links."""
+
+    def fetch(rows: DataFrame) -> DataFrame:
+        wanted = checkpoint(rows.join(members.select("node", "doc_key", "copies"), "node"))
+        # A repeated row would bring its node's text more than once.
+        return texts.join(broadcast_if_small(wanted, wanted.count()), "doc_key").dropDuplicates(rows.columns)
+
+    weight = F.greatest(F.col("size") / _SHINGLES_PER_NODE, F.lit(1)).alias("weight")
     grouped = nodes.join(neighbourhoods, "node").withColumnRenamed("component", "group")
-    members = checkpoint(grouped.select("node", "doc_key", "copies", "size", "group"))
-    weights = members.groupBy("group").agg(F.greatest(F.count("*"), F.sum("size") / _SHINGLES_PER_NODE).alias("weight"))
-    fetched = texts.join(broadcast_if_small(members.join(weights, "group"), members.count()), "doc_key")
-    # A repeated row would bring its node's text more than once.
-    once = fetched.dropDuplicates(["node"])
-    tiles = _tiles(once, F.ceil(F.col("weight") / block_nodes), "copies", "text")
-    return map_rows(tiles, partial(_verify, similarity), "node long, root long, links long")
-
-
-def _tiles(members: DataFrame, blocks: Column, *payload: str) -> DataFrame:
-    """Deal each ``group`` into ``blocks`` and copy every member to the tiles of its block, sorted by tile."""
-    tile = ["group", "low", "high"]
-    return (
-        members.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
-        .withColumn("partner", F.explode(F.sequence(F.lit(0), blocks - 1)))
-        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .select(*tile, "block", "node", *payload)
-        .repartition(shuffle_partitions(members.sparkSession), *tile)
-        .sortWithinPartitions(*tile, "node")
-    )
+    members = checkpoint(grouped.select("node", "doc_key", "copies", "group", weight))
+    cores = find_cores(members, block_nodes, fetch, "text", partial(_near_centre, similarity))
+    marked = members.join(cores.select("node", F.lit(True).alias("in_core")), "node", "left")
+    tiled = tiles(marked, block_nodes, fetch, "copies", "text")
+    compared = map_rows(tiled, partial(_verify, similarity), "node long, root long, links long")
+    return compared.unionByName(_links_within(marked.where("in_core")))
+
+
+def _survives_with_first(similarity: Similarity, pivots: list[bytes]) -> Callable[[bytes], bool]:
+    def survives(signature: bytes) -> bool:
+        pair = np.frombuffer(pivots[0] + signature, SIGNATURE_TYPE).reshape(2, -1)
+        return len(similarity.survivors(pair, 0, np.array([1]))) > 0
+
+    return survives
+
+
+def _near_centre(similarity: Similarity, pivots: list[bytes]) -> Callable[[bytes], bool]:
+    """A test that any two texts pass only if they are linked. The centre C is the shingles that most pivots have.
+
+    Two texts that lack m and m' shingles of C and have e and e' others share at least |C| - m - m' of at most
+    |C| + e + e' shingles. That reaches the threshold t if each of them keeps m + t·e below (1 - t)·|C| / 2.
+    """
+    shingles, votes = np.unique(np.concatenate([similarity.shingles(text) for text in pivots]), return_counts=True)
+    centre, threshold = shingles[2 * votes > len(pivots)], similarity.threshold
+
+    def is_near(text: bytes) -> bool:
+        own = similarity.shingles(text)
+        shared = len(np.intersect1d(own, centre, assume_unique=True))
+        return len(centre) - shared + threshold * (len(own) - shared) < (1 - threshold) * len(centre) / 2
+
+    return is_near
 
 
-def _each_tile(rows: Iterator[tuple]) -> Iterator[tuple]:
-    """For each tile: its two blocks, then its members' blocks, nodes and payload, column by column."""
-    for (_, low, high), members in groupby(rows, itemgetter(0, 1, 2)):
-        yield low, high, *list(zip(*members))[3:]
+def _links_within(cores: DataFrame) -> DataFrame:
+    """Every node of a core is linked to all documents of its other nodes."""
+    totals = checkpoint(cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("documents")))
+    counted = cores.join(broadcast_if_small(totals, totals.count()), "group")
+    return counted.select("node", "root", (F.col("documents") - F.col("copies")).alias("links")).where("links > 0")
 
 
 def _prune(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for *_, nodes, packed in _each_tile(rows):
+    for *_, nodes, packed in each_tile(rows):
         signatures = np.frombuffer(b"".join(packed), SIGNATURE_TYPE).reshape(len(nodes), -1)
         roots = local_roots(len(nodes), partial(similarity.survivors, signatures))
         yield from ((node, nodes[root]) for node, root in zip(nodes, roots) if node != nodes[root])
 
 
 def _verify(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[tuple]:
-    for low, high, blocks, nodes, copies, texts in _each_tile(rows):
+    for low, high, blocks, nodes, copies, texts in each_tile(rows):
         sides = [np.flatnonzero(np.equal(blocks, block)) for block in (low, high)]
         linked = _links([similarity.shingles(text) for text in texts], *sides, similarity.threshold)
         roots = local_roots(len(nodes), lambda node, others, linked=linked: others[linked[node, others]])

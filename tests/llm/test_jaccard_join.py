@@ -4,9 +4,10 @@ from math import comb
 import numpy as np
 import pytest
 
-from fleetgauge.llm import queries
+from fleetgauge.llm import jaccard_join, queries
 from fleetgauge.llm.jaccard_join import drop_near_duplicates, jaccard_classes
 from fleetgauge.llm.minhash import Similarity
+from fleetgauge.llm.tiles import tiles
 from tests.llm.support import defined_rows, documents, plain_words, prose
 
 
@@ -51,6 +52,24 @@ def test_equals_comparing_all_pairs(spark, block_nodes):
     assert found_classes(spark, texts, block_nodes=block_nodes) == plain_classes(texts)
 
 
+@pytest.mark.parametrize("strays", [0, 6])
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch, strays):
+    tiled_rows = []
+
+    def counting_tiles(*arguments):
+        made = tiles(*arguments)
+        tiled_rows.append(made.count())
+        return made
+
+    monkeypatch.setattr(jaccard_join, "tiles", counting_tiles)
+    chance = random.Random(8)
+    crowd = [mutated(chance, prose(1, 300), chance.randint(1, 2)) for _ in range(200)]
+    texts = [*crowd, *crowd[:20], *(mutated(chance, prose(1, 300), 6) for _ in range(strays))]
+    assert found_classes(spark, texts, block_nodes=16) == plain_classes(texts)
+    # The crowd's 13 blocks each meet the one block of strays, which also meets itself.
+    assert tiled_rows[-1] <= (len(crowd) + 14 * strays if strays else 0)
+
+
 def test_one_row_of_each_class_stays(spark):
     text = prose(1, 50)
     rows = [(3, text), (3, text), (9, f"{text} more"), (None, text), (3, "another text"), (None, "without an id")]
