@@ -109,9 +109,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def fits_broadcast(count: int) -> bool:
+    """Whether so many rows of a few short columns may be broadcast."""
+    return count <= _MAX_BROADCAST_ROWS
+
+
 def broadcast_if_small(narrow_rows: DataFrame, count: int) -> DataFrame:
     """Broadcast a frame of a few short columns if its counted size allows; otherwise leave it to a shuffle join."""
-    return narrow_rows.hint("broadcast") if count <= _MAX_BROADCAST_ROWS else narrow_rows
+    return narrow_rows.hint("broadcast") if fits_broadcast(count) else narrow_rows
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
