@@ -23,12 +23,27 @@ URL_RULES = (
     Rule(BLOCK, "net", "/es/"),
     Rule(BLOCK, "net", "/fr/"),
 )
+_SMALL_TABLE_BYTES = 128 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def spread_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, for a costly pass over their texts on all cores.
+
+    Spark cannot split a Parquet row group, so a small table in few files would be left to one task. Such a table is
+    dealt out first; a large one has splits enough and is not shuffled.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    paths, cores = docs.inputFiles(), spark.sparkContext.defaultParallelism
+    if len(paths) >= cores:
+        return docs
+    size = spark.read.format("binaryFile").load(f"{data_dir}/documents.parquet").agg(F.sum("length")).first()[0]
+    return docs.repartition(cores) if size <= _SMALL_TABLE_BYTES else docs
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
     """A file in the folder of tokenizers, which defaults to the environment variable ``TOKENIZER_DIR``."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name
@@ -62,7 +77,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(seeds, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     seeds = F.filter("spans", lambda span: span["is_seed"])
-    return find_personal_data(read_table(spark, data_dir, "documents")).select(
+    return find_personal_data(spread_documents(spark, data_dir)).select(
         "doc_id",
         *map(count, KINDS),
         F.sha2(listed(seeds), 256).alias("base_sha256"),
@@ -73,7 +88,7 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens under a SentencePiece vocabulary of 32,000 pieces."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = spread_documents(spark, data_dir).select("doc_id", "text")
     return count_tokens(docs, tokenizer_file("piece_bpe_32k.model", tokenizer_dir)).drop("text")
 
 
@@ -84,7 +99,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: the words inside ten-word passages of the benchmark, and a digest of the items they come from."""
-    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    found = find_contamination(spread_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))
     items = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",

@@ -4,8 +4,27 @@ from itertools import accumulate
 import numpy as np
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.columns import words
 from fleetgauge.llm.components import connected_components, local_roots
 from fleetgauge.llm.ordering import running_totals
+from fleetgauge.llm.queries import spread_documents
+from tests.llm.support import plain_words, plan_of
+
+
+def test_words_end_at_every_ascii_separator_and_nowhere_else(spark):
+    texts = [None, "", "  ", "ÉTÉ İ ΟΔΟΣ 😀A", *(f"{mark}Ab{mark}{mark}c{mark}" for mark in map(chr, range(256)))]
+    found = spark.createDataFrame(zip(texts), "text string").select(words("text")).collect()
+    assert [row[0] for row in found] == [plain_words(text) for text in texts]
+
+
+def test_documents_in_one_file_are_dealt_out_and_those_in_many_stay_put(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for count in (1, cores):
+        spark.range(0, 600, 1, count).toDF("doc_id").write.parquet(f"{tmp_path}/{count}/documents.parquet")
+        docs = spread_documents(spark, f"{tmp_path}/{count}")
+        ids, tasks = zip(*docs.select("doc_id", F.spark_partition_id()).collect())
+        assert sorted(ids) == list(range(600)) and len(set(tasks)) > 1
+        assert ("Exchange" in plan_of(docs)) == (count == 1)
 
 
 def test_running_totals_span_the_ranges_of_a_hot_group(spark):
