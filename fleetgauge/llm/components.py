@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.skew import Salted
 from fleetgauge.runtime import checkpoint
 
 
@@ -13,14 +14,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node it can reach, for every node with an edge to another one.
 
     ``edges`` has two columns of nodes. Large-star and small-star steps alternate until only stars are left (Kiveris
-    et al., "Connected Components in MapReduce and Beyond", 2014). Each step is an aggregate and a join, so no task
-    gathers a node's neighbours, and the number of edges never grows.
+    et al., "Connected Components in MapReduce and Beyond", 2014). Each step is an aggregate and a salted join, so no
+    task gathers a node's neighbours, and the number of edges never grows.
     """
     ends = edges.columns
     oriented = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     links = checkpoint(oriented.where("node != parent").distinct())
+    count = links.count()
     while not _only_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = checkpoint(_small_star(_large_star(links, count), count))
     centres = links.select(F.col("parent").alias("node"), "parent").distinct()
     return links.unionByName(centres).withColumnRenamed("parent", "component")
 
@@ -36,16 +38,16 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, count: int) -> DataFrame:
     """Move the larger neighbours of each node to its smallest neighbour."""
     above = _smallest_parents(links).withColumnRenamed("node", "parent")
-    return links.join(above, "parent", "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
+    return Salted(links, "parent", count).join(above, "left").select("node", F.coalesce("smallest", "parent").alias("parent"))
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, count: int) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them."""
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
-    tied = links.join(_smallest_parents(links), "node")
+    tied = Salted(links, "node", count).join(_smallest_parents(links))
     return tied.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()
 
 

@@ -24,6 +24,7 @@ from fleetgauge.llm.columns import or_empty
 from fleetgauge.llm.components import connected_components, local_roots
 from fleetgauge.llm.documents import doc_key, one_row_each
 from fleetgauge.llm.minhash import SIGNATURE_TYPE, Similarity
+from fleetgauge.llm.skew import Salted, look_up
 from fleetgauge.llm.tasks import map_rows, map_values
 from fleetgauge.llm.tiles import each_tile, find_cores, tiles
 from fleetgauge.runtime import broadcast_if_small, checkpoint
@@ -55,7 +56,9 @@ def jaccard_classes(docs: DataFrame, similarity: Similarity = Similarity(), bloc
     )
     neighbourhoods = connected_components(_surviving_edges(nodes, similarity, block_nodes))
     verified = checkpoint(_verified(texts, nodes, neighbourhoods, similarity, block_nodes))
-    return sketches.join(_classes(nodes, verified), "content").select(
+    count = sketches.count()
+    by_content = Salted(sketches.select("doc_key", "content"), "content", count)
+    return by_content.join(_classes(nodes, verified, count)).select(
         "doc_key",
         "doc_key.doc_id",
         F.col("first.doc_id").alias("class_id"),
@@ -90,7 +93,7 @@ def _surviving_edges(nodes: DataFrame, similarity: Similarity, block_nodes: int)
     banded = nodes.where("size > 0").select("node", F.explode(F.array(*keys)).alias("group"))
     counted = banded.groupBy("group").agg(F.count("*").alias("count"), F.min("node").alias("root"))
     buckets = checkpoint(counted.where("count > 1"))
-    sharing = banded.join(broadcast_if_small(buckets, buckets.count()), "group")
+    sharing = look_up(banded, buckets, buckets.count(), "group")
     members = checkpoint(sharing).withColumn("weight", F.lit(1))
 
     # Near copies fill a bucket in every band, mostly with the same first node, and are tested against it only once.
@@ -150,7 +153,7 @@ def _near_centre(similarity: Similarity, pivots: list[bytes]) -> Callable[[bytes
 def _links_within(cores: DataFrame) -> DataFrame:
     """Every node of a core is linked to all documents of its other nodes."""
     totals = checkpoint(cores.groupBy("group").agg(F.min("node").alias("root"), F.sum("copies").alias("documents")))
-    counted = cores.join(broadcast_if_small(totals, totals.count()), "group")
+    counted = look_up(cores, totals, totals.count(), "group")
     return counted.select("node", "root", (F.col("documents") - F.col("copies")).alias("links")).where("links > 0")
 
 
@@ -197,12 +200,12 @@ def _incidence(sets: list[np.ndarray], sizes: np.ndarray) -> Iterator[np.ndarray
         yield matrix
 
 
-def _classes(nodes: DataFrame, verified: DataFrame) -> DataFrame:
+def _classes(nodes: DataFrame, verified: DataFrame, documents: int) -> DataFrame:
     """For each ``content``: the ``first`` document of its class, ``n_links`` and ``n_copies``."""
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     linked = connected_components(verified.select("node", "root")).join(links, "node")
     firsts = linked.join(nodes, "node").groupBy("component").agg(F.min("doc_key").alias("first"))
-    return nodes.join(linked.join(firsts, "component"), "node", "left").select(
+    return nodes.join(Salted(linked, "component", documents).join(firsts), "node", "left").select(
         "content",
         F.coalesce("first", "doc_key").alias("first"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),

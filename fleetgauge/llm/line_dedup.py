@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.columns import indices, let
 from fleetgauge.llm.documents import doc_key, with_findings
+from fleetgauge.llm.skew import look_up
 from fleetgauge.runtime import broadcast_if_small, checkpoint
 
 # Halves are rounded down to whole steps, so that a line and its variants mostly have the same two anchors.
@@ -92,7 +93,7 @@ def _suspect_lines(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 def _sharing(rows: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs more than once."""
     shared = checkpoint(rows.groupBy(key).count().where("count > 1").select(key))
-    return rows.join(broadcast_if_small(shared, shared.count()), key, "left_semi")
+    return look_up(rows, shared, shared.count(), key, "left_semi")
 
 
 def _shared_blocks(suspects: DataFrame) -> DataFrame:

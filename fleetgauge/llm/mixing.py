@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from fleetgauge.llm.columns import or_empty
 from fleetgauge.llm.documents import doc_key, unused_name
 from fleetgauge.llm.ordering import running_totals
-from fleetgauge.runtime import broadcast_if_small, checkpoint
+from fleetgauge.llm.skew import look_up
+from fleetgauge.runtime import checkpoint
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -76,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: Weights, share: float = 1.0, max_epoch
     sources = checkpoint(_weighted(rows.groupBy("queue").agg(F.sum("size").alias("source_size")), weights))
     source_count, words = sources.agg(F.count("*"), F.sum("source_size")).first()
     budget = share * (words or 0)
-    sized = rows.join(broadcast_if_small(_with_targets(sources, budget, max_epochs), source_count), "queue")
+    sized = look_up(rows, _with_targets(sources, budget, max_epochs), source_count, "queue")
     return Mix(docs, sized, _schedule(sized, budget, max_epochs, seed))
 
 

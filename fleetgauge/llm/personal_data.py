@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetgauge.llm.columns import let, or_empty
 from fleetgauge.llm.documents import doc_key, with_findings
+from fleetgauge.llm.skew import Salted
 from fleetgauge.runtime import checkpoint, no_rows
 
 
@@ -96,7 +97,7 @@ def find_personal_data(docs: DataFrame, bootstrap: Bootstrap = Bootstrap()) -> D
     found = checkpoint(docs.select(doc_key(), _matches(or_empty("text")).alias("matches")).dropDuplicates(["doc_key"]))
     mentions = checkpoint(_mentions(found))
     seeds = mentions.where("seed_kind IS NOT NULL").withColumns({"kind": F.col("seed_kind"), "confidence": F.lit(1.0)})
-    discovered = mentions.where("seed_kind IS NULL").join(_discover(mentions, bootstrap), "value")
+    discovered = Salted(mentions.where("seed_kind IS NULL"), "value").join(_discover(mentions, bootstrap))
 
     span = F.struct("kind", "start", "end", F.col("seed_kind").isNotNull().alias("is_seed"), "confidence")
     ranked = F.struct(F.array_position(F.lit([*KINDS]), F.col("kind")).alias("rank"), span.alias("span"))
@@ -205,10 +206,11 @@ def _discover(mentions: DataFrame, bootstrap: Bootstrap) -> DataFrame:
     )
     seed_edges = edges.where("kind IS NOT NULL").withColumn("confidence", F.lit(1.0))
     open_edges = edges.where("kind IS NULL").drop("kind")
+    by_value, by_pattern = Salted(open_edges, "value"), Salted(open_edges, "pattern")
     for _ in range(bootstrap.iterations):
-        trusted = _trusted_patterns(seed_edges.unionByName(open_edges.join(known, "value", "left")), bootstrap)
+        trusted = _trusted_patterns(seed_edges.unionByName(by_value.join(known, "left")), bootstrap)
         confidence = F.round((1 - F.product(1 - F.col("confidence"))) * bootstrap.decay, 6)
-        votes = open_edges.join(trusted, "pattern").groupBy("value", "kind").agg(confidence.alias("confidence"))
+        votes = by_pattern.join(trusted).groupBy("value", "kind").agg(confidence.alias("confidence"))
         best = votes.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         known = checkpoint(best.select("value", "best.kind", "best.confidence"))
     return known

@@ -17,8 +17,9 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetgauge.llm.skew import look_up
 from fleetgauge.llm.tasks import map_rows
-from fleetgauge.runtime import broadcast_if_small, checkpoint, no_rows, shuffle_partitions
+from fleetgauge.runtime import checkpoint, no_rows, shuffle_partitions
 
 _PIVOTS = 5
 
@@ -33,7 +34,7 @@ def find_cores(members: DataFrame, block_weight: int, fetch: Fetch, value: str,
     large = checkpoint(sizes.where("blocks > 1"))
     if not (count := large.count()):
         return no_rows(members.sparkSession, {"group": "long", "node": "long"})
-    own = members.join(broadcast_if_small(large, count), "group")
+    own = look_up(members, large, count, "group")
     ranked = own.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("node")))
     pivots = ranked.where(F.col("rank") <= _PIVOTS).select(
         "group", _each_below("blocks").alias("block"), F.lit(True).alias("is_pivot"), "node"
@@ -55,7 +56,7 @@ def tiles(members: DataFrame, block_weight: int, fetch: Fetch, *values: str) ->
     block = F.when(in_core, fringe_blocks + _drawn_below("core_blocks")).otherwise(_drawn_below("fringe_blocks"))
     partners = F.when(in_core, fringe_blocks).otherwise(fringe_blocks + F.col("core_blocks"))
     dealt = (
-        members.join(broadcast_if_small(cut, cut.count()), "group", "left")
+        look_up(members, cut, cut.count(), "group", "left")
         .fillna({"fringe_blocks": 1, "core_blocks": 0})
         .select("group", "node", block.alias("block"), partners.alias("partners"))
         .where("partners > 0")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetgauge.llm.columns import ascii_lower, or_empty
-from fleetgauge.runtime import broadcast_if_small, checkpoint
+from fleetgauge.llm.skew import look_up
+from fleetgauge.runtime import checkpoint
 
 ALLOW, BLOCK = VERDICTS = ("allow", "block")
 # Control characters pad the start and mark the end of a URL.
@@ -61,8 +62,8 @@ def judge_urls(
     counts = checkpoint(grams.groupBy("gram").agg(*taught))
     distinct_grams, *totals = counts.agg(F.count("*"), *map(F.sum, VERDICTS)).first()
 
-    ratios = broadcast_if_small(_log_ratios(counts, max_order, min_context_count), distinct_grams)
-    scores = grams.join(ratios, "gram").groupBy("row_id").agg(F.round(F.avg("log_ratio"), 9).alias("log_ratio"))
+    rated = look_up(grams, _log_ratios(counts, max_order, min_context_count), distinct_grams, "gram")
+    scores = rated.groupBy("row_id").agg(F.round(F.avg("log_ratio"), 9).alias("log_ratio"))
     scored = checkpoint(urls.drop("spelling").join(scores, "row_id"))
     threshold = F.lit(_calibrate(scored) if all(totals) else None).cast("double")
     verdict = F.coalesce("label", F.when(F.col("log_ratio") > threshold, BLOCK), F.lit(ALLOW))

@@ -12,7 +12,8 @@ from tests.llm.support import plain_words, plan_of
 
 
 def test_words_end_at_every_ascii_separator_and_nowhere_else(spark):
-    texts = [None, "", "  ", "ÉTÉ İ ΟΔΟΣ 😀A", *(f"{mark}Ab{mark}{mark}c{mark}" for mark in map(chr, range(256)))]
+    marked = [f"{mark}Ab{mark}{mark}c{mark}" for mark in map(chr, range(256))]
+    texts = [None, "", "  ", "ÉTÉ İ ΟΔΟΣ 😀A", *marked]
     found = spark.createDataFrame(zip(texts), "text string").select(words("text")).collect()
     assert [row[0] for row in found] == [plain_words(text) for text in texts]
 
