@@ -9,6 +9,7 @@ from fleetgauge.functions.temporal import seconds_between, window_index
 from fleetgauge.operators.readings import OFFLINE_AFTER_SECONDS
 from fleetgauge.operators.reshaping import sensor_values
 from fleetgauge.operators.slices import SLICE, over_neighbours, with_slice
+from fleetgauge.runtime import shuffle_partitions
 from fleetgauge.sensors import ALERT_NAME, DEFAULT_THRESHOLDS, AlertThresholds
 
 
@@ -45,8 +46,7 @@ def alert_episodes(cleaned: DataFrame, thresholds: AlertThresholds = DEFAULT_THR
     joined up per device and sensor.
     """
     series = ["device_id", "sensor"]
-    values = sensor_values(with_slice(cleaned), ["device_id", "event_time", SLICE], sensors=list(ALERT_NAME))
-    singles = values.selectExpr("*", f"{thresholds.breached('sensor', 'sensor_value')} AS _alert").selectExpr(
+    singles = _deciding_values(cleaned, thresholds).selectExpr(
         *series,
         SLICE,
         "event_time AS start_time",
@@ -60,6 +60,22 @@ def alert_episodes(cleaned: DataFrame, thresholds: AlertThresholds = DEFAULT_THR
     return _join_until_cleared(regrouped, [*series, "_inside"]).where("n_values > 0").drop("_inside", "_run")
 
 
+def _deciding_values(cleaned: DataFrame, thresholds: AlertThresholds) -> DataFrame:
+    """The values in ``_alert`` and those that may clear one: the next after an alert, and the first of a slice."""
+    sliced = with_slice(cleaned.select("device_id", "event_time", *ALERT_NAME))
+    # A stated number of tasks keeps Spark from merging slices that compress well but are large to sort.
+    spread = sliced.repartition(shuffle_partitions(cleaned.sparkSession), "device_id", SLICE)
+    in_slice = f"(PARTITION BY device_id, {SLICE} ORDER BY event_time)"
+    paired = spread.selectExpr(
+        "*", *(f"lag({sensor}) IGNORE NULLS OVER {in_slice} AS {sensor}_previous" for sensor in ALERT_NAME)
+    )
+    return (
+        sensor_values(paired, ["device_id", "event_time", SLICE], ["previous"], list(ALERT_NAME))
+        .selectExpr("*", f"{thresholds.breached('sensor', 'sensor_value')} AS _alert")
+        .where(f"_alert OR previous IS NULL OR {thresholds.breached('sensor', 'previous')}")
+    )
+
+
 def _join_until_cleared(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Merge consecutive parts of a run, up to and including the part that clears it. ``_run`` counts from 0."""
     earlier = f"(PARTITION BY {', '.join(keys)} ORDER BY start_time ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from fleetgauge.operators.history import alert_episodes
 from fleetgauge.operators.large_groups import find_large_groups
 from fleetgauge.operators.preparation import JOB_SETTINGS, WHOLE_HISTORY_SETTINGS, prepare
 from fleetgauge.operators.resampling import resample
@@ -112,3 +113,17 @@ def test_a_burst_within_one_millisecond_is_cut_into_even_pieces(spark):
         tracked = track_messages(frame(spark, MESSAGES, burst))
     assert max(column(tracked.groupBy("piece").count(), "count")) < 600
     assert column(tracked.groupBy("status").count(), "count", "status") == [1, 2999]
+
+
+def test_calm_values_take_no_room_in_the_search_for_alerts(spark):
+    def groups_held(node):
+        own = [node.metrics().apply("numOutputRows").value()] if "Aggregate" in node.nodeName() else []
+        return own + [held for n in range(node.children().size()) for held in groups_held(node.children().apply(n))]
+
+    unusual = {500: 40.0, 501: None, 502: 41.0, 503: None}
+    values = [{"device_id": "d", "event_time": at(n), "temperature": unusual.get(n, 20.0)} for n in range(1000)]
+    with session_settings(spark, {"spark.sql.adaptive.enabled": False}):
+        episodes = alert_episodes(frame(spark, READINGS, values))
+        (episode,) = records(episodes)
+    assert (episode["start_time"], episode["n_values"], episode["cleared_time"]) == (at(500), 2, at(504))
+    assert 0 < max(groups_held(episodes._jdf.queryExecution().executedPlan())) < 10
