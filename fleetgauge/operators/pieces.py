@@ -56,12 +56,13 @@ def follow_sorted(batches: Iterator[pa.RecordBatch], capacity: int, leave_notes:
     """Follow messages sorted by device, piece and arrival. A row with a ``note`` opens a piece that has a memory.
 
     The messages stream through batch by batch, so neither a long piece nor many short ones cost anything extra.
+    The note of a device that sent nothing is passed on unopened.
     """
-    current, memory, ended, schema = None, DeviceMemory(), [], None
+    current, note, memory, ended, schema = None, None, None, [], None
 
     def end_piece() -> None:
-        if leave_notes and not memory.is_empty:
-            ended.append(dict(zip(PIECE, current, strict=True), note=memory.frozen()))
+        if leave_notes and (note if memory is None else not memory.is_empty):
+            ended.append(dict(zip(PIECE, current, strict=True), note=note if memory is None else memory.frozen()))
 
     for batch in batches:
         notes = batch.filter(batch["note"].is_valid())
@@ -71,8 +72,11 @@ def follow_sorted(batches: Iterator[pa.RecordBatch], capacity: int, leave_notes:
         for piece, rows in groupby(_pieces(batch)):
             if piece != current:
                 end_piece()
-                current, memory = piece, DeviceMemory.thawed(opening.get(piece), capacity)
+                current, note, memory = piece, opening.get(piece), None
             stop = start + len(list(rows)) - (piece in opening)
+            if stop == start:
+                continue
+            memory = memory or DeviceMemory.thawed(note, capacity)
             for name, values in memory.follow(*(column[start:stop] for column in inputs)).items():
                 verdicts[name] += values
             start = stop

@@ -19,6 +19,8 @@ _SESSION_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 _MAX_BROADCAST_ROWS = 500_000
+# Without this a cached shuffle keeps all its partitions, however small, and each reader pays a task for every one.
+_COALESCED_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
 
 # How many open blocks rely on each default that was lent to a session.
 _lent_defaults: Counter[tuple[str, str]] = Counter()
@@ -102,7 +104,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the length of a ``with`` block."""
-    rows.persist()
+    with session_defaults(rows.sparkSession, _COALESCED_CACHE):
+        rows.persist()
     try:
         yield rows
     finally:

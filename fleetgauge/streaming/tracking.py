@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetgauge import folders
 from fleetgauge.operators.tracking import DEFAULT_COLLECTION, CollectorSettings, follow_messages
-from fleetgauge.runtime import cached, concurrently
+from fleetgauge.runtime import cached, checkpoint, concurrently
 from fleetgauge.schemas import DEVICE_MEMORIES
 from fleetgauge.sinks.exports import as_load
 from fleetgauge.sinks.store import Table
@@ -43,12 +43,17 @@ def start_tracking(
         spark, folder = messages.sparkSession, f"{snapshots}/load_id={(number - 1) % 2}"
         if number == 0:
             return initial_memories.read() if initial_memories else None
-        return spark.read.schema(DEVICE_MEMORIES.ddl).parquet(folder) if folders.exists(spark, folder) else None
+        if not folders.exists(spark, folder):
+            return None
+        # Saving the next snapshot makes Spark drop every cache that reads from the snapshots' folder.
+        return checkpoint(spark.read.schema(DEVICE_MEMORIES.ddl).parquet(folder))
 
     def track(batch: DataFrame, load: str) -> None:
         number = batch_number(load)
         followed = follow_messages(batch, memories_before(number), carry, settings)
         with cached(followed.rows):
+            # Writers that start on an unfilled cache would each compute it on their own executors.
+            followed.rows.count()
             save = partial(as_load(followed.memories(), str(number % 2)).parquet, snapshots)
             concurrently(messages.sparkSession, partial(handle, followed.messages(), load), save)
 

@@ -291,3 +291,26 @@ def test_clock_drift_is_the_least_squares_line(spark, any_dir):
             fit["n"], fit["drift_ms_per_s"], fit["offset_ms"]
         ) == pytest.approx((len(x), slope, intercept), abs=1e-6, rel=1e-6)
         assert fit["rmse_ms"] == pytest.approx(np.std(y - slope * x), abs=0.01)
+
+
+def test_saving_the_memories_does_not_make_a_batch_be_tracked_again(spark, progress):
+    capture = numbered(spark, [telemetry(seq, recv_ms=seq) for seq in range(10)])
+    replay, rows_read = Replay(capture, MESSAGES, ARRIVAL_ORDER, min_batches=2), spark.sparkContext.accumulator(0)
+    read_again = []
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def use_late(tracked, _load):
+        snapshot, deadline = Path(progress, "device_memories", f"load_id={len(read_again)}"), time.time() + 120
+        while not snapshot.exists() and time.time() < deadline:
+            time.sleep(0.1)
+        time.sleep(1)
+        before = rows_read.value
+        assert tracked.count() == 5
+        read_again.append(rows_read.value - before)
+
+    play(start_tracking(replay.stream.mapInArrow(counting, MESSAGES.ddl), progress, use_late), replay)
+    assert read_again == [0, 0]
