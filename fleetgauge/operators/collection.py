@@ -5,7 +5,6 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from fleetgauge.functions import exprs
 from fleetgauge.functions.numeric import MAX_BIGINT, finite, total
 from fleetgauge.schemas import DEAD_LETTERS, LATENCY_METRICS, QUALITY_EVENTS, READINGS
 from fleetgauge.sensors import VALID_RANGE
@@ -58,9 +57,11 @@ def readings(tracked: DataFrame) -> DataFrame:
 
 def last_arrivals(collected: DataFrame) -> DataFrame:
     """Of the ``readings`` that share a point, the one that arrived last."""
-    values = ", ".join(name for name in READINGS.columns if name not in READINGS.key)
-    last = collected.groupBy(*READINGS.key).agg(*exprs(f"max_by(struct({values}), struct(recv_ms, write_id)) AS last"))
-    return last.selectExpr(*READINGS.key, "last.*")
+    # The time leads because it alone settles nearly every comparison of the sort.
+    point = ", ".join(dict.fromkeys((READINGS.time, *READINGS.key)))
+    later = f"lead(true) OVER (PARTITION BY {point} ORDER BY recv_ms, write_id) AS _replaced"
+    values = (name for name in READINGS.columns if name not in READINGS.key)
+    return collected.selectExpr("*", later).where("_replaced IS NULL").select(*READINGS.key, *values)
 
 
 def quality_events(tracked: DataFrame) -> DataFrame:

@@ -100,11 +100,10 @@ def start_collector(
 
     def collect(tracked: DataFrame, load: str) -> None:
         if measure:
-            counts = _count(tracked)
-            _write_and_time(tracked, arrival_ms(), output, load)
-            totals.add(counts, load)
+            write = partial(_write_and_time, tracked, arrival_ms(), output, load)
         else:
-            concurrently(output.spark, lambda: output.write(tracked, load), lambda: totals.add(_count(tracked), load))
+            write = partial(output.write, tracked, load)
+        concurrently(output.spark, write, lambda: totals.add(_count(tracked), load))
 
     return start_tracking(
         messages,

@@ -1,6 +1,7 @@
 """The collector, in batch and live, against the plain statement of its rules."""
 
 import json
+import threading
 import time
 from collections import defaultdict
 from contextlib import nullcontext
@@ -314,3 +315,16 @@ def test_saving_the_memories_does_not_make_a_batch_be_tracked_again(spark, progr
 
     play(start_tracking(replay.stream.mapInArrow(counting, MESSAGES.ddl), progress, use_late), replay)
     assert read_again == [0, 0]
+
+
+def test_a_measuring_collector_counts_while_it_writes(spark, tmp_path, progress):
+    replay, published = Replay(numbered(spark, [telemetry(1)]), MESSAGES, ARRIVAL_ORDER), threading.Event()
+
+    class WaitingForTotals(CollectorOutput):
+        def write(self, *arguments):
+            assert published.wait(60)
+            super().write(*arguments)
+
+    output = WaitingForTotals(spark, str(tmp_path / "out"))
+    play(start_collector(replay.stream, output, progress, measure=True, publish=lambda _: published.set()), replay)
+    assert output.store.read(LATENCY_METRICS).count() == 1
