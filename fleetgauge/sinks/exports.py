@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from fleetgauge import folders
 from fleetgauge.periods import ALL_TIME, Period
-from fleetgauge.runtime import no_rows
+from fleetgauge.runtime import no_rows, shuffle_partitions
 from fleetgauge.schemas import ARRIVAL_ORDER, DEAD_LETTERS, WINDOW_LEVELS, TableSpec
+from fleetgauge.sinks.mounted_files import write_per_device
 from fleetgauge.sources.tables import Source
 
 CURRENT = "current"
@@ -37,8 +38,10 @@ def write_csv_per_device(rows: DataFrame, path: str, time: str, whole_fleet: boo
 
 
 def write_json_per_device(rows: DataFrame, path: str, whole_fleet: bool = True) -> None:
-    """Export each device's rows as JSON. Unless they are the ``whole_fleet``, other devices' files stay."""
-    _publish(_by_device(rows), path, whole_fleet, "json", _TIMES | {"ignoreNullFields": False})
+    """Export each device's few rows as JSON. Unless they are the ``whole_fleet``, other devices' files stay."""
+    # The cost lies in the number of files. Going by bytes, Spark would leave a whole fleet's reports to one task.
+    spread = _foldered(rows).repartition(shuffle_partitions(rows.sparkSession), "device").sortWithinPartitions("device")
+    _publish(spread, path, whole_fleet, "json", _TIMES | {"ignoreNullFields": False})
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -98,8 +101,11 @@ class CsvExport(Source):
 
 def _by_device(rows: DataFrame, *order: str) -> DataFrame:
     """An ordinary device gets one file. Rebalancing splits a busy one over several tasks and files."""
-    foldered = rows.selectExpr("*", f"{_DEVICE_FOLDER} AS device")
-    return foldered.hint("rebalance", "device").sortWithinPartitions("device", *order)
+    return _foldered(rows).hint("rebalance", "device").sortWithinPartitions("device", *order)
+
+
+def _foldered(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"{_DEVICE_FOLDER} AS device")
 
 
 def _publish(rows: DataFrame, path: str, whole_fleet: bool, file_format: str, options: dict) -> None:
@@ -108,11 +114,22 @@ def _publish(rows: DataFrame, path: str, whole_fleet: bool, file_format: str, op
     if not whole_fleet:
         _replacing(writer).save(current)
         return
-    writer.options(**_TASKS_COMMIT).save(f"{path}/_new/{run}")
+    scheme, _, location = folders.qualified(spark, f"{path}/_new/{run}").partition(":")
+    if scheme == "file":
+        _write_mounted(rows, location, file_format, options)
+    else:
+        writer.options(**_TASKS_COMMIT).save(f"{path}/_new/{run}")
     if folders.exists(spark, current):
         folders.move(spark, current, f"{path}/_earlier/{run}")
     folders.move(spark, f"{path}/_new/{run}", current)
 
 
+def _write_mounted(rows: DataFrame, folder: str, file_format: str, options: dict) -> None:
+    names = rows.drop("device").columns
+    settings = ", ".join(f"{name!r}, {str(value)!r}" for name, value in options.items())
+    line = f"to_{file_format}(struct({', '.join(f'`{name}`' for name in names)}), map({settings}))"
+    write_per_device(rows, line, folder, file_format, ",".join(names) + "\n" if options.get("header") else "")
+
+
 def _replacing(writer: DataFrameWriter) -> DataFrameWriter:
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
