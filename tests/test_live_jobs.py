@@ -12,6 +12,7 @@ from fleetgauge.queries.definitions import definitions
 from fleetgauge.queries.recording import Recording
 from fleetgauge.schemas import ARRIVAL_ORDER, MESSAGES, PREPARED_WINDOWS, QUALITY_EVENTS, READINGS, REJECTIONS, SCALED
 from fleetgauge.sensors import SENSORS, AlertThresholds
+from fleetgauge.sinks.store import Table
 from fleetgauge.sources.messages import stream_files
 from fleetgauge.sources.replay import Replay, play
 from fleetgauge.sources.tables import Source
@@ -175,3 +176,17 @@ def test_the_refresh_loop_outlives_readings_that_are_replaced_under_it(spark, st
 
     stop_after_next_batch(start_refresh_loop(RewrittenAfterListing(spark), store, progress, clock=lambda: at(60)))
     assert "left to the next one" in caplog.text
+
+
+def test_few_silences_are_upserted_by_one_task_and_apart_from_the_state(spark, store, progress, tmp_path, monkeypatch):
+    inbox, inputs, upsert = Inbox(spark, tmp_path, MESSAGES), set(), Table.upsert
+
+    def watched(table, rows):
+        inputs.add((rows.rdd.getNumPartitions() > 1, b"StateStoreRDD" in rows.rdd.toDebugString()))
+        upsert(table, rows)
+
+    monkeypatch.setattr(Table, "upsert", watched)
+    inbox.send([{"topic": "site/iot/g/d/telemetry", "payload": b"", "recv_ms": START_MS + ms} for ms in (0, 40_000)])
+    play(start_silence_watch(inbox.stream, store, progress))
+    assert inputs == {(False, False)}
+    assert column(store.read(SILENCES), "back_at") == [at(40)]
