@@ -7,6 +7,7 @@ the partitions sort by time. A table without a time column has only buckets.
 
 import json
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 from typing import Self
@@ -14,7 +15,7 @@ from typing import Self
 from pyspark.sql import SparkSession
 
 from fleetgauge.functions.temporal import instant, utc_date, window_index
-from fleetgauge.periods import Period, floor_time
+from fleetgauge.periods import Period, floor_time, to_micros
 from fleetgauge.schemas import TableSpec
 
 DAY, PART = "utc_day", "part"
@@ -78,6 +79,17 @@ class Layout:
         return utc_date(bounded), f"lpad(string({hour}), 2, '0')"
 
 
+def around(time: str, micros: Iterable[int | None]) -> str:
+    """SQL that holds at least from the lowest to the highest of ``micros``, and for null. Parquet can skip by it."""
+    known = [moment for moment in micros if moment is not None]
+    if not known:
+        return f"{time} IS NULL"
+    first, last, earliest, latest = min(known), max(known), to_micros(_EARLIEST), to_micros(_LATEST)
+    since = f"{time} >= timestamp_micros({min(first, latest)})" if first > earliest else "true"
+    until = f"{time} <= timestamp_micros({max(last, earliest)})" if last < latest else "true"
+    return f"{time} IS NULL OR {since} AND {until}"
+
+
 def slot_and_bucket(folder: str) -> tuple[str, str]:
     slot, _, bucket = folder.rpartition("-")
     return slot, bucket

@@ -19,10 +19,10 @@ from pyspark.sql import functions as F
 from fleetgauge import folders
 from fleetgauge.functions import exprs
 from fleetgauge.periods import ALL_TIME, Period
-from fleetgauge.runtime import cached, checkpoint, no_rows
+from fleetgauge.runtime import broadcast_if_small, cached, checkpoint, no_rows
 from fleetgauge.schemas import TableSpec, ddl_of
 from fleetgauge.sinks import partition_writes
-from fleetgauge.sinks.layout import DAY, PART, Layout, day_of, slot_and_bucket
+from fleetgauge.sinks.layout import DAY, PART, Layout, around, day_of, slot_and_bucket
 from fleetgauge.sources.tables import Source
 
 _LOAD = "load_id"
@@ -100,7 +100,8 @@ class Table:
         """Write ``rows``, whose keys must be unique, each replacing the stored row of its key whole.
 
         Keys in ``remove`` that are not among ``rows`` are deleted. Only the partitions that the changes fall in are
-        searched, by their key columns, and only those that hold an affected key are rewritten.
+        searched, by their key columns and within the changes' times, and only those that hold an affected key are
+        rewritten.
         """
         is_new = not folders.exists(self.spark, self.path)
         self._prepare_to_write()
@@ -199,21 +200,14 @@ class Table:
 
     def _replace(self, changes: DataFrame, matches: DataFrame) -> None:
         """Where ``changes`` fall, drop the stored rows that equal a row of ``matches``, and add the ``_written``."""
-        receives = dict(changes.groupBy(*exprs(self._folder)).agg(F.bool_or("_written")).collect())
+        times = self._extremes() if self.spec.time in matches.columns else ()
+        receives = self._per_partition(changes, "bool_or(_written)", *times)
         existing = {folder for folder in receives if folders.exists(self.spark, f"{self.path}/{folder}")}
-        same = exprs(*(f"stored.{name} <=> matches.{name}" for name in matches.columns))
-        marked = matches.selectExpr("*", "true AS _found").alias("matches")
-        searched = (
-            self._open(existing)
-            .alias("stored")
-            .join(marked, same, "left")
-            .groupBy(*exprs(self._folder))
-            .agg(*exprs("count(_found) AS found", "count(*) AS held"))
-        )
-        affected = {row[0]: row for row in searched.where("found > 0").collect()} if existing else {}
+        found = self._find(matches, existing, [moment for folder in existing for moment in receives[folder][1:]])
+        affected = {} if found is None else self._per_partition(found, "count(*)", "sum(count)")
 
         written = changes.where("_written").drop("_written")
-        receiving = {folder for folder, is_written in receives.items() if is_written}
+        receiving = {folder for folder, (is_written, *_) in receives.items() if is_written}
         # New partitions go along with an overwrite, which often saves a second write.
         rewritten = affected.keys() | (receiving - existing) if affected else set()
         extended = receiving - rewritten
@@ -221,13 +215,42 @@ class Table:
         if affected:
             # The changes may have been computed from the very partitions that are about to be replaced.
             additions = checkpoint(additions) if extended else None
-            survivors = self._open(affected).alias("stored").join(marked, same, "left_anti")
+            replaced = broadcast_if_small(found.select(matches.columns), sum(keys for keys, _ in affected.values()))
+            survivors = _join_equal(self._open(affected), replaced, "left_anti")
             merged = survivors.unionByName(self._within(written, rewritten, receiving), allowMissingColumns=True)
-            emptied = {folder for folder, row in affected.items() if row.found == row.held} - receiving
+            shrinking = affected.keys() - receiving
+            held = self._per_partition(self._open(shrinking), "count(*)") if shrinking else {}
+            emptied = {folder for folder, (rows,) in held.items() if rows == affected[folder][1]}
             self._overwrite(merged, affected.keys() - emptied, emptied)
         if extended:
             self._add(additions)
 
+    def _find(self, matches: DataFrame, partitions: set[str], times: Sequence[int | None]) -> DataFrame | None:
+        """The ``matches`` that ``partitions`` hold, with their partition and ``count``; None if they can hold none.
+
+        Given the matches' extreme ``times``, only the stretch in which they overlap the stored rows is compared. For
+        rows that come roughly in time order, that does not grow with what is stored already.
+        """
+        if not partitions:
+            return None
+        stored = self._open(partitions)
+        if times:
+            stored = stored.where(around(self.spec.time, times))
+            ((candidates, *stored_times),) = stored.selectExpr("count(*)", *self._extremes()).collect()
+            if not candidates:
+                return None
+            matches = matches.where(around(self.spec.time, stored_times))
+        held = _join_equal(stored, matches.hint("merge"), "left_semi")
+        return checkpoint(held.groupBy(*self._partitioning, *matches.columns).count())
+
+    def _extremes(self) -> list[str]:
+        return [f"unix_micros({extreme}({self.spec.time}))" for extreme in ("min", "max")]
+
+    def _per_partition(self, rows: DataFrame, *aggregates: str) -> dict[str, tuple]:
+        """The aggregates by folder. Folders are named after grouping, since printing a date for each row is slow."""
+        groups = rows.groupBy(*self._partitioning).agg(*exprs(f"struct({', '.join(aggregates)}) AS figures"))
+        return {folder: tuple(figures) for folder, figures in groups.selectExpr(self._folder, "figures").collect()}
+
     def _within(self, rows: DataFrame, wanted: set[str], occurring: set[str]) -> DataFrame:
         if occurring <= wanted:
             return rows
@@ -270,5 +293,10 @@ class Store(Source):
         return self.table(spec).read(period)
 
 
+def _join_equal(stored: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+    same = exprs(*(f"stored.{name} <=> matches.{name}" for name in matches.columns))
+    return stored.alias("stored").join(matches.alias("matches"), same, how)
+
+
 def _writes(file_names: Iterable[str]) -> set[str]:
     return {write for name in file_names for write in _WRITE_ID.findall(name)}

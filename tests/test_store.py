@@ -264,3 +264,25 @@ def test_storage_figures_of_a_store_with_unwritten_tables(store, table, readings
     table.append(readings(0, DAY, seq=1))
     sizes = column(Dashboard(store).storage(), "disk_bytes")
     assert sizes == [0, 0, 0, 0, sum(file.stat().st_size for file in data_files(table))]
+
+
+def test_an_upsert_skips_the_earlier_rows_of_its_partition(table, readings):
+    table.upsert(readings(0, 1, seq=1))
+    (earlier,) = data_files(table)
+    whole = earlier.read_bytes()
+    footer = 8 + int.from_bytes(whole[-8:-4], "little")
+    # The rows are spoiled on purpose and the footer is kept, so that reading more than the statistics fails the test.
+    earlier.write_bytes(whole[:4].ljust(len(whole) - footer, b"\xff") + whole[-footer:])
+    table.upsert(readings(2, 4, seq=2))
+    table.upsert(readings(3, 5, seq=3))
+    earlier.write_bytes(whole)
+    table.upsert(readings(5, 6, seq=4))
+    assert column(table.read(), "seq", "event_time") == [1, 1, 2, 3, 2, 4, 4]
+
+
+@pytest.mark.parametrize("seconds", ["bigint(NULL)", "NULL, 0", "-90000000000, 900000000000"])
+def test_rows_without_a_plausible_time_are_replaced_too(table, readings, seconds):
+    for seq in (1, 2):
+        rows = readings(0, seq=seq).selectExpr("*", f"explode(array({seconds})) AS second")
+        table.upsert(rows.withColumn("event_time", F.timestamp_seconds("second")))
+    assert column(table.read().select("seq"), "seq") == [2] * rows.count()
