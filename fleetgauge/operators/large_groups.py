@@ -34,16 +34,16 @@ class LargeGroups:
         return rows.join(self.keys, names, "left_anti"), rows.join(self.keys, names, "left_semi")
 
 
-def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups | None:
+def find_large_groups(rows: DataFrame, keys: Sequence[str], break_even: int = _NOT_WORTH_SPLITTING) -> LargeGroups | None:
     """Count the groups now, and return the large ones if there are any.
 
     A group is large if it exceeds ``spark.fleetgauge.maxGroupRows``, or if it would make its task a straggler by
-    having more rows than an average shuffle partition.
+    having more rows than an average shuffle partition and than the ``break_even`` of the distributed way.
     """
     spark = rows.sparkSession
     with cached(rows.groupBy(*keys).count()) as sizes:
         largest, all_rows = sizes.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        limit = min(max(all_rows // shuffle_partitions(spark), _NOT_WORTH_SPLITTING), max_group_rows(spark))
+        limit = min(max(all_rows // shuffle_partitions(spark), break_even), max_group_rows(spark))
         if largest <= limit:
             return None
         large = checkpoint(sizes.where(f"count > {limit}"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetgauge.operators.device_memory import ABSENT, REMEMBERED_SEQS
-from fleetgauge.operators.large_groups import find_large_groups
+from fleetgauge.operators.large_groups import LargeGroups, find_large_groups
 from fleetgauge.operators.pieces import (
     DIGEST_INPUTS,
     EARLIER,
@@ -25,6 +25,9 @@ from fleetgauge.operators.validation import validate_messages
 from fleetgauge.runtime import checkpoint, no_rows
 from fleetgauge.schemas import ARRIVAL_ORDER, DEVICE_MEMORIES, UNKNOWN_DEVICE
 
+# Cutting a device into pieces takes about ten jobs in a row, in which time one task follows this many messages.
+_PIECES_BREAK_EVEN = 400_000
+
 
 @dataclass(frozen=True)
 class CollectorSettings:
@@ -95,7 +98,9 @@ def _follow(
     if memories is None:
         memories = no_rows(messages.sparkSession, DEVICE_MEMORIES.types)
     capacity = settings.remembered_seqs
-    rows = _memory_inputs(validate_messages(messages), carry)
+
+    def validated(some: DataFrame) -> DataFrame:
+        return _memory_inputs(validate_messages(some.select(messages.columns)), carry)
 
     def follow(partitioned: DataFrame) -> DataFrame:
         step = partial(follow_sorted, capacity=capacity, leave_notes=leave_notes)
@@ -121,11 +126,22 @@ def _follow(
         )
         return follow(pieces.unionByName(openings, allowMissingColumns=True).repartitionById(tasks, "piece"))
 
-    busy = find_large_groups(_possible_senders(messages), ["device_id"])
+    busy = find_large_groups(_possible_senders(messages), ["device_id"], _PIECES_BREAK_EVEN)
     if busy is None:
-        return Followed(whole_devices(rows, memories))
-    ordinary, large = zip(busy.split(checkpoint(rows)), busy.split(memories), strict=True)
-    return Followed(whole_devices(*ordinary).unionByName(even_pieces(*large, busy.tasks)))
+        return Followed(whole_devices(validated(messages), memories))
+    surely_ordinary, maybe_busy = _split_by_topic(messages, busy)
+    ordinary_rows, busy_rows = busy.split(checkpoint(validated(maybe_busy)))
+    ordinary_memories, busy_memories = busy.split(memories)
+    ordinary = whole_devices(validated(surely_ordinary).unionByName(ordinary_rows), ordinary_memories)
+    return Followed(ordinary.unionByName(even_pieces(busy_rows, busy_memories, busy.tasks)))
+
+
+def _split_by_topic(messages: DataFrame, busy: LargeGroups) -> tuple[DataFrame, DataFrame]:
+    """The messages whose topic names an ordinary device, and the others. Only those need a working copy."""
+    routed = route_messages(messages).selectExpr(*messages.columns, "topic_device")
+    marked = routed.join(busy.keys.selectExpr("device_id AS topic_device", "true AS _busy"), "topic_device", "left")
+    is_ordinary = "topic_device IS NOT NULL AND _busy IS NULL"
+    return marked.where(is_ordinary), marked.where(f"NOT ({is_ordinary})")
 
 
 def _memory_inputs(validated: DataFrame, carry: Sequence[str] | None) -> DataFrame:

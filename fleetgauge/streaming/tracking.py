@@ -1,7 +1,7 @@
 """Following each device's messages live.
 
-Every micro-batch goes through the batch tracker, which counts the devices and cuts a busy one into pieces however
-short the batch is. Spark's keyed state would hand each device to one task, so the memories are kept as a Parquet
+Every micro-batch goes through the batch tracker, which counts the devices and cuts a busy one into pieces where
+that saves time. Spark's keyed state would hand each device to one task, so the memories are kept as a Parquet
 snapshot beside the stream's progress instead, at a few hundred bytes per device. Batches write two snapshots in turn,
 so a batch that is repeated after a failure still finds the memories that it started from.
 """

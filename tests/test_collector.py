@@ -19,6 +19,7 @@ from fleetgauge.operators.validation import validate_messages
 from fleetgauge.plans.collector import CollectorOutput, backfill
 from fleetgauge.queries import collector, messages, models
 from fleetgauge.queries.recording import Recording
+from fleetgauge.runtime import checkpoint
 from fleetgauge.schemas import ARRIVAL_ORDER, LATENCY_METRICS, MESSAGES, POINT_FIELDS, RAW_TABLES, READINGS
 from fleetgauge.sources.replay import Replay, play
 from fleetgauge.streaming.collector import RunningTotals, hand_over, start_collector
@@ -328,3 +329,18 @@ def test_a_measuring_collector_counts_while_it_writes(spark, tmp_path, progress)
     output = WaitingForTotals(spark, str(tmp_path / "out"))
     play(start_collector(replay.stream, output, progress, measure=True, publish=lambda _: published.set()), replay)
     assert output.store.read(LATENCY_METRICS).count() == 1
+
+
+def test_a_busy_device_causes_no_working_copy_of_the_other_devices(spark, monkeypatch):
+    others = [{"topic": f"site/iot/g/o{n % 50}/status", "payload": b"online", "recv_ms": n} for n in range(500)]
+    capture, copied = numbered(spark, [telemetry(seq, recv_ms=seq) for seq in range(100)] + others), []
+
+    def counted(rows):
+        copy = checkpoint(rows)
+        copied.append(copy.count())
+        return copy
+
+    monkeypatch.setattr("fleetgauge.operators.tracking.checkpoint", counted)
+    with split_everything(spark):
+        assert track_messages(capture).count() == 600
+    assert max(copied) == 100
