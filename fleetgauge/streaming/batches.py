@@ -18,6 +18,12 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# A micro-batch mostly falls in one partition of a table, which at Spark's 64 MB a task would be written by one core.
+# It is cached for seconds only, too briefly for compression to pay.
+_SHORT_BATCHES = {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+}
 COMPACT_EVERY_SETTING = "spark.fleetgauge.compactEveryBatches"
 _DEFAULT_COMPACT_EVERY = 50
 
@@ -47,7 +53,8 @@ def start_batches(
         settings.set(_ADAPTIVE_SETTING, spark.conf.get(_ADAPTIVE_SETTING))
         try:
             # Stopping a stream interrupts its thread. On another one, a write is cancelled or commits in full.
-            concurrently(spark, partial(handle, batch, load))
+            with session_defaults(spark, _SHORT_BATCHES), session_defaults(batch.sparkSession, _SHORT_BATCHES):
+                concurrently(spark, partial(handle, batch, load))
             if (batch_id + 1) % compact_every == 0:
                 concurrently(spark, *(partial(table.compact, min_writes=compact_every) for table in tables))
         finally:

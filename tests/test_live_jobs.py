@@ -16,7 +16,7 @@ from fleetgauge.sinks.store import Table
 from fleetgauge.sources.messages import stream_files
 from fleetgauge.sources.replay import Replay, play
 from fleetgauge.sources.tables import Source
-from fleetgauge.streaming.batches import COMPACT_EVERY_SETTING, start_upserting, stop_after_next_batch
+from fleetgauge.streaming.batches import COMPACT_EVERY_SETTING, start_batches, start_upserting, stop_after_next_batch
 from fleetgauge.streaming.monitors import ALERT_STATES, QUALITY_WINDOWS, start_quality_windows, start_threshold_alerts
 from fleetgauge.streaming.preprocess import start_incremental_preprocess
 from fleetgauge.streaming.refresh import start_refresh_loop
@@ -190,3 +190,16 @@ def test_few_silences_are_upserted_by_one_task_and_apart_from_the_state(spark, s
     play(start_silence_watch(inbox.stream, store, progress))
     assert inputs == {(False, False)}
     assert column(store.read(SILENCES), "back_at") == [at(40)]
+
+
+def test_a_batch_writes_one_crowded_partition_with_several_tasks(spark, store, progress, tmp_path):
+    inbox, table = Inbox(spark, tmp_path, READINGS), store.table(READINGS)
+    value = {"bigint": "id", "string": "'d'", "double": "rand()", "timestamp": f"timestamp_millis({START_MS} + id)"}
+    columns = (f"{value[kind]} AS {name}" for name, kind in READINGS.types.items())
+    crowd = spark.range(0, 300_000, 1, 6).selectExpr(*columns)
+    inbox.send([reading(0)])
+    play(start_batches(inbox.stream, progress, lambda _, load: table.append(crowd, load)))
+    files = list(Path(table.path).rglob("*.parquet"))
+    assert len(files) > 1 and len({file.parent for file in files}) == 1
+    assert table.read().count() == 300_000
+    assert spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None) is None
